@@ -12,28 +12,35 @@ from importlib import resources
 
 _USES = "-- uses:"
 
+# The fact table on other inputs: which definition takes the place of which.
+_FACT_VARIANTS = {
+    "recent_fact_with_rents": {"settings": "recent_settings"},
+    "fact_with_delivery": {"settings": "extended_settings", "usable_readings": "readings_with_delivery"},
+    "fact_before_2023": {"usable_readings": "readings_before_2023"},
+}
 
-@cache
-def _texts() -> dict[str, str]:
-    folders = (package / "sql" for package in resources.files(__package__).iterdir())
-    files = (file for folder in folders if folder.is_dir() for file in folder.iterdir())
-    return {file.name.removesuffix(".sql"): file.read_text("utf-8") for file in files}
 
+def definition(name: str) -> str:
+    """One self-contained query for the named result."""
+    return _assemble("fact_table", _FACT_VARIANTS[name]) if name in _FACT_VARIANTS else _assemble(name, {})
 
-def definition(name: str, **replacements: str) -> str:
-    """One self-contained query for the named result.
 
-    A keyword puts one definition in the place of another, as in `settings="recent_settings"`.
-    """
+def _assemble(name: str, replacements: dict[str, str]) -> str:
     steps: dict[str, str] = {}
 
     def add(step: str) -> None:
-        text = _texts()[replacements.get(step, step)]
-        first_line = text.partition("\n")[0]
-        for used in first_line.removeprefix(_USES).split(",") if first_line.startswith(_USES) else ():
-            if used.strip() not in steps:
+        text = definition(step) if step in _FACT_VARIANTS else _texts()[replacements.get(step, step)]
+        if text.startswith(_USES):
+            for used in text.partition("\n")[0].removeprefix(_USES).split(","):
                 add(used.strip())
-        steps[step] = text
+        steps.setdefault(step, text)
 
     add(name)
     return "WITH " + ",\n".join(f"{step} AS (\n{text})" for step, text in steps.items()) + f"\nSELECT * FROM {name}"
+
+
+@cache
+def _texts() -> dict[str, str]:
+    folders = (package / "sql" for package in resources.files(__package__).iterdir())
+    files = (file for folder in folders if folder.is_dir() for file in folder.iterdir())
+    return {file.name.removesuffix(".sql"): file.read_text("utf-8") for file in files}

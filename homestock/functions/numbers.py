@@ -3,9 +3,6 @@
 from __future__ import annotations
 
 import math
-import operator
-from collections.abc import Iterable
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,21 +18,11 @@ def or_zero(value: Column | str) -> Column:
     return F.coalesce(value, F.lit(0))
 
 
-def row_sum(terms: Iterable[Column], skip_nulls: bool = False) -> Column:
-    """Add the terms from left to right. A null makes the sum null, unless `skip_nulls` is set."""
-    return reduce(operator.add, map(or_zero, terms) if skip_nulls else terms)
-
-
 def change(current: Column | str, earlier: Column | str) -> Column:
     """Growth as a fraction; null if the earlier figure is absent or zero."""
     return F.try_divide(current, earlier) - 1
 
 
-def clip(value: Column, limit: float) -> Column:
-    """The value held between `-limit` and `limit`; null stays null."""
-    return F.when(value > limit, limit).when(value < -limit, -limit).otherwise(value)
-
-
 def weighted_mean(value: Column, weight: Column, strict: bool = False) -> Column:
     """Aggregate: the weighted mean of the rows that have both inputs, null if their weights sum to 0.
 

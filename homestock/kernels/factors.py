@@ -16,6 +16,7 @@ from homestock.kernels.arrays import scatter, to_lists
 _FACTOR_PENALTY = 0.002
 _STEP_PENALTY = 0.001
 _OUTLIER_SCALE = 0.05
+_LARGEST_DEVIATION = 1.0
 _REWEIGHTINGS = 4
 
 
@@ -35,7 +36,10 @@ def _fit_regions(values: np.ndarray, patterns: np.ndarray) -> tuple[np.ndarray,
     design = np.column_stack([np.ones(len(patterns)), patterns[:, 1:]])
     size = design.shape[1]
     penalty = np.diag([0.0] + [_FACTOR_PENALTY] * (size - 1))
-    targets, weights = np.where(seen, values - patterns[:, 0], 0), seen.astype(float)
+    deviations = values - patterns[:, 0]
+    # A short series could bend to fit a slip, so cells far from its median start without weight.
+    distances = np.abs(deviations - np.nanquantile(deviations, 0.5, axis=1, keepdims=True, method="lower"))
+    targets, weights = np.nan_to_num(deviations), (distances < _LARGEST_DEVIATION).astype(float)
     for _ in range(_REWEIGHTINGS):
         normal = (weights @ _outer_rows(design)).reshape(-1, size, size) + penalty
         regions = np.linalg.solve(normal, ((weights * targets) @ design)[:, :, None])[:, :, 0]
@@ -63,6 +67,7 @@ def reconstruct(patterns: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iter
     """Per region, its `actual` and `predicted` value in every month."""
     for batch in batches:
         regions, _ = _fit_regions(scatter(batch["cells"], len(patterns), "training"), patterns)
-        predicted = np.exp(patterns[:, 0] + regions[:, :1] + regions[:, 1:] @ patterns[:, 1:].T)
+        own_path = np.clip(regions[:, 1:] @ patterns[:, 1:].T, -_LARGEST_DEVIATION, _LARGEST_DEVIATION)
+        predicted = np.exp(patterns[:, 0] + regions[:, :1] + own_path)
         actual = scatter(batch["cells"], len(patterns))
         yield pa.record_batch({"region_id": batch["region_id"], "actual": to_lists(actual), "predicted": to_lists(predicted)})

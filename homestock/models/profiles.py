@@ -36,18 +36,22 @@ def price_profiles(feeds: Feeds, years: range = PROFILE_YEARS) -> DataFrame:
 
 
 def assign_clusters(profiles: DataFrame, clusters: int) -> DataFrame:
-    """Add `cluster` from the best of several k-means fits: the one with most clusters in use, then the tightest."""
-    if profiles.isEmpty():
-        return profiles.withColumn("cluster", F.lit(0))
-    points = profiles.withColumn("features", array_to_vector(F.col("vector")))
+    """Add `cluster` from the best of several k-means fits: the one with most clusters in use, then the tightest.
 
-    def fit(seed: int) -> KMeansModel:
-        return KMeans(predictionCol="cluster", k=clusters, seed=seed, maxIter=100, tol=1e-4).fit(points)
+    Identical profiles enter as one weighted point, so that a crowd of them cannot hide a rare one from the seeding.
+    """
+    features = array_to_vector(F.col("vector"))
+    points = materialize(profiles.groupBy("vector").count(), "distinct-profiles").withColumn("features", features)
+    if points.isEmpty():
+        return profiles.withColumn("cluster", F.lit(0))
 
-    def flaws(model: KMeansModel) -> tuple[int, float]:
-        return clusters - sum(size > 0 for size in model.summary.clusterSizes), model.summary.trainingCost
+    def fit(seed: int) -> tuple[int, float, KMeansModel]:
+        means = KMeans(k=clusters, initSteps=clusters, maxIter=100, weightCol="count", predictionCol="cluster")
+        model = means.setSeed(seed).fit(points)
+        return clusters - sum(size > 0 for size in model.summary.clusterSizes), model.summary.trainingCost, model
 
-    return min(side_by_side(fit, range(RESTARTS)), key=flaws).transform(points).drop("features")
+    *_, best = min(side_by_side(fit, range(RESTARTS)), key=lambda outcome: outcome[:2])
+    return best.transform(profiles.withColumn("features", features)).drop("features")
 
 
 def similar_markets(spark: SparkSession, source: str, count: int = 5) -> DataFrame:

@@ -1,8 +1,7 @@
 """The empty cells of a date x series x entity grid, found without building the grid.
 
-The input has one row per entity with an array `readings` of structs, each holding a series id,
-a `date` and a `value`. An entity's gaps are a set difference inside its own row, so the filled cells
-are never generated, shuffled or joined.
+The input has one row for every entity and series, with an array `readings` of (date, value). The gaps
+are a set difference inside that row, so the filled cells are never generated, shuffled or joined.
 """
 
 from __future__ import annotations
@@ -12,51 +11,39 @@ from pyspark.sql import functions as F
 
 
 def grid_axes(histories: DataFrame, series: str) -> DataFrame:
-    """One row per series id that occurs, each with `grid_dates`: all dates that occur, sorted."""
+    """One row per series id that has readings, each with `grid_dates`: the dates of all readings, sorted."""
     return (
-        histories.selectExpr("inline(readings)")
+        histories.selectExpr(series, "explode(readings.date) AS date")
         .selectExpr(f"collect_set({series}) AS series_ids", "sort_array(collect_set(date)) AS grid_dates")
         .selectExpr(f"explode(series_ids) AS {series}", "grid_dates")
     )
 
 
-def missing_dates(histories: DataFrame, series: str, series_ids: tuple[str, ...]) -> DataFrame:
-    """One row per entity and series of the grid, with `grid_dates` and the sorted `missing_dates`.
+def missing_dates(histories: DataFrame, series: str) -> DataFrame:
+    """The grid's rows of `histories` with `missing_dates`, sorted: those without a reading or with a null value.
 
-    A date is missing if it has no reading or a null value. `series_ids` lists the ids that can occur;
-    it bounds the broadcast axes to that many rows, each no longer than the calendar.
+    The axes are broadcast: they hold one row per series that the caller chose, each no longer than the calendar.
     """
-    valued = f"filter(readings, reading -> reading.{series} = {series} AND reading.value IS NOT NULL)"
-    return (
-        histories.withColumn(series, F.explode(F.lit(list(series_ids))))
-        .join(F.broadcast(grid_axes(histories, series)), series)
-        .selectExpr("* EXCEPT (readings)", f"array_except(grid_dates, {valued}.date) AS missing_dates")
-    )
-
-
-def missing_cells(histories: DataFrame, series: str, series_ids: tuple[str, ...]) -> DataFrame:
-    """One row per empty cell: the entity's columns, the series id and `date`."""
-    gaps = missing_dates(histories, series, series_ids)
-    # A plain explode would add a test for empty arrays that computes each set difference a second time.
-    cells = gaps.selectExpr("* EXCEPT (grid_dates, missing_dates)", "explode_outer(missing_dates) AS date")
-    return cells.where("date IS NOT NULL")
+    valued = "filter(readings, reading -> reading.value IS NOT NULL).date"
+    in_grid = histories.join(F.broadcast(grid_axes(histories, series)), series)
+    return in_grid.selectExpr("* EXCEPT (readings)", f"array_except(grid_dates, {valued}) AS missing_dates")
 
 
-def missing_runs(histories: DataFrame, series: str, series_ids: tuple[str, ...]) -> DataFrame:
+def missing_runs(histories: DataFrame, entity: str, series: str) -> DataFrame:
     """One row per run of empty cells on consecutive grid dates: first_date, last_date, cells and kind.
 
     `kind` says whether the run is the 'whole' series, its 'leading' or 'trailing' end, or 'inner'.
     """
-    entity = [name for name in histories.columns if name != "readings"]
     positions = grid_axes(histories, series).selectExpr(
         series, "size(grid_dates) - 1 AS last_position", "posexplode(grid_dates) AS (position, date)"
     )
     return (
-        missing_dates(histories, series, series_ids)
-        .selectExpr(series, *entity, "posexplode_outer(missing_dates) AS (gap_number, date)")
+        missing_dates(histories, series)
+        # A plain explode would add a test for empty arrays that computes each set difference a second time.
+        .selectExpr(series, entity, "posexplode_outer(missing_dates) AS (gap_number, date)")
         .join(F.broadcast(positions), [series, "date"])
         # Within a run, the same number of filled cells lies before every gap.
-        .groupBy(series, *entity, F.expr("position - gap_number AS filled_before"))
+        .groupBy(series, entity, F.expr("position - gap_number AS filled_before"))
         .agg(
             F.min("date").alias("first_date"),
             F.max("date").alias("last_date"),

@@ -34,6 +34,14 @@ def row_growth(value: str, series: WindowSpec, numerator: str | None = None) ->
     return {name: change(numerator or value, F.lag(value, rows).over(series)) for name, rows in HORIZONS.items()}
 
 
+def array_growth(cells: str, position: str) -> list[str]:
+    """SQL for `row_growth` at a position of an array of structs with a `value`, which needs no sort."""
+    return [
+        f"try_divide({cells}[{position}].value, get({cells}, {position} - {rows}).value) - 1 AS {name}"
+        for name, rows in HORIZONS.items()
+    ]
+
+
 def months_earlier(value: Column | str, series: WindowSpec, months: int) -> Column:
     """The value exactly `months` calendar months back in a `by_month` series; null if that month is absent."""
     return F.first(value).over(series.rangeBetween(-months, -months))

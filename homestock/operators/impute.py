@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_CELLS = "array<struct<date: date, tier: int, value: double>>"
+
 
 def group_means(donors: DataFrame, cell: Sequence[str], levels: Sequence[str]) -> dict[str, DataFrame]:
     """Per level, the `total`, `donor_count` and plain `mean_value` of `value` in each cell and group.
@@ -31,24 +33,37 @@ def group_means(donors: DataFrame, cell: Sequence[str], levels: Sequence[str]) -
     return means
 
 
-def fill_from_means(gaps: DataFrame, donors: DataFrame, cell: Sequence[str], levels: Sequence[str]) -> DataFrame:
-    """Add to each gap `value` and `source`, the level that supplied it; both are null without a donor.
+def fill_histories(histories: DataFrame, entity: str, series: str, levels: Sequence[str]) -> DataFrame:
+    """Replace `readings`, an array of (date, value) per entity and series, by `cells`: the series with its gaps filled.
 
-    The means are aggregated and joined back rather than taken over a window, which would put a whole
-    group in one task. Each join matches at most one row, so adaptive execution can split a hot group.
+    A cell is (date, tier, value), and the array is in date order. Tier 0 is an observed value, 1 the mean of the
+    narrowest level, and so on. A gap can only be filled on a date on which one of its groups has a mean, so the
+    means themselves lay out the grid. They are joined as one array per group: no single cell is ever shuffled,
+    and the result is evenly partitioned by `entity` however large one group is.
     """
-    filled = gaps.selectExpr("*", "double(NULL) AS value", "string(NULL) AS source")
-    for depth, (level, means) in enumerate(group_means(donors, cell, levels).items(), start=1):
-        # Null-safe equality keeps a not-null filter from being pushed below the shuffle that the levels share.
-        match = [f"gap.{name} = mean.{name}" for name in (*cell, levels[0])]
-        match += [f"gap.{name} <=> mean.{name}" for name in levels[1:depth]]
-        filled = (
-            filled.alias("gap")
-            .join(means.alias("mean"), F.expr(" AND ".join(match)), "left")
-            .selectExpr(
-                *(f"gap.{name}" for name in gaps.columns),
-                "coalesce(mean_value, value) AS value",
-                f"if(mean_value IS NULL, source, '{level}') AS source",
-            )
-        )
-    return filled
+    groups = [series, *levels]
+    means = group_means(histories.selectExpr(*groups, "inline(readings)"), ["date", series], levels)
+    fallbacks = histories.select(*groups).distinct().selectExpr("*", f"CAST(array() AS {_CELLS}) AS fallback")
+    for depth, level in enumerate(levels):
+        keys = groups[: depth + 2]
+        offers = F.expr(f"collect_list(struct(date, {len(levels) - depth} AS tier, mean_value AS value)) AS offers")
+        fallbacks = _overlay(_join_alike(fallbacks, means[level].groupBy(*keys).agg(offers), keys))
+    observed = "transform(readings, reading -> struct(reading.date AS date, 0 AS tier, reading.value AS value))"
+    paired = _join_alike(histories, fallbacks, groups).repartition(entity)
+    filled = _overlay(paired.selectExpr("* EXCEPT (readings)", f"{observed} AS offers"))
+    return filled.withColumnRenamed("fallback", "cells")
+
+
+def _overlay(rows: DataFrame) -> DataFrame:
+    """Lay the `offers` that have a value over `fallback`, keeping the lowest tier of each date."""
+    valued = "coalesce(filter(offers, offer -> offer.value IS NOT NULL), array())"
+    ranked = f"sort_array(concat(fallback, {valued})) AS ranked"
+    best = "filter(ranked, (cell, position) -> NOT cell.date <=> get(ranked, position - 1).date) AS fallback"
+    return rows.selectExpr("* EXCEPT (offers, fallback)", ranked).selectExpr("* EXCEPT (ranked)", best)
+
+
+def _join_alike(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left join in which null matches null. It implies no not-null filter, so the levels can share one shuffle."""
+    added = [f"extra.{name}" for name in right.columns if name not in keys]
+    alike = F.expr(" AND ".join(f"base.{name} <=> extra.{name}" for name in keys))
+    return left.alias("base").join(right.alias("extra"), alike, "left").selectExpr("base.*", *added)

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homestock.errors import DataError
-from homestock.operators.growth import by_date, row_growth
 from homestock.plans.panel import GRAIN, load_panel
 from homestock.plans.prices import Deflator, load_deflator
 from homestock.settings import CONDO, DEFAULTS, HOUSE, RENT, Settings
@@ -78,20 +77,10 @@ def with_wealth(cells: DataFrame, deflator: Deflator) -> DataFrame:
     )
 
 
-def with_value_growth(cells: DataFrame) -> DataFrame:
-    """Add each row's `index` in its series, from 0, and the growth of its nominal value."""
-    series = by_date("region_id", "indicator_id")
-    return cells.withColumns({"index": F.row_number().over(series).cast("bigint") - 1, **row_growth("value", series)})
-
-
 def fact_rows(feeds: Feeds, settings: Settings = DEFAULTS) -> DataFrame:
-    """The fact table's columns and `source`, which says whether a value was observed or filled.
-
-    A report that reads neither `index` nor the growth rates does not pay for their shuffle.
-    """
+    """The fact table's columns and `source`, which says whether a value was observed or filled."""
     deflator = load_deflator(feeds["price_index"], settings.index_series)
-    cells = with_value_growth(load_panel(feeds, settings).valued_cells())
-    return with_wealth(cells, deflator).selectExpr(*FACT_COLUMNS, "source")
+    return with_wealth(load_panel(feeds, settings).valued_cells(), deflator).selectExpr(*FACT_COLUMNS, "source")
 
 
 def write_fact(feeds: Feeds, target: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -11,26 +11,40 @@ from pyspark.sql import functions as F
 
 from homestock.functions.text import folder_value, to_integer
 from homestock.sources import delimited_files, json_files
-from homestock.sources.feeds import read_table
+from homestock.sources.feeds import Feeds, read_feeds
 from homestock.sources.observation_files import OK, READING_COLUMNS, accepted_lines, judge_lines
 from homestock.storage.sinks import replace_folder
 from homestock.storage.workspace import output_folder
 
 
-def delivered_files(spark: SparkSession, source: str, *feeds: str) -> DataFrame:
+def delivered_files(feeds: Feeds, *names: str) -> DataFrame:
     """The delivery's files of the named feeds."""
-    return read_table(spark, source, "feed_files").where(F.col("feed").isin(*feeds))
+    return feeds["feed_files"].where(F.col("feed").isin(*names))
 
 
-def delivered_readings(spark: SparkSession, source: str) -> DataFrame:
+def delivered_readings(feeds: Feeds) -> DataFrame:
     """The delivery's valid readings, with the file_id, landed_at and line_no that they came from."""
-    return accepted_lines(delivered_files(spark, source, "observations").select("file_id", "landed_at", "body"))
+    return accepted_lines(delivered_files(feeds, "observations").select("file_id", "landed_at", "body"))
 
 
-def delivered_crosswalk(spark: SparkSession, source: str) -> DataFrame:
-    """The delivery's crosswalk rows, with their file's columns and the crosswalk_type of its folder."""
-    files = delivered_files(spark, source, "crosswalk")
-    return json_files.crosswalk_rows(files.withColumn("crosswalk_type", to_integer(folder_value("file_path", "type"))))
+def crosswalk_files(feeds: Feeds) -> DataFrame:
+    """The delivery's crosswalk files, with the crosswalk_type of their folder."""
+    return delivered_files(feeds, "crosswalk").withColumn("crosswalk_type", to_integer(_folder("type")))
+
+
+def survey_files(feeds: Feeds) -> DataFrame:
+    """The delivery's household survey files, with the geo_level and survey_year of their folders."""
+    folders = {"geo_level": _folder("level"), "survey_year": to_integer(_folder("year"))}
+    return delivered_files(feeds, "acs").withColumns(folders)
+
+
+def price_index_files(feeds: Feeds) -> DataFrame:
+    """The delivery's price-index files, with the series_id of their folder."""
+    return delivered_files(feeds, "price_index").withColumn("series_id", _folder("series"))
+
+
+def _folder(name: str) -> Column:
+    return folder_value("file_path", name)
 
 
 def _quarantine(files: DataFrame, reason: Column, folder: str | None) -> None:
@@ -50,41 +64,40 @@ def ingest_observation_files(spark: SparkSession, source: str, target: str | Non
     `outcome=quarantined` the other lines and the bad files with their raw text.
     """
     target = output_folder(spark, target, "observation-lines")
-    lines = judge_lines(delivered_files(spark, source, "observations").select("file_id", "landed_at", "body"))
-    lines = lines.withColumn("outcome", F.expr(f"if(status = '{OK}', 'stored', 'quarantined')"))
+    files = delivered_files(read_feeds(spark, source), "observations").select("file_id", "landed_at", "body")
+    lines = judge_lines(files).withColumn("outcome", F.expr(f"if(status = '{OK}', 'stored', 'quarantined')"))
     stored = replace_folder(lines, target, partition="outcome")
     return stored.select("file_id", "line_no", "status", *READING_COLUMNS)
 
 
 def scan_crosswalk_files(spark: SparkSession, source: str, quarantine: str | None = None) -> DataFrame:
     """The crosswalk responses as typed ZIP-to-area rows."""
-    files = delivered_files(spark, source, "crosswalk")
+    files = crosswalk_files(read_feeds(spark, source))
     _quarantine(json_files.CROSSWALK.unreadable(files), F.lit("unreadable"), quarantine)
-    rows = delivered_crosswalk(spark, source)
+    rows = json_files.crosswalk_rows(files)
     return rows.select("file_id", "position", "crosswalk_type", "zip", "geoid", "state", "tot_ratio")
 
 
 def scan_acs_files(spark: SparkSession, source: str, quarantine: str | None = None) -> DataFrame:
     """The household survey responses as one number per place and variable."""
-    files = delivered_files(spark, source, "acs")
+    files = survey_files(read_feeds(spark, source))
     _quarantine(json_files.SURVEY.unreadable(files), F.lit("unreadable"), quarantine)
-    level, year = folder_value("file_path", "level"), to_integer(folder_value("file_path", "year"))
-    estimates = json_files.survey_estimates(files.withColumns({"geo_level": level, "survey_year": year}))
+    estimates = json_files.survey_estimates(files)
     return estimates.select("file_id", "row_no", "variable", "geo_name", "geo_level", "survey_year", "estimate")
 
 
 def scan_price_index_files(spark: SparkSession, source: str, quarantine: str | None = None) -> DataFrame:
     """The entries of the price-index responses. A file is accepted only if every entry is readable."""
-    files = delivered_files(spark, source, "price_index")
+    files = price_index_files(read_feeds(spark, source))
     rejected = json_files.price_index_entries(files).where("accepted IS NOT TRUE")
     _quarantine(rejected, F.expr("if(accepted IS NULL, 'unreadable', 'bad_entries')"), quarantine)
-    rows = json_files.price_index_rows(files.withColumn("series_id", folder_value("file_path", "series")))
+    rows = json_files.price_index_rows(files)
     return rows.select("file_id", "position", "series_id", "date", "value", "accepted")
 
 
 def scan_catalogue_files(spark: SparkSession, source: str, quarantine: str | None = None) -> DataFrame:
     """The entries of the region and indicator catalogues, with their labels exactly as delivered."""
-    files = delivered_files(spark, source, *delimited_files.CATALOGUE_HEADERS)
+    files = delivered_files(read_feeds(spark, source), *delimited_files.CATALOGUE_HEADERS)
     entries = delimited_files.catalogue_entries(files)
     _quarantine_barren(files, entries, quarantine)
     return entries
@@ -92,7 +105,7 @@ def scan_catalogue_files(spark: SparkSession, source: str, quarantine: str | Non
 
 def scan_lookup_files(spark: SparkSession, source: str, quarantine: str | None = None) -> DataFrame:
     """The metro-area, county, rural-urban and metro lists as one typed lookup."""
-    files = delivered_files(spark, source, *delimited_files.LOOKUP_FEEDS)
+    files = delivered_files(read_feeds(spark, source), *delimited_files.LOOKUP_FEEDS)
     entries = delimited_files.lookup_entries(files)
     _quarantine_barren(files, entries, quarantine)
     return entries

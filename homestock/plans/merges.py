@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from homestock.functions.dates import month_start
 from homestock.operators.winners import greatest_per_key
 from homestock.plans.geography import dominant_areas
-from homestock.plans.ingest import delivered_crosswalk, delivered_readings
+from homestock.plans.ingest import crosswalk_files, delivered_readings
 from homestock.plans.series import SERIES, last_per_day, usable_readings
-from homestock.sources.feeds import read_table
+from homestock.sources.feeds import read_feeds
+from homestock.sources.json_files import crosswalk_rows
 from homestock.storage.versioned import VersionedTable
 from homestock.storage.workspace import intermediates, materialize, output_folder
 
@@ -100,17 +101,19 @@ class CrosswalkHistory:
 
 def merge_observation_delivery(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Upsert the delivery into the current observations in `target`, which the first run stores from the feed."""
+    feeds = read_feeds(spark, source)
     current = CurrentObservations(spark, output_folder(spark, target, "current-observations"))
     if not current.table.version():
-        current.load(read_table(spark, source, "observations"))
-    current.merge(delivered_readings(spark, source))
+        current.load(feeds["observations"])
+    current.merge(delivered_readings(feeds))
     return current.read()
 
 
 def merge_crosswalk_release(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Merge the delivered release into the history in `target`, which the first run starts from the feed."""
+    feeds = read_feeds(spark, source)
     history = CrosswalkHistory(spark, output_folder(spark, target, "crosswalk-history"))
     if not history.table.version():
-        history.load(read_table(spark, source, "zip_crosswalk"))
-    history.merge(delivered_crosswalk(spark, source))
+        history.load(feeds["zip_crosswalk"])
+    history.merge(crosswalk_rows(crosswalk_files(feeds)))
     return history.read()

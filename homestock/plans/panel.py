@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from homestock.functions.states import census_division
 from homestock.operators.asof import nearest_version
-from homestock.operators.grid import missing_cells
-from homestock.operators.impute import fill_from_means, group_means
+from homestock.operators.growth import array_growth
+from homestock.operators.impute import fill_histories, group_means
 from homestock.plans.geography import PLACE_COLUMNS, catalogue_zips, crosswalk_zips
 from homestock.plans.series import last_per_month, usable_readings
 from homestock.plans.units import UNITS, zip_surveys
@@ -26,6 +26,7 @@ CELL = ("date", "indicator_id")
 GRAIN = (*CELL, "zip_code")
 FILL_LEVELS = ("state", "county")
 OBSERVED = "observed"
+SOURCES = (OBSERVED, *reversed(FILL_LEVELS))
 
 
 def own_units() -> Column:
@@ -79,48 +80,53 @@ def sparse_panel(feeds: Feeds, settings: Settings = DEFAULTS) -> DataFrame:
 
 @dataclass(frozen=True)
 class Panel:
-    """The sparse panel, stored with one row per ZIP because filling it takes several passes.
+    """The sparse panel, stored with one row for every ZIP and indicator because filling it takes several passes.
 
-    A row of `histories` holds the ZIP's place, its surveys, its `latest_date` and `readings`, an array with
-    at most one entry per indicator and month. The calendar bounds the array, and no pass joins the place again.
+    A row of `histories` holds the ZIP's place, its surveys, its `latest_date` in any indicator, and `readings`:
+    an array of (date, value) with at most one entry per month, which the calendar therefore bounds.
     """
 
     histories: DataFrame
     settings: Settings
 
-    def readings(self) -> DataFrame:
-        """The rows of `attach_units`."""
-        rows = self.histories.selectExpr("*", "inline(readings)").drop("readings")
-        return _with_survey(rows, "date", self.settings)
-
-    def gaps(self) -> DataFrame:
-        """The cells of the grid without a value, each with the place and units of its ZIP's latest reading."""
-        latest = _with_survey(self.histories, "latest_date", self.settings)
-        return missing_cells(latest, "indicator_id", self.settings.indicators)
-
-    def cells(self) -> DataFrame:
-        """The whole grid. `source` is 'observed', 'county' or 'state', or null where no value was found."""
-        observed = self.readings().where("value IS NOT NULL")
-        filled = fill_from_means(self.gaps(), observed, CELL, FILL_LEVELS)
-        return observed.withColumn("source", F.lit(OBSERVED)).unionByName(filled)
-
     def valued_cells(self) -> DataFrame:
-        """The cells that are observed or could be filled."""
-        return self.cells().where("value IS NOT NULL")
+        """One row per observed or filled cell, with its `source`, its `index` in its series and its growth rates.
+
+        A filled cell has the units of its ZIP's latest reading. The rows are partitioned by ZIP.
+        """
+        cells = (
+            fill_histories(self.histories, "zip_code", "indicator_id", FILL_LEVELS)
+            # A plain explode would add a test for empty arrays that fills each series a second time.
+            .selectExpr("*", "posexplode_outer(cells) AS (position, cell)")
+            .where("position IS NOT NULL")
+            .selectExpr(
+                "* EXCEPT (cells, position, cell)",
+                "cell.date",
+                "cell.value",
+                f"elt(cell.tier + 1, {', '.join(map(repr, SOURCES))}) AS source",
+                "bigint(position) AS index",
+                *array_growth("cells", "position"),
+            )
+        )
+        return _with_survey(cells, f"if(source = '{OBSERVED}', date, latest_date)", self.settings)
 
 
 def pack_panel(monthly: DataFrame, zips: DataFrame, settings: Settings) -> Panel:
     """Store the monthly rows that have homes as a `Panel`. `zips` are the rows of `surveyed_zips`."""
-    housed = f"""
-        CASE WHEN forall(surveys, survey -> {_has_homes("survey")}) THEN readings
-        ELSE filter(readings, reading -> {_has_homes(_nearest_survey("reading.date", settings))}) END"""
+    per_indicator = [
+        F.collect_list(F.when(F.col("indicator_id") == indicator, F.expr("struct(date, value)")))
+        for indicator in settings.indicators
+    ]
+    housed = f"filter(readings, reading -> {_has_homes(_nearest_survey('reading.date', settings))})"
+    always_housed = f"forall(surveys, survey -> {_has_homes('survey')})"
     histories = (
         monthly.groupBy("region_id")
-        .agg(F.expr("collect_list(struct(date, indicator_id, value)) AS readings"))
+        .agg(F.array(*per_indicator).alias("series"), F.lit(list(settings.indicators)).alias("indicators"))
         # The readings are already partitioned by region; the hint keeps them from becoming the broadcast side.
         .join(zips.hint("merge"), "region_id")
-        .withColumn("readings", F.expr(housed))
-        .selectExpr("*", "array_max(readings.date) AS latest_date")
+        .withColumn("series", F.expr(f"if({always_housed}, series, transform(series, readings -> {housed}))"))
+        .selectExpr("*", "array_max(flatten(series).date) AS latest_date")
+        .selectExpr("* EXCEPT (series, indicators)", "inline(arrays_zip(indicators, series)) AS (indicator_id, readings)")
     )
     return Panel(materialize(histories, "zip-histories").where("latest_date IS NOT NULL"), settings)
 

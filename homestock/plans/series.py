@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homestock.functions.dates import month_start, within
@@ -22,6 +22,11 @@ SERIES = ("indicator_id", "region_id")
 PRECEDENCE = ("date", "loaded_at", "value")
 
 
+def is_usable(start: date | None = None, end: date | None = None) -> Column:
+    """Whether a row has a region, and a date within the inclusive range."""
+    return F.col("region_id").isNotNull() & within(F.col("date"), start, end)
+
+
 def usable_readings(
     observations: DataFrame,
     indicators: Sequence[str] | None = None,
@@ -29,7 +34,7 @@ def usable_readings(
     end: date | None = None,
 ) -> DataFrame:
     """The wanted rows that have a region and a date, with NaN and infinite values as null."""
-    rows = observations.where(F.col("region_id").isNotNull() & within(F.col("date"), start, end))
+    rows = observations.where(is_usable(start, end))
     if indicators is not None:
         rows = rows.where(F.col("indicator_id").isin(*indicators))
     return rows.withColumn("value", finite(F.col("value")))

@@ -54,17 +54,21 @@ def survey_counts(feeds: Feeds) -> DataFrame:
 
     def counts(feed: str, columns: Sequence[str], lines: dict[str, tuple[int, int]]) -> DataFrame:
         sums = [f"{line_sum(*span)} AS {name}" for name, span in lines.items()]
-        return with_cells(feeds[feed], columns).selectExpr(*PLACE_YEAR, "geo_level", "geo_code", *sums).distinct()
+        place = f"struct(geo_level, geo_code) AS {feed}_place"
+        return with_cells(feeds[feed], columns).selectExpr(*PLACE_YEAR, place, *sums)
 
-    tenure = counts("acs_tenure", TENURE_COLUMNS, TENURE_LINES).alias("tenure")
-    vacancy = counts("acs_vacancy", VACANCY_COLUMNS, VACANCY_LINES).alias("vacancy")
-    return tenure.join(vacancy, PLACE_YEAR, "full").selectExpr(
-        *PLACE_YEAR,
-        "coalesce(tenure.geo_level, vacancy.geo_level) AS geo_level",
-        "coalesce(tenure.geo_code, vacancy.geo_code) AS geo_code",
-        "make_date(survey_year, 12, 31) AS vintage",
-        *TENURE_LINES,
-        *VACANCY_LINES,
+    tenure = counts("acs_tenure", TENURE_COLUMNS, TENURE_LINES)
+    vacancy = counts("acs_vacancy", VACANCY_COLUMNS, VACANCY_LINES)
+    names = [*TENURE_LINES, *VACANCY_LINES]
+    # One aggregate both drops repeated rows and pairs the two tables as a full outer join would.
+    return (
+        tenure.unionByName(vacancy, allowMissingColumns=True)
+        .groupBy(*PLACE_YEAR)
+        .agg(
+            F.expr("coalesce(max(acs_tenure_place), max(acs_vacancy_place)) AS place"),
+            *(F.expr(f"max({name}) AS {name}") for name in names),
+        )
+        .selectExpr(*PLACE_YEAR, "place.*", "make_date(survey_year, 12, 31) AS vintage", *names)
     )
 
 

@@ -7,8 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from homestock.plans.geography import area_names, parse_regions, regions_of_type
-from homestock.plans.units import PLACE_YEAR, with_cells
+from homestock.functions.numbers import finite
+from homestock.plans.geography import area_names, crosswalk_zips, parse_regions, regions_of_type
+from homestock.plans.series import usable_readings
+from homestock.plans.units import PLACE_YEAR, survey_units, with_cells
+from homestock.settings import DEFAULTS, Settings
 from homestock.sources.feeds import read_feeds
 from homestock.sources.schemas import TENURE_COLUMNS, VACANCY_COLUMNS
 
@@ -46,6 +49,48 @@ def geography_audit(spark: SparkSession, source: str) -> DataFrame:
     return findings.unionByName(unclaimed, allowMissingColumns=True)
 
 
+def crosswalk_ratio_check(spark: SparkSession, source: str, tolerance: float = 0.01) -> DataFrame:
+    """The ZIPs whose shares of addresses across one kind of area are unknown or don't add up to 1.
+
+    For these the dominant area may be wrong, and apportioning gains or loses homes.
+    """
+    overlaps = read_feeds(spark, source)["zip_crosswalk"].select("zip", "crosswalk_type", "geoid", "tot_ratio")
+    return (
+        overlaps.distinct()
+        .withColumn("tot_ratio", finite(F.col("tot_ratio")))
+        .groupBy("zip", "crosswalk_type")
+        .agg(
+            F.count("*").alias("areas"),
+            F.expr("count_if(tot_ratio IS NULL) AS unknown_ratios"),
+            F.sum("tot_ratio").alias("ratio_sum"),
+        )
+        .where((F.col("unknown_ratios") > 0) | (F.abs(F.col("ratio_sum") - 1) > tolerance))
+    )
+
+
+def uncovered_homes(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Per state, the own-use homes of the last listed survey by whether the estimate reaches their ZIP.
+
+    Filling completes only ZIPs that have some reading. The `coverage` of the others says what they lack, and
+    their `home_share` how far the state's wealth is understated.
+    """
+    feeds = read_feeds(spark, source)
+    surveyed = survey_units(feeds, settings.survey_years[-1:], settings.repair_shares).selectExpr(
+        "zip_code", "greatest(units_sf, 0) + greatest(units_mf, 0) AS homes"
+    )
+    readings = usable_readings(feeds["observations"], settings.indicators, settings.start, settings.end)
+    coverage = """CASE WHEN region_type IS NULL THEN 'not_in_crosswalk' WHEN region_id IS NULL THEN 'not_in_catalogue'
+                       WHEN priced THEN 'covered' ELSE 'no_readings' END AS coverage"""
+    return (
+        surveyed.where("zip_code IS NOT NULL AND homes > 0")
+        .join(crosswalk_zips(feeds), "zip_code", "left")
+        .join(readings.selectExpr("region_id", "true AS priced").distinct(), "region_id", "left")
+        .groupBy("state", F.expr(coverage))
+        .agg(F.count("*").alias("zip_count"), F.sum("homes").alias("homes"))
+        .withColumn("home_share", F.expr("homes / sum(homes) OVER (PARTITION BY state)"))
+    )
+
+
 def _broken_rules(table: DataFrame, columns: Sequence[str], rules: Rules) -> DataFrame:
     def figures(rule: str, total: int, parts: Sequence[int]) -> str:
         stated, terms = f"cells[{total - 1}]", [f"cells[{line - 1}]" for line in parts]

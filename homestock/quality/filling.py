@@ -8,15 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homestock.functions.numbers import weighted_mean
-from homestock.operators.grid import missing_runs
+from homestock.operators.grid import missing_dates, missing_runs
 from homestock.operators.impute import group_means
 from homestock.operators.ranks import middle_values
 from homestock.plans.fact import fact_rows
-from homestock.plans.geography import county_regions, regions_of_type
+from homestock.plans.geography import county_regions
 from homestock.plans.panel import (
     CELL,
     FILL_LEVELS,
     OBSERVED,
+    SOURCES,
     chosen_months,
     load_panel,
     own_units,
@@ -24,21 +25,17 @@ from homestock.plans.panel import (
     sparse_panel,
     surveyed_zips,
 )
-from homestock.plans.series import monthly_values, usable_readings
+from homestock.plans.series import is_usable, monthly_values
 from homestock.settings import DEFAULTS, HOME_VALUES, Settings
 from homestock.sources.feeds import read_feeds
 from homestock.storage.workspace import materialize
 
-FUNNEL_STAGES = (
-    *("raw", "in_range", "monthly", "located", "with_units"),
-    *("grid", OBSERVED, "county", "state", "no_state", "no_donor"),
-)
+FUNNEL_STAGES = ("raw", "in_range", "monthly", "located", "with_units", "grid", *SOURCES, "no_state", "no_donor")
 
 
 def missing_cell_runs(spark: SparkSession, source: str) -> DataFrame:
     """Each unbroken stretch of grid dates on which a ZIP lacks a value, before any filling."""
-    panel = load_panel(read_feeds(spark, source))
-    return missing_runs(panel.histories.select("zip_code", "readings"), "indicator_id", panel.settings.indicators)
+    return missing_runs(load_panel(read_feeds(spark, source)).histories, "zip_code", "indicator_id")
 
 
 def row_funnel(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -47,19 +44,31 @@ def row_funnel(spark: SparkSession, source: str, settings: Settings = DEFAULTS)
     raw = feeds["observations"].where(F.col("indicator_id").isin(*settings.indicators))
     monthly = materialize(chosen_months(raw, settings).select(*CELL, "region_id", "value"), "monthly")
     panel = pack_panel(monthly, surveyed_zips(feeds, settings), settings)
-    steps = {
-        "raw": raw,
-        "in_range": usable_readings(raw, start=settings.start, end=settings.end),
-        "monthly": monthly,
-        "located": monthly.join(regions_of_type(feeds["regions"], "zip"), "region_id", "left_semi"),
-        "with_units": panel.readings(),
-    }
-    tallies = [rows.selectExpr("indicator_id", f"'{stage}' AS stage", "1 AS tally") for stage, rows in steps.items()]
-    fate = "coalesce(source, if(state IS NULL, 'no_state', 'no_donor'))"
-    tallies.append(panel.cells().selectExpr("indicator_id", f"explode(array('grid', {fate})) AS stage", "1 AS tally"))
-    zeros = [(indicator, stage, 0) for indicator in settings.indicators for stage in FUNNEL_STAGES]
-    tallies.append(spark.createDataFrame(zeros, "indicator_id string, stage string, tally int"))
-    return reduce(DataFrame.unionByName, tallies).groupBy("indicator_id", "stage").agg(F.sum("tally").alias("row_count"))
+    gaps = missing_dates(panel.histories, "indicator_id")
+
+    def tally(rows: DataFrame, **amounts: str) -> DataFrame:
+        """Per indicator and named stage, the sum of a SQL expression over the rows."""
+        sums = rows.groupBy("indicator_id").agg(*(F.expr(f"sum({amount}) AS {stage}") for stage, amount in amounts.items()))
+        return sums.unpivot("indicator_id", list(amounts), "stage", "row_count")
+
+    by_source = {source: f"int(source = '{source}')" for source in SOURCES}
+    every_indicator = spark.tvf.explode(F.lit(list(settings.indicators))).toDF("indicator_id")
+    tallies = [
+        tally(every_indicator, **dict.fromkeys(FUNNEL_STAGES, "0")),
+        tally(raw.withColumn("usable", is_usable(settings.start, settings.end)), raw="1", in_range="int(usable)"),
+        tally(monthly.join(feeds["regions"], "region_id", "left"), monthly="1", located="int(region_type = 'zip')"),
+        tally(panel.histories, with_units="size(readings)"),
+        tally(
+            gaps,
+            grid="size(grid_dates)",
+            no_state="if(state IS NULL, size(missing_dates), 0)",
+            no_donor="if(state IS NULL, 0, size(missing_dates))",
+        ),
+        # Every gap with a state counts as lacking a donor, less those that were filled.
+        tally(panel.valued_cells(), **by_source, no_donor=f"-int(source != '{OBSERVED}')"),
+    ]
+    stages = reduce(DataFrame.unionByName, tallies).groupBy("indicator_id", "stage")
+    return stages.agg(F.sum("row_count").alias("row_count"))
 
 
 def imputed_share(spark: SparkSession, source: str) -> DataFrame:
@@ -68,7 +77,7 @@ def imputed_share(spark: SparkSession, source: str) -> DataFrame:
         fact_rows(read_feeds(spark, source))
         .groupBy(*CELL, "state")
         .agg(
-            *(F.expr(f"count_if(source = '{origin}') AS {origin}_rows") for origin in (OBSERVED, "county", "state")),
+            *(F.expr(f"count_if(source = '{origin}') AS {origin}_rows") for origin in SOURCES),
             F.sum("avm_tot").alias("wealth"),
             F.expr(f"sum(if(source = '{OBSERVED}', 0, avm_tot)) AS filled_wealth"),
         )

@@ -2,19 +2,14 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from homestock.functions.labels import map_label
 from homestock.operators.growth import by_date, by_month, months_earlier, row_growth
-from homestock.plans.fact import WEALTH, fact_rows, with_wealth
-from homestock.plans.panel import chosen_months, own_units, pack_panel, surveyed_zips
-from homestock.plans.prices import load_deflator
-from homestock.session import side_by_side
-from homestock.settings import DEFAULTS, Settings
-from homestock.sources.feeds import Feeds, read_feeds
+from homestock.plans.fact import WEALTH, fact_rows
+from homestock.plans.panel import own_units
+from homestock.sources.feeds import read_feeds
 from homestock.storage.sinks import replace_folder
 from homestock.storage.workspace import intermediates, materialize, output_folder
 
@@ -47,8 +42,7 @@ def zip_growth(fact: DataFrame, numerator: str | None = None) -> DataFrame:
         for total in WEALTH
         for horizon, rate in row_growth(total, by_date("zip_code"), numerator).items()
     }
-    # Partitioning by ZIP first lets the sums and the window share one shuffle.
-    return zip_totals(fact.repartition("zip_code")).withColumns(rates)
+    return zip_totals(fact).withColumns(rates)
 
 
 def roll_up(fact: DataFrame) -> DataFrame:
@@ -77,15 +71,15 @@ def state_growth(fact: DataFrame) -> DataFrame:
 def latest_by_zip(fact: DataFrame) -> DataFrame:
     """Each ZIP on the table's last date, with a map label, its totals and their growth over twelve dates."""
     place = ("state", "county", "city", "metro", "region")
-    totals = zip_totals(fact.repartition("zip_code"), *place)
     return (
-        totals.withColumn("yoy", row_growth("avm_tot", by_date("zip_code"))["yoy"])
+        zip_totals(fact, *place)
+        .withColumn("yoy", row_growth("avm_tot", by_date("zip_code"))["yoy"])
         .where(F.col("date") == fact.agg(F.max("date")).scalar())
         .select("zip_code", "date", map_label("zip_code").alias("geo_label"), *place, *WEALTH, "yoy")
     )
 
 
-def wealthiest_zips(fact: DataFrame, count: int) -> DataFrame:
+def wealthiest_zips(fact: DataFrame, count: int = 10) -> DataFrame:
     """The `count` wealthiest ZIPs per date and state, with their share of all its ZIPs that have wealth."""
     zips = zip_totals(fact.where("state IS NOT NULL AND date IS NOT NULL"), "state").where("avm_tot > 0")
     # The total is joined rather than windowed, so that each task can drop all but its own leaders before the shuffle.
@@ -147,29 +141,6 @@ def decompose_growth(fact: DataFrame) -> DataFrame:
     )
 
 
-def revisions_since(feeds: Feeds, day: date, settings: Settings = DEFAULTS) -> DataFrame:
-    """State wealth before `day`, estimated from the readings that had arrived by then and from all of them."""
-    deflator = load_deflator(feeds["price_index"], settings.index_series)
-    zips = materialize(surveyed_zips(feeds, settings), "zips")
-    arrivals = {"then": f"loaded_at < TIMESTAMP_NTZ '{day}'", "now": "true"}
-
-    def estimate(moment: str) -> DataFrame:
-        panel = pack_panel(chosen_months(feeds["observations"].where(arrivals[moment]), settings), zips, settings)
-        return with_wealth(panel.valued_cells(), deflator).selectExpr("date", "state", "avm_tot", f"'{moment}' AS moment")
-
-    past, present = side_by_side(estimate, arrivals)
-    return (
-        past.unionByName(present)
-        .where(F.col("date") < day)
-        .groupBy("date", "state")
-        .agg(
-            *(F.expr(f"count_if(moment = '{moment}') AS rows_{moment}") for moment in arrivals),
-            *(F.expr(f"sum(avm_tot) FILTER (WHERE moment = '{moment}') AS wealth_{moment}") for moment in arrivals),
-        )
-        .withColumn("ratio", F.try_divide("wealth_now", "wealth_then"))
-    )
-
-
 def wealth_rollup(spark: SparkSession, source: str) -> DataFrame:
     """ZIP wealth summed up to county, metro, state, Census division and nation on every date."""
     return roll_up(fact_rows(read_feeds(spark, source)))
@@ -180,6 +151,11 @@ def state_wealth_growth(spark: SparkSession, source: str) -> DataFrame:
     return state_growth(fact_rows(read_feeds(spark, source)))
 
 
+def zip_wealth_growth(spark: SparkSession, source: str) -> DataFrame:
+    """Each ZIP's wealth per date and the core table's nine growth rates, without publishing any table."""
+    return zip_growth(fact_rows(read_feeds(spark, source)))
+
+
 def legacy_wealth_growth(spark: SparkSession, source: str) -> DataFrame:
     """The nine ZIP growth rates with single-family wealth in every numerator, to reconcile old reports."""
     return zip_growth(fact_rows(read_feeds(spark, source)), numerator="avm_sf")
@@ -210,8 +186,3 @@ def rural_urban_wealth(spark: SparkSession, source: str) -> DataFrame:
 def growth_decomposition(spark: SparkSession, source: str) -> DataFrame:
     """How much of each state's yearly change is due to home prices, to inflation and to the number of homes."""
     return decompose_growth(fact_rows(read_feeds(spark, source)))
-
-
-def wealth_as_known(spark: SparkSession, source: str, day: date = date(2023, 1, 1)) -> DataFrame:
-    """The estimate as it stood when `day` began, and how later deliveries revised it."""
-    return revisions_since(read_feeds(spark, source), day)

@@ -23,6 +23,10 @@ RECOMMENDED = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording a Python call site for every column expression dominates the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The estimate alone has more generated classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    # A table has a few hundred date partitions; a task for each would take longer than listing it.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "16",
 }
 
 
