@@ -130,7 +130,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     command, output = arguments.pop("command"), arguments.pop("output")
     if "settings" in arguments:
         changed = [field.name for field in dataclasses.fields(Settings) if field.name in arguments]
-        arguments["settings"] = dataclasses.replace(arguments["settings"], **{name: arguments.pop(name) for name in changed})
+        changes = {name: arguments.pop(name) for name in changed}
+        arguments["settings"] = dataclasses.replace(arguments["settings"], **changes)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("homestock").setLevel(logging.INFO)
     try:

@@ -21,7 +21,8 @@ def month_sums(months: int, key: tuple[pa.Scalar, ...], batches: Iterator[pa.Rec
         values = scatter(batch["cells"], months)
         seen = (~np.isnan(values)).astype(float)
         overlaps = seen.T @ (seen / seen.sum(axis=1, keepdims=True))
-        sums += np.column_stack([seen.sum(axis=0), np.nansum(values, axis=0), np.nanmean(values, axis=1) @ seen, overlaps])
+        zip_means = np.nanmean(values, axis=1) @ seen
+        sums += np.column_stack([seen.sum(axis=0), np.nansum(values, axis=0), zip_means, overlaps])
     present = np.flatnonzero(sums[:, 0])
     market = {"indicator_id": pa.repeat(key[0], len(present)), "state": pa.repeat(key[1], len(present))}
     yield pa.record_batch(market | {"position": present, "sums": to_lists(sums[present])})

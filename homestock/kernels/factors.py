@@ -23,7 +23,8 @@ _REWEIGHTINGS = 4
 def initial_patterns(months: int, rank: int) -> np.ndarray:
     """Cosines of rising frequency and falling size: a smooth start that needs no random numbers."""
     waves = np.arange(1, rank + 1)
-    return np.column_stack([np.zeros(months), np.cos(np.outer(np.arange(months) + 0.5, waves) * np.pi / months) / waves])
+    angles = np.outer(np.arange(months) + 0.5, waves) * np.pi / months
+    return np.column_stack([np.zeros(months), np.cos(angles) / waves])
 
 
 def _outer_rows(matrix: np.ndarray) -> np.ndarray:
@@ -69,5 +70,5 @@ def reconstruct(patterns: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iter
         regions, _ = _fit_regions(scatter(batch["cells"], len(patterns), "training"), patterns)
         own_path = np.clip(regions[:, 1:] @ patterns[:, 1:].T, -_LARGEST_DEVIATION, _LARGEST_DEVIATION)
         predicted = np.exp(patterns[:, 0] + regions[:, :1] + own_path)
-        actual = scatter(batch["cells"], len(patterns))
-        yield pa.record_batch({"region_id": batch["region_id"], "actual": to_lists(actual), "predicted": to_lists(predicted)})
+        actual = to_lists(scatter(batch["cells"], len(patterns)))
+        yield pa.record_batch({"region_id": batch["region_id"], "actual": actual, "predicted": to_lists(predicted)})

@@ -54,7 +54,6 @@ def spread_means(layer_columns: Sequence[str], links: pa.Table, known: pa.Table)
         steps[reached], donors[reached] = step, valued_neighbours[reached]
 
     filled = np.nonzero(steps > 0)
-    columns = {name: known[name].take(examples[filled[1]]) for name in layer_columns}
-    return pa.table(
-        columns | {"node": nodes.take(filled[0]), "value": values[filled], "step": steps[filled], "donors": donors[filled]}
-    )
+    layer = {name: known[name].take(examples[filled[1]]) for name in layer_columns}
+    outcome = {"node": nodes.take(filled[0]), "value": values[filled], "step": steps[filled], "donors": donors[filled]}
+    return pa.table(layer | outcome)

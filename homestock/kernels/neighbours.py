@@ -26,7 +26,8 @@ def assign_cells(pivots: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Itera
     """Add to each `vector` its `cell`: the number of the nearest pivot."""
     for batch in batches:
         for block in _blocks(batch, len(pivots)):
-            yield block.append_column("cell", pa.array(_squared_distances(to_matrix(block["vector"]), pivots).argmin(axis=1)))
+            cells = _squared_distances(to_matrix(block["vector"]), pivots).argmin(axis=1)
+            yield block.append_column("cell", pa.array(cells))
 
 
 def cells_in_reach(pivots: np.ndarray, wanted: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

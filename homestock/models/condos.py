@@ -8,7 +8,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from homestock.models.fitting import fit_and_store
+from homestock.models.fitting import fit_and_store, with_neutral_examples
 from homestock.plans.panel import attach_units, chosen_months, surveyed_zips
 from homestock.settings import CONDO, DEFAULTS, HOUSE
 from homestock.sources.feeds import Feeds, read_feeds
@@ -26,7 +26,7 @@ FEATURES = {
 }
 FEATURE_SLOTS = 256
 
-# A condo value this many times above or below the house value is a slip in the feed, and is not learned from.
+# A condo value this many times above or below the house value is a slip, neither learned from nor predicted.
 LARGEST_RATIO = 4
 
 
@@ -50,15 +50,17 @@ def value_condos(pairs: DataFrame, model_folder: str | None = None) -> DataFrame
 
     ZIPs ending in 0 or 5 are held back whole: rows of one ZIP are too alike for a test on some of them to be fair.
     """
-    split = "CASE WHEN actual IS NULL THEN 'unlabelled' WHEN right(zip_code, 1) IN ('0', '5') THEN 'test' ELSE 'train' END"
+    split = "if(actual IS NULL, 'unlabelled', if(right(zip_code, 1) IN ('0', '5'), 'test', 'train'))"
     shown = ["date", "zip_code", "split", "house_value", "actual"]
     features = [f"{expression} AS {name}" for name, expression in FEATURES.items()]
     rows = materialize(pairs.withColumn("split", F.expr(split)).selectExpr(*shown, *features), "condo-features")
     examples = rows.where("split = 'train'").selectExpr(*FEATURES, "ln(actual / house_value) AS label")
-    regression = LinearRegression(solver="normal", regParam=1e-2)
+    examples = with_neutral_examples(examples.where(f"abs(label) < ln({LARGEST_RATIO})"), "label")
     hasher = FeatureHasher(inputCols=list(FEATURES), outputCol="features", numFeatures=FEATURE_SLOTS)
-    model = fit_and_store(Pipeline(stages=[hasher, regression]), examples.where(f"abs(label) < ln({LARGEST_RATIO})"), model_folder)
-    return model.transform(rows).selectExpr(*shown, "house_value * exp(prediction) AS predicted")
+    pipeline = Pipeline(stages=[hasher, LinearRegression(solver="normal", regParam=1e-2)])
+    ratio = f"greatest(1 / {LARGEST_RATIO}, least({LARGEST_RATIO}, exp(prediction)))"
+    scored = fit_and_store(pipeline, examples, model_folder).transform(rows)
+    return scored.selectExpr(*shown, f"house_value * {ratio} AS predicted")
 
 
 def predict_condo_values(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

@@ -5,11 +5,20 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame
 
+from homestock.storage.files import Location
 from homestock.storage.workspace import output_folder
 
 
 def fit_and_store(pipeline: Pipeline, examples: DataFrame, folder: str | None) -> PipelineModel:
-    """Fit the pipeline, replace the model in `folder` with it, and load it from there."""
-    path = f"{output_folder(examples.sparkSession, folder, 'model')}/pipeline"
-    pipeline.fit(examples).write().overwrite().save(path)
+    """Fit the pipeline, add it to `folder` as `model-N` beside any earlier ones, and load it from there."""
+    models = Location(examples.sparkSession, output_folder(examples.sparkSession, folder, "models"))
+    path = (models / f"model-{len(models.names()) + 1}").uri
+    pipeline.fit(examples).save(path)
     return PipelineModel.load(path)
+
+
+def with_neutral_examples(examples: DataFrame, label: str) -> DataFrame:
+    """Add two blank examples whose label is just above and just below 0, so that a fit on scant data is defined."""
+    blanks = [f"CAST(0 AS {kind}) AS {name}" for name, kind in examples.dtypes if name != label]
+    neutral = examples.sparkSession.range(2, numPartitions=1).selectExpr(*blanks, f"(id - 0.5D) * 1e-9 AS {label}")
+    return examples.unionByName(neutral)

@@ -29,8 +29,9 @@ _HELD_BACK = "(ascii(right(region_id, 1)) + position) % 10 = 0"
 def learn_patterns(regions: DataFrame, months: int, rank: int = RANK, sweeps: int = SWEEPS) -> np.ndarray:
     """The level and factors of each month. A sweep is one scan of the regions, and no shuffle of them."""
     patterns = factors.initial_patterns(months, rank)
+    shape = months, (rank + 1) * (rank + 2)
     for _ in range(sweeps):
-        equations = sum_statistic(regions, partial(factors.month_equations, patterns), (months, (rank + 1) * (rank + 2)))
+        equations = sum_statistic(regions, partial(factors.month_equations, patterns), shape)
         patterns = factors.solve_months(patterns, equations)
     return patterns
 
@@ -46,14 +47,16 @@ def fill_from_patterns(prices: DataFrame, first_year: int, last_year: int) -> Da
     regions = materialize(regions.where("array_max(cells.training) IS NOT NULL"), "price-histories")
     patterns = learn_patterns(regions.select("cells"), (last_year - first_year + 1) * 12)
     trained_months = regions.selectExpr("inline(cells)").where("training IS NOT NULL").select("position").distinct()
+    fitted = regions.mapInArrow(
+        partial(factors.reconstruct, patterns), "region_id string, actual array<double>, predicted array<double>"
+    )
     return (
-        regions.mapInArrow(partial(factors.reconstruct, patterns), "region_id string, actual array<double>, predicted array<double>")
-        .selectExpr("region_id", "actual", "posexplode(predicted) AS (position, predicted)")
+        fitted.selectExpr("region_id", "actual", "posexplode(predicted) AS (position, predicted)")
         .join(F.broadcast(trained_months), "position")
         .selectExpr(
             "region_id",
             f"add_months(make_date({first_year:d}, 1, 1), position) AS month",
-            f"CASE WHEN actual[position] IS NULL THEN 'missing' WHEN {_HELD_BACK} THEN 'test' ELSE 'train' END AS split",
+            f"if(actual[position] IS NULL, 'missing', if({_HELD_BACK}, 'test', 'train')) AS split",
             "actual[position] AS actual",
             "predicted",
         )

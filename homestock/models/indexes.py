@@ -29,8 +29,8 @@ def two_way_index(values: DataFrame, sweeps: int = SWEEPS, rows_per_shard: int =
     streamed into sums of calendar size, and the sweeps run on those sums.
     """
     market = ["indicator_id", "state"]
-    logs = values.where("state IS NOT NULL AND value > 0").selectExpr(*market, "zip_code", "month", "ln(value) AS value")
-    logs = materialize(logs, "log-values")
+    usable = values.where("state IS NOT NULL AND value > 0")
+    logs = materialize(usable.selectExpr(*market, "zip_code", "month", "ln(value) AS value"), "log-values")
     months, row_count = logs.selectExpr("sort_array(collect_set(unix_date(month)))", "count(*)").first()
     calendar = f"CAST(array({', '.join(map(str, months))}) AS ARRAY<INT>)"
     shards, width = min(MOST_SHARDS, row_count // rows_per_shard + 1), len(months)
@@ -56,7 +56,7 @@ def two_way_index(values: DataFrame, sweeps: int = SWEEPS, rows_per_shard: int =
 
 
 def market_regressions(prices: DataFrame) -> DataFrame:
-    """Per series of positive monthly prices, the least-squares line of its log returns on its indicator's mean return."""
+    """Per series of positive monthly prices, the least-squares line of its log returns on its indicator's mean."""
     previous = months_earlier("value", by_month("region_id", "indicator_id"), 1)
     returns = prices.select(*SERIES, "month", F.log(F.col("value") / previous).alias("own"))
     returns = materialize(returns.where(F.abs("own") <= LARGEST_RETURN), "returns")

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homestock.functions.dates import month_number
-from homestock.models.fitting import fit_and_store
+from homestock.models.fitting import fit_and_store, with_neutral_examples
 from homestock.operators.growth import by_month, months_earlier
 from homestock.plans.series import SERIES, zip_prices
 from homestock.settings import HOME_VALUES, HOUSE
@@ -60,14 +60,10 @@ def with_momentum(prices: DataFrame) -> DataFrame:
 
 
 def _examples(history: DataFrame, origin: date) -> DataFrame:
-    """The paces and following year's log growth (`outcome`) of all months whose outcome was known at `origin`.
-
-    Two neutral examples, one just rising and one just falling, keep a fit on scant history defined.
-    """
+    """The paces and following year's log growth (`outcome`) of all months whose outcome was known at `origin`."""
     known = history.where(F.add_months("month", MONTHS_AHEAD) <= origin)
-    examples = known.selectExpr(*PACES, "ln(value_ahead / value) AS outcome").where(F.abs("outcome") < LARGEST_YEARLY_CHANGE)
-    neutral = history.sparkSession.range(2, numPartitions=1).selectExpr(*(f"0D AS {name}" for name in PACES), "(id - 0.5D) * 1e-9")
-    return examples.union(neutral)
+    examples = known.selectExpr(*PACES, "ln(value_ahead / value) AS outcome")
+    return with_neutral_examples(examples.where(F.abs("outcome") < LARGEST_YEARLY_CHANGE), "outcome")
 
 
 def forecast(prices: DataFrame, origin: date) -> DataFrame:
@@ -84,10 +80,11 @@ def forecast(prices: DataFrame, origin: date) -> DataFrame:
         pipeline.fit(_examples(history, origin))
         .transform(history.where(F.col("month") == origin))
         .selectExpr("*", f"explode(sequence(1, {MONTHS_AHEAD})) AS ahead")
-        .selectExpr(*SERIES, "add_months(month, ahead) AS month", "value AS last_value", f"level * exp({path}) AS predicted")
+        .withColumns({"month": F.add_months("month", "ahead"), "predicted": F.expr(f"level * exp({path})")})
     )
     actuals = history.where(F.col("month") > origin).selectExpr(*SERIES, "month", "value AS actual")
-    return predictions.join(actuals, [*SERIES, "month"], "left").select(*SERIES, "month", "last_value", "actual", "predicted")
+    judged = predictions.join(actuals, [*SERIES, "month"], "left")
+    return judged.selectExpr(*SERIES, "month", "value AS last_value", "actual", "predicted")
 
 
 def score_decline(prices: DataFrame, origin: date, model_folder: str | None = None) -> DataFrame:
@@ -95,7 +92,8 @@ def score_decline(prices: DataFrame, origin: date, model_folder: str | None = No
     history = materialize(with_momentum(prices), "momentum")
     regression = LogisticRegression(labelCol="fell", regParam=1e-3, maxIter=20, tol=1e-4)
     pipeline = Pipeline(stages=[VectorAssembler(inputCols=list(PACES), outputCol="features"), regression])
-    model = fit_and_store(pipeline, _examples(history, origin).selectExpr("*", "double(outcome < 0) AS fell"), model_folder)
+    examples = _examples(history, origin).selectExpr("*", "double(outcome < 0) AS fell")
+    model = fit_and_store(pipeline, examples, model_folder)
     return model.transform(history.where(F.col("month") == origin)).select(
         "region_id", F.expr("value_ahead < value AS declined"), vector_to_array(F.col("probability"))[1].alias("risk")
     )

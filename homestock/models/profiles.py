@@ -25,7 +25,9 @@ RESTARTS = 4
 def price_profiles(feeds: Feeds, years: range = PROFILE_YEARS) -> DataFrame:
     """Per ZIP region (`id`) with a house value in every December, the `vector` of its clipped yearly log changes."""
     decembers = feeds["observations"].where(f"month(date) = 12 AND year(date) BETWEEN {years[0]} AND {years[-1]}")
-    changes = (f"greatest(-{LARGEST_CHANGE}, least({LARGEST_CHANGE}, ln(`{year}`) - ln(`{year - 1}`)))" for year in years[1:])
+    changes = [
+        f"greatest(-{LARGEST_CHANGE}, least({LARGEST_CHANGE}, ln(`{year}`) - ln(`{year - 1}`)))" for year in years[1:]
+    ]
     return (
         zip_prices(feeds.replacing(observations=decembers), [HOUSE])
         .groupBy("region_id")
@@ -42,7 +44,7 @@ def assign_clusters(profiles: DataFrame, clusters: int) -> DataFrame:
     """
     features = array_to_vector(F.col("vector"))
     points = materialize(profiles.groupBy("vector").count(), "distinct-profiles").withColumn("features", features)
-    if points.isEmpty():
+    if points.count() < 2:
         return profiles.withColumn("cluster", F.lit(0))
 
     def fit(seed: int) -> tuple[int, float, KMeansModel]:
@@ -65,7 +67,8 @@ def cluster_price_paths(spark: SparkSession, source: str, target: str | None = N
     assigned = assign_clusters(materialize(price_profiles(read_feeds(spark, source)), "profiles"), clusters)
     years = range(len(PROFILE_YEARS) - 1)
     means = assigned.groupBy("cluster").agg(
-        F.count("*").alias("region_count"), F.expr(f"array({', '.join(f'avg(vector[{n}])' for n in years)}) AS mean_profile")
+        F.count("*").alias("region_count"),
+        F.array(*(F.avg(F.col("vector")[n]) for n in years)).alias("mean_profile"),
     )
     # One row per cluster.
     stored = F.broadcast(replace_folder(means, output_folder(spark, target, "mean-profiles")))

@@ -50,19 +50,23 @@ def label_regimes(growth: DataFrame, sweeps: int = SWEEPS) -> DataFrame:
     """
     growth = materialize(growth.withColumn("month", month_number("date")), "metro-growth")
     first, last, quantiles, variance = growth.selectExpr(
-        "coalesce(min(month), 0)", "coalesce(max(month), 0)", "percentile_approx(growth, array(0.1, 0.5, 0.9))", "var_pop(growth)"
+        "coalesce(min(month), 0)",
+        "coalesce(max(month), 0)",
+        "percentile_approx(growth, array(0.1, 0.5, 0.9))",
+        "var_pop(growth)",
     ).first()
     months = last - first + 1
-    series = growth.groupBy("metro").agg(F.expr(f"collect_list(struct(month - {first} AS position, growth AS value)) AS cells"))
-    series = materialize(series, "metro-series")
+    cells = F.expr(f"collect_list(struct(month - {first} AS position, growth AS value)) AS cells")
+    series = materialize(growth.groupBy("metro").agg(cells), "metro-series")
     model = kernel.initial_model(quantiles or [0.0] * len(REGIMES), (variance or 0) / len(REGIMES))
     for _ in range(sweeps if quantiles else 0):
         counts = sum_statistic(series, partial(kernel.expected_counts, model, months), (len(REGIMES), len(REGIMES) + 3))
         model = kernel.improve(model, counts)
-    decoded = (
-        series.mapInArrow(partial(kernel.decode, model, months), "metro string, states array<bigint>, chances array<double>")
-        .selectExpr("metro", "chances", "posexplode(states) AS (position, state)")
-        .selectExpr("metro", f"position + {first} AS month", f"array{REGIMES}[state] AS regime", "chances[position] AS probability")
+    paths = series.mapInArrow(
+        partial(kernel.decode, model, months), "metro string, states array<bigint>, chances array<double>"
+    )
+    decoded = paths.selectExpr("metro", "chances", "posexplode(states) AS (position, state)").selectExpr(
+        "metro", f"position + {first} AS month", f"array{REGIMES}[state] AS regime", "chances[position] AS probability"
     )
     history = by_date("metro")
     began = F.when(F.col("turning_point") | (F.row_number().over(history) == 1), F.col("date"))

@@ -1,9 +1,12 @@
 -- uses: month_end_values
 WITH v AS (
-    FROM month_end_values JOIN regions USING (region_id) WHERE indicator_id IN ('ZSFH', 'ZCON') AND value > 0 AND region_type = 'zip'
+    FROM month_end_values JOIN regions USING (region_id)
+    WHERE indicator_id IN ('ZSFH', 'ZCON') AND value > 0 AND region_type = 'zip'
 ), changes AS (
-    SELECT v.indicator_id, v.region_id, ln(v.value / p.value) AS y, avg(y) OVER (PARTITION BY v.indicator_id, v.month) AS x
-    FROM v JOIN v p ON p.indicator_id = v.indicator_id AND p.region_id = v.region_id AND p.month = v.month - INTERVAL 1 MONTH
+    SELECT v.indicator_id, v.region_id, ln(v.value / p.value) AS y,
+        avg(y) OVER (PARTITION BY v.indicator_id, v.month) AS x
+    FROM v JOIN v p ON p.indicator_id = v.indicator_id AND p.region_id = v.region_id
+        AND p.month = v.month - INTERVAL 1 MONTH
     WHERE abs(y) <= 0.5
 )
 SELECT indicator_id, region_id, count(*) AS months,

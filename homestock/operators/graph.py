@@ -6,7 +6,6 @@ The neighbour pairs are never listed: one group with a third of the nodes would
 from __future__ import annotations
 
 from functools import partial, reduce
-from itertools import count
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,29 +15,38 @@ from homestock.operators.skew import split_by_group_size
 from homestock.storage.workspace import materialize
 
 BATCHES_PER_CONTRACTION = 200
-LINKS_PER_TASK = 5_000
+LINKS_PER_TASK = 4_000
+MOST_POOLS = 200
 
 
-def connected_zones(links: DataFrame, batches_at_once: int = BATCHES_PER_CONTRACTION) -> DataFrame:
+def connected_zones(links: DataFrame) -> DataFrame:
     """Each node with its `zone`: the least node that it reaches through any number of shared groups.
 
-    Edges point from a node to a lesser one. Each pass contracts the edges within every task to stars and
-    then points nodes at their grandparents, until only stars are left. This is the alternating algorithm of
-    Kiveris et al., "Connected Components in MapReduce and Beyond" (2014), which never adds edges.
+    Edges point from a node to a lesser one. Each pass applies the small-star and large-star steps of Kiveris et
+    al., "Connected Components in MapReduce and Beyond" (2014), which never add edges. Contracting the edges within
+    each task in between is not needed for the result, but saves most of the passes.
     """
     least = links.groupBy("group").agg(F.min("node").alias("parent"))
     edges = links.join(least, "group").where("node != parent").select("node", "parent")
+    contract = partial(graphs.contract, BATCHES_PER_CONTRACTION)
     while True:
-        stars = edges.hint("rebalance", "node").mapInArrow(partial(graphs.contract, batches_at_once), edges.schema)
-        edges = materialize(stars.distinct(), "zone-edges")
+        edges = materialize(edges.hint("rebalance", "node").mapInArrow(contract, edges.schema).distinct(), "zone-edges")
         if _only_stars(edges):
             break
-        upward = edges.groupBy("node").agg(F.min("parent")).toDF("parent", "grandparent")
-        edges = edges.join(upward, "parent", "left").selectExpr("node", "coalesce(grandparent, parent) AS parent")
+        # A node keeps its least parent, and hands its other parents over to that one.
+        with_least = edges.join(_least_parents(edges), "node")
+        edges = with_least.selectExpr("if(parent = least, node, parent) AS node", "least AS parent")
+        # Every node moves up to its grandparent.
+        upward = _least_parents(edges).withColumnRenamed("node", "parent")
+        edges = edges.join(upward, "parent", "left").selectExpr("node", "coalesce(least, parent) AS parent")
     nodes = links.select("node").distinct()
     return nodes.join(edges, "node", "left").selectExpr("node", "coalesce(parent, node) AS zone")
 
 
+def _least_parents(edges: DataFrame) -> DataFrame:
+    return edges.groupBy("node").agg(F.min("parent").alias("least"))
+
+
 def _only_stars(edges: DataFrame) -> bool:
     """Whether every node that has a parent appears in that one edge only."""
     ends = edges.selectExpr("stack(2, node, true, parent, false) AS (node, is_child)")
@@ -55,6 +63,8 @@ def fill_from_neighbours(links: DataFrame, known: DataFrame, links_per_task: int
     layer = [name for name in known.columns if name not in ("node", "value")]
     zoned = materialize(links.join(connected_zones(links), "node"), "zoned-links")
     small, large = split_by_group_size(zoned, ["zone"], links_per_task)
+    if large is not None:
+        known = materialize(known, "known-values")
     seeds = known.selectExpr(*layer, "node", "value", "0 AS step", "0L AS donors")
     zone_values = known.join(small.selectExpr("node", "zone AS home_zone").distinct(), "node")
     filled = (
@@ -67,39 +77,48 @@ def fill_from_neighbours(links: DataFrame, known: DataFrame, links_per_task: int
     return reduce(DataFrame.unionByName, _fill_stepwise(large, seeds.join(large, "node", "left_semi"), layer), filled)
 
 
-def neighbour_pools(links: DataFrame) -> tuple[DataFrame, DataFrame]:
+def neighbour_pools(links: DataFrame, most_pools: int = MOST_POOLS) -> tuple[DataFrame, DataFrame]:
     """Cut every node's neighbourhood into disjoint pools; return (pool, node) for members and for recipients.
 
     With a node's groups ordered from large to small, its n-th pool is the n-th group without the members of
     those before it. Nodes whose lists begin alike share pools, so a huge group is one pool for all its members.
+    A hub in more than `most_pools` groups gets a single pool of its own instead.
     """
-    sized = links.join(links.groupBy("group").count(), "group")
+    shared = links.join(links.groupBy("group").count().where("count > 1"), "group")
+    ordinary, hubs = split_by_group_size(shared, ["node"], most_pools)
     larger_first = Window.partitionBy("node").orderBy(F.desc("count"), "group")
     earlier = F.collect_list("group").over(larger_first.rowsBetween(Window.unboundedPreceding, -1))
-    chains = sized.select("node", "group", earlier.alias("earlier"))
-    chains = materialize(chains.withColumn("pool", F.sha2(F.to_json(F.struct("earlier", "group")), 256)), "chains")
-    pools = chains.selectExpr("pool", "group", "earlier AS excluded").distinct()
-    members = pools.join(chains.drop("pool"), "group").where("NOT arrays_overlap(excluded, earlier)")
-    return materialize(members.select("pool", "node"), "pool-members"), chains.select("pool", "node")
+    parts = ordinary.withColumn("earlier", earlier).selectExpr("*", "to_json(struct(earlier, group)) AS pool")
+    if hubs is not None:
+        parts = parts.unionByName(hubs.selectExpr("*", "array() AS earlier", "to_json(struct(node)) AS pool"))
+    parts = materialize(parts.withColumn("pool", F.unhex(F.md5("pool"))), "pool-parts")
+    candidates = parts.drop("node").distinct().join(links, "group")
+    counted = candidates.selectExpr("pool", "node", "explode(earlier) AS group").join(links, ["node", "group"])
+    members = candidates.select("pool", "node").subtract(counted.select("pool", "node"))
+    return materialize(members, "pool-members"), materialize(parts.select("pool", "node").distinct(), "pool-recipients")
 
 
 def _fill_stepwise(links: DataFrame, seeds: DataFrame, layer: list[str]) -> list[DataFrame]:
-    """The cells filled at each step. A cell's valued neighbours all stem from the step before, and theirs from the last two."""
+    """The cells filled at each step.
+
+    As in any breadth-first search, a new cell's donors all stem from the step before, and their other valued
+    neighbours from the last two steps. So a step costs in proportion to its front, not to all that is filled.
+    """
     members, recipients = neighbour_pools(links)
     fronts = [materialize(seeds, "front")]
-    for step in count(1):
-        offers = (
+    while not fronts[-1].isEmpty():
+        reached = (
             fronts[-1]
             .join(members, "node")
             .groupBy(*layer, "pool")
             .agg(F.sum("value").alias("total"), F.count("*").alias("donors"))
+            # A huge pool has few sums but many recipients; without a fixed count they would all meet in one task.
+            .repartition(links.sparkSession.sparkContext.defaultParallelism, *layer, "pool")
             .join(recipients, "pool")
             .groupBy(*layer, "node")
             .agg(F.sum("total").alias("total"), F.sum("donors").alias("donors"))
+            .join(reduce(DataFrame.unionByName, fronts[-2:]), [*layer, "node"], "left_anti")
+            .selectExpr(*layer, "node", "total / donors AS value", f"{len(fronts)} AS step", "donors")
         )
-        reached = offers.join(reduce(DataFrame.unionByName, fronts[-2:]), [*layer, "node"], "left_anti")
-        front = materialize(reached.selectExpr(*layer, "node", "total / donors AS value", f"{step} AS step", "donors"), "front")
-        if front.isEmpty():
-            break
-        fronts.append(front)
+        fronts.append(materialize(reached, "front"))
     return fronts[1:]

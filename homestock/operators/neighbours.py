@@ -60,5 +60,6 @@ def nearest_neighbours(points: DataFrame, count: int, points_per_cell: int = POI
     site_of = sites.withColumnRenamed("id", "site")
     residents = leading.join(site_of, "vector").selectExpr("site AS neighbour_site", "id AS neighbour")
     nearby = _nearest_sites(sites, count + 1, points_per_cell).toDF("site", "neighbour_site", "distance")
-    pairs = points.join(site_of, "vector").join(nearby.join(residents, "neighbour_site"), "site").where("id != neighbour")
+    offers = nearby.join(residents, "neighbour_site")
+    pairs = points.join(site_of, "vector").join(offers, "site").where("id != neighbour")
     return _first(pairs, count, "id", "distance", "neighbour").select("id", "position", "neighbour", "distance")

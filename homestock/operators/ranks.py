@@ -24,7 +24,9 @@ def _weight_before(keys: Sequence[str], order: str) -> Column:
     return or_zero(F.sum("weight").over(earlier))
 
 
-def ranked_values(rows: DataFrame, keys: Sequence[str], value: str, weight: str = "1", bands: str = "true") -> DataFrame:
+def ranked_values(
+    rows: DataFrame, keys: Sequence[str], value: str, weight: str = "1", bands: str = "true"
+) -> DataFrame:
     """One row per group and distinct `value`: its `weight`, the `weight_below` it and the group's `total_weight`.
 
     Keys and values must not be null. `bands` is a SQL condition on band_start, band_end and
@@ -41,8 +43,8 @@ def ranked_values(rows: DataFrame, keys: Sequence[str], value: str, weight: str
         .where(bands)
         .drop("weight")
     )
-    below = F.col("band_start") + _weight_before([*keys, "band"], "value")
-    return ties.join(offsets, [*keys, "band"]).select(*keys, "value", "weight", below.alias("weight_below"), "total_weight")
+    below = (F.col("band_start") + _weight_before([*keys, "band"], "value")).alias("weight_below")
+    return ties.join(offsets, [*keys, "band"]).select(*keys, "value", "weight", below, "total_weight")
 
 
 def middle_values(rows: DataFrame, keys: Sequence[str], value: str, weight: str = "1") -> DataFrame:

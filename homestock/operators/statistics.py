@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from homestock.kernels.arrays import add_up
 
 
-def sum_statistic(rows: DataFrame, statistic: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...]) -> np.ndarray:
+def sum_statistic(
+    rows: DataFrame, statistic: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...]
+) -> np.ndarray:
     """The sum over all batches of rows of an array of the given shape. Only that one array is collected."""
     partial_sums = rows.mapInArrow(partial(add_up, statistic), "entry bigint, amount double")
     sums = partial_sums.groupBy("entry").agg(F.sum("amount").alias("amount")).toArrow()

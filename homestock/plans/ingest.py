@@ -6,11 +6,14 @@ download is noticed instead of silently shrinking the data.
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homestock.functions.text import folder_value, to_integer
-from homestock.sources import delimited_files, json_files
+from homestock.sources import json_files
+from homestock.sources.delimited_files import CATALOGUES, LOOKUPS, combined_entries
 from homestock.sources.feeds import Feeds, read_feeds
 from homestock.sources.observation_files import OK, READING_COLUMNS, accepted_lines, judge_lines
 from homestock.storage.sinks import replace_folder
@@ -52,9 +55,12 @@ def _quarantine(files: DataFrame, reason: Column, folder: str | None) -> None:
     replace_folder(listing, output_folder(files.sparkSession, folder, "quarantine"))
 
 
-def _quarantine_barren(files: DataFrame, entries: DataFrame, folder: str | None) -> None:
+def _scan_delimited(feeds: Feeds, layout: Mapping[str, Sequence[str]], quarantine: str | None) -> DataFrame:
+    files = delivered_files(feeds, *layout)
+    entries = combined_entries(files, layout)
     barren = files.join(entries.select("file_id").distinct(), "file_id", "left_anti")
-    _quarantine(barren, F.lit("no_records"), folder)
+    _quarantine(barren, F.lit("no_records"), quarantine)
+    return entries
 
 
 def ingest_observation_files(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -97,15 +103,9 @@ def scan_price_index_files(spark: SparkSession, source: str, quarantine: str | N
 
 def scan_catalogue_files(spark: SparkSession, source: str, quarantine: str | None = None) -> DataFrame:
     """The entries of the region and indicator catalogues, with their labels exactly as delivered."""
-    files = delivered_files(read_feeds(spark, source), *delimited_files.CATALOGUE_HEADERS)
-    entries = delimited_files.catalogue_entries(files)
-    _quarantine_barren(files, entries, quarantine)
-    return entries
+    return _scan_delimited(read_feeds(spark, source), CATALOGUES, quarantine)
 
 
 def scan_lookup_files(spark: SparkSession, source: str, quarantine: str | None = None) -> DataFrame:
     """The metro-area, county, rural-urban and metro lists as one typed lookup."""
-    files = delivered_files(read_feeds(spark, source), *delimited_files.LOOKUP_FEEDS)
-    entries = delimited_files.lookup_entries(files)
-    _quarantine_barren(files, entries, quarantine)
-    return entries
+    return _scan_delimited(read_feeds(spark, source), LOOKUPS, quarantine)

@@ -92,7 +92,8 @@ class CrosswalkHistory:
         old = "struct(version, geoid, valid_from, if(moved, landed_at, NULL) AS valid_to)"
         new = "struct(coalesce(version, 0) + 1 AS version, released AS geoid, landed_at AS valid_from, valid_to)"
         versions = paired.selectExpr(*_ASSIGNMENT, f"inline(array({old}, if(moved, {new}, NULL)))")
-        self.table.replace(versions.where("version IS NOT NULL").unionByName(history.where("valid_to IS NOT NULL")), kinds)
+        closed_before = history.where("valid_to IS NOT NULL")
+        self.table.replace(versions.where("version IS NOT NULL").unionByName(closed_before), kinds)
 
     def read(self) -> DataFrame:
         """The whole history."""

@@ -126,7 +126,8 @@ def pack_panel(monthly: DataFrame, zips: DataFrame, settings: Settings) -> Panel
         .join(zips.hint("merge"), "region_id")
         .withColumn("series", F.expr(f"if({always_housed}, series, transform(series, readings -> {housed}))"))
         .selectExpr("*", "array_max(flatten(series).date) AS latest_date")
-        .selectExpr("* EXCEPT (series, indicators)", "inline(arrays_zip(indicators, series)) AS (indicator_id, readings)")
+        .selectExpr("*", "inline(arrays_zip(indicators, series)) AS (indicator_id, readings)")
+        .drop("series", "indicators")
     )
     return Panel(materialize(histories, "zip-histories").where("latest_date IS NOT NULL"), settings)
 
@@ -139,7 +140,8 @@ def load_panel(feeds: Feeds, settings: Settings = DEFAULTS) -> Panel:
 def monthly_observations(spark: SparkSession, source: str) -> DataFrame:
     """The monthly house and condo values of ZIP regions, with their geography."""
     feeds = read_feeds(spark, source)
-    located = chosen_months(feeds["observations"], DEFAULTS).join(catalogue_zips(feeds, crosswalk_zips(feeds)), "region_id")
+    places = catalogue_zips(feeds, crosswalk_zips(feeds))
+    located = chosen_months(feeds["observations"], DEFAULTS).join(places, "region_id")
     return located.select(*CELL, "region_id", "zip_code", "value", *PLACE_COLUMNS)
 
 

@@ -63,15 +63,16 @@ def monthly_values(observations: DataFrame, indicators: Sequence[str] | None = N
 
 def zip_prices(feeds: Feeds, indicators: Sequence[str]) -> DataFrame:
     """The positive monthly values of the catalogue's ZIP regions."""
-    zips = regions_of_type(feeds["regions"], "zip")
+    zips = regions_of_type(feeds["regions"], "zip").select("region_id")
     # An inner join, unlike a semi join, stays above the reduction and so never meets the feed's repeats.
-    return monthly_values(feeds["observations"], indicators).where("value > 0").join(zips.select("region_id"), "region_id")
+    return monthly_values(feeds["observations"], indicators).where("value > 0").join(zips, "region_id")
 
 
 def pair_indicators(monthly: DataFrame, **columns: str) -> DataFrame:
     """One row per region and month in which all the named indicators are positive, with a column for each."""
     values = [
-        F.max(F.when(F.col("indicator_id") == indicator, F.col("value"))).alias(name) for name, indicator in columns.items()
+        F.max(F.when(F.col("indicator_id") == indicator, F.col("value"))).alias(name)
+        for name, indicator in columns.items()
     ]
     return monthly.where("value > 0").groupBy("region_id", "month").agg(*values).dropna(subset=list(columns))
 

@@ -1,5 +1,6 @@
 -- uses: survey_cells
-SELECT geo_name, survey_year, coalesce(t.geo_level, v.geo_level) AS geo_level, coalesce(t.geo_code, v.geo_code) AS geo_code,
+SELECT geo_name, survey_year, coalesce(t.geo_level, v.geo_level) AS geo_level,
+    coalesce(t.geo_code, v.geo_code) AS geo_code,
     make_date(survey_year, 12, 31) AS vintage,
     t.n[1] AS occupied_total,
     t.n[3] + t.n[4] AS own_sf,

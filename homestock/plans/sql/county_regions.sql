@@ -1,5 +1,6 @@
 SELECT region_id, tokens[1] AS county, tokens[2] AS state
 FROM (
-    SELECT *, [regexp_replace(t, '^[\pZ\t-\r\x{85}]+|[\pZ\t-\r\x{85}]+$', '', 'g') FOR t IN string_split(region, ';')] AS tokens
+    SELECT *, [regexp_replace(t, '^[\pZ\t-\r\x{85}]+|[\pZ\t-\r\x{85}]+$', '', 'g')
+        FOR t IN string_split(region, ';')] AS tokens
     FROM regions WHERE region_type = 'county'
 )

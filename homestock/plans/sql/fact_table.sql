@@ -1,6 +1,7 @@
 -- uses: state_divisions, nearest_index, impute_panel
 WITH masked AS (
-    SELECT * REPLACE (if(indicator_id = 'ZCON', NULL, units_sf) AS units_sf, if(indicator_id = 'ZSFH', NULL, units_mf) AS units_mf)
+    SELECT * REPLACE (if(indicator_id = 'ZCON', NULL, units_sf) AS units_sf,
+        if(indicator_id = 'ZSFH', NULL, units_mf) AS units_mf)
     FROM impute_panel
 )
 SELECT row_number() OVER series - 1 AS index, p.* EXCLUDE (source),

@@ -8,6 +8,8 @@ SELECT g.date, g.indicator_id, coalesce(c.mean_value, s.mean_value) AS value, co
     z.* EXCLUDE (date, indicator_id, value, vintage)
 FROM panel_grid g
 JOIN latest z ON z.zip_code = g.zip_code
-JOIN county_state_means s ON s.date = g.date AND s.indicator_id = g.indicator_id AND s.state = z.state AND s.level = 'state'
-LEFT JOIN county_state_means c ON c.date = g.date AND c.indicator_id = g.indicator_id AND c.state = z.state AND c.county = z.county
+JOIN county_state_means s ON s.date = g.date AND s.indicator_id = g.indicator_id AND s.state = z.state
+    AND s.level = 'state'
+LEFT JOIN county_state_means c ON c.date = g.date AND c.indicator_id = g.indicator_id AND c.state = z.state
+    AND c.county = z.county
 WHERE g.value IS NULL

@@ -1,7 +1,8 @@
 -- uses: daily_winners, ingest_observation_files
 WITH delivered AS (
     FROM ingest_observation_files JOIN (SELECT file_id, landed_at FROM feed_files) USING (file_id) WHERE status = 'ok'
-    QUALIFY row_number() OVER (PARTITION BY indicator_id, region_id, date ORDER BY landed_at DESC, file_id DESC, line_no DESC) = 1
+    QUALIFY row_number() OVER (PARTITION BY indicator_id, region_id, date
+        ORDER BY landed_at DESC, file_id DESC, line_no DESC) = 1
 ), judged AS (
     SELECT indicator_id, region_id, date, t.value AS old_value, s.value AS new_value, loaded_at, landed_at,
         CASE WHEN loaded_at IS NULL THEN 'inserted'

@@ -8,6 +8,7 @@ SELECT geo_name, survey_year, geo_level, geo_code,
     own_sf + vacant_own * sf_share AS units_sf,
     own_mf + vacant_own * (1 - sf_share) AS units_mf
 FROM (
-    SELECT *, nullif(coalesce(own_sf, 0) + coalesce(own_mf, 0) + coalesce(rent_sf, 0) + coalesce(rent_mf, 0), 0) AS occupied
+    SELECT *, nullif(coalesce(own_sf, 0) + coalesce(own_mf, 0) + coalesce(rent_sf, 0) + coalesce(rent_mf, 0),
+        0) AS occupied
     FROM acs_counts
 )

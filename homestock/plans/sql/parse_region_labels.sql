@@ -1,6 +1,7 @@
 -- uses: state_divisions
 WITH tokenized AS (
-    SELECT *, [regexp_replace(t, '^[\pZ\t-\r\x{85}]+|[\pZ\t-\r\x{85}]+$', '', 'g') FOR t IN string_split(region, ';')] AS tokens
+    SELECT *, [regexp_replace(t, '^[\pZ\t-\r\x{85}]+|[\pZ\t-\r\x{85}]+$', '', 'g')
+        FOR t IN string_split(region, ';')] AS tokens
     FROM regions
 ), postal AS (
     SELECT list(state) || ['AS', 'FM', 'GU', 'MH', 'MP', 'PR', 'PW', 'VI'] AS codes FROM state_divisions

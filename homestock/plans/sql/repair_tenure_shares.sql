@@ -1,6 +1,7 @@
 -- uses: acs_counts, own_use_units
 WITH weighted AS (
-    SELECT c.*, u.owner_share, u.sf_share, if(occupied_total > 0 AND u.owner_share IS NOT NULL, occupied_total, NULL) AS w
+    SELECT c.*, u.owner_share, u.sf_share,
+        if(occupied_total > 0 AND u.owner_share IS NOT NULL, occupied_total, NULL) AS w
     FROM acs_counts c JOIN own_use_units u USING (geo_name, survey_year)
 ), mended AS (
     SELECT *, coalesce(owner_share, sum(w * owner_share) OVER peers / sum(w) OVER peers) AS owned,

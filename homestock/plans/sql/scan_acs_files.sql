@@ -1,6 +1,8 @@
 WITH places AS (
-    SELECT file_id, file_path, document[1] AS header, unnest(document) AS cells, generate_subscripts(document, 1) - 1 AS row_no
-    FROM (SELECT *, TRY_CAST(if(json_valid(body), body, NULL)::JSON AS VARCHAR[][]) AS document FROM feed_files WHERE feed = 'acs')
+    SELECT file_id, file_path, document[1] AS header, unnest(document) AS cells,
+        generate_subscripts(document, 1) - 1 AS row_no
+    FROM (SELECT *, TRY_CAST(if(json_valid(body), body, NULL)::JSON AS VARCHAR[][]) AS document FROM feed_files
+        WHERE feed = 'acs')
 ), named AS (
     SELECT *, cells[list_position(header, variable)] AS cell
     FROM (SELECT *, unnest(list_distinct(header)) AS variable FROM places WHERE row_no > 0)

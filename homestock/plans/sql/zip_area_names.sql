@@ -1,6 +1,7 @@
 -- uses: dominant_crosswalk
 SELECT m.zip AS zip_code, m.state, m.geoid AS cbsa_code,
-    (SELECT min(d.cbsa_title) FROM cbsa_delineation d WHERE d.cbsa_code = m.geoid AND central_outlying = 'Central') AS cbsa_title,
+    (SELECT min(d.cbsa_title) FROM cbsa_delineation d
+        WHERE d.cbsa_code = m.geoid AND central_outlying = 'Central') AS cbsa_title,
     c.geoid AS county_code,
     (SELECT min(f.county) FROM county_fips f WHERE state_fp || county_fp = c.geoid) AS county
 FROM dominant_crosswalk m

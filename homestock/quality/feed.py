@@ -58,7 +58,8 @@ def observation_profile(spark: SparkSession, source: str) -> DataFrame:
             F.max("last_date").alias("last_date"),
         )
     )
-    counts = ("row_count", "repeated_rows", "region_count", "null_keys", "unknown_regions", "missing_values", "nonpositive_values")
+    sizes = ("row_count", "repeated_rows", "region_count")
+    counts = (*sizes, "null_keys", "unknown_regions", "missing_values", "nonpositive_values")
     return per_indicator.join(feeds["indicators"].withColumn("listed", F.lit(True)), "indicator_id", "full").selectExpr(
         "indicator_id",
         "listed IS NOT NULL AS catalogued",
@@ -85,7 +86,10 @@ def combine_coverage(sketches: DataFrame) -> DataFrame:
     return (
         sketches.selectExpr("indicator_id", "row_count", "regions", periods)
         .groupBy("indicator_id", "span", "period")
-        .agg(F.sum("row_count").alias("row_count"), F.hll_sketch_estimate(F.hll_union_agg("regions")).alias("region_count"))
+        .agg(
+            F.sum("row_count").alias("row_count"),
+            F.hll_sketch_estimate(F.hll_union_agg("regions")).alias("region_count"),
+        )
     )
 
 
@@ -146,16 +150,19 @@ def stale_series(spark: SparkSession, source: str, allowed_days: int = 62) -> Da
 def flag_spikes(monthly: DataFrame) -> DataFrame:
     """The monthly values that are not positive, or are far from the median of the months around them."""
     series = by_date("region_id", "indicator_id")
-    month = F.col("month_number")
-    nearby = [
-        F.when(F.abs(F.lag(month, rows).over(series) - month) <= SPIKE_MONTHS, F.lag("positive", rows).over(series))
-        for rows in range(-SPIKE_MONTHS, SPIKE_MONTHS + 1)
-        if rows
-    ]
+    steps = [step for step in range(-SPIKE_MONTHS, SPIKE_MONTHS + 1) if step]
+    entry = F.struct(month_number("month").alias("month"), "value")
+    rows = monthly.where("value IS NOT NULL").withColumn("entry", entry)
+    rows = rows.withColumns({f"near_{n}": F.lag("entry", step).over(series) for n, step in enumerate(steps)})
+    nearby = ", ".join(
+        f"if(abs(near_{n}.month - entry.month) <= {SPIKE_MONTHS} AND near_{n}.value > 0, near_{n}.value, NULL)"
+        for n in range(len(steps))
+    )
+    # The median lies between the extremes, so only the few rows far from one of those need their neighbours sorted.
+    suspect = f"value <= 0 OR value > {SPIKE_FACTOR} * least({nearby}) OR {SPIKE_FACTOR} * value < greatest({nearby})"
     return (
-        monthly.where("value IS NOT NULL")
-        .withColumns({"month_number": month_number("month"), "positive": F.expr("if(value > 0, value, NULL)")})
-        .withColumn("around", F.sort_array(F.array_compact(F.array(*nearby))))
+        rows.where(suspect)
+        .selectExpr("*", f"sort_array(array_compact(array({nearby}))) AS around")
         .selectExpr(
             *SERIES,
             "date",

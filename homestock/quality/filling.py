@@ -48,8 +48,8 @@ def row_funnel(spark: SparkSession, source: str, settings: Settings = DEFAULTS)
 
     def tally(rows: DataFrame, **amounts: str) -> DataFrame:
         """Per indicator and named stage, the sum of a SQL expression over the rows."""
-        sums = rows.groupBy("indicator_id").agg(*(F.expr(f"sum({amount}) AS {stage}") for stage, amount in amounts.items()))
-        return sums.unpivot("indicator_id", list(amounts), "stage", "row_count")
+        sums = (F.expr(f"sum({amount}) AS {stage}") for stage, amount in amounts.items())
+        return rows.groupBy("indicator_id").agg(*sums).unpivot("indicator_id", list(amounts), "stage", "row_count")
 
     by_source = {source: f"int(source = '{source}')" for source in SOURCES}
     every_indicator = spark.tvf.explode(F.lit(list(settings.indicators))).toDF("indicator_id")
@@ -106,7 +106,12 @@ def imputation_backtest(spark: SparkSession, source: str) -> DataFrame:
     donors = sparse_panel(read_feeds(spark, source)).where("value IS NOT NULL AND state IS NOT NULL")
     group = ["indicator_id", "state", "year", "tier"]
     ratios = leave_one_out(materialize(donors.select(*CELL, *FILL_LEVELS, "value"), "donors")).selectExpr(
-        "indicator_id", "state", "year(date) AS year", "tier", "estimate / value AS ratio", "abs(estimate - value) / value AS error"
+        "indicator_id",
+        "state",
+        "year(date) AS year",
+        "tier",
+        "estimate / value AS ratio",
+        "abs(estimate - value) / value AS error",
     )
     ratios = materialize(ratios, "fill-errors")
     return (

@@ -1,10 +1,12 @@
 -- uses: attach_nearest_units
 WITH others AS (
     SELECT *, if(county IS NULL, NULL, avg(value) OVER (
-            PARTITION BY date, indicator_id, state, county ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING EXCLUDE CURRENT ROW
+            PARTITION BY date, indicator_id, state, county ROWS BETWEEN UNBOUNDED PRECEDING
+                AND UNBOUNDED FOLLOWING EXCLUDE CURRENT ROW
         )) AS in_county,
         coalesce(in_county, avg(value) OVER (
-            PARTITION BY date, indicator_id, state ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING EXCLUDE CURRENT ROW
+            PARTITION BY date, indicator_id, state ROWS BETWEEN UNBOUNDED PRECEDING
+                AND UNBOUNDED FOLLOWING EXCLUDE CURRENT ROW
         )) AS estimate
     FROM attach_nearest_units WHERE value IS NOT NULL AND state IS NOT NULL
 )

@@ -4,8 +4,10 @@ WITH marked AS (
     FROM (SELECT indicator_id, region_id, date, loaded_at, max(value) AS value FROM usable_readings GROUP BY ALL)
     WINDOW arrivals AS (PARTITION BY indicator_id, region_id, date ORDER BY loaded_at)
 ), numbered AS (
-    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY indicator_id, region_id, date ORDER BY loaded_at) AS version FROM marked
+    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY indicator_id, region_id, date ORDER BY loaded_at) AS version
+    FROM marked
 )
 SELECT indicator_id, region_id, date, version, value, min(loaded_at) AS valid_from,
-    lead(valid_from) OVER (PARTITION BY indicator_id, region_id, date ORDER BY version) AS valid_to, count(*) AS deliveries
+    lead(valid_from) OVER (PARTITION BY indicator_id, region_id, date ORDER BY version) AS valid_to,
+    count(*) AS deliveries
 FROM numbered GROUP BY indicator_id, region_id, date, version, value

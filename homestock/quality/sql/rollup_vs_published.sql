@@ -4,4 +4,5 @@ WITH built AS (
     FROM (SELECT *, if(indicator_id = 'ZSFH', units_sf, units_mf) AS w FROM impute_panel) WHERE w > 0 GROUP BY ALL
 )
 SELECT region_id, indicator_id, date, state, county, zip_count, zip_mean, value AS published, zip_mean / value AS ratio
-FROM month_end_values JOIN county_regions USING (region_id) JOIN built USING (date, indicator_id, state, county) WHERE value > 0
+FROM month_end_values JOIN county_regions USING (region_id) JOIN built USING (date, indicator_id, state, county)
+WHERE value > 0

@@ -12,6 +12,8 @@ WITH ranged AS (
     UNION ALL SELECT indicator_id, if(state IS NULL, 'no_state', 'no_donor')
     FROM panel_grid ANTI JOIN impute_panel USING (date, indicator_id, zip_code) JOIN zip_geography USING (zip_code)
 )
-SELECT i AS indicator_id, s AS stage, (SELECT count(*) FROM tallies t WHERE t.indicator_id = i AND t.stage = s) AS row_count
+SELECT i AS indicator_id, s AS stage,
+    (SELECT count(*) FROM tallies t WHERE t.indicator_id = i AND t.stage = s) AS row_count
 FROM unnest(['ZSFH', 'ZCON']) AS ids(i),
-    unnest(['raw', 'in_range', 'monthly', 'located', 'with_units', 'grid', 'observed', 'county', 'state', 'no_state', 'no_donor']) AS stages(s)
+    unnest(['raw', 'in_range', 'monthly', 'located', 'with_units', 'grid', 'observed', 'county', 'state', 'no_state',
+        'no_donor']) AS stages(s)

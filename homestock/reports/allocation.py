@@ -22,7 +22,7 @@ def residential_overlaps(crosswalk: DataFrame, crosswalk_type: int) -> DataFrame
 
 
 def tract_shares(crosswalk: DataFrame) -> DataFrame:
-    """The share of each crosswalk ZIP that each tract gets. They add up to 1; the null tract takes a ZIP without any."""
+    """Each tract's share of each crosswalk ZIP. They add up to 1; the null tract takes a ZIP without any."""
     overlaps = residential_overlaps(crosswalk, TRACT)
     totals = overlaps.groupBy("zip_code").agg(F.sum("res_ratio").alias("total"))
     linked = overlaps.join(totals, "zip_code").selectExpr("zip_code", "geoid AS tract", "res_ratio / total AS share")
@@ -49,12 +49,13 @@ def tract_wealth(spark: SparkSession, source: str) -> DataFrame:
 def apportion_units_to_counties(spark: SparkSession, source: str) -> DataFrame:
     """ZIP unit counts split among counties by home addresses, beside the counties' own survey counts."""
     feeds = read_feeds(spark, source)
-    places = survey_units(feeds).selectExpr("geo_level", "geo_code", "zip_code", "survey_year", "units_sf + units_mf AS units")
-    places = materialize(places.where("units IS NOT NULL"), "place-units")
+    places = survey_units(feeds).withColumn("units", F.expr("units_sf + units_mf")).where("units IS NOT NULL")
+    places = materialize(places.select("geo_level", "geo_code", "zip_code", "survey_year", "units"), "place-units")
     apportioned = places.join(residential_overlaps(feeds["zip_crosswalk"], COUNTY), "zip_code").selectExpr(
         "geoid AS county_code", "survey_year", "zip_code", "units * res_ratio AS apportioned"
     )
-    surveyed = places.where("geo_level = 'county'").selectExpr("geo_code AS county_code", "survey_year", "units AS surveyed")
+    counties = places.where("geo_level = 'county'")
+    surveyed = counties.selectExpr("geo_code AS county_code", "survey_year", "units AS surveyed")
     return (
         apportioned.unionByName(surveyed, allowMissingColumns=True)
         .groupBy("county_code", "survey_year")

@@ -69,7 +69,7 @@ def wealth_concentration(spark: SparkSession, source: str) -> DataFrame:
 
 
 def approx_value_quantiles(spark: SparkSession, source: str) -> DataFrame:
-    """Low, middle and high ZIP values per date and state, and nationwide under a null state, from mergeable sketches."""
+    """Low, middle and high ZIP values per date and state, and nationwide under a null state, from sketches."""
     sketch = F.percentile_approx("value", list(QUANTILES.values()), QUANTILE_ACCURACY)
     return (
         located_values(read_feeds(spark, source))

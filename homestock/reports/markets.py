@@ -31,7 +31,9 @@ def deepest_falls(values: DataFrame) -> DataFrame:
         .selectExpr(
             *SERIES,
             "worst.fall AS max_fall",
-            *(f"if(worst.fall > 0, worst.{name}, NULL) AS {name}" for name in ("peak_date", "trough_date", "recovery_date")),
+            "if(max_fall > 0, worst.peak_date, NULL) AS peak_date",
+            "if(max_fall > 0, worst.trough_date, NULL) AS trough_date",
+            "if(max_fall > 0, worst.recovery_date, NULL) AS recovery_date",
         )
     )
 
@@ -47,7 +49,7 @@ def chain_index(sparse: DataFrame) -> DataFrame:
         .groupBy("indicator_id", "state", "month")
         .agg(
             F.count("previous").alias("matched"),
-            F.expr("coalesce(try_divide(sum(value * previous.homes), sum(previous.value * previous.homes)), 1) AS link"),
+            F.expr("coalesce(sum(value * previous.homes) / sum(previous.value * previous.homes), 1) AS link"),
         )
         .withColumn("chained_index", 100 * F.product("link").over(so_far))
     )
@@ -75,7 +77,8 @@ def price_to_rent(spark: SparkSession, source: str) -> DataFrame:
 def nearest_sale_price(spark: SparkSession, source: str, tolerance_days: int = 14) -> DataFrame:
     """Each monthly house value beside the nearest weekly sale price, in regions that report sales."""
     observations = read_table(spark, source, "observations")
-    sales = last_per_day(usable_readings(observations, [SALE_PRICE])).where("value > 0").select("region_id", "date", "value")
+    weekly = last_per_day(usable_readings(observations, [SALE_PRICE]))
+    sales = weekly.where("value > 0").select("region_id", "date", "value")
     with_sales = observations.join(sales.select("region_id").distinct(), "region_id", "left_semi")
     values = monthly_values(with_sales, [HOUSE]).where("value > 0").select("region_id", "date", "value")
     return join_nearest(values, sales, ["region_id"], "date", tolerance_days).selectExpr(

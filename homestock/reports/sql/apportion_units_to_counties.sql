@@ -6,7 +6,9 @@ WITH places AS (
     FROM places JOIN (SELECT DISTINCT * FROM zip_crosswalk) ON zip = zip_code
     WHERE crosswalk_type = 2 AND isfinite(res_ratio) AND res_ratio > 0 GROUP BY ALL
 ), from_counties AS (
-    SELECT geo_code AS county_code, survey_year, sum(units) AS surveyed FROM places WHERE geo_level = 'county' GROUP BY ALL
+    SELECT geo_code AS county_code, survey_year, sum(units) AS surveyed FROM places WHERE geo_level = 'county'
+    GROUP BY ALL
 )
-SELECT county_code, survey_year, coalesce(zips, 0) AS zip_count, apportioned, surveyed, apportioned / nullif(surveyed, 0) AS ratio
+SELECT county_code, survey_year, coalesce(zips, 0) AS zip_count, apportioned, surveyed,
+    apportioned / nullif(surveyed, 0) AS ratio
 FROM from_zips FULL JOIN from_counties USING (county_code, survey_year)

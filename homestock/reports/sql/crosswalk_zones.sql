@@ -6,5 +6,6 @@ WITH RECURSIVE reach(zip, other) AS (
 ), zones AS (
     SELECT zip, min(other) AS zone FROM reach GROUP BY zip
 )
-SELECT DISTINCT zip, zone, count(DISTINCT zip) OVER (PARTITION BY zone) AS zone_zips, count(DISTINCT geoid) OVER (PARTITION BY zone) AS zone_tracts
+SELECT DISTINCT zip, zone, count(DISTINCT zip) OVER (PARTITION BY zone) AS zone_zips,
+    count(DISTINCT geoid) OVER (PARTITION BY zone) AS zone_tracts
 FROM zones JOIN zip_crosswalk USING (zip) WHERE crosswalk_type = 1

@@ -7,5 +7,6 @@ WITH falls AS (
     FROM falls QUALIFY row_number() OVER (PARTITION BY indicator_id, region_id ORDER BY fall DESC, date) = 1
 )
 SELECT indicator_id, region_id, w.fall AS max_fall, min(f.date) FILTER (w.fall > 0 AND f.v = w.peak) AS peak_date,
-    if(w.fall > 0, w.date, NULL) AS trough_date, min(f.date) FILTER (w.fall > 0 AND f.date > w.date AND f.v >= w.peak) AS recovery_date
+    if(w.fall > 0, w.date, NULL) AS trough_date,
+    min(f.date) FILTER (w.fall > 0 AND f.date > w.date AND f.v >= w.peak) AS recovery_date
 FROM worst w JOIN falls f USING (indicator_id, region_id) GROUP BY ALL

@@ -5,4 +5,5 @@ WITH ratios AS (
     WHERE h.indicator_id = 'ZSFH' AND r.indicator_id = 'RENT' AND h.value > 0 AND r.value > 0
 )
 SELECT *, if(count(*) OVER recent >= 12, avg(ratio) OVER recent, NULL) AS norm, ratio / norm AS stretch
-FROM ratios WINDOW recent AS (PARTITION BY region_id ORDER BY month RANGE BETWEEN INTERVAL 36 MONTH PRECEDING AND INTERVAL 1 MONTH PRECEDING)
+FROM ratios WINDOW recent AS (PARTITION BY region_id ORDER BY month
+    RANGE BETWEEN INTERVAL 36 MONTH PRECEDING AND INTERVAL 1 MONTH PRECEDING)

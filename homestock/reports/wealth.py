@@ -89,7 +89,8 @@ def wealthiest_zips(fact: DataFrame, count: int = 10) -> DataFrame:
         zips.withColumn("position", position)
         .where(F.col("position") <= count)
         .join(totals, ["date", "state"])
-        .selectExpr("date", "state", "position", "zip_code", "avm_tot AS wealth", "avm_tot / state_wealth AS state_share")
+        .withColumn("state_share", F.expr("avm_tot / state_wealth"))
+        .selectExpr("date", "state", "position", "zip_code", "avm_tot AS wealth", "state_share")
     )
 
 

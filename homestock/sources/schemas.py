@@ -44,6 +44,13 @@ FEEDS: dict[str, dict[str, str]] = {
     },
 }
 
+# The publishers' column names, where they differ from the declared ones.
+PUBLISHED_HEADERS = {
+    "ruca": ("ZIP_CODE", "STATE", "RUCA1", "RUCA2"),
+    "metro_map": ("RegionName", "StateName", "SizeRank", "MSAStateName"),
+    "cbsa_delineation": ("CBSA Code", "CBSA Title", "Central/Outlying County"),
+}
+
 # The feeds that the estimate is computed from.
 ESTIMATE_FEEDS = tuple(name for name in FEEDS if name not in ("indicators", "feed_files"))
 

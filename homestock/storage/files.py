@@ -36,6 +36,11 @@ class Location:
         names = (status.getPath().getName() for status in self._system.listStatus(self._path))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def last_name(self, pattern: str) -> str | None:
+        """The greatest name in this folder that matches a glob pattern, without fetching the others."""
+        matches = self._system.globStatus((self / pattern)._path)
+        return matches[-1].getPath().getName() if matches else None
+
     def read_json(self) -> Any:
         """The content of a small JSON file."""
         stream = self._system.open(self._path)

@@ -13,6 +13,7 @@ from homestock.storage.files import Location
 
 def replace_folder(rows: DataFrame, folder: str, partition: str | None = None) -> DataFrame:
     """Replace a folder's content with the rows as gzip Parquet, and return them as read back."""
+    _check_replaceable(Location(rows.sparkSession, folder), partition)
     # Most of the bytes are doubles, on which higher gzip levels only cost time.
     writer = rows.write.option("zlib.compress.level", "BEST_SPEED").option("partitionOverwriteMode", "static")
     writer.parquet(folder, mode="overwrite", partitionBy=partition, compression="gzip")
@@ -27,11 +28,20 @@ def replace_table(rows: DataFrame, name: str, folder: str | None = None, partiti
     spark = rows.sparkSession
     writer = rows.write.format("parquet").mode("overwrite").option("partitionOverwriteMode", "static")
     if folder:
-        writer = writer.option("path", Location(spark, folder).absolute())
+        location = Location(spark, folder)
+        _check_replaceable(location, partition)
+        writer = writer.option("path", location.absolute())
     writer.saveAsTable(name, partitionBy=partition)
     return spark.table(name)
 
 
+def _check_replaceable(folder: Location, partition: str | None) -> None:
+    """An overwrite empties its folder, so a mistyped path must not get that far."""
+    own = ("part-", f"{partition}=") if partition else "part-"
+    if foreign := [name for name in folder.names() if not name.startswith(own)]:
+        raise DataError(f"{folder.uri} is not an earlier output and won't be replaced: it holds {foreign[0]}")
+
+
 def replace_view(spark: SparkSession, name: str, query: str) -> DataFrame:
     """Create or replace a catalog view, which stores no rows, and return it."""
     spark.sql(f"CREATE OR REPLACE VIEW {quote_name(name)} AS {query}")

@@ -26,8 +26,8 @@ class Journal:
 
     def version(self) -> int:
         """The number of the last entry; 0 while there is none."""
-        names = self._folder.names()
-        return int(names[-1].removesuffix(".json")) if names else 0
+        name = self._folder.last_name("[0-9]*.json")
+        return int(name.removesuffix(".json")) if name else 0
 
     def entry(self, version: int | None = None) -> dict[str, Any]:
         """An entry, by default the last. Entry 0 is empty."""

@@ -64,7 +64,8 @@ class StreamJob(ABC):
         rows = read_table(self.spark, source, self.feed)
         second = F.expr(f"timestampdiff(SECOND, TIMESTAMP_NTZ '1970-01-01', {self.arrival_column})")
         first, last = (bound or 0 for bound in rows.agg(F.min(second), F.max(second)).first())
-        waiting, inbox = TemporaryFolder(self.spark, self.folder, "waiting"), Location(self.spark, self.folder) / "inbox"
+        waiting = TemporaryFolder(self.spark, self.folder, "waiting")
+        inbox = Location(self.spark, self.folder) / "inbox"
         delivery = F.width_bucket(second, F.lit(first), F.lit(last + 1), deliveries)
         rows.withColumn("delivery", delivery).write.mode("append").partitionBy("delivery").parquet(waiting.uri)
         if not waiting.names():

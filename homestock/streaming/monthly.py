@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from abc import abstractmethod
+from functools import cached_property
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -115,10 +116,15 @@ class ZipView(MonthlyView):
 class StateWealth(ZipView):
     """Keeps each state's observed real wealth per month. Totals are summed afresh, so restatements leave no trace."""
 
+    @cached_property
+    def deflator(self) -> Deflator:
+        """The price index, validated once."""
+        return load_deflator(self.feeds["price_index"], self.settings.index_series)
+
     def refresh(self, months: set[str], note: dict[str, Any]) -> None:
         observed = attach_units(self.monthly.read(months), self.zips, self.settings).where("value IS NOT NULL")
         totals = (
-            with_wealth(observed, load_deflator(self.feeds["price_index"], self.settings.index_series))
+            with_wealth(observed, self.deflator)
             .groupBy("month", "indicator_id", "state")
             .agg(F.count("*").alias("zip_count"), F.sum("avm_tot").alias("wealth"))
         )
@@ -131,8 +137,9 @@ class ImputedPanel(ZipView):
     def refresh(self, months: set[str], note: dict[str, Any]) -> None:
         panel = PanelByMonth(self.monthly, self.zips, self.settings)
         affected = months if self.result.note().get("roster") == panel.roster_digest else None
-        cells = panel.valued_cells(affected).select(*GRAIN, "value", "source", *UNITS, month_start("date").alias("month"))
-        self.result.replace(cells, affected, note | {"roster": panel.roster_digest})
+        cells = panel.valued_cells(affected).select(*GRAIN, "value", "source", *UNITS)
+        note = note | {"roster": panel.roster_digest}
+        self.result.replace(cells.withColumn("month", month_start("date")), affected, note)
 
     def read(self) -> DataFrame:
         return super().read().drop("month")

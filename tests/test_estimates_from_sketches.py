@@ -50,7 +50,8 @@ def test_region_coverage(spark, crowded, tmp_path):
                unnest([date_trunc('month', date), date_trunc('year', date), NULL])::DATE AS period, region_id
            FROM observations WHERE region_id IS NOT NULL AND date IS NOT NULL AND isfinite(value)""",
     )
-    counts = exact.group_by(["indicator_id", "span", "period"]).aggregate([([], "count_all"), ("region_id", "count_distinct")])
+    periods = exact.group_by(["indicator_id", "span", "period"])
+    counts = periods.aggregate([([], "count_all"), ("region_id", "count_distinct")])
     expected = {tuple(row.values())[:3]: tuple(row.values())[3:] for row in counts.to_pylist()}
     found = tuples(approx_region_coverage(spark, crowded, str(tmp_path)))
     assert len(found) == len(expected)

@@ -55,7 +55,7 @@ def raked(counts, mix, sweeps):
 def test_rake(spark, zips_per_task):
     mix = np.array([0.4, 0.1, 0.3, 0.2])
     counties = {"hot": np.array([[5.0, 0, 1, 0], [1, 2, 3, 0], [0, 0, 9, 0]]), "tiny": np.array([[1.0, 1, 1, 1]])}
-    rows = [(f"{c}{n}", 2021, c, list(row), list(mix)) for c, counts in counties.items() for n, row in enumerate(counts)]
+    rows = [(f"{c}{n}", 2021, c, list(row), list(mix)) for c in counties for n, row in enumerate(counties[c])]
     columns = "geo_name string, survey_year int, county_code string, counts array<double>, mix array<double>"
     fitted = [row[3:] for row in tuples(calibration.rake(frame(spark, columns, rows), 3, zips_per_task))]
     np.testing.assert_allclose(fitted, np.vstack([raked(counts, mix, 3) for counts in counties.values()]))
@@ -145,7 +145,7 @@ def test_decline_risk_ranks_the_regions_that_fell_higher(spark, sample, tmp_path
     fell, held = (rows.risk[rows.declined == outcome].to_numpy() for outcome in (True, False))
     assert rows.risk.between(0, 1).all()
     assert (fell[:, None] > held).mean() > 0.8
-    assert PipelineModel.load(f"{tmp_path}/pipeline").stages
+    assert PipelineModel.load(f"{tmp_path}/model-1").stages
 
 
 def test_later_months_influence_no_outlook(spark):
@@ -171,6 +171,21 @@ def test_condo_model_beats_one_national_ratio(spark, sample):
     assert median_error(test.predicted, test.actual) < 0.6 * median_error(baseline, test.actual)
 
 
+@pytest.mark.parametrize("zips", [40, 1], ids=["many ZIPs", "nothing to learn from"])
+def test_held_back_condos_influence_no_prediction(spark, zips):
+    columns = (
+        "date date, zip_code string, house_value double, actual double, "
+        "units_sf double, units_mf double, size_rank int, ruca1 int, region string"
+    )
+
+    def predictions(held_back_ratio):
+        ratios = [held_back_ratio if n % 5 == 0 else 0.5 + n / 100 for n in range(zips)]
+        rows = [(day("2020-01-31"), str(n), 1e5, 1e5 * r, n, None, None, n % 3, None) for n, r in enumerate(ratios)]
+        return condos.value_condos(frame(spark, columns, rows)).drop("actual")
+
+    assert_same_rows(predictions(0.5), predictions(2))
+
+
 def test_low_rank_fill_beats_month_and_region_means(spark, sample):
     rows = gap_filling.low_rank_fill(spark, sample).toPandas()
     train, test = rows.query("split == 'train'"), rows.query("split == 'test'")
@@ -220,7 +235,8 @@ def test_bands_cover_the_truth_as_often_as_they_claim(spark):
             truth[state] += 2000 * values.sum()
             cells = [("observed", value) for value in values[:7]] + [("county", values[:7].mean())] * 5
             for (origin, value), homes in zip(cells, counted, strict=True):
-                rows.append((day("2020-01-31"), "ZSFH", state, county, origin, value, value, homes, None, value * homes))
+                measures = (value, value, homes, None, value * homes)
+                rows.append((day("2020-01-31"), "ZSFH", state, county, origin, *measures))
     measures = ", ".join(f"{name} double" for name in ("value", "value_inf_adj", "units_sf", "units_mf", "avm_tot"))
     fact = frame(spark, f"date date, indicator_id string, state string, county string, source string, {measures}", rows)
     bands = uncertainty.wealth_bands(fact, confidence=0.9).toPandas()
@@ -230,6 +246,6 @@ def test_bands_cover_the_truth_as_often_as_they_claim(spark):
 
 
 def test_bands_surround_the_reported_wealth(spark, source):
-    bands = uncertainty.wealth_uncertainty_bands(spark, source).where("level = 'state' AND wealth BETWEEN lower AND upper")
-    columns = ["state", "date", "wealth"]
-    assert_same_rows(bands.select(columns), defined(source, "state_wealth_growth").select(columns))
+    bands = uncertainty.wealth_uncertainty_bands(spark, source)
+    inside, columns = bands.where("level = 'state' AND wealth BETWEEN lower AND upper"), ["state", "date", "wealth"]
+    assert_same_rows(inside.select(columns), defined(source, "state_wealth_growth").select(columns))

@@ -52,7 +52,8 @@ def test_only_whole_json_documents_give_rows(spark, tmp_path):
     good = '{"data": {"results": [{"zip": "00501", "geoid": "01", "tot_ratio": 1, "x": []},\n {"zip": "00502"}]}}'
     bad = [good[:-1], good[:70], good + "}", good + good, good.replace('"', "'"), f"[{good}]", '{"data": {}}', "", None]
     bodies = [good, '{"data": {"results": []}}', *bad]
-    source = write_tables(tmp_path, {"feed_files": [landed(n, "crosswalk", b, "type=2/") for n, b in enumerate(bodies)]})
+    files = [landed(n, "crosswalk", body, "type=2/") for n, body in enumerate(bodies)]
+    source = write_tables(tmp_path, {"feed_files": files})
     rows = ingest.scan_crosswalk_files(spark, source, f"{tmp_path}/quarantine")
     assert tuples(rows) == [(0, 1, 2, "00501", "01", None, 1.0), (0, 2, 2, "00502", None, None, None)]
     assert quarantined(spark, tmp_path / "quarantine") == [(n, "unreadable") for n in range(2, len(bodies))]

@@ -64,6 +64,15 @@ def test_a_cluster_must_name_a_shared_folder():
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
+def test_only_an_earlier_output_is_replaced(spark, tmp_path):
+    sinks.replace_folder(spark.range(3), str(tmp_path))
+    assert sinks.replace_folder(spark.range(1), str(tmp_path)).count() == 1
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(DataError, match="notes.txt"):
+        sinks.replace_folder(spark.range(1), str(tmp_path))
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
 def test_safe_names(spark):
     rows = spark.sql("SELECT 1, 2")
     assert sinks.with_safe_names(rows.toDF("YoY % change", "año")).columns == ["YoY___change", "a_o"]
