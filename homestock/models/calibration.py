@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homestock.kernels import calibration as kernel
-from homestock.operators.skew import split_by_group_size
+from homestock.operators.skew import join_summary, split_by_group_size
 from homestock.operators.winners import least_per_key
 from homestock.plans.geography import COUNTY, dominant_areas
 from homestock.plans.units import OCCUPIED, PLACE_YEAR, survey_counts
@@ -28,10 +28,11 @@ def zips_with_county_mix(feeds: Feeds) -> DataFrame:
         "geo_code AS county_code", *PLACE_YEAR, f"transform(array({four}), n -> n / ({total})) AS mix"
     )
     main_county = dominant_areas(feeds["zip_crosswalk"].where(F.col("crosswalk_type") == COUNTY))
+    mixes = least_per_key(counties, _COUNTY_YEAR, ["geo_name", "mix"]).drop("geo_name")
     return (
         places.where("geo_level = 'zip'")
         .join(main_county.selectExpr("zip AS geo_code", "geoid AS county_code"), "geo_code")
-        .join(least_per_key(counties, _COUNTY_YEAR, ["geo_name", "mix"]).drop("geo_name"), _COUNTY_YEAR)
+        .transform(join_summary, mixes, _COUNTY_YEAR)
         .selectExpr(*PLACE_YEAR, "county_code", f"array({four}) AS counts", "mix")
     )
 

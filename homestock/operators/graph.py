@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from homestock.kernels import graphs
-from homestock.operators.skew import split_by_group_size
+from homestock.operators.skew import join_summary, split_by_group_size
 from homestock.storage.workspace import materialize
 
 BATCHES_PER_CONTRACTION = 200
@@ -27,18 +27,18 @@ def connected_zones(links: DataFrame) -> DataFrame:
     each task in between is not needed for the result, but saves most of the passes.
     """
     least = links.groupBy("group").agg(F.min("node").alias("parent"))
-    edges = links.join(least, "group").where("node != parent").select("node", "parent")
+    edges = join_summary(links, least, "group").where("node != parent").select("node", "parent")
     contract = partial(graphs.contract, BATCHES_PER_CONTRACTION)
     while True:
         edges = materialize(edges.hint("rebalance", "node").mapInArrow(contract, edges.schema).distinct(), "zone-edges")
         if _only_stars(edges):
             break
         # A node keeps its least parent, and hands its other parents over to that one.
-        with_least = edges.join(_least_parents(edges), "node")
+        with_least = join_summary(edges, _least_parents(edges), "node")
         edges = with_least.selectExpr("if(parent = least, node, parent) AS node", "least AS parent")
         # Every node moves up to its grandparent.
         upward = _least_parents(edges).withColumnRenamed("node", "parent")
-        edges = edges.join(upward, "parent", "left").selectExpr("node", "coalesce(least, parent) AS parent")
+        edges = join_summary(edges, upward, "parent", "left").selectExpr("node", "coalesce(least, parent) AS parent")
     nodes = links.select("node").distinct()
     return nodes.join(edges, "node", "left").selectExpr("node", "coalesce(parent, node) AS zone")
 
@@ -61,7 +61,7 @@ def fill_from_neighbours(links: DataFrame, known: DataFrame, links_per_task: int
     Zones of up to `links_per_task` links are filled within a task, larger ones by one Spark job per step.
     """
     layer = [name for name in known.columns if name not in ("node", "value")]
-    zoned = materialize(links.join(connected_zones(links), "node"), "zoned-links")
+    zoned = materialize(join_summary(links, connected_zones(links), "node"), "zoned-links")
     small, large = split_by_group_size(zoned, ["zone"], links_per_task)
     if large is not None:
         known = materialize(known, "known-values")
@@ -84,7 +84,7 @@ def neighbour_pools(links: DataFrame, most_pools: int = MOST_POOLS) -> tuple[Dat
     those before it. Nodes whose lists begin alike share pools, so a huge group is one pool for all its members.
     A hub in more than `most_pools` groups gets a single pool of its own instead.
     """
-    shared = links.join(links.groupBy("group").count().where("count > 1"), "group")
+    shared = join_summary(links, links.groupBy("group").count().where("count > 1"), "group")
     ordinary, hubs = split_by_group_size(shared, ["node"], most_pools)
     larger_first = Window.partitionBy("node").orderBy(F.desc("count"), "group")
     earlier = F.collect_list("group").over(larger_first.rowsBetween(Window.unboundedPreceding, -1))

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from homestock.operators.fence import fenced
+
 _CELLS = "array<struct<date: date, tier: int, value: double>>"
 
 
@@ -63,7 +65,7 @@ def _overlay(rows: DataFrame) -> DataFrame:
 
 
 def _join_alike(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A left join in which null matches null. It implies no not-null filter, so the levels can share one shuffle."""
+    """A left `join_summary` in which null matches null, so that an entity outside a level keeps the wider ones."""
     added = [f"extra.{name}" for name in right.columns if name not in keys]
     alike = F.expr(" AND ".join(f"base.{name} <=> extra.{name}" for name in keys))
-    return left.alias("base").join(right.alias("extra"), alike, "left").selectExpr("base.*", *added)
+    return left.alias("base").join(fenced(right).alias("extra"), alike, "left").selectExpr("base.*", *added)

@@ -1,4 +1,4 @@
-"""Separating the groups that one task can hold from those that it cannot."""
+"""Coping with keys that hold a large part of all rows."""
 
 from __future__ import annotations
 
@@ -7,8 +7,28 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from homestock.operators.fence import fenced
 from homestock.storage.workspace import materialize
 
+MOST_BROADCAST_KEYS = 1_000_000
+
+
+def prefilter(rows: DataFrame, keys: DataFrame, limit: int = MOST_BROADCAST_KEYS) -> DataFrame:
+    """Drop early the rows that a later join with `keys` would drop, provided the keys are few enough to broadcast.
+
+    With more keys the rows come back as they are: shuffling them before they are reduced would cost more than it saves.
+    """
+    return rows.join(F.broadcast(keys), keys.columns, "left_semi") if keys.count() <= limit else rows
+
+
+def join_summary(rows: DataFrame, summary: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+    """Join rows with an aggregate that has one row per key, such that adaptive execution can split a hot key.
+
+    Spark splits a join only if both sides come straight from a shuffle. An aggregate is already partitioned by its
+    key and would get none, which leaves all the rows of a hot key to one task.
+    """
+    return rows.join(fenced(summary), on, how)
+
 
 def split_by_group_size(rows: DataFrame, keys: Sequence[str], limit: int) -> tuple[DataFrame, DataFrame | None]:
     """The rows of groups with at most `limit` rows, and those of larger groups, or None if there are none.
@@ -19,4 +39,5 @@ def split_by_group_size(rows: DataFrame, keys: Sequence[str], limit: int) -> tup
     large = materialize(rows.groupBy(*keys).count().where(F.col("count") > limit).drop("count"), "large-groups")
     if large.isEmpty():
         return rows, None
-    return rows.join(large, list(keys), "left_anti"), rows.join(large, list(keys), "left_semi")
+    # Spark won't split a hot key of these joins if the next step could reuse their partitioning.
+    return fenced(rows.join(large, list(keys), "left_anti")), fenced(rows.join(large, list(keys), "left_semi"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from homestock.functions import labels
 from homestock.functions.text import to_list
+from homestock.operators.skew import join_summary
 from homestock.operators.winners import least_per_key
 from homestock.sources.feeds import Feeds, read_feeds
 
@@ -106,11 +107,8 @@ def area_names(feeds: Feeds) -> DataFrame:
         .groupBy(F.concat("state_fp", "county_fp").alias("county_code"))
         .agg(F.min("county").alias("county"))
     )
-    return (
-        codes.join(titles, "cbsa_code", "left")
-        .join(counties, "county_code", "left")
-        .selectExpr("zip_code", "state", "cbsa_code", "cbsa_title", "county_code", "county")
-    )
+    named = join_summary(join_summary(codes, titles, "cbsa_code", "left"), counties, "county_code", "left")
+    return named.selectExpr("zip_code", "state", "cbsa_code", "cbsa_title", "county_code", "county")
 
 
 def metro_keys(metro_map: DataFrame, max_rank: int = TOP_METRO_RANK) -> DataFrame:
@@ -132,7 +130,7 @@ def crosswalk_zips(feeds: Feeds) -> DataFrame:
     return (
         area_names(feeds)
         .withColumns({"match_name": labels.leading_town("cbsa_title"), "region_type": F.lit("zip")})
-        .join(metro_keys(feeds["metro_map"]), ["match_name", "state"], "left")
+        .transform(join_summary, metro_keys(feeds["metro_map"]), ["match_name", "state"], "left")
         .join(owners, "zip_code", "left")
         .join(feeds["ruca"].select("zip_code", "ruca1"), "zip_code", "left")
         .selectExpr(*DIMENSION_COLUMNS)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homestock.functions.numbers import or_zero
+from homestock.operators.skew import prefilter
 from homestock.plans.geography import county_regions, regions_of_type
 from homestock.plans.panel import own_units
 from homestock.plans.prices import load_deflator
@@ -31,9 +32,7 @@ def level_wealth(feeds: Feeds, level: str, settings: Settings = DEFAULTS) -> Dat
     """
     units = survey_units(feeds, settings.survey_years[-1:], settings.repair_shares).where(F.col("geo_level") == level)
     places = survey_names(feeds["regions"], level)
-    # These regions hold a small part of the feed, so it is cut down before the monthly reduction.
-    readings = feeds["observations"].join(places, "region_id", "left_semi")
-    monthly = monthly_values(readings, settings.indicators)
+    monthly = monthly_values(prefilter(feeds["observations"], places.select("region_id")), settings.indicators)
     housed = monthly.join(places.join(units.select("geo_name", *UNITS), "geo_name", "left"), "region_id")
     wealth = or_zero(F.col("value_inf_adj") * own_units()).alias("wealth")
     return (

@@ -16,6 +16,7 @@ from homestock.functions.dates import month_number
 from homestock.functions.labels import tabulation_area_zip
 from homestock.functions.numbers import or_zero, weighted_mean
 from homestock.functions.text import to_number
+from homestock.operators.skew import join_summary
 from homestock.operators.winners import least_per_key
 from homestock.settings import Settings
 from homestock.sources.feeds import Feeds, read_feeds
@@ -95,7 +96,7 @@ def with_repaired_shares(shares: DataFrame) -> DataFrame:
         .agg(*(weighted_mean(F.col(share), F.col("occupied_total")).alias(f"mean_{share}") for share in SHARES))
     )
     return (
-        shares.join(typical, survey, "left")
+        join_summary(shares, typical, survey, "left")
         .withColumn("repaired", F.expr("owner_share IS NULL AND mean_owner_share IS NOT NULL"))
         .withColumns({share: F.coalesce(share, f"mean_{share}") for share in SHARES})
         .drop(*(f"mean_{share}" for share in SHARES))

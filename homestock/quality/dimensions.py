@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homestock.functions.numbers import finite
+from homestock.operators.skew import join_summary
 from homestock.plans.geography import area_names, crosswalk_zips, parse_regions, regions_of_type
 from homestock.plans.series import usable_readings
 from homestock.plans.units import PLACE_YEAR, survey_units, with_cells
@@ -29,8 +30,7 @@ def geography_audit(spark: SparkSession, source: str) -> DataFrame:
     claims = labelled.groupBy("zip_code").agg(F.count("*").alias("claims"))
     mapped = areas.selectExpr("zip_code", "true AS mapped", "state AS mapped_state", "county AS mapped_county")
     findings = (
-        labelled.join(claims, "zip_code", "left")
-        .join(mapped, "zip_code", "left")
+        join_summary(labelled, claims.join(mapped, "zip_code", "left"), "zip_code", "left")
         .selectExpr(
             "region_id",
             "zip_code",
@@ -84,7 +84,7 @@ def uncovered_homes(spark: SparkSession, source: str, settings: Settings = DEFAU
     return (
         surveyed.where("zip_code IS NOT NULL AND homes > 0")
         .join(crosswalk_zips(feeds), "zip_code", "left")
-        .join(readings.selectExpr("region_id", "true AS priced").distinct(), "region_id", "left")
+        .transform(join_summary, readings.selectExpr("region_id", "true AS priced").distinct(), "region_id", "left")
         .groupBy("state", F.expr(coverage))
         .agg(F.count("*").alias("zip_count"), F.sum("homes").alias("homes"))
         .withColumn("home_share", F.expr("homes / sum(homes) OVER (PARTITION BY state)"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from homestock.functions.dates import month_number, month_start
 from homestock.functions.numbers import finite
 from homestock.operators.growth import by_date
-from homestock.operators.skew import split_by_group_size
+from homestock.operators.skew import join_summary, split_by_group_size
 from homestock.operators.versions import to_versions, to_versions_by_hour
 from homestock.plans.series import SERIES, monthly_values, usable_readings
 from homestock.settings import HOME_VALUES
@@ -140,8 +140,9 @@ def stale_series(spark: SparkSession, source: str, allowed_days: int = 62) -> Da
         .agg(F.max("date").alias("last_date"), F.max("loaded_at").alias("last_loaded_at"))
     )
     latest = materialize(latest, "series-ends")
+    newest = latest.groupBy("indicator_id").agg(F.max("last_date").alias("indicator_date"))
     return (
-        latest.join(latest.groupBy("indicator_id").agg(F.max("last_date").alias("indicator_date")), "indicator_id")
+        join_summary(latest, newest, "indicator_id")
         .withColumn("days_behind", F.datediff("indicator_date", "last_date"))
         .where(F.col("days_behind") > allowed_days)
     )

@@ -11,6 +11,7 @@ from homestock.functions.numbers import weighted_mean
 from homestock.operators.grid import missing_dates, missing_runs
 from homestock.operators.impute import group_means
 from homestock.operators.ranks import middle_values
+from homestock.operators.skew import join_summary, prefilter
 from homestock.plans.fact import fact_rows
 from homestock.plans.geography import county_regions
 from homestock.plans.panel import (
@@ -93,7 +94,7 @@ def leave_one_out(donors: DataFrame) -> DataFrame:
     tested = donors.where("value > 0")
     for depth, (level, means) in enumerate(group_means(donors, CELL, FILL_LEVELS).items(), start=1):
         tested = (
-            tested.join(means, [*CELL, *FILL_LEVELS[:depth]], "left")
+            join_summary(tested, means, [*CELL, *FILL_LEVELS[:depth]], "left")
             .withColumn(f"{level}_mean", F.expr("try_divide(total - value, donor_count - 1)"))
             .drop("total", "donor_count", "mean_value")
         )
@@ -134,7 +135,7 @@ def rollup_vs_published(spark: SparkSession, source: str) -> DataFrame:
         .agg(F.count("*").alias("zip_count"), weighted_mean(F.col("value"), own_units()).alias("zip_mean"))
     )
     counties = county_regions(feeds["regions"])
-    published = monthly_values(feeds["observations"].join(counties, "region_id", "left_semi"), HOME_VALUES)
+    published = monthly_values(prefilter(feeds["observations"], counties.select("region_id")), HOME_VALUES)
     return (
         published.where("value > 0")
         .join(counties, "region_id")

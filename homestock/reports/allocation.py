@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from homestock.functions.numbers import finite
 from homestock.operators.graph import connected_zones
+from homestock.operators.skew import join_summary
 from homestock.plans.fact import WEALTH, fact_rows
 from homestock.plans.geography import COUNTY, TRACT, tract_links
 from homestock.plans.units import survey_units
@@ -25,7 +26,9 @@ def tract_shares(crosswalk: DataFrame) -> DataFrame:
     """Each tract's share of each crosswalk ZIP. They add up to 1; the null tract takes a ZIP without any."""
     overlaps = residential_overlaps(crosswalk, TRACT)
     totals = overlaps.groupBy("zip_code").agg(F.sum("res_ratio").alias("total"))
-    linked = overlaps.join(totals, "zip_code").selectExpr("zip_code", "geoid AS tract", "res_ratio / total AS share")
+    linked = join_summary(overlaps, totals, "zip_code").selectExpr(
+        "zip_code", "geoid AS tract", "res_ratio / total AS share"
+    )
     unlinked = crosswalk.selectExpr("zip AS zip_code").distinct().join(totals, "zip_code", "left_anti")
     return linked.unionByName(unlinked.withColumn("share", F.lit(1.0)), allowMissingColumns=True)
 
@@ -33,8 +36,7 @@ def tract_shares(crosswalk: DataFrame) -> DataFrame:
 def spread_over_tracts(fact: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """Wealth per date and tract, given the crosswalk that the fact table was built with."""
     return (
-        zip_totals(fact)
-        .join(tract_shares(crosswalk), "zip_code")
+        join_summary(tract_shares(crosswalk), zip_totals(fact), "zip_code")
         .groupBy("date", "tract")
         .agg(F.count("*").alias("zip_count"), *(F.expr(f"sum({name} * share) AS {name}") for name in WEALTH))
     )
@@ -73,8 +75,8 @@ def crosswalk_zones(spark: SparkSession, source: str) -> DataFrame:
     links = tract_links(read_table(spark, source, "zip_crosswalk"))
     zones = connected_zones(links)
     sizes = (
-        links.join(zones, "node")
+        join_summary(links, zones, "node")
         .groupBy("zone")
         .agg(F.count_distinct("node").alias("zone_zips"), F.count_distinct("group").alias("zone_tracts"))
     )
-    return zones.join(sizes, "zone").selectExpr("node AS zip", "zone", "zone_zips", "zone_tracts")
+    return join_summary(zones, sizes, "zone").selectExpr("node AS zip", "zone", "zone_zips", "zone_tracts")

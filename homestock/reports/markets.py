@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from homestock.operators.asof import join_nearest
 from homestock.operators.growth import by_date, by_month, months_earlier
+from homestock.operators.skew import prefilter
 from homestock.plans.panel import own_units, sparse_panel
 from homestock.plans.prices import deflate_values
 from homestock.plans.series import SERIES, last_per_day, monthly_values, pair_indicators, usable_readings
 from homestock.settings import HOUSE, RENT, SALE_PRICE
 from homestock.sources.feeds import read_feeds, read_table
+from homestock.storage.workspace import materialize
 
 NORM_MONTHS = 36
 FEWEST_NORM_MONTHS = 12
@@ -78,9 +80,10 @@ def nearest_sale_price(spark: SparkSession, source: str, tolerance_days: int = 1
     """Each monthly house value beside the nearest weekly sale price, in regions that report sales."""
     observations = read_table(spark, source, "observations")
     weekly = last_per_day(usable_readings(observations, [SALE_PRICE]))
-    sales = weekly.where("value > 0").select("region_id", "date", "value")
-    with_sales = observations.join(sales.select("region_id").distinct(), "region_id", "left_semi")
-    values = monthly_values(with_sales, [HOUSE]).where("value > 0").select("region_id", "date", "value")
+    sales = materialize(weekly.where("value > 0").select("region_id", "date", "value"), "sale-prices")
+    regions = sales.select("region_id").distinct()
+    monthly = monthly_values(prefilter(observations, regions), [HOUSE]).join(regions, "region_id")
+    values = monthly.where("value > 0").select("region_id", "date", "value")
     return join_nearest(values, sales, ["region_id"], "date", tolerance_days).selectExpr(
         *values.columns, "nearest.date AS sale_date", "nearest.value AS sale_price", "value / nearest.value AS ratio"
     )

@@ -2,18 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-
 
 def named_field(name: str) -> str:
     """SQL for the entry of `fields` under the first column of that name in `header`; null without one."""
     return f"get(fields, int(array_position(header, '{name}')) - 1)"
-
-
-def parsed_once(rows: DataFrame) -> DataFrame:
-    """The same rows, passed through a generator.
-
-    Spark pushes a filter below a projection by copying the projected expressions into it, which parses the text
-    again for every mention of a parsed column. Filters stay above a generator.
-    """
-    return rows.selectExpr("inline(array(struct(*)))")

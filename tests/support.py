@@ -1,5 +1,6 @@
 """Building small input tables and comparing results."""
 
+from contextlib import contextmanager
 from datetime import date, datetime
 from pathlib import Path
 
@@ -26,6 +27,18 @@ day = date.fromisoformat
 moment = datetime.fromisoformat
 
 
+@contextmanager
+def configured(spark, settings):
+    """Apply session settings that are otherwise at their defaults."""
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+
+
 def arrow_table(columns, rows):
     schema = pa.schema((name, ARROW_TYPES[kind]) for name, kind in columns.items())
     return pa.Table.from_pylist([dict(zip(columns, row, strict=True)) for row in rows], schema)

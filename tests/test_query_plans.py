@@ -4,9 +4,12 @@ import re
 
 import pytest
 
+from homestock.operators.impute import fill_histories
+from homestock.operators.skew import join_summary, prefilter
 from homestock.plans import fact, panel, series
 from homestock.reports import wealth
 from homestock.sources.feeds import read_feeds
+from tests.support import configured
 
 
 @pytest.fixture
@@ -17,12 +20,8 @@ def plan_of(spark, capsys):
         result.explain()
         return re.sub(r"#\d+L?", "", capsys.readouterr().out)
 
-    settings = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.maxMetadataStringLength": 1000}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield explain
-    for name in settings:
-        spark.conf.unset(name)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.maxMetadataStringLength": 1000}):
+        yield explain
 
 
 @pytest.fixture(scope="module")
@@ -61,3 +60,35 @@ def test_state_reports_read_no_unused_place_columns(rows, plan_of):
 
 def test_rankings_are_cut_before_the_shuffle(rows, plan_of):
     assert re.search("WindowGroupLimit.*Partial", plan_of(wealth.wealthiest_zips(rows)))
+
+
+def test_keys_are_broadcast_only_up_to_a_checked_number(spark, plan_of):
+    assert "BroadcastHashJoin" in plan_of(prefilter(spark.range(9), spark.range(3), limit=3))
+    assert "Join" not in plan_of(prefilter(spark.range(9), spark.range(4), limit=3))
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        lambda zips: join_summary(zips, zips.groupBy("county").count(), "county"),
+        lambda zips: fill_histories(zips, "id", "series", ["state", "county"]),
+    ],
+    ids=["join_summary", "fill_histories"],
+)
+def test_a_county_with_a_third_of_the_zips_is_split_over_tasks(spark, plan_of, job):
+    zips = spark.range(6000, numPartitions=8).selectExpr(
+        "id",
+        "'ZSFH' AS series",
+        "'NY' AS state",
+        "string(if(id % 3 = 0, 0, id)) AS county",
+        "array(struct(DATE '2020-01-31' AS date, double(id) AS value)) AS readings",
+    )
+    scaled_down = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 2,
+    }
+    with configured(spark, scaled_down):
+        result = job(zips)
+        assert len(result.collect()) == 6000
+        assert "skew=true" in plan_of(result)
