@@ -2,15 +2,16 @@
 
 Each lies in a `sql` folder beside the Spark code and states the result in the most direct way, with no
 regard for scale. The tests compare the two. A definition reads the feeds by name, and lists the other
-definitions that it reads on its first line, `-- uses: name, name`.
+definitions that it reads on a line `-- uses: name, name`.
 """
 
 from __future__ import annotations
 
+import re
 from functools import cache
 from importlib import resources
 
-_USES = "-- uses:"
+_USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 # The fact table on other inputs: which definition takes the place of which.
 _FACT_VARIANTS = {
@@ -29,11 +30,14 @@ def _assemble(name: str, replacements: dict[str, str]) -> str:
     steps: dict[str, str] = {}
 
     def add(step: str) -> None:
-        text = definition(step) if step in _FACT_VARIANTS else _texts()[replacements.get(step, step)]
-        if text.startswith(_USES):
-            for used in text.partition("\n")[0].removeprefix(_USES).split(","):
-                add(used.strip())
-        steps.setdefault(step, text)
+        if step in _FACT_VARIANTS:
+            steps[step] = definition(step)
+        elif step not in steps:
+            text = _texts()[replacements.get(step, step)]
+            for listed in _USES.findall(text):
+                for used in listed.split(", "):
+                    add(used)
+            steps[step] = text
 
     add(name)
     return "WITH " + ",\n".join(f"{step} AS (\n{text})" for step, text in steps.items()) + f"\nSELECT * FROM {name}"

@@ -1,3 +1,4 @@
+-- How strongly each ZIP region's monthly price changes follow the national market.
 -- uses: month_end_values
 WITH v AS (
     FROM month_end_values JOIN regions USING (region_id)

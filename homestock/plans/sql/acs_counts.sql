@@ -1,3 +1,4 @@
+-- The vacancy and tenure surveys combined into numeric counts per place and year.
 -- uses: survey_cells
 SELECT geo_name, survey_year, coalesce(t.geo_level, v.geo_level) AS geo_level,
     coalesce(t.geo_code, v.geo_code) AS geo_code,

@@ -1,3 +1,4 @@
+-- The monthly values of ZIPs that have homes, with the unit counts of the survey nearest in time.
 -- uses: own_use_units, settings, monthly_observations
 SELECT m.date, m.indicator_id, zip_code, m.* EXCLUDE (date, indicator_id, zip_code), vintage, units_sf, units_mf
 FROM monthly_observations m JOIN own_use_units USING (zip_code), settings

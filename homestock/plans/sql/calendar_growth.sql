@@ -1,3 +1,4 @@
+-- Changes of every series over 1, 3 and 12 calendar months and per year over five; gaps are never bridged.
 -- uses: month_end_values
 WITH v AS (FROM month_end_values WHERE value > 0)
 SELECT v.indicator_id, v.region_id, v.month, v.value,

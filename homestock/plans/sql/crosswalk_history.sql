@@ -1,3 +1,4 @@
+-- Each ZIP's main areas over time, after the delivered release.
 -- uses: dominant_crosswalk, scan_crosswalk_files
 WITH release AS (
     SELECT zip, crosswalk_type, geoid, landed_at FROM scan_crosswalk_files JOIN feed_files USING (file_id)

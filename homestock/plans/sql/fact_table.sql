@@ -1,3 +1,4 @@
+-- The real value of owner-used homes per date, property type and ZIP code.
 -- uses: state_divisions, nearest_index, impute_panel
 WITH masked AS (
     SELECT * REPLACE (if(indicator_id = 'ZCON', NULL, units_sf) AS units_sf,

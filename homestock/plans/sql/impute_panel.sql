@@ -1,3 +1,4 @@
+-- The date x indicator x ZIP grid, with gaps filled from the county mean or else the state mean.
 -- uses: attach_nearest_units, county_state_means, panel_grid
 WITH latest AS (FROM attach_nearest_units QUALIFY row_number() OVER (PARTITION BY zip_code ORDER BY date DESC) = 1)
 SELECT date, indicator_id, zip_code, region_id, value, 'observed' AS source,

@@ -1,3 +1,4 @@
+-- The status of every line of the delivered observation files, and the reading on each valid one.
 WITH files AS (
     SELECT file_id, regexp_split_to_array(body, '\r?\n') AS lines, string_split(lines[1], ',') AS header,
         coalesce(list_sort(header) = ['date', 'indicator_id', 'region_id', 'value'], false) AS readable

@@ -1,3 +1,4 @@
+-- A smooth monthly count of own-use homes per ZIP, without the jumps where one survey replaces another.
 -- uses: own_use_units
 WITH anchors AS (
     FROM own_use_units WHERE zip_code IS NOT NULL AND units_sf IS NOT NULL AND units_mf IS NOT NULL

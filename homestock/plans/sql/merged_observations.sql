@@ -1,3 +1,4 @@
+-- The value in force per series and date after the delivery, and the action that led to it.
 -- uses: daily_winners, ingest_observation_files
 WITH delivered AS (
     FROM ingest_observation_files JOIN (SELECT file_id, landed_at FROM feed_files) USING (file_id) WHERE status = 'ok'

@@ -1,3 +1,4 @@
+-- The monthly house and condo values of ZIP regions, with their geography.
 -- uses: zip_geography, usable_readings, settings
 SELECT date, indicator_id, region_id, zip_code, value, metro, metro_state, region_type, size_rank, state, county, city,
     ruca1

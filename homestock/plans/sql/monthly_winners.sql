@@ -1,3 +1,4 @@
+-- The winning reading of each series and month.
 -- uses: usable_readings
 SELECT indicator_id, region_id, date_trunc('month', date)::DATE AS month, date, value, loaded_at
 FROM usable_readings

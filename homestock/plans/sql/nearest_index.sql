@@ -1,3 +1,4 @@
+-- The price index nearest in time to each date of the feed.
 -- uses: usable_readings, settings
 SELECT date, (
     SELECT p.value::DOUBLE / 100 FROM price_index p JOIN settings ON series_id = index_series

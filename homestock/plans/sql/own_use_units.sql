@@ -1,3 +1,4 @@
+-- Single- and multi-family homes kept for own use, per place and year.
 -- uses: acs_counts
 SELECT geo_name, survey_year, geo_level, geo_code,
     if(geo_level = 'zip', string_split(geo_name, ' ')[2], NULL) AS zip_code,

@@ -1,3 +1,4 @@
+-- Every date, indicator and ZIP of the sparse panel, with its observed value if it has one.
 -- uses: attach_nearest_units
 SELECT date, indicator_id, zip_code, value
 FROM (SELECT DISTINCT date FROM attach_nearest_units)

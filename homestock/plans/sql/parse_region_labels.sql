@@ -1,3 +1,4 @@
+-- Each catalogue label unpacked into ZIP code, state, county, city and metro.
 -- uses: state_divisions
 WITH tokenized AS (
     SELECT *, [regexp_replace(t, '^[\pZ\t-\r\x{85}]+|[\pZ\t-\r\x{85}]+$', '', 'g')

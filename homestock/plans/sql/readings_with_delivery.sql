@@ -1,3 +1,4 @@
+-- The usable readings together with the delivery's valid lines.
 -- uses: ingest_observation_files
 SELECT * REPLACE (if(isfinite(value), value, NULL) AS value)
 FROM observations WHERE region_id IS NOT NULL AND date IS NOT NULL

@@ -1,3 +1,4 @@
+-- Own-use units when places without occupied homes borrow their survey's average shares.
 -- uses: acs_counts, own_use_units
 WITH weighted AS (
     SELECT c.*, u.owner_share, u.sf_share,

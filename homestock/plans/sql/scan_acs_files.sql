@@ -1,3 +1,4 @@
+-- The household survey responses as one number per place and variable.
 WITH places AS (
     SELECT file_id, file_path, document[1] AS header, unnest(document) AS cells,
         generate_subscripts(document, 1) - 1 AS row_no

@@ -1,3 +1,4 @@
+-- The crosswalk responses as typed ZIP-to-area rows.
 SELECT file_id, position::INT AS position,
     TRY_CAST(regexp_extract(file_path, '(?:^|/)type=([^/]*)/', 1) AS INT) AS crosswalk_type,
     item ->> 'zip' AS zip, item ->> 'geoid' AS geoid, item ->> 'state' AS state,

@@ -1,3 +1,4 @@
+-- The entries of the price-index responses. A file is accepted only if every entry is readable.
 WITH entries AS (
     SELECT file_id, position::INT AS position,
         nullif(regexp_extract(file_path, '(?:^|/)series=([^/]*)/', 1), '') AS series_id,

@@ -1,3 +1,4 @@
+-- The Census division of the 50 states and DC.
 SELECT unnest(string_split(states, ' ')) AS state, division
 FROM (VALUES
     ('New England', 'CT ME MA NH RI VT'),

@@ -1,3 +1,4 @@
+-- The distinct rows of both survey tables, with their cells as a list of numbers.
 WITH texts AS (
     SELECT DISTINCT 'tenure' AS kind, geo_name, survey_year, geo_level, geo_code, [*COLUMNS('b25032')] AS texts
     FROM acs_tenure

@@ -1,3 +1,4 @@
+-- The keys by which ZIPs are matched to the hundred largest metros.
 WITH listed AS (
     SELECT *, CASE
         WHEN regexp_full_match(msa_state_name, $$\s*\[\s*('[^']*'|"[^"]*")(\s*,\s*('[^']*'|"[^"]*"))*\s*\]\s*$$)

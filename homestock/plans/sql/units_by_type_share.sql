@@ -1,3 +1,4 @@
+-- How far the units move if each property type has its own owner share instead of the pooled one.
 -- uses: acs_counts, own_use_units
 WITH places AS (
     FROM acs_counts JOIN own_use_units USING (geo_name, survey_year)

@@ -1,3 +1,4 @@
+-- The price index after the delivery's accepted files, with each entry's `previous_value` as now stored.
 -- uses: scan_price_index_files
 WITH delivered AS (
     SELECT series_id, date::VARCHAR AS date, value

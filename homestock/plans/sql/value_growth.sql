@@ -1,3 +1,4 @@
+-- Changes of every series over 1, 3 and 12 rows, with values carried forward over nulls.
 -- uses: month_end_values
 SELECT indicator_id, region_id, date, value, filled,
     filled / nullif(lag(filled, 1) OVER series, 0) - 1 AS mom,

@@ -1,3 +1,4 @@
+-- The fact table under the warehouse's column names.
 -- uses: fact_table
 SELECT * RENAME (
     ruca1 AS RUCA1, units_sf AS Total_estimated_single_family_owner_occupied,

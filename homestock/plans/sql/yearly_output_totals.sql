@@ -1,3 +1,4 @@
+-- Rows, ZIPs and wealth per year, which every output of the refresh must show.
 -- uses: fact_table
 SELECT unnest(['fact', 'lake', 'warehouse', 'partitioned', 'staging', 'core']) AS output, *
 FROM (

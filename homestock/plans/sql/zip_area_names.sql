@@ -1,3 +1,4 @@
+-- Each ZIP with its state and the names of its main metro area and county.
 -- uses: dominant_crosswalk
 SELECT m.zip AS zip_code, m.state, m.geoid AS cbsa_code,
     (SELECT min(d.cbsa_title) FROM cbsa_delineation d

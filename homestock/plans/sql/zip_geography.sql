@@ -1,3 +1,4 @@
+-- The ten-column ZIP dimension, unmatched entries of every input included.
 -- uses: parse_region_labels, zip_area_names, top_metro_keys
 WITH labelled AS (
     SELECT region_id, city, if(region_id = min(region_id) OVER (PARTITION BY zip_code), zip_code, NULL) AS owned_zip

@@ -1,3 +1,4 @@
+-- One row per place, year and survey total that is unreadable, negative or not the sum of its parts.
 -- uses: survey_cells
 WITH totals AS (
     SELECT geo_name, survey_year, 'vacant' AS rule, n[1] AS stated, n[2:8] AS terms FROM survey_cells

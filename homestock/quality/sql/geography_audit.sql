@@ -1,3 +1,4 @@
+-- One row per disagreement between the region catalogue and the crosswalks; each loses or misplaces wealth.
 -- uses: parse_region_labels, zip_area_names
 WITH r AS (FROM parse_region_labels WHERE region_type = 'zip')
 SELECT 'state_differs' AS issue, region_id, zip_code, r.state AS label_value, a.state AS crosswalk_value

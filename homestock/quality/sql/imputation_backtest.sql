@@ -1,3 +1,4 @@
+-- The bias and exact median error of county and state filling, found by hiding each observed value in turn.
 -- uses: attach_nearest_units
 WITH others AS (
     SELECT *, if(county IS NULL, NULL, avg(value) OVER (

@@ -1,3 +1,4 @@
+-- How many of each state's rows, and how much of its wealth, rest on filled rather than observed values.
 -- uses: impute_panel, fact_table
 SELECT date, indicator_id, f.state, count(*) FILTER (source = 'observed') AS observed_rows,
     count(*) FILTER (source = 'county') AS county_rows,

@@ -1,3 +1,4 @@
+-- Each unbroken stretch of grid dates on which a ZIP lacks a value, before any filling.
 -- uses: panel_grid
 SELECT indicator_id, zip_code, min(date) AS first_date, max(date) AS last_date, count(*) AS cells,
     CASE WHEN first_date = opening AND last_date = closing THEN 'whole' WHEN first_date = opening THEN 'leading'

@@ -1,3 +1,4 @@
+-- Size, span, repeats and bad fields of every indicator that is in the feed or in its catalogue.
 WITH seen AS (
     SELECT indicator_id, count(*) AS row_count,
         count(*) - count(DISTINCT (o.region_id, date, value, loaded_at)) AS repeated_rows,

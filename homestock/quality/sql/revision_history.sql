@@ -1,3 +1,4 @@
+-- Which value of each reading was in force when, and how often it was delivered.
 -- uses: usable_readings
 WITH marked AS (
     SELECT *, row_number() OVER arrivals = 1 OR value IS DISTINCT FROM lag(value) OVER arrivals AS opens

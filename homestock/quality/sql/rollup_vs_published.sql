@@ -1,3 +1,4 @@
+-- County averages built from ZIPs, weighted by homes, beside the feed's own county series.
 -- uses: county_regions, month_end_values, impute_panel
 WITH built AS (
     SELECT date, indicator_id, state, county, count(*) AS zip_count, sum(w * value) / sum(w) AS zip_mean

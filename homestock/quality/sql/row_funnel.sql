@@ -1,3 +1,4 @@
+-- Per indicator, the rows left after each step from the raw feed to the grid, and the fate of the grid's cells.
 -- uses: zip_geography, usable_readings, monthly_observations, attach_nearest_units, panel_grid, impute_panel
 WITH ranged AS (
     FROM usable_readings WHERE date BETWEEN '1980-01-01' AND '2025-01-01'

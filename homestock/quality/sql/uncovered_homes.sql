@@ -1,3 +1,4 @@
+-- Per state, the own-use homes of the last listed survey by whether the estimate reaches their ZIP.
 -- uses: own_use_units, zip_geography, monthly_observations
 WITH zips AS (
     SELECT state, greatest(units_sf, 0) + greatest(units_mf, 0) AS zip_homes,

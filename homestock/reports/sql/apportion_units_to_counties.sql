@@ -1,3 +1,4 @@
+-- ZIP unit counts split among counties by home addresses, beside the counties' own survey counts.
 -- uses: own_use_units
 WITH places AS (
     SELECT *, units_sf + units_mf AS units FROM own_use_units WHERE units IS NOT NULL

@@ -1,3 +1,4 @@
+-- A state price index from matched ZIPs, which neither filled values nor changes in coverage can move.
 -- uses: attach_nearest_units
 WITH r AS (
     SELECT *, date_trunc('month', date)::DATE AS month, if(indicator_id = 'ZSFH', units_sf, units_mf) AS w

@@ -1,3 +1,4 @@
+-- ZIPs grouped into zones that no tract crosses, within which ZIP and tract totals compare without splitting.
 -- uses: adjoining_zips
 WITH RECURSIVE reach(zip, other) AS (
     SELECT zip, neighbour FROM adjoining_zips

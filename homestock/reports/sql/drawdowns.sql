@@ -1,3 +1,4 @@
+-- Each home-value series' deepest fall in real terms, and when it recovered.
 -- uses: deflate_values
 WITH falls AS (
     SELECT indicator_id, region_id, date, value_inf_adj AS v,

@@ -1,3 +1,4 @@
+-- How much of each state's yearly change is due to home prices, to inflation and to the number of homes.
 -- uses: fact_table
 WITH r AS (
     SELECT date, indicator_id, state, zip_code, value AS v, chained_dollar_index AS p, coalesce(units_sf, units_mf) AS u

@@ -1,3 +1,4 @@
+-- The nine ZIP growth rates with single-family wealth in every numerator, to reconcile old reports.
 -- uses: zip_totals
 SELECT zip_code, date, now.sf AS avm_sf, now.mf AS avm_mf, now.tot AS avm_tot,
     avm_sf / nullif(back_1.sf, 0) - 1 AS mom_sf, avm_sf / nullif(back_3.sf, 0) - 1 AS qoq_sf,

@@ -1,3 +1,4 @@
+-- The league table of the top metros at each year end.
 -- uses: fact_table
 WITH ranked AS (
     SELECT year(date)::INT AS year, metro, sum(avm_tot) AS wealth,

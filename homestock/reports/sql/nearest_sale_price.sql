@@ -1,3 +1,4 @@
+-- Each monthly house value beside the nearest weekly sale price, in regions that report sales.
 -- uses: daily_winners, month_end_values
 SELECT region_id, h.date, h.value, if(abs(s.date - h.date) <= 14, s.date, NULL) AS sale_date,
     if(sale_date IS NULL, NULL, s.value) AS sale_price, h.value / sale_price AS ratio

@@ -1,3 +1,4 @@
+-- Each region's house value in years of rent, and that ratio against its mean over the three years before.
 -- uses: month_end_values
 WITH ratios AS (
     SELECT region_id, month, h.value AS house_value, r.value AS rent, house_value / (12 * rent) AS ratio

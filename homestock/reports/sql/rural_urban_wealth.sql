@@ -1,3 +1,4 @@
+-- Wealth by Census division and degree of rurality over time.
 -- uses: fact_table
 SELECT date, region,
     sum(if(ruca1 IN (1, 2, 3), avm_tot, 0)) AS metropolitan, sum(if(ruca1 IN (4, 5, 6), avm_tot, 0)) AS micropolitan,

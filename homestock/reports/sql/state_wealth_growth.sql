@@ -1,3 +1,4 @@
+-- The headline report: real own-use home wealth per state and date, its national share and its growth.
 -- uses: fact_table
 SELECT *, wealth / nullif(sum(wealth) OVER (PARTITION BY date), 0) AS national_share,
     wealth / nullif(lag(wealth, 1) OVER dates, 0) - 1 AS mom,

@@ -1,3 +1,4 @@
+-- Each ZIP's wealth spread over its census tracts by home addresses, keeping the national total.
 -- uses: fact_table
 WITH shares AS (
     SELECT zip AS zip_code, geoid AS tract, res_ratio / sum(res_ratio) OVER (PARTITION BY zip) AS part

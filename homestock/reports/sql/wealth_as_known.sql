@@ -1,3 +1,4 @@
+-- State wealth before 2023 from the readings that had arrived by then, and from all of them.
 -- uses: fact_table, fact_before_2023
 SELECT date, state, count(past) AS rows_then, count(present) AS rows_now,
     sum(past) AS wealth_then, sum(present) AS wealth_now, wealth_now / nullif(wealth_then, 0) AS ratio

@@ -1,3 +1,4 @@
+-- How unequally home wealth is spread over the nation's ZIPs on each date.
 -- uses: zip_totals
 SELECT date, n AS zip_count, sum(x) AS total, sum((2 * i - n - 1) * x) / (n * total) AS gini,
     sum(x) FILTER (i > n - ceil(n / 100)) / total AS top_1_share,

@@ -1,3 +1,4 @@
+-- Each ZIP's wealth per date and the core table's nine growth rates, without publishing any table.
 -- uses: zip_totals
 SELECT zip_code, date, now.sf AS avm_sf, now.mf AS avm_mf, now.tot AS avm_tot,
     avm_sf / nullif(back_1.sf, 0) - 1 AS mom_sf,

@@ -1,3 +1,4 @@
+-- The monthly home values more than 20% away from the previous month's.
 -- uses: month_end_values
 SELECT v.indicator_id, v.region_id, v.month, v.value, p.value AS previous, v.value / p.value - 1 AS change
 FROM month_end_values v

@@ -1,3 +1,4 @@
+-- Rows, late rows, missing values and null keys per indicator and sliding week of arrival.
 SELECT (loaded_at::DATE - back::INT)::TIMESTAMP AS window_start, indicator_id, count(*) AS row_count,
     count(*) FILTER (loaded_at::DATE - date > 31) AS late_rows,
     count(*) FILTER (value IS NULL OR NOT isfinite(value)) AS missing_values,

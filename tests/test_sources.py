@@ -3,6 +3,7 @@
 import csv
 import io
 import json
+import os
 import random
 from collections import Counter
 
@@ -14,7 +15,7 @@ from homestock.plans import ingest
 from homestock.plans.fact import build_fact_from_landing
 from homestock.sources.landing import Landing
 from homestock.sources.schemas import TENURE_COLUMNS, VACANCY_COLUMNS
-from tests.support import day, landed, survey_rows, tuples, write_tables
+from tests.support import day, landed, reading, survey_rows, tuples, write_tables
 
 ERROR_PAGE = "<html>Too many requests</html>"
 
@@ -152,11 +153,22 @@ def test_fact_from_landed_files(spark, tmp_path):
     assert tuples(Landing(spark, landing).read("regions"), "region_id", "region")[1:] == [("08", ""), ("09", None)]
 
 
+def test_a_bulk_export_may_order_its_columns_freely_but_all_files_alike(spark, tmp_path):
+    export = "value,note,date,region_id,indicator_id\n5,x,2020-01-31,07,ZSFH"
+    landing = Landing(spark, write_landing(tmp_path, {"observations": export}))
+    os.utime(tmp_path / "observations" / "1.txt", (86_400, 86_400))
+    assert tuples(landing.read("observations")) == [reading("07", "2020-01-31", 5, loaded="1970-01-02")]
+
+    (tmp_path / "observations" / "2.txt").write_text(export.replace("region_id,indicator_id", "indicator_id,region_id"))
+    with pytest.raises(FeedError, match="observations"):
+        landing.stage(["observations"])
+
+
 @pytest.mark.parametrize(
     ("feed", "folder", "body"),
     [
         ("ruca", "ruca", None),
-        ("regions", "regions", "region_type,region_id,region\nzip,07,00501"),
+        ("regions", "regions", "region_type,id,region\nzip,07,00501"),
         ("regions", "regions", ERROR_PAGE),
         ("observations", "observations", "indicator_id,region_id,date,value,loaded_at\nZSFH,07,2020-01-31,many,"),
         ("cbsa_delineation", "cbsa", ERROR_PAGE),
