@@ -30,7 +30,9 @@ def connected_zones(links: DataFrame) -> DataFrame:
     edges = join_summary(links, least, "group").where("node != parent").select("node", "parent")
     contract = partial(graphs.contract, BATCHES_PER_CONTRACTION)
     while True:
-        edges = materialize(edges.hint("rebalance", "node").mapInArrow(contract, edges.schema).distinct(), "zone-edges")
+        # Sorted, so that a task that is run again bundles its edges as it did the first time.
+        bundled = edges.hint("rebalance", "node").sortWithinPartitions("node", "parent")
+        edges = materialize(bundled.mapInArrow(contract, edges.schema).distinct(), "zone-edges")
         if _only_stars(edges):
             break
         # A node keeps its least parent, and hands its other parents over to that one.

@@ -3,6 +3,9 @@
 Equal values are merged first. The distinct values are then cut into bands about 3% wide; a running
 total over a group's bands, of which doubles allow only so many, gives each band its offset, and only
 the values within one band are ever sorted together.
+
+Pass rows that are stored. They are read twice and shuffled by value, and a computed double may differ in
+its last digit when a lost task is run again.
 """
 
 from __future__ import annotations
@@ -13,7 +16,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from homestock.functions.numbers import or_zero
-from homestock.storage.workspace import materialize
 
 # Rises with the value: the shift exceeds 32 times the logarithm of any double.
 _BAND = "coalesce(signum(value) * (rint(32 * ln(abs(value))) + 32768), 0)"
@@ -32,10 +34,10 @@ def ranked_values(
     Keys and values must not be null. `bands` is a SQL condition on band_start, band_end and
     total_weight that limits the output to the bands of interest.
     """
-    ties = rows.groupBy(*keys, F.col(value).alias("value")).agg(F.expr(f"sum({weight}) AS weight"))
-    ties = materialize(ties, "distinct-values").withColumn("band", F.expr(_BAND))
+    banded = rows.selectExpr(*keys, f"{value} AS value", f"{weight} AS weight").withColumn("band", F.expr(_BAND))
+    ties = banded.groupBy(*keys, "band", "value").agg(F.sum("weight").alias("weight"))
     offsets = (
-        ties.groupBy(*keys, "band")
+        banded.groupBy(*keys, "band")
         .agg(F.sum("weight").alias("weight"))
         .withColumn("band_start", _weight_before(keys, "band"))
         .withColumn("band_end", F.expr("band_start + weight"))

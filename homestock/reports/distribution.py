@@ -11,6 +11,7 @@ from homestock.plans.fact import fact_rows
 from homestock.plans.panel import CELL, located_values, own_units, sparse_panel
 from homestock.reports.wealth import zip_totals
 from homestock.sources.feeds import read_feeds
+from homestock.storage.workspace import materialize
 
 QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
 
@@ -20,7 +21,8 @@ QUANTILE_ACCURACY = 250
 
 def concentration(fact: DataFrame) -> DataFrame:
     """Per date, the exact Gini coefficient of ZIP wealth and the shares of the top 1% and 10% of ZIPs."""
-    ranked = ranked_values(zip_totals(fact).where("avm_tot > 0"), ["date"], "avm_tot")
+    wealths = materialize(zip_totals(fact).where("avm_tot > 0").select("date", "avm_tot"), "zip-wealth")
+    ranked = ranked_values(wealths, ["date"], "avm_tot")
 
     def top_share(one_in: int) -> Column:
         outside = f"total_weight - (total_weight + {one_in - 1}) DIV {one_in}"
@@ -41,6 +43,7 @@ def concentration(fact: DataFrame) -> DataFrame:
 def median_home(fact: DataFrame) -> DataFrame:
     """Per date, the number of own-use homes and the real value of the middle one."""
     homes = fact.withColumn("homes", own_units()).where("homes > 0 AND value_inf_adj IS NOT NULL")
+    homes = materialize(homes.select("date", "value_inf_adj", "homes"), "home-values")
     middle = middle_values(homes, ["date"], "value_inf_adj", weight="homes")
     return middle.selectExpr("date", "total_weight AS units", "lower AS median_value")
 

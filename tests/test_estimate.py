@@ -132,6 +132,14 @@ def test_an_open_date_range_admits_every_reading(spark, tmp_path, one_zip):
     assert panel.chosen_months(feeds["observations"], replace(DEFAULTS, start=None, end=None)).count() == 3
 
 
+@pytest.mark.parametrize(("repair", "zips"), [(False, ["00001"]), (True, ["00001", "00002"])])
+def test_a_zip_with_only_vacant_homes_counts_if_shares_are_repaired(spark, tmp_path, one_zip, repair, zips):
+    resort = combine(zip_rows("00002", surveyed=False), survey_rows("00002", 2021, 0, 0, 0, 0, VACANT))
+    rows = combine(one_zip, resort, {"observations": [reading("r00002", "2020-01-31", 1.0)]})
+    feeds = read_feeds(spark, write_tables(tmp_path, rows))
+    assert sorted({row.zip_code for row in panel.sparse_panel(feeds, Settings(repair_shares=repair)).collect()}) == zips
+
+
 def test_a_renamed_column_stops_the_job(spark, tmp_path, one_zip):
     source = write_tables(tmp_path, one_zip)
     pq.write_table(pq.read_table(f"{source}/ruca.parquet").rename_columns({"ruca1": "code"}), f"{source}/ruca.parquet")
