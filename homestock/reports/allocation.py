@@ -35,8 +35,10 @@ def tract_shares(crosswalk: DataFrame) -> DataFrame:
 
 def spread_over_tracts(fact: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """Wealth per date and tract, given the crosswalk that the fact table was built with."""
+    # Stored, the shares have a measured size, and a ZIP with very many tracts can be split in the join.
+    shares = materialize(tract_shares(crosswalk), "tract-shares")
     return (
-        join_summary(tract_shares(crosswalk), zip_totals(fact), "zip_code")
+        join_summary(shares, zip_totals(fact), "zip_code")
         .groupBy("date", "tract")
         .agg(F.count("*").alias("zip_count"), *(F.expr(f"sum({name} * share) AS {name}") for name in WEALTH))
     )
