@@ -1,6 +1,6 @@
 """Graphs in which two nodes are neighbours if they share a group, given as distinct (node, group) links.
 
-The neighbour pairs are never listed: one group with a third of the nodes would make them quadratic.
+The pairs within a large group are never listed: one group may hold a third of the nodes.
 """
 
 from __future__ import annotations

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from homestock.functions.dates import month_start
 from homestock.functions.numbers import finite
@@ -17,6 +18,7 @@ from homestock.streaming.job import StreamJob
 
 WINDOW_DAYS = 7
 LATE_AFTER_DAYS = 31
+STATE_PARTITIONS = 4
 
 
 class FileLoader(StreamJob):
@@ -76,6 +78,16 @@ class DeliveryMonitor(StreamJob):
         super().__init__(spark, folder)
         self._weeks = VersionedTable(spark, f"{self.folder}/weeks", "year")
 
+    def start(self, inbox: str, every: str | None = None) -> StreamingQuery:
+        """A query keeps the shuffle partitions that it starts with, each a state store. This small state needs few."""
+        setting = "spark.sql.shuffle.partitions"
+        usual = self.spark.conf.get(setting)
+        self.spark.conf.set(setting, STATE_PARTITIONS)
+        try:
+            return super().start(inbox, every)
+        finally:
+            self.spark.conf.set(setting, usual)
+
     def prepare(self, inbox: str) -> DataFrame:
         return (
             self.arrivals(inbox)
