@@ -153,6 +153,12 @@ def test_fact_from_landed_files(spark, tmp_path):
     assert tuples(Landing(spark, landing).read("regions"), "region_id", "region")[1:] == [("08", ""), ("09", None)]
 
 
+def test_an_empty_folder_is_an_empty_feed(spark, tmp_path):
+    for feed, folder in (("zip_crosswalk", "crosswalk"), ("regions", "regions")):
+        (tmp_path / folder).mkdir()
+        assert Landing(spark, str(tmp_path)).stage([feed])[feed].isEmpty()
+
+
 def test_a_bulk_export_may_order_its_columns_freely_but_all_files_alike(spark, tmp_path):
     export = "value,note,date,region_id,indicator_id\n5,x,2020-01-31,07,ZSFH"
     landing = Landing(spark, write_landing(tmp_path, {"observations": export}))
