@@ -37,6 +37,19 @@ def encode(values: ArrowColumn, dictionary: pa.Array | None = None) -> tuple[np.
     return np.asarray(pc.index_in(values, dictionary)).astype(np.int64), dictionary
 
 
+def bundles(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    """A task's batches as tables of `rows` rows; the last may be shorter."""
+    waiting = None
+    for batch in batches:
+        table = pa.Table.from_batches([batch])
+        waiting = table if waiting is None else pa.concat_tables([waiting, table])
+        while len(waiting) >= rows:
+            yield waiting.slice(0, rows)
+            waiting = waiting.slice(rows)
+    if waiting:
+        yield waiting
+
+
 def add_up(
     statistic: Callable[[pa.RecordBatch], np.ndarray], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

@@ -3,18 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 
-from homestock.kernels.arrays import encode
+from homestock.kernels.arrays import bundles, encode
 
 
-def contract(batches_at_once: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def contract(edges_at_once: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace each bundle of (node, parent) edges by edges from every node to the least node that it reaches."""
-    while bundle := list(islice(batches, batches_at_once)):
-        edges = pa.Table.from_batches(bundle)
+    for edges in bundles(batches, edges_at_once):
         codes, names = encode(pa.chunked_array(edges["node"].chunks + edges["parent"].chunks))
         ends = codes.reshape(2, -1)
         root = np.arange(len(names))

@@ -14,35 +14,42 @@ from homestock.kernels import graphs
 from homestock.operators.skew import join_summary, split_by_group_size
 from homestock.storage.workspace import materialize
 
-BATCHES_PER_CONTRACTION = 200
+EDGES_PER_TASK = 1_000_000
 LINKS_PER_TASK = 4_000
 MOST_POOLS = 200
 
 
-def connected_zones(links: DataFrame) -> DataFrame:
-    """Each node with its `zone`: the least node that it reaches through any number of shared groups.
+def connected_zones(links: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+    """Each node with its `zone`: the least node that it reaches through any number of shared groups."""
+    least = links.groupBy("group").agg(F.min("node").alias("parent"))
+    roots = least_reachable(join_summary(links, least, "group"), edges_per_task)
+    nodes = links.select("node").distinct()
+    return nodes.join(roots, "node", "left").selectExpr("node", "coalesce(parent, node) AS zone")
+
 
-    Edges point from a node to a lesser one. Each pass applies the small-star and large-star steps of Kiveris et
-    al., "Connected Components in MapReduce and Beyond" (2014), which never add edges. Contracting the edges within
-    each task in between is not needed for the result, but saves most of the passes.
+def least_reachable(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+    """Turn (node, parent) edges into one edge from each node to the least node of its component, which has none.
+
+    Each pass applies the small-star and large-star steps of Kiveris et al., "Connected Components in MapReduce and
+    Beyond" (2014), which never add edges. In between, bundles of `edges_per_task` edges are contracted within
+    their tasks. That is not needed for the result, but saves most of the passes.
     """
-    least = links.groupBy("group").agg(F.min("node").alias("parent"))
-    edges = join_summary(links, least, "group").where("node != parent").select("node", "parent")
-    contract = partial(graphs.contract, BATCHES_PER_CONTRACTION)
+    contract = partial(graphs.contract, edges_per_task)
+    edges = materialize(edges.select("node", "parent").where("node != parent"), "edges")
+    if edges.count() <= edges_per_task:
+        return materialize(edges.coalesce(1).mapInArrow(contract, edges.schema), "edges")
     while True:
         # Sorted, so that a task that is run again bundles its edges as it did the first time.
         bundled = edges.hint("rebalance", "node").sortWithinPartitions("node", "parent")
-        edges = materialize(bundled.mapInArrow(contract, edges.schema).distinct(), "zone-edges")
+        edges = materialize(bundled.mapInArrow(contract, edges.schema).distinct(), "edges")
         if _only_stars(edges):
-            break
+            return edges
         # A node keeps its least parent, and hands its other parents over to that one.
         with_least = join_summary(edges, _least_parents(edges), "node")
         edges = with_least.selectExpr("if(parent = least, node, parent) AS node", "least AS parent")
         # Every node moves up to its grandparent.
         upward = _least_parents(edges).withColumnRenamed("node", "parent")
         edges = join_summary(edges, upward, "parent", "left").selectExpr("node", "coalesce(least, parent) AS parent")
-    nodes = links.select("node").distinct()
-    return nodes.join(edges, "node", "left").selectExpr("node", "coalesce(parent, node) AS zone")
 
 
 def _least_parents(edges: DataFrame) -> DataFrame:

@@ -21,6 +21,11 @@ def prefilter(rows: DataFrame, keys: DataFrame, limit: int = MOST_BROADCAST_KEYS
     return rows.join(F.broadcast(keys), keys.columns, "left_semi") if keys.count() <= limit else rows
 
 
+def having_keys(rows: DataFrame, keys: DataFrame, limit: int = MOST_BROADCAST_KEYS) -> DataFrame:
+    """The rows that match one of the stored `keys`. Up to `limit` keys are broadcast, which spares the rows a shuffle."""
+    return rows.join(F.broadcast(keys) if keys.count() <= limit else keys, keys.columns, "left_semi")
+
+
 def join_summary(rows: DataFrame, summary: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
     """Join rows with an aggregate that has one row per key, such that adaptive execution can split a hot key.
 
