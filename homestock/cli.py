@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from homestock.errors import DataError
 from homestock.plans.fact import read_fact
-from homestock.plans.warehouse import load_table, publish_lake
+from homestock.plans.warehouse import load_table, publish_lake, rebuild_models
 from homestock.reports import distribution, wealth
 from homestock.session import build_session
 from homestock.settings import Settings
@@ -105,7 +105,7 @@ def build_parser() -> argparse.ArgumentParser:
     """One subcommand per job, and the commands that work on stored results."""
     parser = argparse.ArgumentParser(prog="homestock", description="Home wealth per ZIP code and month, on Spark.")
     subcommands = parser.add_subparsers(metavar="COMMAND", required=True)
-    for command in (publish, load_table, report, follow, *jobs().values()):
+    for command in (publish, load_table, rebuild_models, report, follow, *jobs().values()):
         description, hints = inspect.getdoc(command), typing.get_type_hints(command)
         summary = description.partition("\n")[0].replace("%", "%%")
         options = subcommands.add_parser(command.__name__, help=summary, description=description)
@@ -114,6 +114,9 @@ def build_parser() -> argparse.ArgumentParser:
         for name, parameter in list(inspect.signature(command).parameters.items())[1:]:
             if parameter.default is inspect.Parameter.empty:
                 options.add_argument(name, choices=_CHOICES.get(name))
+            elif name == "target" and "database" in hints:
+                # Catalog tables must not point into a folder that ends with this application.
+                options.add_argument("--target", required=True)
             elif hints[name] is Settings:
                 options.set_defaults(settings=parameter.default)
                 for field, hint in typing.get_type_hints(Settings).items():

@@ -66,8 +66,7 @@ def check_tables(spark: SparkSession, source: str, names: Iterable[str] = ESTIMA
     side_by_side(check, names)
 
 
-def fingerprint_tables(spark: SparkSession, source: str, names: Iterable[str] = ESTIMATE_FEEDS) -> str:
-    """A digest of the tables' file names, sizes and times, which changes whenever one is rewritten."""
-    paths = [table_path(source, name) for name in names]
+def fingerprint_files(spark: SparkSession, paths: list[str]) -> str:
+    """A digest of the names, sizes and times of all files under the paths, which changes whenever one is rewritten."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
     return digest(files.select("path", "length", "modificationTime"))

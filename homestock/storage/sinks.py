@@ -1,22 +1,58 @@
-"""Writers that replace a folder, a catalog table or a view."""
+"""Writers that replace a folder, a catalog table or a view.
+
+A new version is written beside the last one and takes its place only when it is complete, so a failed write leaves
+the last one readable. A replaced folder is kept in `_superseded` next to it, for a retention policy to expire.
+"""
 
 from __future__ import annotations
 
 import re
+import uuid
 from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from homestock.errors import DataError
-from homestock.storage.files import Location
+from homestock.storage.files import Location, TemporaryFolder
+
+SUPERSEDED = "_superseded"
 
 
-def replace_folder(rows: DataFrame, folder: str, partition: str | None = None) -> DataFrame:
-    """Replace a folder's content with the rows as gzip Parquet, and return them as read back."""
-    _check_replaceable(Location(rows.sparkSession, folder), partition)
-    # Most of the bytes are doubles, on which higher gzip levels only cost time.
-    writer = rows.write.option("zlib.compress.level", "BEST_SPEED").option("partitionOverwriteMode", "static")
-    writer.parquet(folder, mode="overwrite", partitionBy=partition, compression="gzip")
+@contextmanager
+def next_version(spark: SparkSession, folder: str, own_names: tuple[str, ...]) -> Iterator[str]:
+    """Give a path to write to, which becomes `folder` if the block ends without an error.
+
+    A folder that holds anything not beginning with one of `own_names` is taken for a mistyped path, and refused.
+    """
+    current = Location(spark, folder)
+    if foreign := [name for name in current.names() if not name.startswith(own_names)]:
+        raise DataError(f"{current.uri} is not an earlier output and won't be replaced: it holds {foreign[0]}")
+    parent, _, name = current.absolute().rpartition("/")
+    drafts = TemporaryFolder(spark, parent, "draft")
+    try:
+        yield (drafts / name).uri
+        former = Location(spark, f"{parent}/{SUPERSEDED}/{name}-{datetime.now(UTC):%Y%m%dT%H%M%S.%f}")
+        if current.exists():
+            current.move_to(former)
+        try:
+            (drafts / name).move_to(current)
+        finally:
+            if former.exists() and not current.exists():
+                former.move_to(current)
+    finally:
+        drafts.discard()
+
+
+def replace_folder(rows: DataFrame, folder: str, partition: str | None = None, compression: str = "gzip") -> DataFrame:
+    """Replace a folder's content with the rows as Parquet, and return them as read back."""
+    own_names = ("part-", f"{partition}=") if partition else ("part-",)
+    with next_version(rows.sparkSession, folder, own_names) as draft:
+        # Most of the bytes are doubles, on which higher gzip levels only cost time.
+        writer = rows.write.option("zlib.compress.level", "BEST_SPEED")
+        writer.parquet(draft, partitionBy=partition, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
@@ -25,21 +61,23 @@ def replace_table(rows: DataFrame, name: str, folder: str | None = None, partiti
 
     Its files go to `folder`, or without one to wherever the catalog keeps its tables.
     """
-    spark = rows.sparkSession
-    writer = rows.write.format("parquet").mode("overwrite").option("partitionOverwriteMode", "static")
+    spark, table = rows.sparkSession, quote_name(name)
     if folder:
-        location = Location(spark, folder)
-        _check_replaceable(location, partition)
-        writer = writer.option("path", location.absolute())
-    writer.saveAsTable(name, partitionBy=partition)
-    return spark.table(name)
-
-
-def _check_replaceable(folder: Location, partition: str | None) -> None:
-    """An overwrite empties its folder, so a mistyped path must not get that far."""
-    own = ("part-", f"{partition}=") if partition else "part-"
-    if foreign := [name for name in folder.names() if not name.startswith(own)]:
-        raise DataError(f"{folder.uri} is not an earlier output and won't be replaced: it holds {foreign[0]}")
+        replace_folder(rows, folder, partition, compression="snappy")
+        location = Location(spark, folder).absolute().replace("\\", "\\\\").replace("'", "\\'")
+        layout = f"({rows.schema.toNullable().toDDL()}) USING parquet LOCATION '{location}'"
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+        spark.sql(f"CREATE TABLE {table} {layout}" + (f" PARTITIONED BY ({quote_name(partition)})" if partition else ""))
+        if partition:
+            spark.catalog.recoverPartitions(table)
+    elif partition:
+        raise ValueError("a partitioned table needs a folder")
+    else:
+        draft = quote_name(f"{name}_draft_{uuid.uuid4().hex}")
+        rows.write.saveAsTable(draft, format="parquet")
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+        spark.sql(f"ALTER TABLE {draft} RENAME TO {table}")
+    return spark.table(table)
 
 
 def replace_view(spark: SparkSession, name: str, query: str) -> DataFrame:

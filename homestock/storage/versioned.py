@@ -41,7 +41,7 @@ class Journal:
 
 
 class VersionedTable:
-    """A table partitioned by a date or a small integer code. Partitions are named by their value as text."""
+    """A table partitioned by a date or a short code. Partitions are named by their value as text."""
 
     def __init__(self, spark: SparkSession, folder: str, partition: str, order: Collection[str] = ()) -> None:
         self._spark = spark

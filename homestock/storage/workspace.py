@@ -22,14 +22,22 @@ def shared_folder(spark: SparkSession) -> str:
     named = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if named:
         return named
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
     return tempfile.gettempdir()
 
 
 def output_folder(spark: SparkSession, target: str | None, label: str) -> str:
-    """`target`, or without one a new folder that lasts as long as the application."""
-    return target or TemporaryFolder(spark, shared_folder(spark), label).uri
+    """`target`, or without one a new path whose content lasts as long as the application."""
+    return target or (TemporaryFolder(spark, shared_folder(spark), "output") / label).uri
+
+
+def intermediate_folder(spark: SparkSession, label: str) -> str:
+    """A new folder that lasts until the enclosing `intermediates` block ends, or else as long as the application."""
+    folder = TemporaryFolder(spark, shared_folder(spark), label)
+    if (made := _scope.get()) is not None:
+        made.append(folder)
+    return folder.uri
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -37,12 +45,9 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
     This cuts the lineage, lets each reader prune columns, and gives the planner a measured size.
     """
-    spark = rows.sparkSession
-    folder = TemporaryFolder(spark, shared_folder(spark), label)
-    if (made := _scope.get()) is not None:
-        made.append(folder)
-    rows.write.mode("append").parquet(folder.uri)
-    return spark.read.schema(rows.schema).parquet(folder.uri)
+    folder = intermediate_folder(rows.sparkSession, label)
+    rows.write.mode("append").parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager

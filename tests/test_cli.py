@@ -42,3 +42,9 @@ def test_follow_an_inbox(tmp_path, capsys):
 def test_a_missing_feed_fails_with_its_name(tmp_path, capsys):
     assert main(["parse_region_labels", str(tmp_path)]) == 1
     assert "feed 'regions'" in capsys.readouterr().err
+
+
+def test_jobs_that_register_tables_need_a_target(capsys):
+    with pytest.raises(SystemExit):
+        main(["core_table", "feeds"])
+    assert "required: --target" in capsys.readouterr().err

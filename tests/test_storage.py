@@ -73,6 +73,26 @@ def test_only_an_earlier_output_is_replaced(spark, tmp_path):
     assert (tmp_path / "notes.txt").read_text() == "keep"
 
 
+@pytest.mark.parametrize("kind", ["folder", "external table", "managed table"])
+def test_a_failed_write_leaves_the_last_version_readable(spark, tmp_path, kind):
+    folder, name = str(tmp_path / "it's here"), kind.replace(" ", "_")
+
+    def replace(value, parts):
+        rows = spark.range(parts).selectExpr(f"{value} AS `A text`", "id AS part")
+        if kind == "folder":
+            return sinks.replace_folder(rows, folder, "part")
+        return sinks.replace_table(rows, name, *((folder, "part") if kind == "external table" else ()))
+
+    replace("'old'", parts=2)
+    with pytest.raises(PySparkException):
+        replace("if(id = 1, raise_error('stop'), 'new')", parts=2)
+    assert tuples(spark.read.parquet(folder) if kind == "folder" else spark.table(name)) == [("old", 0), ("old", 1)]
+    assert tuples(replace("'new'", parts=1)) == [("new", 0)]
+    if kind != "managed table":
+        assert sorted(path.name for path in tmp_path.iterdir()) == [sinks.SUPERSEDED, "it's here"]
+        assert len(list((tmp_path / sinks.SUPERSEDED).glob("*/part=*"))) == 2
+
+
 def test_safe_names(spark):
     rows = spark.sql("SELECT 1, 2")
     assert sinks.with_safe_names(rows.toDF("YoY % change", "año")).columns == ["YoY___change", "a_o"]
