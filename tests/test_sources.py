@@ -13,8 +13,10 @@ import pytest
 from homestock.errors import FeedError
 from homestock.plans import ingest
 from homestock.plans.fact import build_fact_from_landing
+from homestock.plans.refresh import full_refresh, refresh_from_landing
 from homestock.sources.landing import Landing
 from homestock.sources.schemas import TENURE_COLUMNS, VACANCY_COLUMNS
+from homestock.storage.sinks import SUPERSEDED
 from tests.support import day, landed, reading, survey_rows, tuples, write_tables
 
 ERROR_PAGE = "<html>Too many requests</html>"
@@ -60,6 +62,33 @@ def test_only_whole_json_documents_give_rows(spark, tmp_path):
     assert quarantined(spark, tmp_path / "quarantine") == [(n, "unreadable") for n in range(2, len(bodies))]
 
 
+@pytest.mark.parametrize(
+    ("feed", "scan", "good"),
+    [
+        ("crosswalk", ingest.scan_crosswalk_files, '{"data": {"results": [{"zip": "00501"}]}}'),
+        ("price_index", ingest.scan_price_index_files, '{"observations": [{"date": "2020-01-01", "value": "1"}]}'),
+        ("acs", ingest.scan_acs_files, '[["NAME", "B25004_001E"], ["Añasco", "1"]]'),
+    ],
+)
+def test_anything_after_a_json_document_rejects_it(spark, tmp_path, feed, scan, good):
+    endings = [" \r\n", ',"x":1', ',"closed":true} <html>cut', ",7", ",", "]", '],"x":[1', "} ", " null", "\x00"]
+    source = write_tables(tmp_path, {"feed_files": [landed(n, feed, good + end) for n, end in enumerate(endings)]})
+    assert tuples(scan(spark, source, f"{tmp_path}/bad"), "file_id") == [(0,)]
+    assert quarantined(spark, tmp_path / "bad") == [(n, "unreadable") for n in range(1, len(endings))]
+
+
+def test_an_element_that_is_no_object_is_a_row_of_nulls(spark, tmp_path):
+    odd = [7, None, "text", [{"zip": "1", "date": "2020-01-01"}]]
+    files = [
+        landed(1, "crosswalk", json.dumps({"data": {"results": [{"zip": "é1"}, *odd, {"zip": "2"}]}})),
+        landed(2, "price_index", json.dumps({"observations": [{"date": "2020-01-01", "value": "1"}, *odd]})),
+    ]
+    source = write_tables(tmp_path, {"feed_files": files})
+    zips = tuples(ingest.scan_crosswalk_files(spark, source), "position", "zip")
+    assert zips == list(enumerate(["é1", None, None, None, None, "2"], 1))
+    assert tuples(ingest.scan_price_index_files(spark, source), "value", "accepted") == [(1, False)] + 4 * [(None, False)]
+
+
 def test_one_bad_entry_rejects_a_price_index_file(spark, tmp_path):
     entries = [{"date": "2020-01-01", "value": "1.5"}, {"date": "2020-02-01", "value": "."}]
     bodies = [json.dumps({"observations": entries[:1]}), json.dumps({"observations": entries}), ERROR_PAGE]
@@ -153,6 +182,18 @@ def test_fact_from_landed_files(spark, tmp_path):
     assert tuples(Landing(spark, landing).read("regions"), "region_id", "region")[1:] == [("08", ""), ("09", None)]
 
 
+def test_the_whole_refresh_runs_from_landed_files_and_a_bad_feed_replaces_nothing(spark, tmp_path):
+    spark.sql("CREATE DATABASE from_landing")
+    target = f"{tmp_path}/target"
+    totals = full_refresh(spark, write_landing(tmp_path / "good"), target, "from_landing")
+    assert tuples(totals, "avm_tot") == 6 * [(11_800_000,)]
+    for name, changes in (("missing", {"ruca": None}), ("unreadable", {"ruca": ERROR_PAGE})):
+        with pytest.raises(FeedError, match="ruca"):
+            refresh_from_landing(spark, write_landing(tmp_path / name, changes), target, "from_landing")
+    assert tuples(spark.table("from_landing.housing_core"), "agg_AVM_tot") == [(11_800_000,)]
+    assert not (tmp_path / "target" / SUPERSEDED).exists()
+
+
 def test_an_empty_folder_is_an_empty_feed(spark, tmp_path):
     for feed, folder in (("zip_crosswalk", "crosswalk"), ("regions", "regions")):
         (tmp_path / folder).mkdir()
