@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from homestock.functions.numbers import change
 from homestock.operators.winners import greatest_per_key
-from homestock.plans.delivery import with_delivery
+from homestock.plans.delivery import delivered_records, with_delivery
 from homestock.plans.fact import fact_rows
 from homestock.plans.units import PLACE_YEAR, UNITS, survey_units
 from homestock.session import side_by_side
@@ -17,11 +18,11 @@ from homestock.settings import DEFAULTS, Settings
 from homestock.sources.feeds import Feeds, read_feeds
 
 
-def compare_estimates(settings: Settings, **inputs: Feeds) -> DataFrame:
-    """Rows and wealth per date and state from two named sets of feeds, and the second wealth's `ratio` to the first."""
+def compare_estimates(**inputs: tuple[Feeds, Settings]) -> DataFrame:
+    """Rows and wealth per date and state from two named estimates, and the second wealth's `ratio` to the first."""
 
     def estimate(name: str) -> DataFrame:
-        return fact_rows(inputs[name], settings).selectExpr("date", "state", "avm_tot", f"'{name}' AS basis")
+        return fact_rows(*inputs[name]).selectExpr("date", "state", "avm_tot", f"'{name}' AS basis")
 
     first, second = side_by_side(estimate, inputs)
     return (
@@ -41,13 +42,31 @@ def wealth_as_known(
     """State wealth before `day` as estimated from the readings that had arrived by then, and from all of them."""
     feeds = read_feeds(spark, source)
     arrived = feeds["observations"].where(f"loaded_at < TIMESTAMP_NTZ '{day}'")
-    return compare_estimates(settings, then=feeds.replacing(observations=arrived), now=feeds).where(F.col("date") < day)
+    then = feeds.replacing(observations=arrived)
+    return compare_estimates(then=(then, settings), now=(feeds, settings)).where(F.col("date") < day)
+
+
+def admit_delivery(feeds: Feeds, settings: Settings) -> Settings:
+    """The settings extended to the delivery's newest reading, and to the surveys for which it has both tables.
+
+    A reading dated after its own arrival is a slip, and does not move the end.
+    """
+    readings = delivered_records(feeds, "observations").where(F.col("indicator_id").isin(*settings.indicators))
+    (newest,) = readings.where("date <= date(landed_at)").agg(F.max("date")).first()
+    vacancy, tenure = (delivered_records(feeds, name).select("survey_year") for name in ("acs_vacancy", "acs_tenure"))
+    years = {year for (year,) in vacancy.intersect(tenure).where("survey_year BETWEEN 1 AND 9999").collect()}
+    survey_years = (*settings.survey_years, *sorted(years.difference(settings.survey_years)))
+    return replace(settings, end=settings.end and max(settings.end, newest or date.min), survey_years=survey_years)
 
 
 def delivery_impact(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """State wealth before and after the whole delivery: its readings, crosswalks, code lists and price index."""
+    """State wealth before and after the whole delivery: its readings, survey, crosswalks, code lists and price index.
+
+    Both estimates reach as far as the delivery does, so a new month shows with no rows before.
+    """
     feeds = read_feeds(spark, source)
-    return compare_estimates(settings, before=feeds, after=with_delivery(feeds))
+    admitted = admit_delivery(feeds, settings)
+    return compare_estimates(before=(feeds, replace(settings, end=admitted.end)), after=(with_delivery(feeds), admitted))
 
 
 def new_survey_units(spark: SparkSession, source: str) -> DataFrame:
