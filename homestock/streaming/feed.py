@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from homestock.functions.dates import month_start
 from homestock.functions.numbers import finite
@@ -13,7 +12,7 @@ from homestock.sources.schemas import FEEDS, ddl
 from homestock.storage.files import Location
 from homestock.storage.sinks import clustered
 from homestock.storage.versioned import VersionedTable
-from homestock.storage.workspace import materialize
+from homestock.storage.workspace import materialize, output_folder
 from homestock.streaming.job import StreamJob
 
 WINDOW_DAYS = 7
@@ -75,19 +74,12 @@ class DeliveryMonitor(StreamJob):
     }
 
     def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
-        super().__init__(spark, folder)
+        # A query keeps the shuffle partitions that it starts with, each a state store. This small state needs few,
+        # and a session of its own keeps that setting from other jobs.
+        super().__init__(spark.newSession(), output_folder(spark, folder, "stream"))
+        self.spark.conf.set("spark.sql.shuffle.partitions", STATE_PARTITIONS)
         self._weeks = VersionedTable(spark, f"{self.folder}/weeks", "year")
 
-    def start(self, inbox: str, every: str | None = None) -> StreamingQuery:
-        """A query keeps the shuffle partitions that it starts with, each a state store. This small state needs few."""
-        setting = "spark.sql.shuffle.partitions"
-        usual = self.spark.conf.get(setting)
-        self.spark.conf.set(setting, STATE_PARTITIONS)
-        try:
-            return super().start(inbox, every)
-        finally:
-            self.spark.conf.set(setting, usual)
-
     def prepare(self, inbox: str) -> DataFrame:
         return (
             self.arrivals(inbox)

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from homestock.sources.feeds import read_table
+from homestock.errors import DataError
+from homestock.sources.feeds import fingerprint_files, read_table, table_path
 from homestock.sources.schemas import FEEDS, ddl
 from homestock.storage.files import Location, TemporaryFolder
+from homestock.storage.versioned import Journal
 from homestock.storage.workspace import intermediates, output_folder
 
 
@@ -25,6 +27,8 @@ class StreamJob(ABC):
     feed = "observations"
     arrival_column = "loaded_at"
     output_mode = "append"
+    # A backlog is worked off in batches of at most this many bytes of files. A larger file is a batch of its own.
+    batch_bytes = 64 << 30
 
     def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
         self.spark = spark
@@ -44,7 +48,8 @@ class StreamJob(ABC):
 
     def arrivals(self, inbox: str) -> DataFrame:
         """The feed's rows in a folder and its subfolders, as a stream."""
-        return self.spark.readStream.schema(ddl(FEEDS[self.feed])).option("recursiveFileLookup", True).parquet(inbox)
+        reader = self.spark.readStream.options(recursiveFileLookup=True, maxBytesPerTrigger=self.batch_bytes)
+        return reader.schema(ddl(FEEDS[self.feed])).parquet(inbox)
 
     def start(self, inbox: str, every: str | None = None) -> StreamingQuery:
         """Resume from the checkpoint. Poll at an interval such as '5 minutes', or else stop once caught up."""
@@ -57,21 +62,38 @@ class StreamJob(ABC):
         return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
     def replay(self, source: str, deliveries: int = 3) -> DataFrame:
-        """Backfill from a stored feed, delivered in equal spans of arrival time, and return the result.
+        """Backfill from a stored feed, cut into deliveries, and return the result.
 
-        The query stops after each delivery and resumes from its checkpoint for the next.
+        The query stops after each delivery and resumes from its checkpoint for the next. A delivery always holds the
+        same rows under the same name, so a backfill that is run again skips those that have arrived. One of another
+        feed, or with another cut, needs a new folder.
         """
         rows = read_table(self.spark, source, self.feed)
-        second = F.expr(f"timestampdiff(SECOND, TIMESTAMP_NTZ '1970-01-01', {self.arrival_column})")
-        first, last = (bound or 0 for bound in rows.agg(F.min(second), F.max(second)).first())
-        waiting = TemporaryFolder(self.spark, self.folder, "waiting")
-        inbox = Location(self.spark, self.folder) / "inbox"
-        delivery = F.width_bucket(second, F.lit(first), F.lit(last + 1), deliveries)
-        rows.withColumn("delivery", delivery).write.mode("append").partitionBy("delivery").parquet(waiting.uri)
-        if not waiting.names():
-            rows.write.parquet((waiting / "empty").uri)
-        for name in waiting.names():
-            (waiting / name).move_to(inbox / f"{len(inbox.names()):06d}")
+        inbox, journal = Location(self.spark, self.folder) / "inbox", Journal(Location(self.spark, self.folder) / "plan")
+        plan = {"feed": fingerprint_files(self.spark, [table_path(source, self.feed)]), "deliveries": deliveries}
+        if not journal.version():
+            journal.append(plan)
+        if journal.entry() != plan:
+            raise DataError(f"{self.folder} holds the backfill of other rows, which this one would count again")
+        arrived = list(map(int, inbox.names()))
+        if arrived:
             self.start(inbox.uri).awaitTermination()
-        waiting.discard()
+        if missing := [number for number in range(deliveries) if number not in arrived]:
+            waiting = TemporaryFolder(self.spark, self.folder, "waiting")
+            numbered = rows.withColumn("delivery", self._delivery(rows, deliveries))
+            numbered.where(F.col("delivery").isin(missing)).write.parquet(waiting.uri, "append", "delivery")
+            for number in missing:
+                if not (delivery := waiting / f"delivery={number}").exists():
+                    rows.limit(0).write.parquet(delivery.uri)
+                delivery.move_to(inbox / f"{number:06d}")
+                self.start(inbox.uri).awaitTermination()
+            waiting.discard()
         return self.read()
+
+    def _delivery(self, rows: DataFrame, deliveries: int) -> Column:
+        """A row's delivery: its span of the arrival times, or its hash if all rows arrived within one second."""
+        second = F.expr(f"timestampdiff(SECOND, TIMESTAMP_NTZ '1970-01-01', {self.arrival_column})")
+        first, last = rows.agg(F.min(second), F.max(second)).first()
+        if first == last:
+            return F.pmod(F.xxhash64(*rows.columns), F.lit(deliveries))
+        return F.coalesce(F.width_bucket(second, F.lit(first), F.lit(last + 1), deliveries) - 1, F.lit(0))

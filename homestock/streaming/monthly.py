@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
+import json
 from abc import abstractmethod
 from functools import cached_property
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homestock.functions.dates import month_start
 from homestock.operators.growth import by_month, months_earlier
 from homestock.plans.fact import with_wealth
-from homestock.plans.monthly_store import MonthlyValues, PanelByMonth
+from homestock.plans.monthly_store import MonthlyValues, Roster, StoredPanel
 from homestock.plans.panel import GRAIN, attach_units, surveyed_zips
 from homestock.plans.prices import load_deflator
 from homestock.plans.series import SERIES, pair_indicators, usable_readings
@@ -51,9 +52,11 @@ class MonthlyView(MonthEndValues):
     by the next batch.
     """
 
+    partition = "month"
+
     def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
         super().__init__(spark, folder)
-        self.result = VersionedTable(spark, f"{self.folder}/result", "month")
+        self.result = VersionedTable(spark, f"{self.folder}/result", self.partition)
 
     @abstractmethod
     def refresh(self, months: set[str], note: dict[str, Any]) -> None:
@@ -132,17 +135,37 @@ class StateWealth(ZipView):
 
 
 class ImputedPanel(ZipView):
-    """Keeps the gap-filled panel. A change in the roster of ZIPs reaches every month; other news only its own."""
+    """Keeps the gap-filled panel. A reading reaches only its month, and a change in the roster only its state.
+
+    Each is written as a `scope` of its own, so neither rewrites the other. A cell counts if it is at least as new as
+    the last writing of both its month and its state.
+    """
+
+    partition = "scope"
 
     def refresh(self, months: set[str], note: dict[str, Any]) -> None:
-        panel = PanelByMonth(self.monthly, self.zips, self.settings)
-        affected = months if self.result.note().get("roster") == panel.roster_digest else None
-        cells = panel.valued_cells(affected).select(*GRAIN, "value", "source", *UNITS)
-        note = note | {"roster": panel.roster_digest}
-        self.result.replace(cells.withColumn("month", month_start("date")), affected, note)
+        roster, last, version = Roster(self.spark, f"{self.folder}/roster"), self.result.note(), note["monthly_version"]
+        panel = StoredPanel(self.monthly, roster, self.zips, self.settings)
+        states = roster.changed_states(since=last.get("monthly_version", 0))
+        scope = F.when(F.col("state").isin(states or []), _state_scope()).otherwise(_month_scope()).alias("scope")
+        cells = panel.valued_cells(months, states).select(*GRAIN, "value", "source", *UNITS, "state", scope)
+        scopes = None if states is None else months | {f"state-{state.encode().hex().upper()}" for state in states}
+        written = {} if scopes is None else last["written"] | dict.fromkeys(scopes, version)
+        self.result.replace(cells.withColumn("written", F.lit(version)), scopes, note | {"written": written})
 
     def read(self) -> DataFrame:
-        return super().read().drop("month")
+        written = F.from_json(F.lit(json.dumps(self.result.note().get("written"))), "map<string, int>")
+        newest = F.greatest(F.lit(0), written[_month_scope()], written[_state_scope()])
+        return super().read().where(F.col("written") >= newest).drop("state", "scope", "written")
+
+
+def _month_scope() -> Column:
+    return month_start("date").cast("string")
+
+
+def _state_scope() -> Column:
+    """A folder name for the state that is safe whatever its code holds."""
+    return F.concat(F.lit("state-"), F.hex("state"))
 
 
 def _shifted(months: set[str], by: int) -> set[str]:

@@ -4,6 +4,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from homestock.errors import DataError
+from homestock.plans.monthly_store import MonthlyValues
 from homestock.sources.feeds import read_feeds
 from homestock.sources.schemas import FEEDS
 from homestock.streaming.feed import DeliveryMonitor, FileLoader
@@ -116,3 +118,61 @@ def test_a_batch_or_file_seen_twice_is_stored_once(spark, tmp_path):
 @pytest.mark.parametrize("kind", [FileLoader, DeliveryMonitor, JumpAlerts])
 def test_replaying_an_empty_feed(spark, tmp_path, kind):
     assert kind(spark).replay(write_tables(tmp_path, {})).isEmpty()
+
+
+@pytest.mark.parametrize("loaded", ["2025-01-0{}", "2025-01-15"], ids=["over days", "at one instant"])
+def test_a_backfill_that_is_killed_and_rerun_counts_each_row_once(spark, tmp_path, loaded):
+    batches = []
+
+    class Killed(DeliveryMonitor):
+        def apply(self, batch, batch_id):
+            batches.append(batch_id)
+            if batches == [0, 1]:
+                raise InterruptedError
+            super().apply(batch, batch_id)
+
+    rows = [reading(f"r{n}", "2019-01-31", 1.0, loaded=loaded.format(1 + n % 9)) for n in range(40)]
+    source, folder = write_tables(tmp_path / "source", {"observations": rows * 2}), f"{tmp_path}/job"
+    with pytest.raises(StreamingQueryException):
+        Killed(spark, folder).replay(source)
+    for _ in range(2):
+        assert_same_rows(Killed(spark, folder).replay(source), defined(source, "weekly_delivery_counts"))
+    assert batches == [0, 1, 1, 2]
+    assert spark.read.parquet(f"{folder}/inbox/*").count() == 80
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+    with pytest.raises(DataError, match="other rows"):
+        Killed(spark, folder).replay(write_tables(tmp_path / "source", {"observations": rows}))
+
+
+def test_a_backlog_is_cut_into_batches_without_losing_a_file(spark, tmp_path):
+    job = MonthEndValues(spark, f"{tmp_path}/job")
+    job.batch_bytes = 1
+    (tmp_path / "inbox").mkdir()
+    pq.write_table(arrow_table(FEEDS[job.feed], BATCHES[0]), tmp_path / "inbox" / "early.parquet")
+    deliver(job, tmp_path / "inbox", BATCHES[1])
+    assert job.monthly.version() == 2
+    source = write_tables(tmp_path / "all", {"observations": BATCHES[0] + BATCHES[1]})
+    assert_same_rows(job.read(), defined(source, "monthly_winners"))
+
+
+def test_a_restatement_reads_only_its_month_and_a_new_zip_rewrites_only_its_state(spark, tmp_path, monkeypatch):
+    static = combine(STATIC, zip_rows("00008", "VT"), zip_rows("00009", "VT"))
+    job, so_far = ImputedPanel(spark, read_feeds(spark, write_tables(tmp_path / "static", static)), f"{tmp_path}/job"), []
+    months_read, read = [], MonthlyValues.read
+    monkeypatch.setattr(MonthlyValues, "read", lambda self, months=None: months_read.append(months) or read(self, months))
+
+    def rewritten_by(*rows):
+        months_read.clear()
+        version = job.result.version()
+        deliver(job, tmp_path / "inbox", rows)
+        so_far.extend(rows)
+        source = write_tables(tmp_path / "so-far", static | {"observations": so_far})
+        assert_same_rows(job.read(), defined(source, "panel_values"))
+        return job.result.changed_since(version)
+
+    rewritten_by(*BATCHES[0], reading("r00008", "2019-01-15", 7.0), reading("r00008", "2019-02-28", 8.0))
+    assert rewritten_by(reading("r00001", "2019-02-28", 1.0, loaded="2025-02-01")) == {"2019-02-01"}
+    assert all(months == {"2019-02-01"} for months in months_read)
+    scopes = rewritten_by(reading("r00009", "2019-04-30", 9.0))
+    assert tuples(job.result.read(scopes).select("state").distinct()) == [("VT",)]
+    assert rewritten_by(reading("r00008", "2019-01-31", 6.0)) == {"2019-01-01"}

@@ -5,9 +5,12 @@ from dataclasses import replace
 
 import pytest
 
-from homestock.plans.delivery import with_delivery
+from homestock.plans.delivery import RULES, apply_delivery, with_delivery
+from homestock.plans.fact import build_fact_table
 from homestock.plans.incremental import IncrementalFact, incremental_fact_update
 from homestock.plans.merges import merge_crosswalk_release, merge_observation_delivery
+from homestock.plans.monthly_store import MonthlyValues, Roster
+from homestock.plans.panel import surveyed_zips
 from homestock.reports.revisions import delivery_impact, new_survey_units
 from homestock.settings import DEFAULTS
 from homestock.sources.feeds import read_feeds
@@ -16,7 +19,9 @@ from homestock.storage.versioned import VersionedTable
 from tests.support import (
     assert_same_rows,
     combine,
+    day,
     defined,
+    frame,
     landed,
     moment,
     reading,
@@ -123,7 +128,7 @@ def whole_delivery(tmp_path):
     ]
     index = '{"observations": [{"date": "2020-01-01", "value": "%s"}]}'
     files = [
-        observation_file(1, "ZSFH,r00001,2020-01-31,8"),
+        observation_file(1, "ZSFH,r00001,2020-01-31,8", "ZSFH,r00001,2025-04-30,10", "ZSFH,r00001,2099-01-31,1"),
         crosswalk_file(2, "2025-05-01", ("00001", "11111", 1.0, "NH"), kind=3),
         crosswalk_file(3, "2025-05-02", ("00001", "22222", 0.5, "VT"), ("00001", "22222", 0.5, "VT"), kind=3),
         landed(4, "price_index", index % "200", "series=PCEPI/"),
@@ -136,7 +141,8 @@ def whole_delivery(tmp_path):
         landed(14, "metro_map", "RegionName\tStateName\tSizeRank\tMSAStateName\nTown, VT\tVT\t9\t['VT']"),
         landed(15, "indicators", "indicator_id,indicator,category\nZSFH,Houses,"),
     ]
-    rows = {"observations": [reading("r00001", "2020-01-31", 2.0)], "price_index": [("PCEPI", "2020-01-01", "100")]}
+    readings = [reading("r00001", "2020-01-31", 2.0), reading("r00001", "2025-03-31", 4.0)]
+    rows = {"observations": readings, "price_index": [("PCEPI", "2020-01-01", "100")]}
     return write_tables(tmp_path, combine(zip_rows("00001"), rows, {"feed_files": files}))
 
 
@@ -146,15 +152,91 @@ def test_the_latest_readable_file_replaces_stored_rows(spark, whole_delivery):
     assert tuples(feeds["price_index"]) == [("PCEPI", "2020-01-01", "200.0")]
     assert tuples(feeds["regions"], "region") == [("00001; VT; A County; Town",)]
     assert tuples(feeds["indicators"]) == [("ZSFH", "Houses", None)]
-    assert tuples(feeds["ruca"]) == [("00001", "VT", 7, None)]
+    assert tuples(feeds["ruca"]) == [("00001", "VT", 7, 7.0)]
     assert tuples(feeds["county_fips"], "county") == [("Queens",)]
     assert tuples(feeds["cbsa_delineation"], "central_outlying") == [("Central",), ("Outlying",)]
     assert tuples(feeds["metro_map"]) == [("Town, VT", "VT", 9, "['VT']")]
 
 
-def test_delivery_impact_follows_a_zip_into_its_new_state(spark, whole_delivery):
-    impact = delivery_impact(spark, whole_delivery).drop("date")
-    assert tuples(impact) == [("NY", 1, 0, 100, None, None), ("VT", 0, 1, None, 200, None)]
+def test_delivery_impact_shows_a_new_state_a_new_survey_and_a_new_month(spark, whole_delivery):
+    # The index doubles. The ZIP has 50 houses, and 80 from the new survey on.
+    assert tuples(delivery_impact(spark, whole_delivery)) == [
+        (day("2020-01-31"), "NY", 1, 0, 2 * 50, None, None),
+        (day("2020-01-31"), "VT", 0, 1, None, 8 / 2 * 50, None),
+        (day("2025-03-31"), "NY", 1, 0, 4 * 50, None, None),
+        (day("2025-03-31"), "VT", 0, 1, None, 4 / 2 * 80, None),
+        (day("2025-04-30"), "VT", 0, 1, None, 10 / 2 * 80, None),
+    ]
+
+
+def test_an_applied_delivery_feeds_the_main_job_and_applying_it_again_changes_nothing(spark, whole_delivery, tmp_path):
+    target = f"{tmp_path}/applied"
+    account = apply_delivery(spark, whole_delivery, target)
+    assert tuples(account.where("file_id IS NOT NULL")) == [
+        ("acs_tenure", 8, 1, 0),
+        ("acs_vacancy", 9, 1, 0),
+        ("cbsa_delineation", 13, 2, 0),
+        ("county_fips", 12, 1, 1),
+        ("indicators", 15, 1, 0),
+        ("metro_map", 14, 1, 0),
+        ("observations", 1, 3, 0),
+        ("price_index", 4, 1, 1),
+        ("regions", 10, 1, 1),
+        ("ruca", 11, 1, 0),
+        ("zip_crosswalk", 3, 1, 1),
+    ]
+    assert tuples(build_fact_table(spark, target), "state", "avm_tot") == [("VT", 200)]
+    once = {name: tuples(read_feeds(spark, target)[name]) for name in RULES}
+    apply_delivery(spark, target, target, delivery=whole_delivery)
+    assert {name: tuples(read_feeds(spark, target)[name]) for name in RULES} == once
+
+
+def test_the_last_record_wins_bad_ones_are_quarantined_and_a_stop_changes_nothing(spark, tmp_path, monkeypatch):
+    header = "region_id,region_type,region\n"
+    files = [
+        landed(1, "regions", header + "a,zip,late id\nc,zip,only here"),
+        landed(0, "regions", header + "a,zip,z first\na,zip,last\nc,,no type", at="2025-05-16"),
+        landed(2, "regions", None),
+        landed(3, "cbsa", "11111,Town,Central\n11111,Town,Central"),
+    ]
+    stored = {"regions": [("a", "zip", "old"), ("b", "zip", "stays")], "cbsa_delineation": 3 * [("11111", "Old", None)]}
+    target = f"{tmp_path}/applied"
+    account = apply_delivery(spark, write_tables(tmp_path / "first", stored | {"feed_files": files}), target)
+    expected = [("cbsa_delineation", 3, 2, 3), ("regions", 0, 1, 1), ("regions", 1, 1, 0), ("regions", None, 1, 0)]
+    assert tuples(account) == expected
+    quarantine = spark.read.parquet(f"{target}/quarantine.parquet")
+    assert tuples(quarantine, "file_id", "record_no", "reason") == [(0, 4, "skipped"), (2, None, "no_records")]
+
+    monkeypatch.setattr("homestock.plans.delivery._quarantined", None)
+    with pytest.raises(TypeError):
+        apply_delivery(spark, write_tables(tmp_path / "second", {}), target)
+    assert tuples(read_feeds(spark, target)["regions"], "region") == [("last",), ("only here",), ("stays",)]
+
+
+def test_the_roster_falls_back_when_a_latest_reading_loses_its_homes(spark, tmp_path):
+    # The surveys of 2021 and 2022 are equally near on 2 July 2022.
+    settings = replace(DEFAULTS, survey_years=(2021, 2022))
+    static = combine(zip_rows("00001"), survey_rows("00001", 2022, own_sf=0, own_mf=0))
+    zips = surveyed_zips(read_feeds(spark, write_tables(tmp_path, static)), settings)
+    monthly, roster = MonthlyValues(spark, f"{tmp_path}/monthly"), Roster(spark, f"{tmp_path}/roster")
+    for on, latest in (("2022-05-31", "2022-05-31"), ("2022-07-01", "2022-07-01"), ("2022-07-31", "2022-05-31")):
+        monthly.upsert(frame(spark, "observations", [reading("r00001", on, 1.0)]))
+        roster.catch_up(monthly, zips, settings)
+        assert tuples(roster.read(), "date") == [(day(latest),)]
+
+
+def test_a_new_zip_recomputes_the_past_of_its_own_state_only(spark, tmp_path, monkeypatch):
+    vermont = combine(zip_rows("00009", "VT"), {"observations": [reading("r00009", on, 5.0) for on in MONTHS]})
+    source = write_tables(tmp_path, combine(three_years("ZSFH,r00003,2025-04-30,1"), vermont))
+    recomputed, replace_differing = [], IncrementalFact._replace_differing
+
+    def recording(self, scope, rows, note):
+        recomputed.extend(tuples(rows.select("state").distinct()))
+        replace_differing(self, scope, rows, note)
+
+    monkeypatch.setattr(IncrementalFact, "_replace_differing", recording)
+    assert_same_rows(incremental_fact_update(spark, source), defined(source, "fact_with_delivery"))
+    assert recomputed == [("NY",)]
 
 
 def test_new_survey_units(spark, whole_delivery):
