@@ -29,11 +29,9 @@ def month_sums(months: int, key: tuple[pa.Scalar, ...], batches: Iterator[pa.Rec
 
 
 def month_index(sweeps: int, parts: pa.Table) -> pa.Table:
-    """Run the sweeps on the `month_sums` of one market, and scale the month effects to 100 in its first month."""
-    present, rows = np.unique(np.asarray(parts["position"]), return_inverse=True)
-    partial_sums = to_matrix(parts["sums"])
-    sums = np.zeros((len(present), partial_sums.shape[1]))
-    np.add.at(sums, rows, partial_sums)
+    """Run the sweeps on a market's total `month_sums`, and scale the month effects to 100 in its first month."""
+    parts = parts.sort_by("position")
+    present, sums = np.asarray(parts["position"]), to_matrix(parts["sums"])
     zips, totals, zip_means, overlaps = sums[:, 0], sums[:, 1], sums[:, 2], sums[:, 3 + present]
     effects = totals / zips
     for _ in range(sweeps - 1):

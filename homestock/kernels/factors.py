@@ -13,7 +13,8 @@ import pyarrow as pa
 
 from homestock.kernels.arrays import scatter, to_lists
 
-_FACTOR_PENALTY = 0.002
+# Region factors are kept at unit variance, so their penalty is the variance of the noise that a fit should ignore.
+_FACTOR_PENALTY = 0.0002
 _STEP_PENALTY = 0.001
 _OUTLIER_SCALE = 0.05
 _LARGEST_DEVIATION = 1.0
@@ -24,7 +25,7 @@ def initial_patterns(months: int, rank: int) -> np.ndarray:
     """Cosines of rising frequency and falling size: a smooth start that needs no random numbers."""
     waves = np.arange(1, rank + 1)
     angles = np.outer(np.arange(months) + 0.5, waves) * np.pi / months
-    return np.column_stack([np.zeros(months), np.cos(angles) / waves])
+    return np.column_stack([np.zeros(months), 0.1 * np.cos(angles) / waves])
 
 
 def _outer_rows(matrix: np.ndarray) -> np.ndarray:
@@ -49,26 +50,29 @@ def _fit_regions(values: np.ndarray, patterns: np.ndarray) -> tuple[np.ndarray,
 
 
 def month_equations(patterns: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
-    """These regions' part of each month's normal equations, as one row per month: the matrix, then its right side."""
+    """These regions' part of each month's row: its normal matrix, the right side, and its cells' robust loss."""
     values = scatter(batch["cells"], len(patterns), "training")
     regions, weights = _fit_regions(values, patterns)
     design = np.column_stack([np.ones(len(regions)), regions[:, 1:]])
     targets = np.nan_to_num(values - regions[:, :1])
-    return np.hstack([weights.T @ _outer_rows(design), (weights * targets).T @ design])
+    loss = -np.log(np.where(weights > 0, weights, 1)).sum(axis=0)
+    return np.column_stack([weights.T @ _outer_rows(design), (weights * targets).T @ design, loss])
 
 
 def solve_months(patterns: np.ndarray, equations: np.ndarray) -> np.ndarray:
     """New patterns from the summed `month_equations`. A month with few regions stays near its old pattern."""
     size = patterns.shape[1]
-    normal = equations[:, :-size].reshape(-1, size, size) + _STEP_PENALTY * np.eye(size)
-    return np.linalg.solve(normal, (equations[:, -size:] + _STEP_PENALTY * patterns)[:, :, None])[:, :, 0]
+    normal, right = equations[:, : size**2].reshape(-1, size, size), equations[:, size**2 : -1]
+    solved = np.linalg.solve(normal + _STEP_PENALTY * np.eye(size), (right + _STEP_PENALTY * patterns)[:, :, None])
+    # Rescaled so that the same paths take region factors with mean 0 and unit variance.
+    moments = normal.sum(axis=0) + np.eye(size)
+    return solved[:, :, 0] @ np.linalg.cholesky(moments / moments[0, 0])
 
 
 def reconstruct(patterns: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per region, its `actual` and `predicted` value in every month."""
     for batch in batches:
         regions, _ = _fit_regions(scatter(batch["cells"], len(patterns), "training"), patterns)
-        own_path = np.clip(regions[:, 1:] @ patterns[:, 1:].T, -_LARGEST_DEVIATION, _LARGEST_DEVIATION)
-        predicted = np.exp(patterns[:, 0] + regions[:, :1] + own_path)
+        predicted = np.exp(patterns[:, 0] + regions[:, :1] + regions[:, 1:] @ patterns[:, 1:].T)
         actual = to_lists(scatter(batch["cells"], len(patterns)))
         yield pa.record_batch({"region_id": batch["region_id"], "actual": actual, "predicted": to_lists(predicted)})

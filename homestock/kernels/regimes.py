@@ -11,6 +11,7 @@ import pyarrow as pa
 from homestock.kernels.arrays import scatter, to_lists
 
 _SMALLEST_VARIANCE = 1e-10
+_SMALLEST_CHANCE = 1e-12
 
 
 class Model(NamedTuple):
@@ -27,6 +28,18 @@ def initial_model(means: list[float], variance: float) -> Model:
     return Model(np.array(means), max(variance, _SMALLEST_VARIANCE), 0.88 * np.eye(states) + 0.12 / states)
 
 
+def to_vector(model: Model, unit: float) -> np.ndarray:
+    """The model as free numbers of a like scale. Means are measured in `unit`."""
+    return np.concatenate([model.means / unit, [np.sqrt(model.variance) / unit], np.sqrt(model.transitions).ravel()])
+
+
+def from_vector(vector: np.ndarray, unit: float, states: int) -> Model:
+    """The inverse of `to_vector`, which makes a valid model of any numbers."""
+    moves = vector[states + 1 :].reshape(states, states) ** 2 + _SMALLEST_CHANCE
+    variance = max((vector[states] * unit) ** 2, _SMALLEST_VARIANCE)
+    return Model(vector[:states] * unit, variance, moves / moves.sum(axis=1, keepdims=True))
+
+
 def _smooth(model: Model, growth: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each state's probability per series and month, and the expected moves between observed months."""
     seen = ~np.isnan(growth)

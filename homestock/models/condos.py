@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from homestock.models.fitting import fit_and_store, with_neutral_examples
+from homestock.models.fitting import constant_model, fit_and_store, robust_weight
 from homestock.plans.panel import attach_units, chosen_months, surveyed_zips
 from homestock.settings import CONDO, DEFAULTS, HOUSE
 from homestock.sources.feeds import Feeds, read_feeds
@@ -26,8 +28,8 @@ FEATURES = {
 }
 FEATURE_SLOTS = 256
 
-# A condo value this many times above or below the house value is a slip, neither learned from nor predicted.
-LARGEST_RATIO = 4
+# A condo value more than this many times above or below the house value is probably a slip, and weighs less.
+USUAL_RATIO = 2
 
 
 def house_and_condo_values(feeds: Feeds) -> DataFrame:
@@ -49,18 +51,20 @@ def value_condos(pairs: DataFrame, model_folder: str | None = None) -> DataFrame
     """Regress the log ratio of condo to house value on `FEATURES`, and predict every row.
 
     ZIPs ending in 0 or 5 are held back whole: rows of one ZIP are too alike for a test on some of them to be fair.
+    All other labelled rows are learned from. Without any, a condo is valued like a house.
     """
     split = "if(actual IS NULL, 'unlabelled', if(right(zip_code, 1) IN ('0', '5'), 'test', 'train'))"
     shown = ["date", "zip_code", "split", "house_value", "actual"]
     features = [f"{expression} AS {name}" for name, expression in FEATURES.items()]
     rows = materialize(pairs.withColumn("split", F.expr(split)).selectExpr(*shown, *features), "condo-features")
     examples = rows.where("split = 'train'").selectExpr(*FEATURES, "ln(actual / house_value) AS label")
-    examples = with_neutral_examples(examples.where(f"abs(label) < ln({LARGEST_RATIO})"), "label")
+    examples = examples.withColumn("weight", robust_weight("label", math.log(USUAL_RATIO)))
     hasher = FeatureHasher(inputCols=list(FEATURES), outputCol="features", numFeatures=FEATURE_SLOTS)
-    pipeline = Pipeline(stages=[hasher, LinearRegression(solver="normal", regParam=1e-2)])
-    ratio = f"greatest(1 / {LARGEST_RATIO}, least({LARGEST_RATIO}, exp(prediction)))"
+    pipeline = Pipeline(stages=[hasher, LinearRegression(solver="normal", regParam=1e-2, weightCol="weight")])
+    if examples.isEmpty():
+        pipeline = constant_model("prediction", 0)
     scored = fit_and_store(pipeline, examples, model_folder).transform(rows)
-    return scored.selectExpr(*shown, f"house_value * {ratio} AS predicted")
+    return scored.selectExpr(*shown, "house_value * exp(prediction) AS predicted")
 
 
 def predict_condo_values(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import SQLTransformer
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from homestock.storage.files import Location
 from homestock.storage.workspace import output_folder
@@ -17,8 +19,11 @@ def fit_and_store(pipeline: Pipeline, examples: DataFrame, folder: str | None) -
     return PipelineModel.load(path)
 
 
-def with_neutral_examples(examples: DataFrame, label: str) -> DataFrame:
-    """Add two blank examples whose label is just above and just below 0, so that a fit on scant data is defined."""
-    blanks = [f"CAST(0 AS {kind}) AS {name}" for name, kind in examples.dtypes if name != label]
-    neutral = examples.sparkSession.range(2, numPartitions=1).selectExpr(*blanks, f"(id - 0.5D) * 1e-9 AS {label}")
-    return examples.unionByName(neutral)
+def constant_model(column: str, value: float) -> Pipeline:
+    """What stands in for a model when the examples cannot define one: it predicts the same for every row."""
+    return Pipeline(stages=[SQLTransformer(statement=f"SELECT *, double({value!r}) AS {column} FROM __THIS__")])
+
+
+def robust_weight(label: str, usual: float) -> Column:
+    """1 for a label within `usual` of 0. Beyond, it falls with the square, so that a slip cannot dominate a fit."""
+    return F.pow(usual / F.greatest(F.abs(label), F.lit(usual)), 2)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from homestock.functions.dates import month_number
 from homestock.kernels import factors
 from homestock.operators.graph import fill_from_neighbours
+from homestock.operators.iteration import MOST_STEPS, warn_unsettled
 from homestock.operators.statistics import sum_statistic
 from homestock.plans.geography import tract_links
 from homestock.plans.panel import CELL, located_values
@@ -20,23 +21,29 @@ from homestock.sources.feeds import read_feeds
 from homestock.storage.workspace import materialize
 
 RANK = 5
-SWEEPS = 5
+
+# The fit ends when a sweep lowers the loss by less than this share.
+TOLERANCE = 1e-3
 
 # One known cell in ten is held back, staggered across regions, to measure the fit.
 _HELD_BACK = "(ascii(right(region_id, 1)) + position) % 10 = 0"
 
 
-def learn_patterns(regions: DataFrame, months: int, rank: int = RANK, sweeps: int = SWEEPS) -> np.ndarray:
+def learn_patterns(regions: DataFrame, months: int, rank: int = RANK, tolerance: float = TOLERANCE) -> np.ndarray:
     """The level and factors of each month. A sweep is one scan of the regions, and no shuffle of them."""
     patterns = factors.initial_patterns(months, rank)
-    shape = months, (rank + 1) * (rank + 2)
-    for _ in range(sweeps):
+    shape, loss = (months, (rank + 1) * (rank + 2) + 1), np.inf
+    for _ in range(MOST_STEPS):
         equations = sum_statistic(regions, partial(factors.month_equations, patterns), shape)
+        previous, loss = loss, equations[:, -1].sum()
+        if previous - loss <= tolerance * (1 + loss):
+            return patterns
         patterns = factors.solve_months(patterns, equations)
+    warn_unsettled("the price patterns")
     return patterns
 
 
-def fill_from_patterns(prices: DataFrame, first_year: int, last_year: int) -> DataFrame:
+def fill_from_patterns(prices: DataFrame, first_year: int, last_year: int, tolerance: float = TOLERANCE) -> DataFrame:
     """A fitted value for every region and month that have training cells, beside the `actual` one and its `split`."""
     cells = (
         prices.where(F.year("month").between(first_year, last_year))
@@ -45,7 +52,7 @@ def fill_from_patterns(prices: DataFrame, first_year: int, last_year: int) -> Da
     )
     regions = cells.groupBy("region_id").agg(F.expr("collect_list(struct(position, value, training)) AS cells"))
     regions = materialize(regions.where("array_max(cells.training) IS NOT NULL"), "price-histories")
-    patterns = learn_patterns(regions.select("cells"), (last_year - first_year + 1) * 12)
+    patterns = learn_patterns(regions.select("cells"), (last_year - first_year + 1) * 12, tolerance=tolerance)
     trained_months = regions.selectExpr("inline(cells)").where("training IS NOT NULL").select("position").distinct()
     fitted = regions.mapInArrow(
         partial(factors.reconstruct, patterns), "region_id string, actual array<double>, predicted array<double>"
@@ -63,9 +70,11 @@ def fill_from_patterns(prices: DataFrame, first_year: int, last_year: int) -> Da
     )
 
 
-def low_rank_fill(spark: SparkSession, source: str, first_year: int = 2014, last_year: int = 2024) -> DataFrame:
+def low_rank_fill(
+    spark: SparkSession, source: str, first_year: int = 2014, last_year: int = 2024, tolerance: float = TOLERANCE
+) -> DataFrame:
     """House values filled from a few price patterns that ZIP regions share, each region keeping its own level."""
-    return fill_from_patterns(zip_prices(read_feeds(spark, source), [HOUSE]), first_year, last_year)
+    return fill_from_patterns(zip_prices(read_feeds(spark, source), [HOUSE]), first_year, last_year, tolerance)
 
 
 def neighbour_fill(spark: SparkSession, source: str) -> DataFrame:

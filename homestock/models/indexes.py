@@ -16,7 +16,6 @@ from homestock.storage.workspace import materialize
 
 SWEEPS = 20
 ROWS_PER_SHARD = 5_000_000
-MOST_SHARDS = 1_000
 
 LARGEST_RETURN = 0.5
 FEWEST_RETURNS = 24
@@ -26,26 +25,31 @@ def two_way_index(values: DataFrame, sweeps: int = SWEEPS, rows_per_shard: int =
     """Per indicator, state and month, the index from alternately fitting month and ZIP effects to log values.
 
     The rows are read once whatever the number of sweeps: a state's ZIPs are dealt into shards, each shard is
-    streamed into sums of calendar size, and the sweeps run on those sums.
+    streamed into sums of calendar size, these are added up month by month, and the sweeps run on the totals.
     """
     market = ["indicator_id", "state"]
     usable = values.where("state IS NOT NULL AND value > 0")
     logs = materialize(usable.selectExpr(*market, "zip_code", "month", "ln(value) AS value"), "log-values")
-    months, row_count = logs.selectExpr("sort_array(collect_set(unix_date(month)))", "count(*)").first()
+    (months,) = logs.selectExpr("sort_array(collect_set(unix_date(month)))").first()
     calendar = f"CAST(array({', '.join(map(str, months))}) AS ARRAY<INT>)"
-    shards, width = min(MOST_SHARDS, row_count // rows_per_shard + 1), len(months)
+    shards = materialize(logs.groupBy(*market).agg(F.ceil(F.count("*") / rows_per_shard).alias("shards")), "shards")
+    width = len(months)
+    total = "aggregate(collect_list(sums), array(0D), (sums, more) -> zip_with(sums, more, (a, b) -> nvl(a, 0) + b))"
 
     def summarize(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return effects.month_sums(width, key, batches)
 
     return (
         logs.selectExpr("*", f"array_position({calendar}, unix_date(month)) - 1 AS position")
-        .withColumn("shard", F.pmod(F.xxhash64("zip_code"), shards))
+        .join(shards, market)
+        .withColumn("shard", F.pmod(F.xxhash64("zip_code"), "shards"))
         .repartition(*market, "shard")
         .groupBy(*market, "shard", "zip_code")
         .agg(F.expr("collect_list(struct(position, value)) AS cells"))
         .groupBy(*market, "shard")
         .applyInArrow(summarize, "indicator_id string, state string, position bigint, sums array<double>")
+        .groupBy(*market, "position")
+        .agg(F.expr(total).alias("sums"))
         .groupBy(*market)
         .applyInArrow(
             lambda parts: effects.month_index(sweeps, parts),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Estimator, Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homestock.functions.dates import month_number
-from homestock.models.fitting import fit_and_store, with_neutral_examples
+from homestock.models.fitting import constant_model, fit_and_store, robust_weight
 from homestock.operators.growth import by_month, months_earlier
+from homestock.operators.iteration import MOST_STEPS, warn_unsettled
 from homestock.plans.series import SERIES, zip_prices
 from homestock.settings import HOME_VALUES, HOUSE
 from homestock.sources.feeds import read_feeds
@@ -26,21 +27,22 @@ MONTHS_AHEAD = 12
 # The features: mean monthly log growth over this many readings.
 PACES = {"pace_3": 3, "pace_12": 12, "pace_24": 24}
 
-# Log changes beyond these are slips in the feed rather than market movements.
-LARGEST_MONTHLY_CHANGE = 0.2
-LARGEST_YEARLY_CHANGE = 0.7
+# A monthly log change beyond this is taken for a slip in the feed rather than a market movement.
+LARGEST_CHANGE = 0.2
+# An example whose yearly log change is greater than this may be a slip as well, and weighs less.
+USUAL_YEARLY_CHANGE = 0.7
 
 
-def with_momentum(prices: DataFrame) -> DataFrame:
+def with_momentum(prices: DataFrame, largest_change: float = LARGEST_CHANGE) -> DataFrame:
     """Add to positive monthly prices the `PACES`, a slip-free `level`, and `value_ahead` from a year later.
 
-    Only `value_ahead` looks at later months.
+    Every row stays, but a jump of `largest_change` or more adds to no pace. Only `value_ahead` looks at later months.
     """
     series = by_month("region_id", "indicator_id")
     month, before, two_before = month_number("month"), F.lag("value").over(series), F.lag("value", 2).over(series)
     jump = F.log(F.col("value") / before)
-    plausible = F.abs(jump) < LARGEST_MONTHLY_CHANGE
-    slipped = ~plausible & (F.abs(F.log(before / two_before)) < LARGEST_MONTHLY_CHANGE)
+    plausible = F.abs(jump) < largest_change
+    slipped = ~plausible & (F.abs(F.log(before / two_before)) < largest_change)
     # Running totals make a pace over any span the difference of two rows.
     running = prices.withColumns(
         {
@@ -59,25 +61,30 @@ def with_momentum(prices: DataFrame) -> DataFrame:
     return running.select(*SERIES, "month", "value", "level", "value_ahead", *paces)
 
 
-def _examples(history: DataFrame, origin: date) -> DataFrame:
+def training_examples(history: DataFrame, origin: date) -> DataFrame:
     """The paces and following year's log growth (`outcome`) of all months whose outcome was known at `origin`."""
-    known = history.where(F.add_months("month", MONTHS_AHEAD) <= origin)
+    known = history.where(F.add_months("month", MONTHS_AHEAD) <= origin).where("value_ahead IS NOT NULL")
     examples = known.selectExpr(*PACES, "ln(value_ahead / value) AS outcome")
-    return with_neutral_examples(examples.where(F.abs("outcome") < LARGEST_YEARLY_CHANGE), "outcome")
+    return examples.withColumn("weight", robust_weight("outcome", USUAL_YEARLY_CHANGE))
 
 
-def forecast(prices: DataFrame, origin: date) -> DataFrame:
+def _on_paces(regression: Estimator) -> Pipeline:
+    return Pipeline(stages=[VectorAssembler(inputCols=list(PACES), outputCol="features"), regression])
+
+
+def forecast(prices: DataFrame, origin: date, largest_change: float = LARGEST_CHANGE) -> DataFrame:
     """Twelve monthly predictions for each series that has a price in the month `origin`, from no later data.
 
     One regression over all series predicts the year's growth. The path starts at the current pace and bends
-    evenly to arrive there.
+    evenly to arrive there. Without any year to learn from, it returns to where it began.
     """
-    history = materialize(with_momentum(prices), "momentum")
-    regression = LinearRegression(labelCol="outcome", predictionCol="year_growth", solver="normal", regParam=1e-4)
-    pipeline = Pipeline(stages=[VectorAssembler(inputCols=list(PACES), outputCol="features"), regression])
-    path = f"ahead * pace_3 + (year_growth - {MONTHS_AHEAD} * pace_3) * pow(ahead / {MONTHS_AHEAD}, 2)"
+    history = materialize(with_momentum(prices, largest_change), "momentum")
+    examples = training_examples(history, origin)
+    regression = LinearRegression(labelCol="outcome", weightCol="weight", solver="normal", regParam=1e-4)
+    pipeline = constant_model("prediction", 0) if examples.isEmpty() else _on_paces(regression)
+    path = f"ahead * pace_3 + (prediction - {MONTHS_AHEAD} * pace_3) * pow(ahead / {MONTHS_AHEAD}, 2)"
     predictions = (
-        pipeline.fit(_examples(history, origin))
+        pipeline.fit(examples)
         .transform(history.where(F.col("month") == origin))
         .selectExpr("*", f"explode(sequence(1, {MONTHS_AHEAD})) AS ahead")
         .withColumns({"month": F.add_months("month", "ahead"), "predicted": F.expr(f"level * exp({path})")})
@@ -87,25 +94,42 @@ def forecast(prices: DataFrame, origin: date) -> DataFrame:
     return judged.selectExpr(*SERIES, "month", "value AS last_value", "actual", "predicted")
 
 
-def score_decline(prices: DataFrame, origin: date, model_folder: str | None = None) -> DataFrame:
-    """The probability that each price of the month `origin` is lower a year later, from no later data."""
-    history = materialize(with_momentum(prices), "momentum")
-    regression = LogisticRegression(labelCol="fell", regParam=1e-3, maxIter=20, tol=1e-4)
-    pipeline = Pipeline(stages=[VectorAssembler(inputCols=list(PACES), outputCol="features"), regression])
-    examples = _examples(history, origin).selectExpr("*", "double(outcome < 0) AS fell")
-    model = fit_and_store(pipeline, examples, model_folder)
-    return model.transform(history.where(F.col("month") == origin)).select(
-        "region_id", F.expr("value_ahead < value AS declined"), vector_to_array(F.col("probability"))[1].alias("risk")
-    )
-
+def score_decline(
+    prices: DataFrame, origin: date, model_folder: str | None = None, largest_change: float = LARGEST_CHANGE
+) -> DataFrame:
+    """The probability that each price of the month `origin` is lower a year later, from no later data.
 
-def forecast_values(spark: SparkSession, source: str, origin: date = LAST_TRAINING_MONTH) -> DataFrame:
+    Unless some earlier years fell and others did not, every risk is the smoothed share of those that fell.
+    """
+    history = materialize(with_momentum(prices, largest_change), "momentum")
+    examples = training_examples(history, origin).selectExpr("*", "double(outcome < 0) AS fell")
+    current = history.where(F.col("month") == origin)
+    years, falls = examples.selectExpr("count(*)", "count_if(fell = 1)").first()
+    if falls in (0, years):
+        model = fit_and_store(constant_model("risk", (falls + 1) / (years + 2)), examples, model_folder)
+        scored = model.transform(current)
+    else:
+        fitted = _on_paces(LogisticRegression(labelCol="fell", regParam=1e-3, maxIter=MOST_STEPS)).fit(examples)
+        if fitted.stages[-1].summary.totalIterations >= MOST_STEPS:
+            warn_unsettled("the model of decline")
+        model = fit_and_store(Pipeline(stages=fitted.stages), examples, model_folder)
+        scored = model.transform(current).withColumn("risk", vector_to_array(F.col("probability"))[1])
+    return scored.selectExpr("region_id", "value_ahead < value AS declined", "risk")
+
+
+def forecast_values(
+    spark: SparkSession, source: str, origin: date = LAST_TRAINING_MONTH, largest_change: float = LARGEST_CHANGE
+) -> DataFrame:
     """Every ZIP region's house and condo values for the year after `origin`, beside what actually happened."""
-    return forecast(zip_prices(read_feeds(spark, source), HOME_VALUES), origin.replace(day=1))
+    return forecast(zip_prices(read_feeds(spark, source), HOME_VALUES), origin.replace(day=1), largest_change)
 
 
 def decline_risk(
-    spark: SparkSession, source: str, target: str | None = None, origin: date = LAST_TRAINING_MONTH
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    origin: date = LAST_TRAINING_MONTH,
+    largest_change: float = LARGEST_CHANGE,
 ) -> DataFrame:
     """Each ZIP region's risk that house values fall in the year after `origin`. The model is stored in `target`."""
-    return score_decline(zip_prices(read_feeds(spark, source), [HOUSE]), origin.replace(day=1), target)
+    return score_decline(zip_prices(read_feeds(spark, source), [HOUSE]), origin.replace(day=1), target, largest_change)

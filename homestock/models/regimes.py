@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from functools import partial
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from homestock.functions.dates import month_number
 from homestock.kernels import regimes as kernel
 from homestock.operators.growth import by_date, by_month, months_earlier
+from homestock.operators.iteration import fixed_point
 from homestock.operators.statistics import sum_statistic
 from homestock.plans.fact import fact_rows
 from homestock.plans.panel import OBSERVED
@@ -17,21 +19,24 @@ from homestock.sources.feeds import read_feeds
 from homestock.storage.workspace import materialize
 
 REGIMES = ("bust", "calm", "boom")
-SWEEPS = 6
+
+# The fit ends when a sweep moves no mean by more than this share of the spread of growth, and nothing else by more.
+TOLERANCE = 1e-5
 
 # A ZIP's real value changing by more than this in a month is a slip in the feed.
 LARGEST_CHANGE = 0.2
 
 
-def metro_growth(fact: DataFrame) -> DataFrame:
+def metro_growth(fact: DataFrame, largest_change: float = LARGEST_CHANGE) -> DataFrame:
     """Each metro's `wealth` at every month end, and its like-for-like log `growth` since the one before.
 
     Total wealth also jumps when a survey replaces another or a filled value replaces an observed one. Growth
-    therefore follows the ZIPs observed in both months, holding their homes fixed. `fact` needs `source`.
+    therefore follows the ZIPs observed in both months, holding their homes fixed. A ZIP that moves by
+    `largest_change` or more is taken for a slip and counts towards wealth only. `fact` needs `source`.
     """
     observed_value = F.when(F.col("source") == OBSERVED, F.col("value_inf_adj"))
     before = months_earlier(observed_value, by_month("zip_code", "indicator_id", day="date"), 1)
-    matched = f"avm_tot > 0 AND abs(factor - 1) < {LARGEST_CHANGE}"
+    matched = f"avm_tot > 0 AND abs(factor - 1) < double('{largest_change}')"
     return (
         fact.where("metro IS NOT NULL AND date = last_day(date)")
         .withColumn("factor", F.try_divide(observed_value, before))
@@ -43,7 +48,19 @@ def metro_growth(fact: DataFrame) -> DataFrame:
     )
 
 
-def label_regimes(growth: DataFrame, sweeps: int = SWEEPS) -> DataFrame:
+def _fit(series: DataFrame, months: int, start: kernel.Model, tolerance: float) -> kernel.Model:
+    """Improve the model until it settles. A sweep is one scan of the series, and no shuffle of them."""
+    states, unit = len(REGIMES), np.sqrt(start.variance)
+
+    def sweep(vector: np.ndarray) -> np.ndarray:
+        model = kernel.from_vector(vector, unit, states)
+        counts = sum_statistic(series, partial(kernel.expected_counts, model, months), (states, states + 3))
+        return kernel.to_vector(kernel.improve(model, counts), unit)
+
+    return kernel.from_vector(fixed_point(sweep, kernel.to_vector(start, unit), tolerance), unit, states)
+
+
+def label_regimes(growth: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     """Add to `metro_growth` rows the `regime`, its `probability`, when it began, and whether that is this month.
 
     One three-state model is learned from all metros, so that a boom means the same everywhere.
@@ -59,9 +76,8 @@ def label_regimes(growth: DataFrame, sweeps: int = SWEEPS) -> DataFrame:
     cells = F.expr(f"collect_list(struct(month - {first} AS position, growth AS value)) AS cells")
     series = materialize(growth.groupBy("metro").agg(cells), "metro-series")
     model = kernel.initial_model(quantiles or [0.0] * len(REGIMES), (variance or 0) / len(REGIMES))
-    for _ in range(sweeps if quantiles else 0):
-        counts = sum_statistic(series, partial(kernel.expected_counts, model, months), (len(REGIMES), len(REGIMES) + 3))
-        model = kernel.improve(model, counts)
+    if quantiles:
+        model = _fit(series, months, model, tolerance)
     paths = series.mapInArrow(
         partial(kernel.decode, model, months), "metro string, states array<bigint>, chances array<double>"
     )
@@ -79,6 +95,8 @@ def label_regimes(growth: DataFrame, sweeps: int = SWEEPS) -> DataFrame:
     )
 
 
-def boom_bust_regimes(spark: SparkSession, source: str) -> DataFrame:
+def boom_bust_regimes(
+    spark: SparkSession, source: str, largest_change: float = LARGEST_CHANGE, tolerance: float = TOLERANCE
+) -> DataFrame:
     """Each metro's months labelled boom, calm or bust, with the turning points between them."""
-    return label_regimes(metro_growth(fact_rows(read_feeds(spark, source))))
+    return label_regimes(metro_growth(fact_rows(read_feeds(spark, source)), largest_change), tolerance)

@@ -10,6 +10,11 @@ from pyspark.ml import PipelineModel
 from homestock.models import calibration, condos, gap_filling, indexes, outlook, profiles, regimes, uncertainty
 from tests.support import assert_same_rows, day, defined, frame, run_sql, tuples
 
+CONDO_COLUMNS = (
+    "date date, zip_code string, house_value double, actual double, "
+    "units_sf double, units_mf double, size_rank int, ruca1 int, region string"
+)
+
 
 @pytest.fixture(scope="module")
 def sample(tables):
@@ -124,6 +129,15 @@ def test_cluster_price_paths(spark, sample, true_profiles, tmp_path):
     assert sorted(found.cluster.unique()) == list(range(5))
     np.testing.assert_allclose(found.distance, distances.min(axis=1))
     np.testing.assert_allclose([row[-1] for row in tuples(spark.read.parquet(str(tmp_path)))], means)
+    assert (found.distance**2).sum() <= 1.25 * min(lloyd_cost(true_profiles, seed) for seed in range(30))
+
+
+def lloyd_cost(points, seed):
+    means = points.sample(5, random_state=seed).to_numpy()
+    for _ in range(30):
+        squares = ((points.to_numpy()[:, None] - means) ** 2).sum(axis=2)
+        means = points.groupby(squares.argmin(axis=1)).mean().to_numpy()
+    return squares.min(axis=1).sum()
 
 
 @pytest.mark.parametrize("distinct", [0, 1, 5])
@@ -162,6 +176,26 @@ def test_forecast_ignores_a_slip_in_the_last_value(spark):
     np.testing.assert_allclose(rows.predicted, rows.actual, rtol=0.02)
 
 
+def test_every_known_year_is_an_example_and_only_slips_weigh_less(spark):
+    shocks = {(1, day("2023-06-01")): 0.55, (2, day("2023-06-01")): 10}
+    history = outlook.with_momentum(smooth_prices(spark, lambda *cell: shocks.get(cell, 1)))
+    weights = [weight for (weight,) in tuples(outlook.training_examples(history, outlook.LAST_TRAINING_MONTH), "weight")]
+    assert weights == [pytest.approx(0.1, abs=0.01), *[1] * (30 * 36 - 1)]
+
+
+def test_outlooks_without_enough_to_learn_from(spark):
+    origin, prices = outlook.LAST_TRAINING_MONTH, smooth_prices(spark)
+    lone = prices.where("region_id = 'new'")
+    assert tuples(outlook.forecast(lone, origin), "predicted") == 12 * [(5e4,)]
+    assert tuples(outlook.score_decline(lone, origin), "risk") == [(0.5,)]
+    assert tuples(outlook.score_decline(prices.where("region_id = '20'"), origin), "risk") == [(1 / 38,)]
+
+
+def test_condo_ratios_far_from_usual_are_learned_and_predicted(spark):
+    rows = [(day("2020-01-31"), str(n), 1e5, 1e4, 1.0, 1.0, 1, 1, None) for n in range(10)]
+    assert condos.value_condos(frame(spark, CONDO_COLUMNS, rows)).toPandas().predicted.to_numpy() == pytest.approx(1e4)
+
+
 def test_condo_model_beats_one_national_ratio(spark, sample):
     rows = condos.predict_condo_values(spark, sample).toPandas()
     train, test = rows.query("split == 'train'"), rows.query("split == 'test'")
@@ -173,15 +207,10 @@ def test_condo_model_beats_one_national_ratio(spark, sample):
 
 @pytest.mark.parametrize("zips", [40, 1], ids=["many ZIPs", "nothing to learn from"])
 def test_held_back_condos_influence_no_prediction(spark, zips):
-    columns = (
-        "date date, zip_code string, house_value double, actual double, "
-        "units_sf double, units_mf double, size_rank int, ruca1 int, region string"
-    )
-
     def predictions(held_back_ratio):
         ratios = [held_back_ratio if n % 5 == 0 else 0.5 + n / 100 for n in range(zips)]
         rows = [(day("2020-01-31"), str(n), 1e5, 1e5 * r, n, None, None, n % 3, None) for n, r in enumerate(ratios)]
-        return condos.value_condos(frame(spark, columns, rows)).drop("actual")
+        return condos.value_condos(frame(spark, CONDO_COLUMNS, rows)).drop("actual")
 
     assert_same_rows(predictions(0.5), predictions(2))
 
@@ -218,6 +247,12 @@ def test_regimes_recover_planted_phases(spark):
     assert tuples(labelled.where("turning_point"), "metro", "phase_start") == turns
 
 
+def test_more_sweeps_move_no_turning_point(spark, sample, caplog):
+    usual, stricter = (regimes.boom_bust_regimes(spark, sample, tolerance=t) for t in (regimes.TOLERANCE, 1e-8))
+    assert_same_rows(usual.drop("probability"), stricter.drop("probability"))
+    assert "converged" not in caplog.text
+
+
 def test_sample_metros_grow_in_booms_and_shrink_in_busts(spark, source):
     rows = regimes.boom_bust_regimes(spark, source).toPandas()
     growth = rows.groupby("regime").growth.mean()
