@@ -7,7 +7,7 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 
-from homestock.kernels.arrays import bundles, encode
+from homestock.kernels.arrays import bounds_of, bundles, encode, places_in
 
 
 def contract(edges_at_once: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -25,33 +25,48 @@ def contract(edges_at_once: int, batches: Iterator[pa.RecordBatch]) -> Iterator[
         yield pa.record_batch({"node": names.take(children), "parent": names.take(root[children])})
 
 
-def spread_means(layer_columns: Sequence[str], links: pa.Table, known: pa.Table) -> pa.Table:
-    """Fill one connected zone outwards from its `known` values, in all layers at once.
+class _Arcs:
+    """Arcs between two kinds of vertices, repeated in every layer. A cell is `layer * vertices + vertex`."""
 
-    `links` has node and group; `known` has node, value and the columns that tell layers apart.
+    def __init__(self, tails: np.ndarray, heads: np.ndarray, tail_count: int, head_count: int) -> None:
+        self._heads, self._head_count = heads[np.argsort(tails, kind="stable")], head_count
+        self._degrees = np.bincount(tails, minlength=tail_count)
+        self._firsts = bounds_of(self._degrees)
+
+    def carry(self, cells: np.ndarray, *amounts: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The cells that the arcs lead to from these, and the sum of each amount that arrives there."""
+        layers, tails = np.divmod(cells, len(self._degrees))
+        origins = np.repeat(np.arange(len(cells)), self._degrees[tails])
+        heads = self._heads[self._firsts[tails][origins] + places_in(self._degrees[tails])]
+        reached, which = np.unique(layers[origins] * self._head_count + heads, return_inverse=True)
+        return reached, *(np.bincount(which, amount[origins]) for amount in amounts)
+
+
+def spread_means(layer_columns: Sequence[str], pools: pa.Table, known: pa.Table) -> pa.Table:
+    """Fill one zone outwards from its `known` values, in all their layers at once. A step costs as much as its front.
+
+    `pools` has pool, node and whether the node `gives` to the pool or receives from it. `known` has node, value and the
+    columns that tell layers apart.
     """
-    members, nodes = encode(links["node"])
-    groups, group_names = encode(links["group"])
-    membership = np.zeros((len(nodes), len(group_names)))
-    membership[members, groups] = 1
-    adjacent = (membership @ membership.T > 0).astype(float)
+    (members, nodes), (pool_codes, pool_names) = encode(pools["node"]), encode(pools["pool"])
+    gives = np.asarray(pools["gives"])
+    into_pools = _Arcs(members[gives], pool_codes[gives], len(nodes), len(pool_names))
+    out_of_pools = _Arcs(pool_codes[~gives], members[~gives], len(pool_names), len(nodes))
 
     layer_codes = np.stack([encode(known[name])[0] for name in layer_columns], axis=1)
     _, examples, layers = np.unique(layer_codes, axis=0, return_index=True, return_inverse=True)
-    values = np.zeros((len(nodes), len(examples)))
-    steps, donors = np.full(values.shape, -1, np.int32), np.zeros(values.shape, np.int64)
-    cells = encode(known["node"], nodes)[0], layers.ravel()
-    values[cells], steps[cells] = np.asarray(known["value"]), 0
-
-    for step in range(1, len(nodes)):
-        valued_neighbours = adjacent @ (steps >= 0)
-        reached = (steps < 0) & (valued_neighbours > 0)
-        if not reached.any():
-            break
-        values[reached] = (adjacent @ values)[reached] / valued_neighbours[reached]
-        steps[reached], donors[reached] = step, valued_neighbours[reached]
-
-    filled = np.nonzero(steps > 0)
-    layer = {name: known[name].take(examples[filled[1]]) for name in layer_columns}
-    outcome = {"node": nodes.take(filled[0]), "value": values[filled], "step": steps[filled], "donors": donors[filled]}
+    values = np.zeros(len(examples) * len(nodes))
+    steps, donors = np.full(len(values), -1, np.int32), np.zeros(len(values), np.int64)
+    front, step = layers.ravel() * len(nodes) + encode(known["node"], nodes)[0], 0
+    values[front], steps[front] = np.asarray(known["value"]), step
+    while len(front):
+        reached, totals, counts = out_of_pools.carry(*into_pools.carry(front, values[front], np.ones(len(front))))
+        new = steps[reached] < 0
+        front, step = reached[new], step + 1
+        values[front], steps[front], donors[front] = totals[new] / counts[new], step, counts[new]
+
+    filled = np.flatnonzero(steps > 0)
+    layers, filled_nodes = np.divmod(filled, len(nodes))
+    layer = {name: known[name].take(examples[layers]) for name in layer_columns}
+    outcome = {"node": nodes.take(filled_nodes), "value": values[filled], "step": steps[filled], "donors": donors[filled]}
     return pa.table(layer | outcome)

@@ -1,4 +1,4 @@
-"""Distance computations between a bounded block of points and the pivots, or another block."""
+"""The steps of a random-projection forest: ordering points in space, and searching a bounded block of them."""
 
 from __future__ import annotations
 
@@ -7,60 +7,49 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-from homestock.kernels.arrays import to_matrix
+from homestock.kernels.arrays import bundles, to_matrix
 
-_DISTANCES_AT_ONCE = 4_000_000
-_ROUNDING_MARGIN = 1e-7
+_BITS_PER_AXIS = 32
 
 
-def _squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
-    return np.maximum((points**2).sum(axis=1)[:, None] - 2 * points @ others.T + (others**2).sum(axis=1), 0)
+def _rotation(tree: int, dimensions: int) -> np.ndarray:
+    return np.linalg.qr(np.random.default_rng(tree).normal(size=(dimensions, dimensions)))[0]
 
 
-def _blocks(rows: pa.RecordBatch | pa.Table, others: int) -> Iterator[pa.RecordBatch | pa.Table]:
-    size = max(1, _DISTANCES_AT_ONCE // others)
-    return (rows.slice(start, size) for start in range(0, rows.num_rows, size))
-
-
-def assign_cells(pivots: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add to each `vector` its `cell`: the number of the nearest pivot."""
-    for batch in batches:
-        for block in _blocks(batch, len(pivots)):
-            cells = _squared_distances(to_matrix(block["vector"]), pivots).argmin(axis=1)
-            yield block.append_column("cell", pa.array(cells))
-
-
-def cells_in_reach(pivots: np.ndarray, wanted: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Repeat each (id, vector, cell, radius) for every other cell that may hold a point within the radius.
-
-    No point of a cell is nearer than the plane halfway between its pivot and the home pivot. Pivots are
-    points too, so the `wanted`-th nearest of them bounds a radius that is null or loose.
-    """
+def locate(trees: int, radius: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Repeat each (id, vector) for every `tree`, with its `place` on a Z-order curve through that tree's axes."""
     for batch in batches:
-        for block in _blocks(batch, len(pivots)):
-            home, rows = np.asarray(block["cell"]), np.arange(block.num_rows)
-            squared = _squared_distances(to_matrix(block["vector"]), pivots)
-            radius = np.asarray(block["radius"].fill_null(np.inf))
-            if len(pivots) >= wanted:
-                radius = np.minimum(radius, np.sqrt(np.partition(squared, wanted - 1, axis=1)[:, wanted - 1]))
-            apart = np.sqrt(_squared_distances(pivots[home], pivots)) + _ROUNDING_MARGIN
-            reachable = (squared - squared[rows, home][:, None]) / (2 * apart) <= radius[:, None] + _ROUNDING_MARGIN
-            reachable[rows, home] = False
-            seekers, cells = np.nonzero(reachable)
-            yield block.select(["id", "vector"]).take(seekers).append_column("cell", pa.array(cells))
-
-
-def search_cell(wanted: int, seekers: pa.Table, members: pa.Table) -> pa.Table:
-    """For each seeker its `wanted` nearest members: id, neighbour, distance."""
-    found = [pa.table({"id": seekers["id"][:0], "neighbour": members["id"][:0], "distance": np.empty(0)})]
-    if seekers.num_rows and members.num_rows:
-        candidates = to_matrix(members["vector"])
-        kept = min(wanted, len(candidates))
-        for block in _blocks(seekers, len(candidates)):
-            points = to_matrix(block["vector"])
-            nearest = np.argpartition(_squared_distances(points, candidates), kept - 1, axis=1)[:, :kept].ravel()
-            origins = np.repeat(np.arange(len(points)), kept)
-            distance = np.linalg.norm(points[origins] - candidates[nearest], axis=1)
-            ends = {"id": block["id"].take(origins), "neighbour": members["id"].take(nearest)}
-            found.append(pa.table(ends | {"distance": distance}))
-    return pa.concat_tables(found)
+        points = to_matrix(batch["vector"])
+        for tree in range(trees):
+            shift = np.random.default_rng(tree).uniform(1 / 3, 2 / 3, points.shape[1])
+            scaled = (points @ _rotation(tree, points.shape[1]) / (3 * radius) + shift) * 2.0**_BITS_PER_AXIS
+            bits = np.unpackbits(scaled.astype(">u4").view(np.uint8), axis=1).reshape(len(points), -1, _BITS_PER_AXIS)
+            places = np.packbits(bits.transpose(0, 2, 1).reshape(len(points), -1), axis=1)
+            numbered = batch.append_column("tree", pa.repeat(tree, len(batch)))
+            yield numbered.append_column("place", pa.array(map(bytes, places), pa.binary()))
+
+
+def leaves(points: np.ndarray, members: np.ndarray, leaf_size: int) -> Iterator[np.ndarray]:
+    """Halve the members along their widest axis until no part has more than `leaf_size`."""
+    if len(members) <= leaf_size:
+        yield members
+        return
+    own, half = points[members], len(members) // 2
+    order = np.argpartition(own[:, own.var(axis=0).argmax()], half)
+    for side in (order[:half], order[half:]):
+        yield from leaves(points, members[side], leaf_size)
+
+
+def search(wanted: int, leaf_size: int, block_size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From points sorted by tree and place: each one's `wanted` nearest in its leaf, and how many it was `compared` to."""
+    for block in bundles(batches, block_size):
+        points, trees, ids = to_matrix(block["vector"]), np.asarray(block["tree"]), block["id"].combine_chunks()
+        for tree in np.unique(trees):
+            for leaf in leaves(points @ _rotation(tree, points.shape[1]), np.flatnonzero(trees == tree), leaf_size):
+                centred, kept = points[leaf] - points[leaf].mean(axis=0), min(wanted, len(leaf))
+                remoteness = (centred**2).sum(axis=1) / 2 - centred @ centred.T
+                nearest = leaf[np.argpartition(remoteness, kept - 1, axis=1)[:, :kept]]
+                distances = np.linalg.norm(points[nearest] - points[leaf, None], axis=2).ravel()
+                found = pa.record_batch({"distance": distances, "neighbour": ids.take(nearest.ravel())})
+                lists = pa.ListArray.from_arrays(np.arange(len(leaf) + 1) * kept, found.to_struct_array())
+                yield pa.record_batch({"id": ids.take(leaf), "found": lists, "compared": np.full(len(leaf), len(leaf))})

@@ -5,17 +5,17 @@ The pairs within a large group are never listed: one group may hold a third of t
 
 from __future__ import annotations
 
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from homestock.kernels import graphs
 from homestock.operators.skew import join_summary, split_by_group_size
-from homestock.storage.workspace import materialize
+from homestock.storage.workspace import intermediate_folder, materialize
 
 EDGES_PER_TASK = 1_000_000
-LINKS_PER_TASK = 4_000
+LINKS_PER_TASK = 2_000_000
 MOST_POOLS = 200
 
 
@@ -67,23 +67,31 @@ def fill_from_neighbours(links: DataFrame, known: DataFrame, links_per_task: int
 
     `known` has node and value; its other columns tell apart layers, which are filled independently.
     The result has one row per filled cell: the layer, node, value, `step` from 1 and the number of `donors`.
-    Zones of up to `links_per_task` links are filled within a task, larger ones by one Spark job per step.
+    A zone's layers are dealt to as many tasks as keep each near `links_per_task` links to pools, over all its layers.
+    Only a zone that exceeds this in a single layer is filled by one Spark job per step.
     """
     layer = [name for name in known.columns if name not in ("node", "value")]
-    zoned = materialize(join_summary(links, connected_zones(links), "node"), "zoned-links")
+    links, known = materialize(links, "links"), materialize(known, "known-values")
+    members, recipients = neighbour_pools(links)
+    pools = members.withColumn("gives", F.lit(True)).union(recipients.withColumn("gives", F.lit(False)))
+    zoned = materialize(join_summary(pools, connected_zones(links), "node"), "zoned-pools")
     small, large = split_by_group_size(zoned, ["zone"], links_per_task)
-    if large is not None:
-        known = materialize(known, "known-values")
+
+    layers = max(known.select(*layer).distinct().count(), 1)
+    sizes = small.groupBy("zone").agg(F.ceil(F.count("*") * layers / links_per_task).alias("shards"))
+    small = join_summary(small, sizes, "zone")
+    homes = small.selectExpr("node", "zone AS home_zone", "shards AS parts").distinct()
+    values = known.join(homes, "node").withColumn("home_shard", F.pmod(F.xxhash64(*layer), "parts"))
     seeds = known.selectExpr(*layer, "node", "value", "0 AS step", "0L AS donors")
-    zone_values = known.join(small.selectExpr("node", "zone AS home_zone").distinct(), "node")
     filled = (
-        small.groupBy("zone")
-        .cogroup(zone_values.groupBy("home_zone"))
+        small.selectExpr("*", "explode(sequence(0, shards - 1)) AS shard")
+        .groupBy("zone", "shard")
+        .cogroup(values.toDF(*values.columns).groupBy("home_zone", "home_shard"))
         .applyInArrow(lambda zone, values: graphs.spread_means(layer, zone, values), seeds.schema.toNullable())
     )
     if large is None:
         return filled
-    return reduce(DataFrame.unionByName, _fill_stepwise(large, seeds.join(large, "node", "left_semi"), layer), filled)
+    return filled.unionByName(_fill_stepwise(large, seeds.join(large, "node", "left_semi"), layer))
 
 
 def neighbour_pools(links: DataFrame, most_pools: int = MOST_POOLS) -> tuple[DataFrame, DataFrame]:
@@ -107,27 +115,34 @@ def neighbour_pools(links: DataFrame, most_pools: int = MOST_POOLS) -> tuple[Dat
     return materialize(members, "pool-members"), materialize(parts.select("pool", "node").distinct(), "pool-recipients")
 
 
-def _fill_stepwise(links: DataFrame, seeds: DataFrame, layer: list[str]) -> list[DataFrame]:
-    """The cells filled at each step.
+def _fill_stepwise(pools: DataFrame, seeds: DataFrame, layer: list[str]) -> DataFrame:
+    """The filled cells, in a table to which each step adds a partition.
 
     As in any breadth-first search, a new cell's donors all stem from the step before, and their other valued
     neighbours from the last two steps. So a step costs in proportion to its front, not to all that is filled.
     """
-    members, recipients = neighbour_pools(links)
-    fronts = [materialize(seeds, "front")]
-    while not fronts[-1].isEmpty():
+    spark, columns = pools.sparkSession, seeds.drop("step").schema
+    folder = intermediate_folder(spark, "fronts")
+    members, recipients = (pools.where(role).select("pool", "node") for role in ("gives", "NOT gives"))
+
+    def store(cells: DataFrame, step: int) -> DataFrame:
+        cells.select(*columns.names).write.parquet(f"{folder}/step={step}")
+        return spark.read.schema(columns).parquet(f"{folder}/step={step}")
+
+    step = 0
+    behind = front = store(seeds, step)
+    while not front.isEmpty():
         reached = (
-            fronts[-1]
-            .join(members, "node")
+            front.join(members, "node")
             .groupBy(*layer, "pool")
             .agg(F.sum("value").alias("total"), F.count("*").alias("donors"))
             # A huge pool has few sums but many recipients; without a fixed count they would all meet in one task.
-            .repartition(links.sparkSession.sparkContext.defaultParallelism, *layer, "pool")
+            .repartition(spark.sparkContext.defaultParallelism, *layer, "pool")
             .join(recipients, "pool")
             .groupBy(*layer, "node")
-            .agg(F.sum("total").alias("total"), F.sum("donors").alias("donors"))
-            .join(reduce(DataFrame.unionByName, fronts[-2:]), [*layer, "node"], "left_anti")
-            .selectExpr(*layer, "node", "total / donors AS value", f"{len(fronts)} AS step", "donors")
+            .agg(F.expr("sum(total) / sum(donors) AS value"), F.sum("donors").alias("donors"))
+            .join(front.union(behind), [*layer, "node"], "left_anti")
         )
-        fronts.append(materialize(reached, "front"))
-    return fronts[1:]
+        step += 1
+        behind, front = front, store(reached, step)
+    return spark.read.schema(seeds.schema).parquet(folder).where("step > 0")
