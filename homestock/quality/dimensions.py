@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from homestock.functions.numbers import finite
 from homestock.operators.skew import join_summary
+from homestock.operators.winners import least_per_key
 from homestock.plans.geography import area_names, crosswalk_zips, parse_regions, regions_of_type
 from homestock.plans.series import usable_readings
 from homestock.plans.units import PLACE_YEAR, survey_units, with_cells
@@ -72,7 +73,8 @@ def uncovered_homes(spark: SparkSession, source: str, settings: Settings = DEFAU
     """Per state, the own-use homes of the last listed survey by whether the estimate reaches their ZIP.
 
     Filling completes only ZIPs that have some reading. The `coverage` of the others says what they lack, and
-    their `home_share` how far the state's wealth is understated.
+    their `home_share` how far the state's wealth is understated. A ZIP that the estimate cannot place takes its
+    state from any other crosswalk, or else from the rural-urban codes.
     """
     feeds = read_feeds(spark, source)
     surveyed = survey_units(feeds, settings.survey_years[-1:], settings.repair_shares).selectExpr(
@@ -81,11 +83,14 @@ def uncovered_homes(spark: SparkSession, source: str, settings: Settings = DEFAU
     readings = usable_readings(feeds["observations"], settings.indicators, settings.start, settings.end)
     coverage = """CASE WHEN region_type IS NULL THEN 'not_in_crosswalk' WHEN region_id IS NULL THEN 'not_in_catalogue'
                        WHEN priced THEN 'covered' ELSE 'no_readings' END AS coverage"""
+    claims = feeds["zip_crosswalk"].selectExpr("zip AS zip_code", "1 AS rank", "state AS claimed")
+    claims = claims.union(feeds["ruca"].selectExpr("zip_code", "2", "state")).dropna()
     return (
         surveyed.where("zip_code IS NOT NULL AND homes > 0")
         .join(crosswalk_zips(feeds), "zip_code", "left")
+        .join(least_per_key(claims, ["zip_code"], ["rank", "claimed"]), "zip_code", "left")
         .transform(join_summary, readings.selectExpr("region_id", "true AS priced").distinct(), "region_id", "left")
-        .groupBy("state", F.expr(coverage))
+        .groupBy(F.coalesce("state", "claimed").alias("state"), F.expr(coverage))
         .agg(F.count("*").alias("zip_count"), F.sum("homes").alias("homes"))
         .withColumn("home_share", F.expr("homes / sum(homes) OVER (PARTITION BY state)"))
     )

@@ -1,7 +1,9 @@
 -- Per state, the own-use homes of the last listed survey by whether the estimate reaches their ZIP.
 -- uses: own_use_units, zip_geography, monthly_observations
 WITH zips AS (
-    SELECT state, greatest(units_sf, 0) + greatest(units_mf, 0) AS zip_homes,
+    SELECT coalesce(g.state, (SELECT min(c.state) FROM zip_crosswalk c WHERE c.zip = u.zip_code),
+            (SELECT min(r.state) FROM ruca r WHERE r.zip_code = u.zip_code)) AS state,
+        greatest(units_sf, 0) + greatest(units_mf, 0) AS zip_homes,
         CASE WHEN g.zip_code IS NULL THEN 'not_in_crosswalk'
              WHEN g.region_id IS NULL THEN 'not_in_catalogue'
              WHEN g.region_id IN (SELECT region_id FROM monthly_observations) THEN 'covered'
