@@ -21,9 +21,11 @@ _FACT_VARIANTS = {
 }
 
 
-def definition(name: str) -> str:
-    """One self-contained query for the named result."""
-    return _assemble("fact_table", _FACT_VARIANTS[name]) if name in _FACT_VARIANTS else _assemble(name, {})
+def definition(name: str, **replacements: str) -> str:
+    """One self-contained query for the named result, optionally with other definitions in the place of some steps."""
+    if name in _FACT_VARIANTS:
+        return _assemble("fact_table", _FACT_VARIANTS[name] | replacements)
+    return _assemble(name, replacements)
 
 
 def _assemble(name: str, replacements: dict[str, str]) -> str:
