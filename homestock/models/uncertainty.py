@@ -1,6 +1,6 @@
 """Confidence bands around wealth, from the two things that the estimate does not know exactly.
 
-Homes are counted by a sample survey, so a count has a variance in proportion to its size. And a filled value
+Homes are counted by a sample survey, which publishes a margin of error for each count. And a filled value
 is off by as much as ZIPs differ within their county or state, plus the error of the donors' mean, which all
 cells filled from that mean share. The variances are added analytically, so the bands are repeatable and cost
 one pass over the fact table.
@@ -10,20 +10,59 @@ from __future__ import annotations
 
 from statistics import NormalDist
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from homestock.plans.fact import fact_rows
-from homestock.plans.panel import CELL, OBSERVED, own_units
-from homestock.sources.feeds import read_feeds
+from homestock.functions.text import to_number
+from homestock.operators.winners import least_per_key
+from homestock.plans.fact import with_wealth
+from homestock.plans.panel import CELL, OBSERVED, load_panel, own_units
+from homestock.plans.prices import load_deflator
+from homestock.plans.units import PLACE_YEAR, TENURE_LINES, VACANCY_LINES, survey_units
+from homestock.settings import CONDO, DEFAULTS, HOUSE, Settings
+from homestock.sources.feeds import Feeds, read_feeds
+from homestock.sources.schemas import MARGIN_COLUMNS, TENURE_COLUMNS, VACANCY_COLUMNS
 from homestock.storage.workspace import materialize
 
-# Assumptions about the household survey: the share of homes interviewed over its five years, and how much
-# its design inflates the variance of a simple random sample.
+# A margin is this many standard errors. These codes stand for a count that has no sampling error.
+MARGIN_ERRORS = 1.645
+NO_ERROR = ("*****", "-555555555")
+
+# What is assumed where no margin is published: the share of homes interviewed over the survey's five years, and how
+# much its design inflates the variance of a simple random sample.
 SAMPLING_RATE = 0.08
 DESIGN_EFFECT = 1.5
 
 
+def _variance(margin: Column) -> Column:
+    number = to_number(F.replace(F.trim(margin), F.lit("+/-")))
+    return F.when(F.trim(margin).isin(*NO_ERROR), 0.0).when(number >= 0, F.pow(number / MARGIN_ERRORS, 2))
+
+
+def sampling_variances(feeds: Feeds, settings: Settings = DEFAULTS) -> DataFrame:
+    """Per zip_code, `variances`: for each survey's vintage, those of its own-use homes of the kinds `sf` and `mf`.
+
+    The survey's lines are taken as independent, and the shares that allot vacant homes as exact. A variance is null
+    if a margin that it needs is missing or unreadable.
+    """
+
+    def total(columns: tuple[str, ...], first: int, last: int) -> Column:
+        margins = F.array(*(MARGIN_COLUMNS[name] for name in columns[first - 1 : last]))
+        return F.aggregate(margins, F.lit(0.0), lambda so_far, margin: so_far + _variance(margin))
+
+    owned = [total(TENURE_COLUMNS, *TENURE_LINES[name]).alias(f"of_{name}") for name in ("own_sf", "own_mf")]
+    vacant = [total(VACANCY_COLUMNS, *lines).alias(f"of_{name}") for name, lines in VACANCY_LINES.items()]
+    zips = survey_units(feeds, settings.survey_years, settings.repair_shares).where("zip_code IS NOT NULL")
+    places = zips.join(feeds["acs_margins"].select(*PLACE_YEAR, *owned, *vacant), PLACE_YEAR).selectExpr(
+        "*",
+        "of_vacant_sale + pow(owner_share, 2) * of_vacant_other AS of_vacant",
+        "of_own_sf + pow(sf_share, 2) * of_vacant AS sf",
+        "of_own_mf + pow(1 - sf_share, 2) * of_vacant AS mf",
+    )
+    surveys = least_per_key(places, ["zip_code", "vintage"], ["geo_name", "sf", "mf"]).groupBy("zip_code")
+    return surveys.agg(F.expr("map_from_entries(collect_list(struct(vintage, struct(sf, mf)))) AS variances"))
+
+
 def _spread(level: str) -> list[str]:
     """SQL for a group's part in the pooled variance of log values, and the squared wealth exposed to that variance."""
     return [
@@ -36,12 +75,15 @@ def _spread(level: str) -> list[str]:
 def wealth_bands(
     fact: DataFrame, confidence: float = 0.9, sampling_rate: float = SAMPLING_RATE, design_effect: float = DESIGN_EFFECT
 ) -> DataFrame:
-    """Per date, for each state and the nation: wealth, its two standard errors and a band. `fact` needs `source`."""
-    variance_per_home = design_effect * (1 / sampling_rate - 1)
+    """Per date, for each state and the nation: wealth, its two standard errors and a band.
+
+    `fact` needs `source` and `homes_variance`. Where that is null, it is assumed to be in proportion to the homes.
+    """
+    assumed = f"greatest(homes, 0) * {design_effect * (1 / sampling_rate - 1)}D"
     log_value = f"if(source = '{OBSERVED}' AND value > 0, ln(value), NULL)"
     sums = {
         "wealth": "sum(avm_tot)",
-        "survey_variance": f"sum(coalesce(pow(value_inf_adj, 2), 0) * greatest(homes, 0)) * {variance_per_home}D",
+        "survey_variance": f"sum(coalesce(pow(value_inf_adj, 2), 0) * coalesce(homes_variance, {assumed}))",
         "donors": f"count_if(source = '{OBSERVED}')",
         "log_count": f"count({log_value})",
         "log_sum": f"sum({log_value})",
@@ -85,4 +127,8 @@ def wealth_bands(
 
 def wealth_uncertainty_bands(spark: SparkSession, source: str, confidence: float = 0.9) -> DataFrame:
     """State and national wealth with bands that reflect survey sampling error and filled values."""
-    return wealth_bands(fact_rows(read_feeds(spark, source)), confidence)
+    feeds = read_feeds(spark, source)
+    fact = with_wealth(load_panel(feeds).valued_cells(), load_deflator(feeds["price_index"]))
+    own = F.expr(f"decode(indicator_id, '{HOUSE}', variances[vintage].sf, '{CONDO}', variances[vintage].mf)")
+    surveyed = fact.join(sampling_variances(feeds), "zip_code", "left")
+    return wealth_bands(surveyed.withColumn("homes_variance", own), confidence)

@@ -7,6 +7,8 @@ from collections.abc import Mapping
 # Household survey variables: table B25004 counts vacant homes, B25032 occupied ones.
 VACANCY_COLUMNS = tuple(f"b25004_{n:03d}e" for n in range(1, 9))
 TENURE_COLUMNS = tuple(f"b25032_{n:03d}e" for n in range(1, 24))
+# The margin of error of each of them.
+MARGIN_COLUMNS = {name: f"{name[:-1]}m" for name in VACANCY_COLUMNS + TENURE_COLUMNS}
 
 _SURVEY_PLACE = {"geo_name": "string", "geo_level": "string", "geo_code": "string", "survey_year": "int"}
 
@@ -34,6 +36,7 @@ FEEDS: dict[str, dict[str, str]] = {
     "ruca": {"zip_code": "string", "state": "string", "ruca1": "int", "ruca2": "double"},
     "acs_vacancy": _SURVEY_PLACE | dict.fromkeys(VACANCY_COLUMNS, "string"),
     "acs_tenure": _SURVEY_PLACE | dict.fromkeys(TENURE_COLUMNS, "string"),
+    "acs_margins": _SURVEY_PLACE | dict.fromkeys(MARGIN_COLUMNS.values(), "string"),
     "price_index": dict.fromkeys(("series_id", "date", "value"), "string"),
     "feed_files": {
         "file_id": "bigint",
@@ -52,7 +55,7 @@ PUBLISHED_HEADERS = {
 }
 
 # The feeds that the estimate is computed from.
-ESTIMATE_FEEDS = tuple(name for name in FEEDS if name not in ("indicators", "feed_files"))
+ESTIMATE_FEEDS = tuple(name for name in FEEDS if name not in ("indicators", "acs_margins", "feed_files"))
 
 
 def ddl(columns: Mapping[str, str]) -> str:

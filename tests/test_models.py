@@ -8,7 +8,19 @@ import pytest
 from pyspark.ml import PipelineModel
 
 from homestock.models import calibration, condos, gap_filling, indexes, outlook, profiles, regimes, uncertainty
-from tests.support import assert_same_rows, day, defined, frame, run_sql, tuples
+from homestock.sources.schemas import MARGIN_COLUMNS
+from tests.support import (
+    assert_same_rows,
+    combine,
+    day,
+    defined,
+    frame,
+    reading,
+    run_sql,
+    tuples,
+    write_tables,
+    zip_rows,
+)
 
 CONDO_COLUMNS = (
     "date date, zip_code string, house_value double, actual double, "
@@ -179,7 +191,7 @@ def test_forecast_ignores_a_slip_in_the_last_value(spark):
 def test_every_known_year_is_an_example_and_only_slips_weigh_less(spark):
     shocks = {(1, day("2023-06-01")): 0.55, (2, day("2023-06-01")): 10}
     history = outlook.with_momentum(smooth_prices(spark, lambda *cell: shocks.get(cell, 1)))
-    weights = [weight for (weight,) in tuples(outlook.training_examples(history, outlook.LAST_TRAINING_MONTH), "weight")]
+    weights = sorted(row.weight for row in outlook.training_examples(history, outlook.LAST_TRAINING_MONTH).collect())
     assert weights == [pytest.approx(0.1, abs=0.01), *[1] * (30 * 36 - 1)]
 
 
@@ -274,12 +286,26 @@ def test_bands_cover_the_truth_as_often_as_they_claim(spark):
                 rows.append((day("2020-01-31"), "ZSFH", state, county, origin, *measures))
     measures = ", ".join(f"{name} double" for name in ("value", "value_inf_adj", "units_sf", "units_mf", "avm_tot"))
     fact = frame(spark, f"date date, indicator_id string, state string, county string, source string, {measures}", rows)
-    bands = uncertainty.wealth_bands(fact, confidence=0.9).toPandas()
+    bands = uncertainty.wealth_bands(fact.selectExpr("*", "NULL AS homes_variance"), confidence=0.9).toPandas()
     states, nation = bands.query("level == 'state'"), bands.query("level == 'nation'").iloc[0]
     assert 0.86 < states.state.map(truth).between(states.lower, states.upper).mean() < 0.94
     assert (nation.wealth, nation.fill_error) == pytest.approx((states.wealth.sum(), np.linalg.norm(states.fill_error)))
 
 
+@pytest.mark.parametrize(("attached", "variance"), [("+/-3.29", 33.25), ("*****", 29.25), ("-222222222", 862.5)])
+def test_the_survey_error_comes_from_the_published_margins(spark, tmp_path, attached, variance):
+    # Standard errors of 3 detached and 10 seasonal homes; 0.6 x 0.75 of the seasonal ones count as own-use houses.
+    margins = {"b25032_003m": " 4.935", "b25032_004m": attached, "b25004_006m": "16.45"}
+    cells = [margins.get(name, "0") for name in MARGIN_COLUMNS.values()]
+    rows = {
+        "acs_margins": 2 * [("ZCTA5 00001", "zip", "00001", 2021, *cells)],
+        "observations": [reading("r00001", "2020-01-31", 1000.0)],
+        "price_index": [("PCEPI", "2020-01-01", "100")],
+    }
+    bands = uncertainty.wealth_uncertainty_bands(spark, write_tables(tmp_path, combine(zip_rows("00001"), rows)))
+    assert bands.first().survey_error == pytest.approx(1000 * variance**0.5)
+
+
 def test_bands_surround_the_reported_wealth(spark, source):
     bands = uncertainty.wealth_uncertainty_bands(spark, source)
     inside, columns = bands.where("level = 'state' AND wealth BETWEEN lower AND upper"), ["state", "date", "wealth"]
