@@ -10,7 +10,7 @@ import logging
 import pkgutil
 import sys
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -101,11 +101,11 @@ def _add_option(parser: argparse.ArgumentParser, name: str, hint: typing.Any, de
     parser.add_argument(f"--{name.replace('_', '-')}", default=argparse.SUPPRESS, help=f"default: {default}", **reading)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """One subcommand per job, and the commands that work on stored results."""
-    parser = argparse.ArgumentParser(prog="homestock", description="Home wealth per ZIP code and month, on Spark.")
+def build_parser(program: str, purpose: str, commands: Iterable[Command]) -> argparse.ArgumentParser:
+    """One subcommand for each function."""
+    parser = argparse.ArgumentParser(prog=program, description=purpose)
     subcommands = parser.add_subparsers(metavar="COMMAND", required=True)
-    for command in (publish, load_table, rebuild_models, report, follow, *jobs().values()):
+    for command in commands:
         description, hints = inspect.getdoc(command), typing.get_type_hints(command)
         summary = description.partition("\n")[0].replace("%", "%%")
         options = subcommands.add_parser(command.__name__, help=summary, description=description)
@@ -127,8 +127,14 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Run a job, or one of the commands that work on stored results."""
+    commands = (publish, load_table, rebuild_models, report, follow, *jobs().values())
+    return run(build_parser("homestock", "Home wealth per ZIP code and month, on Spark.", commands), argv)
+
+
+def run(parser: argparse.ArgumentParser, argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
-    given = vars(build_parser().parse_args(argv))
+    given = vars(parser.parse_args(argv))
     arguments = {name: tuple(value) if isinstance(value, list) else value for name, value in given.items()}
     command, output = arguments.pop("command"), arguments.pop("output")
     if "settings" in arguments:

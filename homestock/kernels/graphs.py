@@ -68,5 +68,5 @@ def spread_means(layer_columns: Sequence[str], pools: pa.Table, known: pa.Table)
     filled = np.flatnonzero(steps > 0)
     layers, filled_nodes = np.divmod(filled, len(nodes))
     layer = {name: known[name].take(examples[layers]) for name in layer_columns}
-    outcome = {"node": nodes.take(filled_nodes), "value": values[filled], "step": steps[filled], "donors": donors[filled]}
-    return pa.table(layer | outcome)
+    outcome = {"value": values[filled], "step": steps[filled], "donors": donors[filled]}
+    return pa.table(layer | {"node": nodes.take(filled_nodes)} | outcome)

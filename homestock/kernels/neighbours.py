@@ -41,7 +41,7 @@ def leaves(points: np.ndarray, members: np.ndarray, leaf_size: int) -> Iterator[
 
 
 def search(wanted: int, leaf_size: int, block_size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From points sorted by tree and place: each one's `wanted` nearest in its leaf, and how many it was `compared` to."""
+    """From points sorted by tree and place: the `wanted` nearest in each one's leaf, and the points `compared`."""
     for block in bundles(batches, block_size):
         points, trees, ids = to_matrix(block["vector"]), np.asarray(block["tree"]), block["id"].combine_chunks()
         for tree in np.unique(trees):

@@ -34,7 +34,8 @@ def search_forest(sites: DataFrame, wanted: int, trees: int = TREES, leaf_size:
     schema = "id string, vector array<double>, tree long, place binary"
     located = sites.mapInArrow(partial(kernel.locate, trees, radius or 1.0), schema)
     order = ("tree", "place", "id")
-    ordered = located.repartitionByRange(math.ceil((count * trees + 1) / block_size), *order).sortWithinPartitions(*order)
+    tasks = math.ceil((count * trees + 1) / block_size)
+    ordered = located.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
     schema = "id string, found array<struct<distance: double, neighbour: string>>, compared long"
     by_tree = ordered.drop("place").mapInArrow(partial(kernel.search, wanted, leaf_size, block_size), schema)
     best = f"slice(sort_array(array_distinct(flatten(collect_list(found)))), 1, {wanted}) AS found"

@@ -21,7 +21,9 @@ def prefilter(rows: DataFrame, keys: DataFrame, limit: int = MOST_BROADCAST_KEYS
     return rows.join(F.broadcast(keys), keys.columns, "left_semi") if keys.count() <= limit else rows
 
 
-def having_keys(rows: DataFrame, keys: DataFrame, limit: int = MOST_BROADCAST_KEYS, how: str = "left_semi") -> DataFrame:
+def having_keys(
+    rows: DataFrame, keys: DataFrame, limit: int = MOST_BROADCAST_KEYS, how: str = "left_semi"
+) -> DataFrame:
     """Filter rows by a join with stored `keys`. Up to `limit` keys are broadcast, which spares the rows a shuffle."""
     return rows.join(F.broadcast(keys) if keys.count() <= limit else keys, keys.columns, how)
 

@@ -66,7 +66,8 @@ def delivery_impact(spark: SparkSession, source: str, settings: Settings = DEFAU
     """
     feeds = read_feeds(spark, source)
     admitted = admit_delivery(feeds, settings)
-    return compare_estimates(before=(feeds, replace(settings, end=admitted.end)), after=(with_delivery(feeds), admitted))
+    before = feeds, replace(settings, end=admitted.end)
+    return compare_estimates(before=before, after=(with_delivery(feeds), admitted))
 
 
 def new_survey_units(spark: SparkSession, source: str) -> DataFrame:

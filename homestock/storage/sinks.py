@@ -67,7 +67,8 @@ def replace_table(rows: DataFrame, name: str, folder: str | None = None, partiti
         location = Location(spark, folder).absolute().replace("\\", "\\\\").replace("'", "\\'")
         layout = f"({rows.schema.toNullable().toDDL()}) USING parquet LOCATION '{location}'"
         spark.sql(f"DROP TABLE IF EXISTS {table}")
-        spark.sql(f"CREATE TABLE {table} {layout}" + (f" PARTITIONED BY ({quote_name(partition)})" if partition else ""))
+        partitioning = f"PARTITIONED BY ({quote_name(partition)})" if partition else ""
+        spark.sql(f"CREATE TABLE {table} {layout} {partitioning}")
         if partition:
             spark.catalog.recoverPartitions(table)
     elif partition:

@@ -69,7 +69,8 @@ class StreamJob(ABC):
         feed, or with another cut, needs a new folder.
         """
         rows = read_table(self.spark, source, self.feed)
-        inbox, journal = Location(self.spark, self.folder) / "inbox", Journal(Location(self.spark, self.folder) / "plan")
+        home = Location(self.spark, self.folder)
+        inbox, journal = home / "inbox", Journal(home / "plan")
         plan = {"feed": fingerprint_files(self.spark, [table_path(source, self.feed)]), "deliveries": deliveries}
         if not journal.version():
             journal.append(plan)

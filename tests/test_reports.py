@@ -207,7 +207,8 @@ def test_zip_means_beside_the_published_county(run):
 def test_revision_history(run, rows_per_task):
     versions = run("revision_history", rows_per_task=rows_per_task).where(f"region_id = 'r00004' AND date = '{FIRST}'")
     restated = moment("2025-01-15")
-    assert [row[3:] for row in tuples(versions)] == [(1, 45, moment("2021-01-15"), restated, 2), (2, 50, restated, None, 1)]
+    expected = [(1, 45, moment("2021-01-15"), restated, 2), (2, 50, restated, None, 1)]
+    assert [row[3:] for row in tuples(versions)] == expected
 
 
 def test_flooded_regions_of_the_sample_get_the_same_history(spark, source):

@@ -86,7 +86,8 @@ def test_an_element_that_is_no_object_is_a_row_of_nulls(spark, tmp_path):
     source = write_tables(tmp_path, {"feed_files": files})
     zips = tuples(ingest.scan_crosswalk_files(spark, source), "position", "zip")
     assert zips == list(enumerate(["é1", None, None, None, None, "2"], 1))
-    assert tuples(ingest.scan_price_index_files(spark, source), "value", "accepted") == [(1, False)] + 4 * [(None, False)]
+    entries = ingest.scan_price_index_files(spark, source)
+    assert tuples(entries, "value", "accepted") == [(1, False)] + 4 * [(None, False)]
 
 
 def test_one_bad_entry_rejects_a_price_index_file(spark, tmp_path):

@@ -157,9 +157,15 @@ def test_a_backlog_is_cut_into_batches_without_losing_a_file(spark, tmp_path):
 
 def test_a_restatement_reads_only_its_month_and_a_new_zip_rewrites_only_its_state(spark, tmp_path, monkeypatch):
     static = combine(STATIC, zip_rows("00008", "VT"), zip_rows("00009", "VT"))
-    job, so_far = ImputedPanel(spark, read_feeds(spark, write_tables(tmp_path / "static", static)), f"{tmp_path}/job"), []
+    feeds = read_feeds(spark, write_tables(tmp_path / "static", static))
+    job, so_far = ImputedPanel(spark, feeds, f"{tmp_path}/job"), []
     months_read, read = [], MonthlyValues.read
-    monkeypatch.setattr(MonthlyValues, "read", lambda self, months=None: months_read.append(months) or read(self, months))
+
+    def recording(self, months=None):
+        months_read.append(months)
+        return read(self, months)
+
+    monkeypatch.setattr(MonthlyValues, "read", recording)
 
     def rewritten_by(*rows):
         months_read.clear()
