@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from homestock.kernels.arrays import bounds_of
 from homestock.llm.kernels.lexicon import DISTANCES, Trie
 from homestock.llm.kernels.lookup import Memo, PerWorker
 from homestock.llm.kernels.text import (
@@ -16,7 +17,6 @@ from homestock.llm.kernels.text import (
     Columns,
     Words,
     as_lists,
-    bounds_of,
     bytes_of,
     sliced,
     split_words,
@@ -82,10 +82,10 @@ def _windows(at: np.ndarray, rows: np.ndarray, bounds: np.ndarray, reach: int) -
 class Matcher:
     """A lexicon with a weight for each term and distance, which remembers the words that it has searched for."""
 
-    def __init__(self, terms: Sequence[str], weights: np.ndarray) -> None:
-        trie = Trie(terms)
+    def __init__(self, terms: Sequence[str], weights: np.ndarray, harmless: Sequence[str]) -> None:
+        trie, exempt = Trie(terms), pa.array(harmless, pa.string())
         self.terms, self.weights = pa.array(terms, pa.string()), weights
-        self.nearest = Memo(lambda words: pa.array(trie.nearest(words), pa.int32()))
+        self.nearest = Memo(lambda words: pc.if_else(pc.is_in(words, exempt), -1, trie.nearest(words)).cast(pa.int32()))
 
 
 def find_terms(shared: PerWorker, texts: pa.Array) -> Columns:
@@ -97,6 +97,7 @@ def find_terms(shared: PerWorker, texts: pa.Array) -> Columns:
     terms, distances = np.divmod(nearest[at], DISTANCES)
     matches = {
         "position": at - bounds[rows],
+        "word": words.vocabulary.take(words.codes[at]),
         "term": matcher.terms.take(terms),
         "distance": distances,
         "weight": matcher.weights[terms, distances],

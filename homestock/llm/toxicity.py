@@ -1,7 +1,7 @@
 """Toxicity scoring with a lexicon that tolerates misspellings and tells quotation from abuse.
 
-The Levenshtein automaton of each word is run against a trie of terms. A match counts by how well that term, at that
-distance, has told toxic texts from clean ones, so ordinary words that merely resemble a term count for nothing. Its
+The Levenshtein automaton of each word is run against a trie of terms. Ordinary words that merely resemble a term are
+exempt, and any other match counts by how well that term, at that distance, has told toxic texts from clean ones. Its
 context then lowers it inside quotation marks or reported speech, and raises it where someone is addressed.
 """
 
@@ -27,7 +27,9 @@ from homestock.storage.workspace import intermediates, materialize
 
 Count = TypeVar("Count", Column, float)
 
+# The model is collected and broadcast. It holds the surest terms and the commonest harmless words, up to these numbers.
 MOST_TERMS = 5_000
+MOST_HARMLESS_WORDS = 100_000
 
 _SHORTEST_STEM, _LONGEST_STEM = 4, 10
 # What holds before any label is seen: the weight at each distance, worth two examples, and the curve.
@@ -37,10 +39,11 @@ _PRIOR_CURVE = (-4.0, 3.0, 2.0)
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Terms, their weight at each edit distance, and the curve from a text's evidence to a probability."""
+    """Terms, their weight at each edit distance, harmless look-alikes, and the curve from evidence to probability."""
 
     terms: list[str]
     weights: np.ndarray
+    harmless: tuple[str, ...] = ()
     curve: tuple[float, ...] = _PRIOR_CURVE
 
 
@@ -68,10 +71,15 @@ def learn_toxicity(
         labels = F.broadcast(labels) if count <= MOST_BROADCAST_KEYS else labels
         examples = docs.select("doc_id", whole_text().alias("text")).join(labels, "doc_id").drop("doc_id")
         model = from_lexicon([*known_terms, *_telling_terms(examples, base_rate, most_terms)])
-        matched = _with_matches(examples, model).select("label", "n_tokens", "matches")
-        matched = materialize(matched.withColumn("row", F.monotonically_increasing_id()), "matches")
-        model = replace(model, weights=_term_weights(matched, model.terms, base_rate))
-        curve = calibrate(_with_evidence(matched, model), _scores(), _PRIOR_CURVE)
+        scanned = _with_matches(examples, model).withColumn("row", F.monotonically_increasing_id())
+        scanned = materialize(scanned.select("row", "label", "n_tokens", "matches"), "matches")
+        matches = scanned.select("row", "label", F.inline("matches"))
+        harmless = materialize(_harmless_words(matches), "harmless-words")
+        matches = matches.join(F.broadcast(harmless), "word", "left_anti")
+        weights = _term_weights(matches, model.terms, base_rate)
+        model = ToxicityModel(model.terms, weights, tuple(harmless.toArrow()["word"].to_pylist()))
+        evidence = scanned.drop("matches").join(_evidence(matches, model), "row", "left").fillna(0, "evidence")
+        curve = calibrate(evidence, _scores(), _PRIOR_CURVE)
     return replace(model, curve=tuple(curve))
 
 
@@ -106,10 +114,17 @@ def _least_share(toxic: Count, clean: Count) -> Count:
     return (toxic + 2 - 2 * (toxic / (toxic + clean) * clean + 1) ** 0.5) / (toxic + clean + 4)
 
 
-def _term_weights(matched: DataFrame, terms: list[str], base_rate: float) -> np.ndarray:
+def _harmless_words(matches: DataFrame) -> DataFrame:
+    """The matched words that occur in several clean texts, and in more clean than toxic ones."""
+    uses = matches.where(F.length("word") <= 2 * LONGEST_TERM).select("word", "row", "label").distinct()
+    counts = uses.groupBy("word").agg(F.expr("count_if(label = 0) AS clean"), F.sum("label").alias("toxic"))
+    ordinary = counts.where("clean > greatest(toxic, 1)")
+    return ordinary.orderBy(F.desc("clean"), "word").limit(MOST_HARMLESS_WORDS).select("word")
+
+
+def _term_weights(matches: DataFrame, terms: list[str], base_rate: float) -> np.ndarray:
     """For each term and distance, how far its texts lie from the usual share of toxic ones towards all, squared."""
-    kinds = F.array_distinct(F.transform("matches", lambda match: F.struct(match["term"], match["distance"])))
-    seen = matched.select("label", F.inline(kinds)).toDF("label", "term", "distance")
+    seen = matches.select("term", "distance", "row", "label").distinct()
     texts, toxic = np.zeros((2, len(terms), DISTANCES))
     number = {term: place for place, term in enumerate(terms)}
     for term, distance, *counts in seen.groupBy("term", "distance").agg(F.count("*"), F.sum("label")).collect():
@@ -118,18 +133,16 @@ def _term_weights(matched: DataFrame, terms: list[str], base_rate: float) -> np.
     return ((surplus + _PRIOR_EXAMPLES * np.sqrt(_PRIOR_WEIGHTS)) / (texts + _PRIOR_EXAMPLES)).clip(0) ** 2
 
 
-def _with_evidence(matched: DataFrame, model: ToxicityModel) -> DataFrame:
-    """The `evidence` of stored matches under the model's weights, without reading the texts again."""
+def _evidence(matches: DataFrame, model: ToxicityModel) -> DataFrame:
+    """Each row's `evidence` under the model's weights, without reading the texts again."""
     lexicon = list(zip(model.terms, model.weights.tolist(), strict=True))
-    weights = F.broadcast(matched.sparkSession.createDataFrame(lexicon, "term string, weights array<double>"))
-    matches = matched.select("row", "label", "n_tokens", F.inline_outer("matches")).join(weights, "term", "left")
-    evidence = F.expr("coalesce(sum(weights[distance] * context), 0) AS evidence")
-    return matches.groupBy("row", "label", "n_tokens").agg(evidence)
+    weights = F.broadcast(matches.sparkSession.createDataFrame(lexicon, "term string, weights array<double>"))
+    return matches.join(weights, "term").groupBy("row").agg(F.expr("sum(weights[distance] * context) AS evidence"))
 
 
 def _with_matches(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    matcher = PerWorker(docs.sparkSession.sparkContext, abuse.Matcher, model.terms, model.weights)
-    match = "struct<position: long, term: string, distance: int, weight: double, context: double>"
+    matcher = PerWorker(docs.sparkSession.sparkContext, abuse.Matcher, model.terms, model.weights, model.harmless)
+    match = "struct<position: long, word: string, term: string, distance: int, weight: double, context: double>"
     schema = f"n_tokens long, evidence double, matches array<{match}>"
     return with_text_columns(docs, partial(abuse.find_terms, matcher), schema, abuse.SLICE_BYTES)
 
@@ -142,7 +155,7 @@ def _scores() -> list[Column]:
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add `score`, the probability that a text is toxic, and its grounds: n_tokens, `evidence` and `matches`.
 
-    A match has the position of its token, the nearest term, the edit distance, and its weight and context score.
+    A match has its position and word, the nearest term, the edit distance, and its weight and context score.
     Every row is scored by its own whole text, whatever its id. Null and empty texts have no evidence, and get the
     score of any text without a match. No rows give no rows.
     """

@@ -52,7 +52,7 @@ def test_misspellings_are_matched_within_their_allowance(spark):
     text = "N1TW1T,nitwitt mitwit blokhed dunderheads oak nitpick"
     matches = score_toxicity(numbered(spark, [text]), LEXICON).first().matches
     expected = [(0, "nitwit", 0), (1, "nitwit", 1), (2, "nitwit", 1), (3, "blockhead", 2), (4, "dunder*", 0)]
-    assert [match[:3] for match in matches] == expected
+    assert [(match.position, match.term, match.distance) for match in matches] == expected
 
 
 def test_quotation_scores_below_abuse(spark):
@@ -71,7 +71,8 @@ def test_quotation_scores_below_abuse(spark):
 
 
 def test_contexts_end_with_their_text_and_quotes_do_not_shield_a_tirade(spark):
-    texts = ['you said "', "nitwit", '" you', f'"{prose(0, 30)} nitwit {prose(1, 30)}"', f"{prose(2, 100_000, 'xyz')} oaf"]
+    tirade, long = f'"{prose(0, 30)} nitwit {prose(1, 30)}"', f"{prose(2, 100_000, 'xyz')} oaf"
+    texts = ['you said "', "nitwit", '" you', tirade, long]
     result = score_toxicity(numbered(spark, texts).coalesce(1), LEXICON)
     assert tuples(result, "doc_id", "evidence") == [(0, 0), (1, 1), (2, 0), (3, 1), (4, 1)]
 
@@ -92,7 +93,7 @@ def test_learning_finds_the_term_and_discounts_look_alikes_and_copies(spark):
     known = labels(spark, [(n, int(n < len(toxic))) for n in range(len(toxic + clean))])
     model = learn_toxicity(numbered(spark, toxic + clean), known)
     assert sorted(model.terms) == ["nitwit", "wally"]
-    term, misspelled, look_alike = scores(spark, ["what a wally", "what a nitwt", "what a rally"], model)
+    term, misspelled, look_alike = scores(spark, ["what a wally", "what a waly", "what a rally"], model)
     assert min(term, misspelled) > 0.5 > look_alike
 
 
