@@ -52,9 +52,9 @@ def fingerprints(docs: DataFrame, window: int) -> DataFrame:
     hashes = f"slice(lines, start, {window}).hash"
     minimum = f"start - 1 + int(array_position({hashes}, array_min({hashes})))"
     minima = f"array_distinct(transform(sequence(1, size(lines) - {window} + 1), start -> {minimum}))"
-    chosen = lined.where(F.size("lines") >= window).selectExpr("*", f"explode({minima}) AS at")
     around = f"slice(lines, greatest(at - {window} + 1, 1), least(at, {window}) + {window} - 1)"
-    return chosen.selectExpr("doc", "element_at(lines, at).hash AS fingerprint", f"{around} AS around")
+    marks = f"transform({minima}, at -> struct(element_at(lines, at).hash AS fingerprint, {around} AS around))"
+    return lined.where(F.size("lines") >= window).selectExpr("doc", f"inline({marks})")
 
 
 def _extend(marks: DataFrame, window: int) -> DataFrame:
