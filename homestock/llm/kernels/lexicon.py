@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from homestock.llm.kernels.text import places_in
+from homestock.kernels.arrays import places_in
 
 # A term that ends with this mark is a stem: it matches the beginning of a word.
 STEM = "*"
@@ -90,7 +90,8 @@ class Trie:
                 at = np.flatnonzero(terms >= 0)
                 distances = _fewest_edits([state[at] if is_stem else state[at] & finals[word[at]] for state in states])
                 close = distances <= allowed_edits("?" * depth)
-                np.minimum.at(best, word[at[close]], distances[close].astype(int) * (self._terms + 1) + terms[at[close]])
+                ranks = distances[close].astype(int) * (self._terms + 1) + terms[at[close]]
+                np.minimum.at(best, word[at[close]], ranks)
         return best
 
 

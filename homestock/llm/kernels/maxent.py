@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from homestock.kernels.arrays import bounds_of, places_in
 from homestock.llm.kernels.lookup import PerWorker, StringIndex
 from homestock.llm.kernels.text import (
     MEGABYTE,
@@ -21,10 +22,8 @@ from homestock.llm.kernels.text import (
     Columns,
     Words,
     as_lists,
-    bounds_of,
     bytes_of,
     mix,
-    places_in,
     range_sums,
     sliced,
     split_words,
@@ -185,7 +184,7 @@ def score(shared: PerWorker, texts: pa.Array) -> Columns:
     tokens, ranks = model.read(texts)
     gains = []
     for of_class, of_slot in model.choices(tokens, ranks):
-        chances = [choice.chances(model.weights).ravel()[choice.cells()].astype(float) for choice in (of_class, of_slot)]
+        chances = [one.chances(model.weights).ravel()[one.cells()].astype(float) for one in (of_class, of_slot)]
         gains.append(np.log10(chances[0] * chances[1] / model.shares[of_class.outcomes * WIDTH + of_slot.outcomes]))
     bounds, is_rare = bounds_of(tokens.counts), (ranks < 0)[tokens.codes]
     return {

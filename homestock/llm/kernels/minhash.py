@@ -7,7 +7,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from homestock.llm.kernels.text import Columns, as_lists, bounds_of, mix, places_in, range_sums, split_words
+from homestock.kernels.arrays import bounds_of, places_in
+from homestock.llm.kernels.text import Columns, as_lists, mix, range_sums, split_words
 
 # A label is a sequence of minima. The first few are hashed into its `root`; the others give a byte each of its `path`.
 ROOT_DEPTH = 4

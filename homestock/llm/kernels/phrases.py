@@ -9,8 +9,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
+from homestock.kernels.arrays import bounds_of, places_in
 from homestock.llm.kernels import run_index
-from homestock.llm.kernels.text import MEGABYTE, Batches, bounds_of, bytes_of, mix, places_in, run_starts, sliced
+from homestock.llm.kernels.text import MEGABYTE, Batches, bytes_of, mix, run_starts, sliced
 
 # Small enough for the arrays of one step to stay in the processor's cache.
 BYTES_AT_ONCE = MEGABYTE // 16

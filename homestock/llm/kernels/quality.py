@@ -6,18 +6,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from homestock.kernels.arrays import bounds_of
 from homestock.llm.kernels.logistic import log_loss, minimize
-from homestock.llm.kernels.text import (
-    Columns,
-    Words,
-    bounds_of,
-    bytes_of,
-    character_grams,
-    mix,
-    range_sums,
-    sliced,
-    split_words,
-)
+from homestock.llm.kernels.text import Columns, Words, bytes_of, character_grams, mix, range_sums, sliced, split_words
 
 HASH_BITS = 17
 CHARACTER_ORDERS = (1, 2, 3)

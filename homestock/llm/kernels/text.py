@@ -10,6 +10,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from homestock.kernels.arrays import bounds_of, places_in
+
 Batches = Iterator[pa.RecordBatch]
 Columns = Mapping[str, Any]
 
@@ -40,17 +42,6 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]])[: len(values)])
 
 
-def bounds_of(lengths: np.ndarray) -> np.ndarray:
-    """Where each of some consecutive ranges starts, followed by the end of the last."""
-    return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
-
-
-def places_in(lengths: np.ndarray) -> np.ndarray:
-    """The numbers from 0 to each length, one range after the other."""
-    bounds = bounds_of(lengths)
-    return np.arange(bounds[-1]) - np.repeat(bounds[:-1], lengths)
-
-
 def as_lists(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray:
     """Consecutive values as lists of the given lengths."""
     return pa.ListArray.from_arrays(pa.array(bounds_of(lengths), pa.int32()), values)

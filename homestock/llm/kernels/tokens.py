@@ -13,9 +13,10 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from tokenizers import Tokenizer
 
+from homestock.kernels.arrays import bounds_of
 from homestock.llm.kernels import codes
 from homestock.llm.kernels.lookup import Memo, PerWorker
-from homestock.llm.kernels.text import MEGABYTE, Batches, as_lists, bounds_of, bytes_of, cuts, sliced, strings_of
+from homestock.llm.kernels.text import MEGABYTE, Batches, as_lists, bytes_of, cuts, sliced, strings_of
 
 SEGMENT_TEXT_BYTES = MEGABYTE // 4
 
@@ -121,7 +122,9 @@ def read_segments(with_ids: bool, batches: Batches) -> Batches:
             "n_tokens": segment["lengths"],
             "ids_crc32": [zlib.crc32(document) for document in np.split(ids, bounds[1:-1])],
         }
-        yield pa.record_batch(documents | ({"ids": as_lists(ids.astype(np.int32), np.diff(bounds))} if with_ids else {}))
+        if with_ids:
+            documents["ids"] = as_lists(ids.astype(np.int32), np.diff(bounds))
+        yield pa.record_batch(documents)
 
 
 def read_tokens(batches: Batches) -> Batches:

@@ -57,5 +57,6 @@ def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame
     """
     if not profiles.languages:
         return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
-    model = docs.sparkSession.sparkContext.broadcast((profiles.languages, profiles.log_priors, profiles.log_likelihoods))
+    tables = profiles.languages, profiles.log_priors, profiles.log_likelihoods
+    model = docs.sparkSession.sparkContext.broadcast(tables)
     return with_text_columns(docs, lambda texts: bayes.classify(*model.value, texts), "lang_pred string, score double")

@@ -154,7 +154,7 @@ def _rare_shingle_candidates(sets: DataFrame, percent: int) -> DataFrame:
     prefixes = materialize(prefixes.select("shingle", "node", "group", "size", "rest"), "prefixes")
     votes = prefixes.groupBy("shingle", "group").count().groupBy("shingle")
     mains = votes.agg(F.expr("max_by(group, struct(count, group)) AS main"), F.count("*").alias("groups"))
-    disputed = join_summary(prefixes, mains.where("groups > 1"), "shingle").withColumn("in_main", F.expr("group = main"))
+    disputed = join_summary(prefixes, mains.where("groups > 1"), "shingle").selectExpr("*", "group = main AS in_main")
     disputed = materialize(disputed, "disputed")
     smaller = disputed.where(f"{100 + percent} * rest >= {2 * percent} * size")
     larger = disputed.selectExpr(

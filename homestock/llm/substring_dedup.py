@@ -52,7 +52,8 @@ def repeated_ranges(docs: DataFrame, window: int, index_bytes: int = INDEX_BYTES
     found = []
     # The last anchor is the window itself, which only equal phrases share.
     for anchor_bytes in sorted({max(window // 6, 1), window - window // 12, window}):
-        phrases = materialize(pending.mapInArrow(partial(kernel.cut_phrases, anchor_bytes, window), _PHRASES), "phrases")
+        cut = partial(kernel.cut_phrases, anchor_bytes, window)
+        phrases = materialize(pending.mapInArrow(cut, _PHRASES), "phrases")
         shared = materialize(_with_shared_anchor(phrases), "shared-phrases")
         dictionary = materialize(_dictionary(shared), "dictionary")
         copied = shared.join(dictionary.where("copies > 1"), ["anchor", "digest"], "left_semi")
@@ -120,8 +121,8 @@ def _without_spans(finding: Column) -> dict[str, Column]:
 
     def remaining(data: Column) -> Column:
         starts, stops = F.array_prepend(spans["stop"], 0), F.array_append(spans["start"], F.length(data).cast("long"))
+        pieces = F.zip_with(starts, stops, lambda start, stop: F.substring(data, start + 1, stop - start))
         # Only strings can be joined; the casts leave the bytes as they are.
-        pieces = F.zip_with(starts, stops, lambda start, stop: F.substring(data, start + 1, stop - start).cast("string"))
-        return F.array_join(pieces, "").cast("binary")
+        return F.array_join(pieces.cast("array<string>"), "").cast("binary")
 
     return {"removed_spans": spans, "kept_bytes": bind(_text_bytes(), remaining)}

@@ -38,7 +38,7 @@ def test_scores_match_naive_bayes_without_hashing(spark, profiles):
 
     counts = [grams(prose(n, 300, letters)) for n, letters in enumerate(ALPHABETS.values())]
     unseen = SMOOTHING / np.mean([known.total() for known in counts])
-    logits = [sum(math.log(known[g] / known.total() + unseen) for g in grams("cde").elements()) / 10 for known in counts]
+    logits = [sum(math.log(seen[g] / seen.total() + unseen) for g in grams("cde").elements()) / 10 for seen in counts]
     score = identify_languages(numbered(spark, ["CDe"]), profiles).first().score
     assert score == pytest.approx(np.exp(logits).max() / np.exp(logits).sum(), rel=0.01)
 
@@ -54,7 +54,8 @@ def test_only_texts_without_a_letter_are_undetermined(spark, profiles):
 
 
 def test_a_tie_goes_to_the_first_language_whatever_the_ids_and_columns(spark):
-    docs = documents(spark, [(None, "same", "zz"), (1, "same", "yy"), (1, "same", None)]).withColumn("score", F.lit("x"))
+    rows = [(None, "same", "zz"), (1, "same", "yy"), (1, "same", None)]
+    docs = documents(spark, rows).withColumn("score", F.lit("x"))
     result = identify_languages(docs, learn_languages(docs))
     assert tuples(result, "doc_id", "lang_pred", "score") == [(1, "yy", 0.5), (1, "yy", 0.5), (None, "yy", 0.5)]
     assert_extras_untouched(result)

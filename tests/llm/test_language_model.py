@@ -59,7 +59,7 @@ def test_the_chances_of_all_next_tokens_add_up_to_one(spark):
     ((of_class, of_slot),) = model.choices(*model.read(pa.array([f"{vocabulary[-1]} {t}" for t in tokens.to_pylist()])))
     second = np.cumsum([0, *(3 if token else 2 for token in tokens.to_pylist())])[:-1] + 1
     slots = (of_class.outcomes * maxent.WIDTH + of_slot.outcomes)[second]
-    of_slots = math.prod(choice.chances(model.weights).ravel()[choice.cells()][second] for choice in (of_class, of_slot))
+    of_slots = math.prod(one.chances(model.weights).ravel()[one.cells()][second] for one in (of_class, of_slot))
     unigram = (model.counts[:-1] + 1) / (trained.train_tokens + trained.distinct_tokens + 1)
     assert 0.999 < np.sum(of_slots * unigram / model.shares[slots]) <= 1
 

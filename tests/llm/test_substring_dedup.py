@@ -57,7 +57,8 @@ def test_matching_statistics_equal_a_direct_search(strings):
 def test_the_index_holds_the_runs_of_the_transform_and_hardly_grows_with_copies():
     index, text = indexed(["banana", "bandana"])
     transform = [text[start - 1] for start in sorted(range(len(text)), key=lambda start: text[start:].tolist())]
-    assert list(zip(index.symbols, index.lengths, strict=True)) == [(s, len(list(run))) for s, run in groupby(transform)]
+    runs = [(symbol, len(list(run))) for symbol, run in groupby(transform)]
+    assert list(zip(index.symbols, index.lengths, strict=True)) == runs
     assert len(indexed([prose(0, 100)] * 50)[0].symbols) < 1.1 * len(indexed([prose(0, 100)])[0].symbols)
 
 
@@ -83,7 +84,7 @@ def test_borderline_passages_long_texts_and_document_boundaries(spark):
 def test_matches_brute_force_on_the_sample_corpus(spark, corpus):
     rows = sorted(sample_rows(corpus), key=lambda row: row["doc_id"])
     expected = [
-        (row["doc_id"], size := len(row["text"].encode()), size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+        (row["doc_id"], n := len(row["text"].encode()), n - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
         for row, (spans, kept) in zip(rows, brute_force([row["text"] for row in rows], 400), strict=True)
     ]
     assert tuples(queries.repeated_substrings(spark, corpus)) == expected
@@ -92,7 +93,8 @@ def test_matches_brute_force_on_the_sample_corpus(spark, corpus):
 def test_null_ids_repeated_rows_and_extra_columns(spark):
     rows = [(None, "0abcdefgh"), (None, "unique text"), (1, "repeated row"), (1, "repeated row"), (1, "abcdefgh1")]
     result = remove_repeated_substrings(documents(spark, rows), shortest_match=8)
-    assert tuples(result, "doc_id", "kept_bytes") == [(1, b""), (1, b""), (1, b"1"), (None, b"0"), (None, b"unique text")]
+    expected = [(1, b""), (1, b""), (1, b"1"), (None, b"0"), (None, b"unique text")]
+    assert tuples(result, "doc_id", "kept_bytes") == expected
     assert_extras_untouched(result)
 
 

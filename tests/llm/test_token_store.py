@@ -72,11 +72,13 @@ def test_the_sample_corpus_round_trips_in_less_than_two_bytes_a_token(spark, cor
 def test_odd_and_very_long_texts_round_trip(spark, tmp_path):
     texts = [*ODD_TEXTS, prose(0, 60_000), "<|endoftext|>"]
     store = write_tokens(numbered(spark, texts), str(tmp_path), tokenizer_file(), end_id=70_000)
-    assert tuples(store.documents(), "doc_id", "ids") == [(n, [*ids, 70_000]) for n, ids in enumerate(library_ids(texts))]
+    expected = [(n, [*ids, 70_000]) for n, ids in enumerate(library_ids(texts))]
+    assert tuples(store.documents(), "doc_id", "ids") == expected
 
 
 def test_null_ids_come_first_and_repeated_rows_are_all_written(spark, tmp_path):
-    store = write_tokens(documents(spark, [(5, "a"), (5, "a"), (None, None), (-1, "")]), str(tmp_path), tokenizer_file(), 2)
+    docs = documents(spark, [(5, "a"), (5, "a"), (None, None), (-1, "")])
+    store = write_tokens(docs, str(tmp_path), tokenizer_file(), 2)
     assert tuples(store.documents(), "start", "doc_id", "n_tokens") == [(0, None, 1), (1, -1, 1), (2, 5, 2), (4, 5, 2)]
 
 
