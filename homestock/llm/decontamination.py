@@ -7,9 +7,7 @@ tokens around the hit are compared.
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
-from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -19,8 +17,9 @@ from homestock.llm.corpus import identity, whole_text, with_findings
 from homestock.operators.fence import fenced
 from homestock.storage.workspace import materialize
 
-# About 100 MB as a broadcast. A larger benchmark is matched in several blocks.
-SEEDS_PER_BLOCK = 400_000
+# The filter of the benchmark's seeds has at most this many 64-bit words, about 80 MB as a broadcast. With twenty
+# million seeds it passes one foreign seed in fifteen, which costs time but changes no result.
+FILTER_WORDS = 1 << 21
 
 _BETWEEN_TOKENS = r"[^\p{L}\p{M}\p{N}]+"
 
@@ -80,25 +79,29 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule =
 
 
 def find_overlaps(
-    docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = DEFAULT_RULE, seeds_per_block: int = SEEDS_PER_BLOCK
+    docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = DEFAULT_RULE, filter_words: int = FILTER_WORDS
 ) -> DataFrame:
     """One row per `doc` and overlapping `item_id`, with the first and last token of the document that agree with it.
 
-    The corpus is never shuffled: its seeds are made and looked up in a broadcast block of the benchmark's seeds
-    within one generated loop, and only verified hits leave the task.
+    The corpus is read once and never shuffled, however large the benchmark. Its seeds are made and tested against a
+    Bloom filter within one generated loop, and only the few that pass go on to the join, with the tokens around them.
     """
     items = _seeds(benchmark, F.col("item_id"), rule).where(F.col("length") >= rule.shortest_item)
     needed = F.least("length", F.lit(rule.window - rule.substitutions)).alias("needed")
     known = materialize(items.select("seed", "item_id", needed, _around(rule).alias("wanted")).distinct(), "seeds")
-    blocks = max(1, math.ceil(known.count() / seeds_per_block))
-    block = F.pmod(F.xxhash64(*known.columns), F.lit(blocks))
-    probes = _seeds(docs, identity().alias("doc"), rule)
+    probes = _possibly_among(_seeds(docs, identity().alias("doc"), rule), known, filter_words)
+    # The fence keeps the comparison out of that loop, where it would copy all of a document's tokens for each seed.
+    hits = fenced(probes.select("seed", "doc", "at", _around(rule).alias("found"))).join(known, "seed")
+    first, last = F.min("first_token").alias("first_token"), F.max("last_token").alias("last_token")
+    return _verified(hits, rule).groupBy("doc", "item_id").agg(first, last)
 
-    def overlaps_with(number: int) -> DataFrame:
-        hits = probes.join(F.broadcast(known.where(block == number)), "seed")
-        return materialize(_widest(_verified(hits, rule)), "overlaps")
 
-    return _widest(reduce(DataFrame.union, map(overlaps_with, range(blocks))))
+def _possibly_among(probes: DataFrame, known: DataFrame, filter_words: int) -> DataFrame:
+    """The probes whose `seed` finds its three bits set in its word of a filter of the known seeds."""
+    word = F.pmod("seed", filter_words)
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(seed, {shift}) & 63))" for shift in (46, 52, 58)))
+    words = known.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits"))
+    return probes.join(F.broadcast(words), (word == F.col("word")) & (bits.bitwiseAND(F.col("bits")) == bits), "semi")
 
 
 def _seeds(texts: DataFrame, key: Column, rule: OverlapRule) -> DataFrame:
@@ -126,19 +129,12 @@ def _around(rule: OverlapRule) -> Column:
 
 def _verified(hits: DataFrame, rule: OverlapRule) -> DataFrame:
     """The first and last token of each stretch around a hit in which enough tokens agree within one window."""
-    # The fence keeps the comparison out of the join, where it would copy all of a document's tokens for each seed.
-    near = fenced(hits.select("doc", "item_id", "at", "needed", "wanted", _around(rule).alias("found")))
     agreeing = "filter(sequence(0, size(found) - 1), i -> found[i] = get(wanted, i))"
     stretches = "transform(agreeing, (first, i) -> struct(first, get(agreeing, i + needed - 1) AS last))"
     start = f"at - {rule.lead}"
     return (
-        fenced(near.selectExpr("doc", "item_id", "at", "needed", f"{agreeing} AS agreeing"))
+        fenced(hits.selectExpr("doc", "item_id", "at", "needed", f"{agreeing} AS agreeing"))
         .selectExpr("doc", "item_id", "at", f"inline({stretches})")
         .where(f"last - first < {rule.window}")
         .selectExpr("doc", "item_id", f"{start} + first AS first_token", f"{start} + last AS last_token")
     )
-
-
-def _widest(spans: DataFrame) -> DataFrame:
-    first, last = F.min("first_token").alias("first_token"), F.max("last_token").alias("last_token")
-    return spans.groupBy("doc", "item_id").agg(first, last)

@@ -29,12 +29,12 @@ def brute_force(texts, items):
                 yield doc_id, item_id, min(agreeing), max(agreeing)
 
 
-@pytest.mark.parametrize("seeds_per_block", [50, 10_000])
-def test_matches_brute_force_on_a_vocabulary_of_two_words(spark, seeds_per_block):
+@pytest.mark.parametrize("filter_words", [1, 10_000], ids=["full filter", "sparse filter"])
+def test_matches_brute_force_on_a_vocabulary_of_two_words(spark, filter_words):
     chance = random.Random(1)
     texts = [" ".join(chance.choices("ab", k=chance.randrange(40))) for _ in range(60)]
     items = [" ".join(chance.choices("ab", k=length)) for length in (7, 8, 10, 11, 12, 13, 14, 30)]
-    overlaps = find_overlaps(numbered(spark, texts), benchmark(spark, items), seeds_per_block=seeds_per_block)
+    overlaps = find_overlaps(numbered(spark, texts), benchmark(spark, items), filter_words=filter_words)
     assert tuples(overlaps, "doc.doc_id", "item_id", "first_token", "last_token") == list(brute_force(texts, items))
 
 
