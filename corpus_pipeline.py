@@ -16,7 +16,8 @@ from homestock.llm.language_id import identify_languages, learn_languages
 from homestock.llm.mixing import mix_sources
 from homestock.llm.near_dedup import drop_near_duplicates
 from homestock.llm.queries import RECIPE, read_table, store_tokens
-from homestock.storage.workspace import intermediates, output_folder
+from homestock.storage.files import TemporaryFolder
+from homestock.storage.workspace import intermediates, shared_folder
 
 LEAST_LANGUAGE_SCORE = 0.65
 
@@ -68,14 +69,17 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
     """Apply the stages to `documents`, write the token store to `target`, and return the last stage's rows.
 
-    Each result is written to the shared folder and read again, and the stage's own intermediate tables are then
-    removed. Without a `target`, the store lasts as long as the application.
+    Each result is written to the shared folder and read again, so a lost executor costs only its running tasks. The
+    result before it and the stage's intermediate tables are then removed. Without a `target`, the store lasts as long
+    as the application.
     """
-    docs = read_table(spark, sf_dir)
+    docs, previous = read_table(spark, sf_dir), None
     for name, stage in STAGES:
-        folder = output_folder(spark, None, name)
+        folder = TemporaryFolder(spark, shared_folder(spark), name)
         with intermediates():
             result = (partial(stage, target=target) if stage is write_token_ids else stage)(spark, docs, sf_dir)
-            result.write.mode("append").parquet(folder)
-        docs = spark.read.schema(result.schema).parquet(folder)
+            result.write.mode("append").parquet(folder.uri)
+        if previous:
+            previous.discard()
+        docs, previous = spark.read.schema(result.schema).parquet(folder.uri), folder
     return docs

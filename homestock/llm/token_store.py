@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from homestock.llm.corpus import sum_before, whole_text
 from homestock.llm.kernels import tokens
 from homestock.llm.kernels.lookup import PerWorker
+from homestock.operators.skew import prefilter
+from homestock.storage.workspace import materialize
 
 _SEGMENTS = (
     "part long, offset long, n_tokens long, doc_ids array<long>, lengths array<long>, alphabet binary, "
@@ -49,13 +51,19 @@ class TokenStore:
         return self._segments.mapInArrow(partial(tokens.read_segments, with_ids), schema)
 
     def tokens_at(self, positions: DataFrame) -> DataFrame:
-        """The `token_id` at each distinct `position` that lies within the stream, read without decoding any other."""
+        """The `token_id` at each distinct `position` that lies within the stream, read without decoding any other.
+
+        Positions are located by the segments' sizes alone. Of the codes, only the parts that hold one are read.
+        """
         covered = f"sequence(start div {_PAGE_TOKENS}, (start + n_tokens - 1) div {_PAGE_TOKENS})"
-        pages = self._segments.selectExpr("start", "n_tokens", f"explode({covered}) AS page")
+        pages = self._segments.selectExpr("part", "start", "n_tokens", f"explode({covered}) AS page")
         wanted = positions.selectExpr("bigint(position) AS position", f"position div {_PAGE_TOKENS} AS page")
         located = wanted.join(pages, "page").where("position >= start AND position < start + n_tokens")
-        requests = located.groupBy("start").agg(F.collect_set("position").alias("positions"))
-        asked = self._segments.select("start", "alphabet", "levels").join(requests, "start")
+        requests = located.groupBy("part", "start").agg(F.collect_set("position").alias("positions"))
+        requests = materialize(requests, "token-requests")
+        parts = [part for (part,) in requests.select("part").distinct().collect()]
+        segments = prefilter(self._segments.where(F.col("part").isin(parts)), requests.select("start"))
+        asked = segments.join(requests, "start").select("start", "alphabet", "levels", "positions")
         return asked.mapInArrow(tokens.read_tokens, "position long, token_id int")
 
 
