@@ -71,17 +71,21 @@ def state_growth(fact: DataFrame) -> DataFrame:
 def latest_by_zip(fact: DataFrame) -> DataFrame:
     """Each ZIP on the table's last date, with a map label, its totals and their growth over twelve dates."""
     place = ("state", "county", "city", "metro", "region")
-    return (
+    last_rows = (
         zip_totals(fact, *place)
         .withColumn("yoy", row_growth("avm_tot", by_date("zip_code"))["yoy"])
-        .where(F.col("date") == fact.agg(F.max("date")).scalar())
+        .withColumn("next_date", F.lead("date").over(by_date("zip_code")))
+        .where("next_date IS NULL")
         .select("zip_code", "date", map_label("zip_code").alias("geo_label"), *place, *WEALTH, "yoy")
     )
+    last_rows = materialize(last_rows, "last-rows")
+    return last_rows.where(F.col("date") == last_rows.agg(F.max("date")).scalar())
 
 
 def wealthiest_zips(fact: DataFrame, count: int = 10) -> DataFrame:
     """The `count` wealthiest ZIPs per date and state, with their share of all its ZIPs that have wealth."""
     zips = zip_totals(fact.where("state IS NOT NULL AND date IS NOT NULL"), "state").where("avm_tot > 0")
+    zips = materialize(zips.select("date", "state", "zip_code", "avm_tot"), "zip-wealth")
     # The total is joined rather than windowed, so that each task can drop all but its own leaders before the shuffle.
     totals = zips.groupBy("date", "state").agg(F.sum("avm_tot").alias("state_wealth"))
     position = F.row_number().over(Window.partitionBy("date", "state").orderBy(F.desc("avm_tot"), "zip_code"))
@@ -165,7 +169,7 @@ def legacy_wealth_growth(spark: SparkSession, source: str) -> DataFrame:
 @intermediates()
 def map_snapshot(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store the dashboard map's extract in `target`, ordered by ZIP, and return it."""
-    extract = materialize(latest_by_zip(fact_rows(read_feeds(spark, source))), "map-rows")
+    extract = latest_by_zip(fact_rows(read_feeds(spark, source)))
     return replace_folder(extract.orderBy("zip_code"), output_folder(spark, target, "map"))
 
 
