@@ -111,7 +111,9 @@ def mix_sources(docs: DataFrame, recipe: Recipe) -> Mix:
     sized = materialize(docs.select(identity().alias("doc"), _origin(), size), "sizes")
     sources = materialize(source_quotas(sized, recipe), "quotas")
     rows = materialize(_laid_out(sized, sources, recipe.seed), "streams")
-    pieces = _cut_into_blocks(rows, recipe.block_words).join(deal_blocks(sources, recipe), "block").drop("block")
+    # The blocks grow out of the tree's single root row, so the planner would take them for small and broadcast them.
+    dealt = deal_blocks(sources, recipe).hint("merge")
+    pieces = _cut_into_blocks(rows, recipe.block_words).join(dealt, "block").drop("block")
     return Mix(rows.select("row", "doc", "origin", "size", "source_size", "target"), materialize(pieces, "pieces"))
 
 
