@@ -23,7 +23,7 @@ from homestock.storage.workspace import materialize
 RANK = 5
 
 # The fit ends when a sweep lowers the loss by less than this share.
-TOLERANCE = 1e-3
+TOLERANCE = 1e-4
 
 # One known cell in ten is held back, staggered across regions, to measure the fit.
 _HELD_BACK = "(ascii(right(region_id, 1)) + position) % 10 = 0"
