@@ -57,10 +57,9 @@ def with_findings(
     docs: DataFrame,
     findings: DataFrame,
     columns: Callable[[Column], Mapping[str, Column]],
-    others: bool = True,
     most_broadcast_keys: int = MOST_BROADCAST_KEYS,
 ) -> DataFrame:
-    """Add columns made from each document's row of `findings`. The `others` get null for it, or are left out.
+    """Add columns made from each document's row of `findings`, which is null for a document without one.
 
     `findings` has the `identity` of a document as `doc`, at most once. While their keys are few enough to broadcast,
     only the documents with a finding are shuffled; otherwise all are.
@@ -68,11 +67,10 @@ def with_findings(
     name = "finding" + "_" * max(map(len, docs.columns))
     finding, stored = F.col(name), materialize(findings, "findings")
     findings = stored.select(F.struct("*").alias(name)).hint("merge")
-    untouched = None
     if stored.count() <= most_broadcast_keys:
         keys, listed = F.broadcast(stored.select(F.xxhash64("doc").alias(name))), F.xxhash64(identity()) == finding
-        docs, untouched = docs.join(keys, listed, "left_semi"), docs.join(keys, listed, "left_anti")
-    joined = docs.join(findings, identity() == finding["doc"], "left" if others else "inner")
-    if others and untouched is not None:
-        joined = joined.union(untouched.withColumn(name, F.lit(None)))
+        found = docs.join(keys, listed, "left_semi").join(findings, identity() == finding["doc"], "left")
+        joined = found.union(docs.join(keys, listed, "left_anti").withColumn(name, F.lit(None)))
+    else:
+        joined = docs.join(findings, identity() == finding["doc"], "left")
     return joined.withColumns(dict(columns(finding))).drop(name)

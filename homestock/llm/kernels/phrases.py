@@ -43,7 +43,7 @@ def _anchor_runs(data: np.ndarray, anchor_bytes: int, window: int) -> tuple[np.n
 
 
 def cut_phrases(anchor_bytes: int, window: int, batches: Batches) -> Batches:
-    """Cut each `text`, which lies at `start` in its `doc`, into phrases: consecutive windows with one anchor.
+    """Cut each `text`, which lies at `origin` in its `doc`, into phrases: consecutive windows with one anchor.
 
     Every window belongs to one phrase. `recurs` is set wherever two windows of the same phrase might be equal.
     """
@@ -67,7 +67,8 @@ def cut_phrases(anchor_bytes: int, window: int, batches: Batches) -> Batches:
         yield pa.record_batch(
             {
                 "doc": batch["doc"].take(rows),
-                "start": np.asarray(batch["start"])[rows] + starts - bounds[rows],
+                "origin": batch["origin"].take(rows),
+                "start": np.asarray(batch["origin"])[rows] + starts - bounds[rows],
                 "length": lengths,
                 "anchor": values[np.searchsorted(changes, starts, "right") - 1].view(np.int64),
                 "digest": facts["f0"].astype(np.int64),

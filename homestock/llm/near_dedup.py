@@ -64,7 +64,7 @@ def find_near_duplicates(
     forest = materialize(_shared_roots(distinct), "forest")
     involved = having_keys(texts, materialize(forest.select("node").distinct(), "involved"))
     sets = with_text_columns(involved, partial(minhash.shingle_lists, shingle_words), "shingles array<long>")
-    sets = materialize(sets.drop("text"), "shingle-sets")
+    sets = materialize(sets.drop("text").distinct(), "shingle-sets")
     groups = least_reachable(copies.union(_confirmed(forest_candidates(forest, percent), sets, percent)))
     unsettled = materialize(_unsettled(forest, groups), "unsettled")
     if not unsettled.isEmpty():

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from homestock.llm.corpus import bind, identity, with_findings
 from homestock.llm.kernels import phrases as kernel
-from homestock.operators.skew import join_summary
+from homestock.operators.skew import join_summary, prefilter
 from homestock.storage.workspace import materialize
 
 SHORTEST_MATCH = 400
@@ -24,7 +24,7 @@ SHORTEST_MATCH = 400
 INDEX_BYTES = 1 << 19
 
 _DOC = "doc struct<doc_id: long, text_hash: long>"
-_PHRASES = f"{_DOC}, start long, length long, anchor long, digest long, recurs boolean"
+_PHRASES = f"{_DOC}, origin long, start long, length long, anchor long, digest long, recurs boolean"
 _RANGES = f"{_DOC}, start long, stop long"
 
 
@@ -42,13 +42,13 @@ def remove_repeated_substrings(
     """
     if shortest_match < 1:
         raise ValueError("a match has at least one byte")
-    ranges = repeated_ranges(docs.select("doc_id", "text"), shortest_match, index_bytes)
+    ranges = repeated_ranges(docs, shortest_match, index_bytes)
     return with_findings(docs, _merged(ranges), _without_spans)
 
 
 def repeated_ranges(docs: DataFrame, window: int, index_bytes: int = INDEX_BYTES) -> DataFrame:
     """Ranges (doc, start, stop), possibly overlapping, that together cover the windows which occur more than once."""
-    pending = docs.select(identity().alias("doc"), F.lit(0).cast("long").alias("start"), _text_bytes().alias("text"))
+    pending = docs.select(identity().alias("doc"), F.lit(0).cast("long").alias("origin"), _text_bytes().alias("text"))
     found = []
     # The last anchor is the window itself, which only equal phrases share.
     for anchor_bytes in sorted({max(window // 6, 1), window - window // 12, window}):
@@ -60,10 +60,10 @@ def repeated_ranges(docs: DataFrame, window: int, index_bytes: int = INDEX_BYTES
         found.append(copied.selectExpr("doc", "start", "start + length AS stop"))
 
         crowded = (F.col("anchor_size") > index_bytes) & F.lit(anchor_bytes < window)
-        entries = materialize(_with_text(docs, _undecided(dictionary)), "index-entries")
+        entries = materialize(_with_text(pending, _undecided(dictionary)), "index-entries")
         shards = entries.where(~crowded).repartition("anchor").sortWithinPartitions("anchor")
         found.append(shards.mapInArrow(partial(kernel.mark_repeats, window), _RANGES))
-        pending = entries.where(crowded).select("doc", "start", "text")
+        pending = entries.where(crowded).selectExpr("doc", "start AS origin", "text")
         if pending.isEmpty():
             break
     return reduce(DataFrame.union, found)
@@ -81,7 +81,7 @@ def _with_shared_anchor(phrases: DataFrame) -> DataFrame:
 
 def _dictionary(phrases: DataFrame) -> DataFrame:
     """Each distinct phrase with the number of its `copies` and the place of the first."""
-    first = F.min(F.struct("doc", "start", "length")).alias("first")
+    first = F.min(F.struct("doc", "origin", "start", "length")).alias("first")
     counted = phrases.groupBy("anchor", "digest").agg(F.count("*").alias("copies"), first)
     return counted.select("anchor", "digest", "copies", "first.*")
 
@@ -92,19 +92,15 @@ def _undecided(dictionary: DataFrame) -> DataFrame:
     return join_summary(dictionary, anchors.where("fewest = 1"), "anchor")
 
 
-def _with_text(docs: DataFrame, entries: DataFrame) -> DataFrame:
-    """Fetch the bytes of dictionary entries from their documents."""
-    wanted = F.collect_list(F.struct("anchor", "anchor_size", "start", "length")).alias("entries")
-
-    def cut_out(finding: Column) -> dict[str, Column]:
-        def with_bytes(data: Column, entry: Column) -> Column:
-            return entry.withField("text", F.substring(data, entry["start"] + 1, entry["length"]))
-
-        cut = bind(_text_bytes(), lambda data: F.transform(finding["entries"], lambda entry: with_bytes(data, entry)))
-        return {"doc": finding["doc"], "entries": cut}
-
-    fetched = with_findings(docs, entries.groupBy("doc").agg(wanted), cut_out, others=False)
-    return fetched.select("doc", F.inline_outer("entries")).drop("length")
+def _with_text(texts: DataFrame, entries: DataFrame) -> DataFrame:
+    """Fetch the bytes of dictionary entries from the texts that they were cut from, once even if a row is repeated."""
+    place = ["doc", "origin"]
+    wanted = entries.groupBy(*place).agg(F.expr("collect_list(struct(anchor, anchor_size, start, length)) AS entries"))
+    wanted, key = materialize(wanted, "wanted"), F.xxhash64(*place).alias("key")
+    texts = prefilter(texts.select("*", key), wanted.select(key)).dropDuplicates(place)
+    text = "substring(text, entry.start - origin + 1, entry.length) AS text"
+    cut_out = f"transform(entries, entry -> struct(entry.anchor, entry.anchor_size, entry.start, {text}))"
+    return texts.join(wanted.hint("merge"), place).selectExpr("doc", f"inline({cut_out})")
 
 
 def _merged(ranges: DataFrame) -> DataFrame:

@@ -98,5 +98,10 @@ def test_null_ids_repeated_rows_and_extra_columns(spark):
     assert_extras_untouched(result)
 
 
+def test_a_row_repeated_very_often_is_indexed_once(spark):
+    docs = documents(spark, [(1, prose(0, 150))] * 20_000 + [(2, f"{prose(0, 150)[:450]}!")])
+    assert tuples(remove_repeated_substrings(docs).groupBy("kept_bytes").count()) == [(b"", 20_000), (b"!", 1)]
+
+
 def test_no_rows(spark):
     assert remove_repeated_substrings(documents(spark, [])).collect() == []
