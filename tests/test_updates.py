@@ -25,6 +25,7 @@ from tests.support import (
     landed,
     moment,
     reading,
+    run_sql,
     survey_rows,
     tuples,
     write_tables,
@@ -191,6 +192,29 @@ def test_an_applied_delivery_feeds_the_main_job_and_applying_it_again_changes_no
     assert {name: tuples(read_feeds(spark, target)[name]) for name in RULES} == once
 
 
+def test_the_sample_delivery_replaces_what_its_scans_name(spark, source):
+    def stored(name):
+        return run_sql(source, f"FROM {name}").to_pandas()
+
+    overlaps = defined(source, "scan_crosswalk_files").to_pandas().dropna(subset="geoid")
+    places = defined(source, "scan_acs_files").to_pandas().dropna(subset="geo_level")
+    entries = defined(source, "scan_price_index_files").to_pandas().query("accepted").astype({"date": str})
+    account = apply_delivery(spark, source)
+    for name, records, keys, parts in [
+        ("zip_crosswalk", overlaps, ["zip", "crosswalk_type"], ["geoid"]),
+        ("acs_vacancy", places[places.variable.str.startswith("B25004")], ["geo_name", "survey_year"], []),
+        ("acs_tenure", places[places.variable.str.startswith("B25032")], ["geo_name", "survey_year"], []),
+        ("price_index", entries, ["series_id", "date"], []),
+    ]:
+        records = records.dropna(subset=keys).merge(stored("feed_files")[["file_id", "landed_at"]])
+        latest = records.sort_values(["landed_at", "file_id"]).drop_duplicates(keys, keep="last")[[*keys, "file_id"]]
+        supplied = records.merge(latest).drop_duplicates(keys + parts).file_id.value_counts().sort_index()
+        fates = stored(name).merge(latest, how="left").file_id
+        expected = [(file, rows, (fates == file).sum()) for file, rows in supplied.items()]
+        found = tuples(account.where(f"table_name = '{name}'").drop("table_name"))
+        assert expected and found == [*expected, (None, fates.isna().sum(), 0)]
+
+
 def test_the_last_record_wins_bad_ones_are_quarantined_and_a_stop_changes_nothing(spark, tmp_path, monkeypatch):
     header = "region_id,region_type,region\n"
     files = [
