@@ -12,12 +12,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from homestock.llm.kernels.text import MEGABYTE, Columns, apply_sliced
+from homestock.llm.kernels.text import MEGABYTE, Batches, Columns, apply_sliced
 from homestock.operators.skew import MOST_BROADCAST_KEYS
 from homestock.storage.workspace import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 * MEGABYTE
+
 
 def whole_text() -> Column:
     """The text, with null as empty and with bytes that are no valid UTF-8 as replacement characters."""
@@ -40,6 +42,21 @@ def sum_before(value: str, keys: Sequence[str], order: Sequence[str | Column]) -
     return F.coalesce(F.sum(value).over(earlier), F.lit(0))
 
 
+def _bound_batches(rows: DataFrame) -> None:
+    """Give the session a smaller Arrow batch, unless it has chosen one. This affects memory only.
+
+    A batch is held several times over outside the heap, by the executor and by Python, and texts fill it to its limit.
+    """
+    if rows.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
+def map_texts(rows: DataFrame, kernel: Callable[[Batches], Batches], schema: str) -> DataFrame:
+    """`mapInArrow` for rows that hold texts."""
+    _bound_batches(rows)
+    return rows.mapInArrow(kernel, schema)
+
+
 def with_text_columns(
     docs: DataFrame, kernel: Callable[[pa.Array], Columns], schema: str, slice_bytes: int = MEGABYTE
 ) -> DataFrame:
@@ -48,6 +65,7 @@ def with_text_columns(
     def text_columns(texts: pa.Array) -> pa.Array:
         return apply_sliced(kernel, slice_bytes, texts)
 
+    _bound_batches(docs)
     function = F.arrow_udf(text_columns, schema)
     result = function(whole_text())
     return docs.withColumns({name: result[name] for name in function.returnType.names})

@@ -12,7 +12,7 @@ from pyspark import SparkContext
 
 from homestock.llm.kernels.text import MEGABYTE, hash_strings
 
-MEMO_BYTES = 48 * MEGABYTE
+MEMO_BYTES = 32 * MEGABYTE
 
 
 class PerWorker:
@@ -56,7 +56,10 @@ class StringIndex:
 
 
 class Memo:
-    """A costly function of strings that runs only on those it has not met. It starts afresh when it is full."""
+    """A costly function of strings that runs only on those it has not met.
+
+    When it is full it forgets its later half: the frequent strings are among the first that it meets.
+    """
 
     def __init__(self, compute: Callable[[pa.Array], pa.Array], most_bytes: int = MEMO_BYTES) -> None:
         self._compute = compute
@@ -65,9 +68,12 @@ class Memo:
 
     def __call__(self, strings: pa.Array) -> pa.Array:
         """The result for each of some distinct strings."""
-        if self._index is None or self._index.strings.nbytes + self._results.nbytes > self._most_bytes:
+        if self._index is None:
             self._index, self._results = StringIndex(strings), self._compute(strings)
             return self._results
+        if self._index.strings.nbytes + self._results.nbytes > self._most_bytes:
+            half = len(self._results) // 2
+            self._index, self._results = StringIndex(self._index.strings[:half]), self._results[:half]
         positions = self._index.find(strings)
         if len(new := strings.filter(positions < 0)):
             positions[positions < 0] = len(self._results) + np.arange(len(new))

@@ -29,12 +29,15 @@ def cuts(texts: pa.Array, size: int) -> Iterable[slice]:
 
 def sliced(batches: Batches, size: int = MEGABYTE) -> Batches:
     """The batches cut by the bytes of their `text`, so that memory does not depend on how many rows Spark sends."""
-    return (batch[rows] for batch in batches for rows in cuts(batch["text"], size))
+    for batch in batches:
+        yield from (batch[rows] for rows in cuts(batch["text"], size))
+        pa.default_memory_pool().release_unused()
 
 
 def apply_sliced(kernel: Callable[[pa.Array], Columns], size: int, texts: pa.Array) -> pa.StructArray:
     """The columns that a kernel makes of the texts, computed slice by slice."""
-    return pa.concat_arrays([pa.record_batch(kernel(texts[rows])).to_struct_array() for rows in cuts(texts, size)])
+    slices = sliced(iter([pa.record_batch({"text": texts})]), size)
+    return pa.concat_arrays([pa.record_batch(kernel(part["text"])).to_struct_array() for part in slices])
 
 
 def run_starts(values: np.ndarray) -> np.ndarray:

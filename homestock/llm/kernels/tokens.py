@@ -90,7 +90,7 @@ def _is_plain_byte_level(definition: dict[str, Any]) -> bool:
 def write_segments(encoder: PerWorker, end_id: int, batches: Batches) -> Batches:
     """Turn a task's sorted documents into segments, each with the `offset` of its first id within this `part`."""
     part, offset = TaskContext.get().partitionId(), 0
-    for batch in sliced(batches, 4 * MEGABYTE):
+    for batch in sliced(batches, 2 * MEGABYTE):
         encoded = encoder.get().encode(batch["text"])
         for rows in cuts(batch["text"], SEGMENT_TEXT_BYTES):
             lengths = np.asarray(pc.list_value_length(encoded[rows]), np.int64)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from homestock.errors import DataError
-from homestock.llm.corpus import whole_text, with_text_columns
+from homestock.llm.corpus import map_texts, whole_text, with_text_columns
 from homestock.llm.kernels import bayes
 from homestock.llm.kernels.bayes import UNDETERMINED
 
@@ -39,7 +39,7 @@ def learn_languages(docs: DataFrame, hash_bits: int = HASH_BITS, smoothing: floa
     if not (languages := list(documents)):
         return LanguageProfiles([], np.empty(0), np.empty((1, 0)))
     bits = min(hash_bits, (MOST_CELLS // len(languages)).bit_length() - 1)
-    partial_counts = labelled.mapInArrow(partial(bayes.count_grams, languages, bits), "cell long, count long")
+    partial_counts = map_texts(labelled, partial(bayes.count_grams, languages, bits), "cell long, count long")
     cells = partial_counts.groupBy("cell").agg(F.sum("count").alias("count")).toArrow()
     counts = np.zeros((1 << bits, len(languages)))
     counts.flat[cells["cell"].to_numpy()] = cells["count"].to_numpy()

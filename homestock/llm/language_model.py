@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from homestock.llm.corpus import whole_text, with_text_columns
+from homestock.llm.corpus import map_texts, whole_text, with_text_columns
 from homestock.llm.kernels import maxent
 from homestock.llm.kernels.lookup import PerWorker
 from homestock.storage.workspace import materialize
@@ -54,7 +54,7 @@ def train_language_model(
     of at most `broadcast_tokens` frequent tokens are broadcast, and the others are joined.
     """
     texts = docs.select(whole_text().alias("text"))
-    counted = texts.mapInArrow(maxent.count_tokens, "token string, slot long, count long")
+    counted = map_texts(texts, maxent.count_tokens, "token string, slot long, count long")
     vocabulary = materialize(counted.groupBy("token", "slot").agg(F.sum("count").alias("count")), "vocabulary")
     slots = vocabulary.groupBy("slot").agg(F.sum("count").alias("tokens"), F.count("*").alias("kinds")).toArrow()
     tokens, kinds = slots["tokens"].to_numpy(), slots["kinds"].to_numpy()
@@ -89,7 +89,7 @@ def _most_frequent(vocabulary: DataFrame, limit: int) -> pa.Table:
 def _mixed_weights(texts: DataFrame, model: LanguageModel) -> np.ndarray:
     """The weights after one epoch. Updates are summed across the cluster, so one model's worth is collected."""
     schema = "first long, update binary"
-    updates = texts.mapInArrow(partial(maxent.descend, model.on_workers(maxent.OWN_CONTEXTS)), schema)
+    updates = map_texts(texts, partial(maxent.descend, model.on_workers(maxent.OWN_CONTEXTS)), schema)
     weights = model.weights.copy()
     for first, update in updates.repartition("first").mapInArrow(maxent.add_updates, schema).collect():
         block = np.frombuffer(update, np.float32).reshape(-1, maxent.WIDTH + 1)

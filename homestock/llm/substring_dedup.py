@@ -14,7 +14,7 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from homestock.llm.corpus import bind, identity, with_findings
+from homestock.llm.corpus import bind, identity, map_texts, with_findings
 from homestock.llm.kernels import phrases as kernel
 from homestock.operators.skew import join_summary, prefilter
 from homestock.storage.workspace import materialize
@@ -53,7 +53,7 @@ def repeated_ranges(docs: DataFrame, window: int, index_bytes: int = INDEX_BYTES
     # The last anchor is the window itself, which only equal phrases share.
     for anchor_bytes in sorted({max(window // 6, 1), window - window // 12, window}):
         cut = partial(kernel.cut_phrases, anchor_bytes, window)
-        phrases = materialize(pending.mapInArrow(cut, _PHRASES), "phrases")
+        phrases = materialize(map_texts(pending, cut, _PHRASES), "phrases")
         shared = materialize(_with_shared_anchor(phrases), "shared-phrases")
         dictionary = materialize(_dictionary(shared), "dictionary")
         copied = shared.join(dictionary.where("copies > 1"), ["anchor", "digest"], "left_semi")

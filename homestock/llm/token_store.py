@@ -14,7 +14,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from homestock.llm.corpus import sum_before, whole_text
+from homestock.llm.corpus import map_texts, sum_before, whole_text
 from homestock.llm.kernels import tokens
 from homestock.llm.kernels.lookup import PerWorker
 from homestock.operators.skew import prefilter
@@ -79,7 +79,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_file: str | Path, end_i
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     order = ["doc_id", F.xxhash64("text")]
     ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
-    segments = ordered.mapInArrow(partial(tokens.write_segments, encoder, end_id), _SEGMENTS)
+    segments = map_texts(ordered, partial(tokens.write_segments, encoder, end_id), _SEGMENTS)
     segments.write.options(**_ENVELOPE).parquet(f"{folder}/segments")
     written = spark.read.schema(_SEGMENTS).parquet(f"{folder}/segments")
     sizes = written.groupBy("part").agg(F.sum("n_tokens").alias("n_tokens"))

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from homestock.llm.calibration import binary_labels, calibrate, probability
-from homestock.llm.corpus import whole_text, with_text_columns
+from homestock.llm.corpus import map_texts, whole_text, with_text_columns
 from homestock.llm.kernels import abuse
 from homestock.llm.kernels.lexicon import DISTANCES, LONGEST_TERM, STEM
 from homestock.llm.kernels.lookup import PerWorker
@@ -88,7 +88,7 @@ def _telling_terms(examples: DataFrame, base_rate: float, most_terms: int) -> li
 
     Toxic uses count once per distinct context, so the copies of one toxic page don't turn all its words into terms.
     """
-    uses = examples.mapInArrow(abuse.count_words, "word string, context long, clean long")
+    uses = map_texts(examples, abuse.count_words, "word string, context long, clean long")
     words = uses.groupBy("word").agg(F.count_distinct("context").alias("toxic"), F.sum("clean").alias("clean"))
     lengths = f"filter(sequence({_SHORTEST_STEM}, {_LONGEST_STEM}), n -> n <= length(word))"
     forms = f"array_append(transform({lengths}, n -> left(word, n) || '{STEM}'), word)"

@@ -26,11 +26,11 @@ def test_cuts_cover_all_rows_and_keep_a_long_text_whole():
     assert cuts(texts[:0], 1000) == []
 
 
-@pytest.mark.parametrize(("most_bytes", "computed"), [(1000, ["a", "b", "c"]), (0, ["a", "b", "c", "a"])])
+@pytest.mark.parametrize(("most_bytes", "computed"), [(1000, ["a", "b", "c"]), (0, ["a", "b", "c", "b"])])
 def test_a_memo_computes_each_string_once_while_it_has_room(most_bytes, computed):
     seen = []
     memo = Memo(lambda strings: seen.extend(strings.to_pylist()) or pc.utf8_upper(strings), most_bytes)
-    assert [memo(pa.array(strings)).to_pylist() for strings in (["a", "b"], ["c", "a"])] == [["A", "B"], ["C", "A"]]
+    assert ["".join(memo(pa.array(list(letters))).to_pylist()) for letters in ("ab", "cab")] == ["AB", "CAB"]
     assert seen == computed
 
 
