@@ -9,13 +9,14 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from homestock.llm.kernels.text import MEGABYTE, Batches, Columns, apply_sliced
 from homestock.operators.skew import MOST_BROADCAST_KEYS
-from homestock.storage.workspace import materialize
+from homestock.storage.workspace import intermediate_folder, intermediates
 
+IDENTITY = "struct<doc_id: long, text_hash: long>"
 WORD = r"[^\x20\x09-\x0D]+"
 
 _BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 * MEGABYTE
@@ -28,7 +29,8 @@ def whole_text() -> Column:
 
 def identity() -> Column:
     """A key that tells documents apart even if ids are null or repeated. It sorts by id, with null first."""
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
+    # With the type that it has when read back from a table, a join needs no cast and can reuse a partitioning.
+    return F.struct("doc_id", F.xxhash64("text")).cast(IDENTITY)
 
 
 def bind(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -42,6 +44,15 @@ def sum_before(value: str, keys: Sequence[str], order: Sequence[str | Column]) -
     return F.coalesce(F.sum(value).over(earlier), F.lit(0))
 
 
+def distilled(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Store what `compute` returns, and remove the tables that it materialized on the way."""
+    folder = intermediate_folder(spark, "result")
+    with intermediates():
+        result = compute()
+        result.write.mode("append").parquet(folder)
+    return spark.read.schema(result.schema).parquet(folder)
+
+
 def _bound_batches(rows: DataFrame) -> None:
     """Give the session a smaller Arrow batch, unless it has chosen one. This affects memory only.
 
@@ -73,17 +84,17 @@ def with_text_columns(
 
 def with_findings(
     docs: DataFrame,
-    findings: DataFrame,
+    find: Callable[[], DataFrame],
     columns: Callable[[Column], Mapping[str, Column]],
     most_broadcast_keys: int = MOST_BROADCAST_KEYS,
 ) -> DataFrame:
-    """Add columns made from each document's row of `findings`, which is null for a document without one.
+    """Add columns made from each document's finding, which is null for a document without one.
 
-    `findings` has the `identity` of a document as `doc`, at most once. While their keys are few enough to broadcast,
+    `find` returns the findings, at most one for each `identity` in `doc`. While their keys are few enough to broadcast,
     only the documents with a finding are shuffled; otherwise all are.
     """
     name = "finding" + "_" * max(map(len, docs.columns))
-    finding, stored = F.col(name), materialize(findings, "findings")
+    finding, stored = F.col(name), distilled(docs.sparkSession, find)
     findings = stored.select(F.struct("*").alias(name)).hint("merge")
     if stored.count() <= most_broadcast_keys:
         keys, listed = F.broadcast(stored.select(F.xxhash64("doc").alias(name))), F.xxhash64(identity()) == finding

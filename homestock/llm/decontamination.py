@@ -69,13 +69,15 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule =
     nothing, on either side, and an empty benchmark flags nothing. Null and repeated ids and repeated rows are
     judged by their own text. Items that share an item_id, or have none, are reported as one.
     """
-    spans = F.struct("item_id", "first_token", "last_token")
-    findings = find_overlaps(docs, benchmark, rule).groupBy("doc").agg(F.collect_list(spans).alias("spans"))
+
+    def find() -> DataFrame:
+        spans = F.collect_list(F.struct("item_id", "first_token", "last_token")).alias("spans")
+        return find_overlaps(docs, benchmark, rule).groupBy("doc").agg(spans)
 
     def columns(finding: Column) -> dict[str, Column]:
         return {"contaminated": finding.isNotNull(), "overlaps": F.coalesce(F.sort_array(finding["spans"]), F.array())}
 
-    return with_findings(docs, findings, columns)
+    return with_findings(docs, find, columns)
 
 
 def find_overlaps(

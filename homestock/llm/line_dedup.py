@@ -35,6 +35,11 @@ def remove_repeated_lines(docs: DataFrame, shortest_run: int = SHORTEST_RUN) ->
     """
     if shortest_run < 1:
         raise ValueError("a run has at least one line")
+    return with_findings(docs, lambda: _later_lines(docs, shortest_run), _without_lines)
+
+
+def _later_lines(docs: DataFrame, shortest_run: int) -> DataFrame:
+    """Per `doc`, the sorted numbers of the `lines` that lie in a repeated run."""
     marks = materialize(fingerprints(docs, shortest_run), "line-fingerprints")
     repeated = marks.groupBy("fingerprint").count().where("count > 1").select("fingerprint")
     runs = materialize(_extend(join_summary(marks, repeated, "fingerprint"), shortest_run), "line-runs")
@@ -42,8 +47,7 @@ def remove_repeated_lines(docs: DataFrame, shortest_run: int = SHORTEST_RUN) ->
     firsts = runs.groupBy("fingerprint", "extension").agg(F.min("place").alias("first_place"))
     later = join_summary(runs, firsts, ["fingerprint", "extension"]).where("place > first_place")
     lines = later.selectExpr("place.doc", "explode(sequence(place.first_line, last_line)) AS line")
-    removed = lines.groupBy("doc").agg(F.sort_array(F.collect_set("line")).alias("lines"))
-    return with_findings(docs, removed, _without_lines)
+    return lines.groupBy("doc").agg(F.sort_array(F.collect_set("line")).alias("lines"))
 
 
 def fingerprints(docs: DataFrame, window: int) -> DataFrame:

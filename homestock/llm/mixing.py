@@ -119,7 +119,7 @@ def mix_sources(docs: DataFrame, recipe: Recipe) -> Mix:
 
 def _origin() -> Column:
     """The source as a key on which nulls join."""
-    return F.struct("source").alias("origin")
+    return F.struct("source").cast("struct<source: string>").alias("origin")
 
 
 def source_quotas(sized: DataFrame, recipe: Recipe) -> DataFrame:

@@ -14,7 +14,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from homestock.llm.corpus import with_text_columns
+from homestock.llm.corpus import distilled, with_text_columns
 from homestock.llm.kernels import minhash
 from homestock.operators.fence import fenced
 from homestock.operators.graph import least_reachable
@@ -51,6 +51,10 @@ def find_near_duplicates(
     hit_chance = (percent / 100) ** minhash.ROOT_DEPTH
     trees = 1 if hit_chance == 1 else math.ceil(math.log(miss_chance) / math.log1p(-hit_chance))
     texts = docs.selectExpr("bigint(doc_id) AS node", "text")
+    return distilled(docs.sparkSession, lambda: _components(texts, shingle_words, percent, trees))
+
+
+def _components(texts: DataFrame, shingle_words: int, percent: int, trees: int) -> DataFrame:
     schema = "n_shingles long, digest binary, labels array<struct<root: long, path: long>>"
     sketches = with_text_columns(texts, partial(minhash.sketch, shingle_words, trees), schema).drop("text")
     sketches = materialize(sketches, "sketches")

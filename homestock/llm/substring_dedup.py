@@ -14,7 +14,7 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from homestock.llm.corpus import bind, identity, map_texts, with_findings
+from homestock.llm.corpus import IDENTITY, bind, identity, map_texts, with_findings
 from homestock.llm.kernels import phrases as kernel
 from homestock.operators.skew import join_summary, prefilter
 from homestock.storage.workspace import materialize
@@ -23,9 +23,8 @@ SHORTEST_MATCH = 400
 # Building an index takes about a hundred times its text in memory.
 INDEX_BYTES = 1 << 19
 
-_DOC = "doc struct<doc_id: long, text_hash: long>"
-_PHRASES = f"{_DOC}, origin long, start long, length long, anchor long, digest long, recurs boolean"
-_RANGES = f"{_DOC}, start long, stop long"
+_PHRASES = f"doc {IDENTITY}, origin long, start long, length long, anchor long, digest long, recurs boolean"
+_RANGES = f"doc {IDENTITY}, start long, stop long"
 
 
 def remove_repeated_substrings(
@@ -42,8 +41,7 @@ def remove_repeated_substrings(
     """
     if shortest_match < 1:
         raise ValueError("a match has at least one byte")
-    ranges = repeated_ranges(docs, shortest_match, index_bytes)
-    return with_findings(docs, _merged(ranges), _without_spans)
+    return with_findings(docs, lambda: _merged(repeated_ranges(docs, shortest_match, index_bytes)), _without_spans)
 
 
 def repeated_ranges(docs: DataFrame, window: int, index_bytes: int = INDEX_BYTES) -> DataFrame:

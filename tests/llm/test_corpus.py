@@ -38,7 +38,7 @@ def test_a_memo_computes_each_string_once_while_it_has_room(most_bytes, computed
 def test_findings_reach_their_rows_with_and_without_a_broadcast(spark, most_broadcast_keys):
     docs = documents(spark, [(None, "hit"), (None, "miss"), (1, "hit"), (1, "hit"), (1, None)])
     findings = docs.where("text = 'hit'").select(identity().alias("doc"), F.lit(7).alias("value")).distinct()
-    result = with_findings(docs, findings, lambda found: {"lang": found["value"]}, most_broadcast_keys)
+    result = with_findings(docs, lambda: findings, lambda found: {"lang": found["value"]}, most_broadcast_keys)
     assert tuples(result, "text", "lang") == [("hit", 7)] * 3 + [("miss", None), (None, None)]
     assert result.columns == docs.columns
     assert_extras_untouched(result)
