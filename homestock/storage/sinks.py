@@ -31,7 +31,7 @@ def next_version(spark: SparkSession, folder: str, own_names: tuple[str, ...]) -
     if foreign := [name for name in current.names() if not name.startswith(own_names)]:
         raise DataError(f"{current.uri} is not an earlier output and won't be replaced: it holds {foreign[0]}")
     parent, _, name = current.absolute().rpartition("/")
-    drafts = TemporaryFolder(spark, parent, "draft")
+    drafts = TemporaryFolder(spark, parent, "_draft")
     try:
         yield (drafts / name).uri
         former = Location(spark, f"{parent}/{SUPERSEDED}/{name}-{datetime.now(UTC):%Y%m%dT%H%M%S.%f}")
