@@ -104,8 +104,8 @@ def combine(*parts):
 def run_sql(source, query):
     """The result of DuckDB SQL over the tables in `source`."""
     with duckdb.connect(config={"threads": 2}) as connection:
-        for name in FEEDS:
-            connection.execute(f"CREATE VIEW {name} AS FROM '{source}/{name}.parquet'")
+        for table in Path(source).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
         return connection.sql(query).to_arrow_table()
 
 
