@@ -29,6 +29,8 @@ MISS_CHANCE = 1e-5
 _REGION_SIZE = 4
 # A crowded root is sorted in independent runs of about this length.
 _RUN_LENGTH = 256
+# The 64-bit words into which a set is folded, to bound its difference from another.
+_PARITY_WORDS = 8
 
 
 def find_near_duplicates(
@@ -142,20 +144,32 @@ def _unsettled(forest: DataFrame, groups: DataFrame) -> DataFrame:
     return join_summary(crowded, divided, "root").select("node", "group").distinct()
 
 
-def _rare_shingle_candidates(sets: DataFrame, percent: int) -> DataFrame:
-    """Every pair from different groups that can be linked, by prefix filtering (Xiao et al., 2008).
+def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
+    """The rarest shingles of each set, of which any similar set must have one, with bounds on the intersection.
 
-    With each set ordered from rare to common, the first shingle that two similar sets share is among the first few
-    of both. Boilerplate is common and so yields no candidates, and pairs within a shingle's main group are not formed.
+    `shared` counts the set's shingles that another has too, and `rest` those from this one on, from rare to common.
+    `parity` folds the shared ones into bits, so two sets differ in at least as many shingles as their parities do.
     """
     entries = sets.selectExpr(
         "node", "group", "bigint(size(shingles)) AS size", "xxhash64(shingles) AS variant", "shingles"
     ).selectExpr("* EXCEPT (shingles)", "explode(shingles) AS shingle")
     shared = join_summary(entries, entries.groupBy("shingle").count().where("count > 1"), "shingle")
-    # The most that a set can have in common with another if this is the rarest shingle they share.
-    rest = F.rank().over(Window.partitionBy("node", "variant").orderBy(F.desc("count"), "shingle"))
-    prefixes = shared.withColumn("rest", rest.cast("long")).where(f"100 * rest >= {percent} * size")
-    prefixes = materialize(prefixes.select("shingle", "node", "group", "size", "rest"), "prefixes")
+    own = Window.partitionBy("node", "variant")
+    word, bit = F.pmod(F.shiftright("shingle", 6), _PARITY_WORDS), F.expr("shiftleft(1L, int(shingle & 63))")
+    bounds = {
+        "shared": F.count("*").over(own),
+        "rest": F.row_number().over(own.orderBy(F.desc("count"), "shingle")).cast("long"),
+        "parity": F.array(*(F.bit_xor(F.when(word == n, bit).otherwise(0)).over(own) for n in range(_PARITY_WORDS))),
+    }
+    return shared.withColumns(bounds).where(f"100 * rest >= {percent} * size").drop("count", "variant")
+
+
+def _rare_shingle_candidates(sets: DataFrame, percent: int) -> DataFrame:
+    """Every pair from different groups that can be linked, by prefix filtering (Xiao et al., 2008).
+
+    Boilerplate is common and so yields no candidates, and pairs within a shingle's main group are not formed.
+    """
+    prefixes = materialize(_prefixes(sets, percent), "prefixes")
     votes = prefixes.groupBy("shingle", "group").count().groupBy("shingle")
     mains = votes.agg(F.expr("max_by(group, struct(count, group)) AS main"), F.count("*").alias("groups"))
     disputed = join_summary(prefixes, mains.where("groups > 1"), "shingle").selectExpr("*", "group = main AS in_main")
@@ -163,9 +177,11 @@ def _rare_shingle_candidates(sets: DataFrame, percent: int) -> DataFrame:
     smaller = disputed.where(f"{100 + percent} * rest >= {2 * percent} * size")
     larger = disputed.selectExpr(
         "shingle",
-        "struct(node, group, size, rest) AS other",
+        "struct(node, group, size, shared, rest, parity) AS other",
         "explode(if(in_main, array(false), array(false, true))) AS in_main",
     )
-    possible = f"{100 + percent} * least(rest, other.rest) >= {percent} * (size + other.size)"
+    differing = " + ".join(f"bit_count(parity[{n}] ^ other.parity[{n}])" for n in range(_PARITY_WORDS))
+    most_common = f"least(rest, other.rest, (shared + other.shared - ({differing})) div 2)"
+    possible = f"{100 + percent} * {most_common} >= {percent} * (size + other.size)"
     pairs = smaller.join(larger, ["shingle", "in_main"])
     return _distinct_pairs(pairs.where(f"group != other.group AND size <= other.size AND {possible}"))
