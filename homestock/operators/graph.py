@@ -6,12 +6,14 @@ The pairs within a large group are never listed: one group may hold a third of t
 from __future__ import annotations
 
 from functools import partial
+from operator import call
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from homestock.kernels import graphs
 from homestock.operators.skew import join_summary, split_by_group_size
+from homestock.session import side_by_side
 from homestock.storage.workspace import intermediate_folder, materialize
 
 EDGES_PER_TASK = 1_000_000
@@ -71,10 +73,7 @@ def fill_from_neighbours(links: DataFrame, known: DataFrame, links_per_task: int
     Only a zone that exceeds this in a single layer is filled by one Spark job per step.
     """
     layer = [name for name in known.columns if name not in ("node", "value")]
-    links, known = materialize(links, "links"), materialize(known, "known-values")
-    members, recipients = neighbour_pools(links)
-    pools = members.withColumn("gives", F.lit(True)).union(recipients.withColumn("gives", F.lit(False)))
-    zoned = materialize(join_summary(pools, connected_zones(links), "node"), "zoned-pools")
+    zoned, known = side_by_side(call, [partial(_zoned_pools, links), partial(materialize, known, "known-values")])
     small, large = split_by_group_size(zoned, ["zone"], links_per_task)
 
     layers = max(known.select(*layer).distinct().count(), 1)
@@ -94,6 +93,14 @@ def fill_from_neighbours(links: DataFrame, known: DataFrame, links_per_task: int
     return filled.unionByName(_fill_stepwise(large, seeds.join(large, "node", "left_semi"), layer))
 
 
+def _zoned_pools(links: DataFrame) -> DataFrame:
+    """Each node's pools, whether it `gives` to or receives from each, and its `zone`."""
+    links = materialize(links, "links")
+    (members, recipients), zones = side_by_side(lambda find: find(links), [neighbour_pools, connected_zones])
+    pools = members.withColumn("gives", F.lit(True)).union(recipients.withColumn("gives", F.lit(False)))
+    return materialize(join_summary(pools, zones, "node"), "zoned-pools")
+
+
 def neighbour_pools(links: DataFrame, most_pools: int = MOST_POOLS) -> tuple[DataFrame, DataFrame]:
     """Cut every node's neighbourhood into disjoint pools; return (pool, node) for members and for recipients.
 

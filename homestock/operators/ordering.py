@@ -1,0 +1,46 @@
+"""A join whose result is already in sorted order."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+FEWEST_KEYS_PER_RANGE = 20_000
+_SAMPLES_PER_RANGE = 200
+
+
+def join_in_order(
+    rows: DataFrame, details: DataFrame, keys: Sequence[str], fewest_keys: int = FEWEST_KEYS_PER_RANGE
+) -> DataFrame:
+    """Left join rows with stored `details`, one for each key, and sort the result by the keys. Null keys match.
+
+    Both sides are dealt to the same ranges of the keys, so that the merge join is also the sort. The ranges come from
+    the keys of `details` alone: a join followed by `orderBy` would run twice, and shuffle the rows a second time.
+    """
+    count, key = details.count(), F.struct(*keys).cast(details.select(*keys).schema.toNullable())
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = max(min(tasks, math.ceil(count / fewest_keys)), 1)
+    bounds = _range_bounds(details.select(key.alias("_key")), count, ranges)
+    left, right = (_dealt(side.withColumn("_key", key), bounds, ranges) for side in (rows, details))
+    joined = left.join(right.drop(*keys).hint("merge"), ["_key", "_range"], "left")
+    return joined.sortWithinPartitions("_key").drop("_key", "_range")
+
+
+def _range_bounds(keys: DataFrame, count: int, ranges: int) -> Column:
+    """The first key of each range, from a sample that depends on the keys only and grows with the ranges only."""
+    sampled = F.pmod(F.xxhash64("_key"), max(count // (ranges * _SAMPLES_PER_RANGE), 1)) == 0
+    sample = keys.where(sampled).agg(F.sort_array(F.collect_list("_key")).alias("keys"))
+    firsts = f"transform(sequence(0L, {ranges - 1}), n -> get(keys, int(n * size(keys) div {ranges})))"
+    return sample.selectExpr(firsts).scalar()
+
+
+def _dealt(rows: DataFrame, bounds: Column, ranges: int) -> DataFrame:
+    """Send each row to the partition of its `_range`, which a binary search finds among the bounds."""
+    number, rows = F.col("_range"), rows.withColumn("_range", F.lit(0))
+    for bit in reversed(range((ranges - 1).bit_length())):
+        further = number + (1 << bit)
+        rows = rows.withColumn("_range", F.when(F.col("_key") >= F.get(bounds, further), further).otherwise(number))
+    return rows.repartitionById(ranges, "_range")
