@@ -18,6 +18,9 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
             "spark.log.level": "OFF",
+            # Some tests follow every stage task by task, and take away its input midway.
+            "spark.stage.maxConsecutiveAttempts": "100",
+            "spark.ui.liveUpdate.period": "0",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             # Far from UTC and with daylight saving, so that any dependence on the time zone shows.
