@@ -90,13 +90,15 @@ class Mix:
     def documents(self, docs: DataFrame) -> DataFrame:
         """The mix as whole rows of `docs`, one for each reading, ordered within each shard by their first block.
 
-        The one document of a source that its target cuts short is read if at least half of it is taken.
+        The one document of a source that its target cuts short is read if at least half of it is taken. Rows that
+        agree in id, text and source are all read as the one whose other columns sort first as JSON.
         """
         place = F.min_by(F.struct("shard", "position", "at"), "first_word").alias("place")
         readings = self.pieces.groupBy("row", "epoch").agg(F.sum("n_words").alias("taken"), place)
         readings = readings.join(self.rows, "row").where("2 * taken >= size").select("doc", "origin", "place.*")
         whole = docs.select(identity().alias("doc"), _origin(), F.struct("*").alias("columns"))
-        chosen = readings.join(whole.dropDuplicates(["doc", "origin"]), ["doc", "origin"])
+        one_row = F.min_by("columns", F.to_json(F.col("columns").dropFields("text"))).alias("columns")
+        chosen = readings.join(whole.groupBy("doc", "origin").agg(one_row), ["doc", "origin"])
         return chosen.repartition("shard").sortWithinPartitions("shard", "position", "at").select("columns.*")
 
 
