@@ -39,7 +39,7 @@ class StringIndex:
         self.extend(strings)
 
     def extend(self, strings: pa.Array) -> None:
-        """Append strings that are not listed yet."""
+        """Append strings that are not listed yet. This copies the whole list."""
         hashes = hash_strings(strings)
         order = np.argsort(hashes)
         places = np.searchsorted(self._hashes, hashes[order])
@@ -49,22 +49,27 @@ class StringIndex:
 
     def find(self, strings: pa.Array) -> np.ndarray:
         """The position of each string; -1 if it is not listed."""
+        positions = np.full(len(strings), -1)
         if not len(self.strings):
-            return np.full(len(strings), -1)
-        positions = self._positions.take(np.searchsorted(self._hashes, hash_strings(strings)), mode="clip")
+            return positions
+        # Searched in ascending order, each hash finds most of its path in the processor's cache.
+        order = np.argsort(hashes := hash_strings(strings))
+        positions[order] = self._positions.take(np.searchsorted(self._hashes, hashes[order]), mode="clip")
         return np.where(pc.equal(self.strings.take(positions), strings), positions, -1)
 
 
 class Memo:
-    """A costly function of strings that runs only on those it has not met.
+    """A costly function of strings that runs only on those it does not remember.
 
-    When it is full it forgets its later half: the frequent strings are among the first that it meets.
+    New results wait until they are an eighth of the known ones, because entering any copies them all. When it is full
+    it forgets its later half: the frequent strings are among the first that it meets.
     """
 
     def __init__(self, compute: Callable[[pa.Array], pa.Array], most_bytes: int = MEMO_BYTES) -> None:
         self._compute = compute
         self._most_bytes = most_bytes
         self._index = self._results = None
+        self._waiting: list[tuple[pa.Array, pa.Array]] = []
 
     def __call__(self, strings: pa.Array) -> pa.Array:
         """The result for each of some distinct strings."""
@@ -75,8 +80,18 @@ class Memo:
             half = len(self._results) // 2
             self._index, self._results = StringIndex(self._index.strings[:half]), self._results[:half]
         positions = self._index.find(strings)
-        if len(new := strings.filter(positions < 0)):
-            positions[positions < 0] = len(self._results) + np.arange(len(new))
-            self._results = pa.concat_arrays([self._results, self._compute(new)])
-            self._index.extend(new)
-        return self._results.take(positions)
+        is_new = positions < 0
+        known = self._results.take(positions[~is_new])
+        if not len(new := strings.filter(is_new)):
+            return known
+        self._remember(new, computed := self._compute(new))
+        positions[~is_new], positions[is_new] = np.arange(len(known)), np.arange(len(known), len(strings))
+        return pa.concat_arrays([known, computed]).take(positions)
+
+    def _remember(self, strings: pa.Array, results: pa.Array) -> None:
+        self._waiting.append((strings, results))
+        if 8 * sum(waiting.nbytes for waiting, _ in self._waiting) >= self._index.strings.nbytes:
+            strings, results = map(pa.concat_arrays, zip(*self._waiting, strict=True))
+            _, firsts = np.unique(pc.dictionary_encode(strings).indices, return_index=True)
+            self._results, self._waiting = pa.concat_arrays([self._results, results.take(firsts)]), []
+            self._index.extend(strings.take(firsts))

@@ -34,6 +34,14 @@ def test_a_memo_computes_each_string_once_while_it_has_room(most_bytes, computed
     assert seen == computed
 
 
+@pytest.mark.parametrize("most_bytes", [0, 3000, 100_000])
+def test_a_memo_stays_right_while_results_wait_and_are_forgotten(most_bytes):
+    chance, memo = np.random.default_rng(0), Memo(pc.utf8_reverse, most_bytes)
+    for size in [200, *chance.integers(0, 30, 300)]:
+        strings = [str(number) for number in chance.choice(600, size, replace=False)]
+        assert memo(pa.array(strings, pa.string())).to_pylist() == [string[::-1] for string in strings]
+
+
 @pytest.mark.parametrize("most_broadcast_keys", [0, 10])
 def test_findings_reach_their_rows_with_and_without_a_broadcast(spark, most_broadcast_keys):
     docs = documents(spark, [(None, "hit"), (None, "miss"), (1, "hit"), (1, "hit"), (1, None)])
