@@ -43,6 +43,7 @@ LEARNING_RATES = (0.5, 0.1, 0.5)
 SLICE_BYTES = 4 * MEGABYTE
 _STEP_TOKENS = 2048
 _BLOCK_ROWS = 512
+_PAIR_COLUMNS = np.tile(np.arange(WIDTH // 2), _STEP_TOKENS)
 
 
 def split_tokens(texts: pa.Array) -> Words:
@@ -76,6 +77,11 @@ def count_tokens(batches: Batches) -> Batches:
         yield pa.record_batch({"token": tokens, "slot": shared_slots(tokens), "count": np.bincount(codes)})
 
 
+def _across(values: np.ndarray) -> np.ndarray:
+    """A row of copies of each value. Rows this short are much faster to fill than to broadcast over."""
+    return values.repeat(WIDTH).reshape(-1, WIDTH)
+
+
 class Choice(NamedTuple):
     """One softmax for some tokens: its unigram `logits`, the weight `rows` of each feature, and the true `outcomes`."""
 
@@ -85,8 +91,11 @@ class Choice(NamedTuple):
 
     def chances(self, weights: np.ndarray) -> np.ndarray:
         """The probability of every outcome for each token."""
-        odds = np.exp(sum((weights.take(rows, axis=0) for rows in self.rows), self.logits))
-        odds /= (odds @ np.ones(WIDTH, np.float32))[:, None]
+        odds = self.logits.copy()
+        for rows in self.rows:
+            odds += weights.take(rows, axis=0)
+        np.exp(odds, out=odds)
+        odds /= _across(odds @ np.ones(WIDTH, np.float32))
         return odds
 
     def cells(self) -> np.ndarray:
@@ -101,7 +110,7 @@ class Model:
         self.index, self.counts, self.weights = StringIndex(tokens), np.append(counts, 0), weights
         self.shares = shares
         by_class = np.maximum(shares.reshape(WIDTH, WIDTH), 1e-30)
-        self._class_logits = np.log(by_class.sum(axis=1), dtype=np.float32)
+        self._class_logits = np.tile(np.log(by_class.sum(axis=1), dtype=np.float32), (_STEP_TOKENS, 1))
         self._slot_logits = np.log(by_class / by_class.sum(axis=1, keepdims=True), dtype=np.float32)
 
     def read(self, texts: pa.Array) -> tuple[Words, np.ndarray]:
@@ -129,7 +138,7 @@ class Model:
             contexts = [mix(sum(history[back] * (2 * back + 1) for back in feature)) for feature in FEATURES]
             in_class = [context + classes.astype(np.uint64) for context in contexts]
             yield (
-                Choice(self._class_logits, rows(contexts, 0), classes),
+                Choice(self._class_logits[: len(at)], rows(contexts, 0), classes),
                 Choice(self._slot_logits.take(classes, axis=0), rows(in_class, len(FEATURES)), slots),
             )
 
@@ -148,9 +157,10 @@ def descend(shared: PerWorker, batches: Batches) -> Batches:
             for choice in choices:
                 _step(weights, visits, choice)
     if weights is not None:
-        update = np.column_stack([(weights - model.weights) * visits[:, None], visits]).astype(np.float32)
-        for first in range(0, len(update), _BLOCK_ROWS):
-            yield pa.record_batch({"first": [first], "update": [update[first : first + _BLOCK_ROWS].tobytes()]})
+        for first in range(0, len(weights), _BLOCK_ROWS):
+            rows = slice(first, first + _BLOCK_ROWS)
+            update = np.column_stack([(weights[rows] - model.weights[rows]) * visits[rows, None], visits[rows]])
+            yield pa.record_batch({"first": [first], "update": [update.astype(np.float32).tobytes()]})
 
 
 def _step(weights: np.ndarray, visits: np.ndarray, choice: Choice) -> None:
@@ -163,9 +173,10 @@ def _step(weights: np.ndarray, visits: np.ndarray, choice: Choice) -> None:
         # A row slows down as it is seen more often, and its many tokens within one step must not overshoot together.
         pace = (-1 / (np.sqrt(after + 8) / rate + (after - before) / 2)).astype(np.float32)
         # Added as pairs of floats, which halves the cost of the scatter.
-        cells = rows[:, None] * (WIDTH // 2) + np.arange(WIDTH // 2)
-        change = gradient * pace[:, None]
-        np.add.at(weights.view(np.complex64).ravel(), cells.ravel(), change.view(np.complex64).ravel())
+        cells = (rows * (WIDTH // 2)).repeat(WIDTH // 2)
+        cells += _PAIR_COLUMNS[: len(cells)]
+        change = gradient * _across(pace)
+        np.add.at(weights.view(np.complex64).ravel(), cells, change.view(np.complex64).ravel())
 
 
 def add_updates(batches: Batches) -> Batches:
