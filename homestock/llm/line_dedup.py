@@ -1,7 +1,8 @@
 """Deleting repeated runs of lines, found by winnowing.
 
 Winnowing (Schleimer, Wilkerson and Aiken, 2003) keeps the least line hash of every window of lines. Equal windows
-have equal minima, so every repeated run of a window's length shares a fingerprint with its first occurrence.
+have equal minima, so every repeated run of a window's length shares a fingerprint with its first occurrence. A line
+can be a whole paragraph, so narrower windows are winnowed too wherever they hold enough words.
 """
 
 from __future__ import annotations
@@ -9,22 +10,30 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from homestock.llm.corpus import bind, identity, with_findings
+from homestock.llm.corpus import WORD, bind, identity, with_findings
 from homestock.operators.fence import fenced
 from homestock.operators.skew import join_summary
 from homestock.storage.workspace import materialize
 
+# A run is a passage if it has this many lines, or this many words in however few lines.
 SHORTEST_RUN = 3
+PASSAGE_WORDS = 50
 
-_FILLED_LINES = r"""
+_FILLED_LINES = rf"""
     filter(
-        transform(split(text, '\n'), (line, number) -> struct(number, xxhash64(btrim(line, ' \t\r')) AS hash)),
+        transform(split(text, '\n'), (line, number) -> struct(
+            number, xxhash64(btrim(line, ' \t\r')) AS hash, regexp_count(line, r'{WORD}') AS words)),
         line -> line.hash != xxhash64(''))
 """
 
 
-def remove_repeated_lines(docs: DataFrame, shortest_run: int = SHORTEST_RUN) -> DataFrame:
-    """Delete every run of `shortest_run` or more lines that also starts at an earlier place in the corpus.
+def remove_repeated_lines(
+    docs: DataFrame, shortest_run: int = SHORTEST_RUN, passage_words: int = PASSAGE_WORDS
+) -> DataFrame:
+    """Delete every passage that also starts at an earlier place in the corpus.
+
+    A passage is a run of whole lines with at least `shortest_run` lines or at least `passage_words` words, which lie
+    between ASCII white space. A repeat that is short in both ways, such as a heading, stays.
 
     Returns the rows with the cleaned `text`, the former `n_lines`, and `removed_lines`, numbered from 0. Earlier
     means a lower doc_id, then a lower line, so the first occurrence of a line always stays. Lines are compared
@@ -35,14 +44,14 @@ def remove_repeated_lines(docs: DataFrame, shortest_run: int = SHORTEST_RUN) ->
     """
     if shortest_run < 1:
         raise ValueError("a run has at least one line")
-    return with_findings(docs, lambda: _later_lines(docs, shortest_run), _without_lines)
+    return with_findings(docs, lambda: _later_lines(docs, shortest_run, passage_words), _without_lines)
 
 
-def _later_lines(docs: DataFrame, shortest_run: int) -> DataFrame:
+def _later_lines(docs: DataFrame, shortest_run: int, passage_words: int) -> DataFrame:
     """Per `doc`, the sorted numbers of the `lines` that lie in a repeated run."""
-    marks = materialize(fingerprints(docs, shortest_run), "line-fingerprints")
+    marks = materialize(fingerprints(docs, shortest_run, passage_words), "line-fingerprints")
     repeated = marks.groupBy("fingerprint").count().where("count > 1").select("fingerprint")
-    runs = materialize(_extend(join_summary(marks, repeated, "fingerprint"), shortest_run), "line-runs")
+    runs = materialize(_extend(join_summary(marks, repeated, "fingerprint"), shortest_run, passage_words), "line-runs")
     # Each place meets only the first of its kind, so a footer in a third of the corpus costs its size, not the square.
     firsts = runs.groupBy("fingerprint", "extension").agg(F.min("place").alias("first_place"))
     later = join_summary(runs, firsts, ["fingerprint", "extension"]).where("place > first_place")
@@ -50,20 +59,28 @@ def _later_lines(docs: DataFrame, shortest_run: int) -> DataFrame:
     return lines.groupBy("doc").agg(F.sort_array(F.collect_set("line")).alias("lines"))
 
 
-def fingerprints(docs: DataFrame, window: int) -> DataFrame:
-    """The leftmost least hash of each window of lines, with the lines `around` it that share a window with it."""
+def _passages(lines: str, window: int, passage_words: int) -> str:
+    """SQL for the `start` and `run` of every passage of up to `window` lines in an array that is not empty."""
+    widths = f"sequence(1, least({window}, size({lines}) - start + 1))"
+    runs = f"transform({widths}, width -> struct(start, slice({lines}, start, width) AS run))"
+    words = "aggregate(one.run, 0, (total, line) -> total + line.words)"
+    passages = f"filter({runs}, one -> size(one.run) = {window} OR {words} >= {passage_words})"
+    return f"flatten(transform(sequence(1, size({lines})), start -> {passages}))"
+
+
+def fingerprints(docs: DataFrame, window: int, passage_words: int = PASSAGE_WORDS) -> DataFrame:
+    """The leftmost least hash of each passage of up to `window` lines, with the lines `around` it within a window."""
     lined = fenced(docs.select(identity().alias("doc"), F.expr(_FILLED_LINES).alias("lines")))
-    hashes = f"slice(lines, start, {window}).hash"
-    minimum = f"start - 1 + int(array_position({hashes}, array_min({hashes})))"
-    minima = f"array_distinct(transform(sequence(1, size(lines) - {window} + 1), start -> {minimum}))"
+    minimum = "passage.start - 1 + int(array_position(passage.run.hash, array_min(passage.run.hash)))"
+    minima = f"array_distinct(transform({_passages('lines', window, passage_words)}, passage -> {minimum}))"
     around = f"slice(lines, greatest(at - {window} + 1, 1), least(at, {window}) + {window} - 1)"
     marks = f"transform({minima}, at -> struct(element_at(lines, at).hash AS fingerprint, {around} AS around))"
-    return lined.where(F.size("lines") >= window).selectExpr("doc", f"inline({marks})")
+    return lined.where(F.size("lines") > 0).selectExpr("doc", f"inline({marks})")
 
 
-def _extend(marks: DataFrame, window: int) -> DataFrame:
-    """Extend each fingerprint to a window in every split between left and right; longer runs are chains of these."""
-    extensions = f"transform(sequence(1, size(around) - {window} + 1), start -> slice(around, start, {window}))"
+def _extend(marks: DataFrame, window: int, passage_words: int) -> DataFrame:
+    """Extend each fingerprint to every passage around it whose least hash it is; longer runs are chains of these."""
+    extensions = f"filter({_passages('around', window, passage_words)}.run, run -> array_min(run.hash) = fingerprint)"
     return marks.selectExpr("doc", "fingerprint", f"explode({extensions}) AS run").selectExpr(
         "fingerprint",
         "xxhash64(run.hash) AS extension",

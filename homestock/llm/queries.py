@@ -43,7 +43,7 @@ def store_tokens(docs: DataFrame, target: str | None = None, tokenizer_dir: str
 
 
 def deduplicated_lines(spark: SparkSession, source: str) -> DataFrame:
-    """Every text without the runs of three or more lines that came earlier in the corpus."""
+    """Every text without the runs of lines, of at least three lines or 50 words, that came earlier in the corpus."""
     cleaned = remove_repeated_lines(read_table(spark, source))
     return cleaned.selectExpr("doc_id", "n_lines", "bigint(size(removed_lines)) AS n_removed", "removed_lines", "text")
 

@@ -6,20 +6,30 @@ import pytest
 
 from homestock.llm import queries
 from homestock.llm.line_dedup import fingerprints, remove_repeated_lines
-from tests.llm.support import ODD_TEXTS, assert_extras_untouched, by_id, documents, numbered, prose, sample_rows
+from tests.llm.support import (
+    ODD_TEXTS,
+    assert_extras_untouched,
+    by_id,
+    documents,
+    numbered,
+    prose,
+    sample_rows,
+    words_of,
+)
 from tests.support import tuples
 
 
-def brute_force(texts, run):
+def brute_force(texts, run, words=50):
     seen, results = set(), {}
     for doc_id, text in sorted(texts.items()):
         lines, removed = (text or "").split("\n"), set()
         filled = [(number, line.strip(" \t\r")) for number, line in enumerate(lines) if line.strip(" \t\r")]
-        for start in range(len(filled) - run + 1):
-            numbers, window = zip(*filled[start : start + run], strict=True)
-            if window in seen:
-                removed.update(range(numbers[0], numbers[-1] + 1))
-            seen.add(window)
+        for start in range(len(filled)):
+            for stop in range(start + 1, min(start + run, len(filled)) + 1):
+                numbers, window = zip(*filled[start:stop], strict=True)
+                if window in seen and (len(window) == run or len(words_of(" ".join(window))) >= words):
+                    removed.update(range(numbers[0], numbers[-1] + 1))
+                seen.add(window)
         results[doc_id] = text and "\n".join(line for n, line in enumerate(lines) if n not in removed), sorted(removed)
     return results
 
@@ -41,6 +51,30 @@ def test_matches_brute_force_on_the_sample_corpus(spark, corpus):
     assert outcome(queries.deduplicated_lines(spark, corpus)) == brute_force(texts, 3)
 
 
+@pytest.mark.parametrize("run", [3, 5])
+def test_matches_brute_force_on_lines_of_mixed_lengths(spark, run):
+    chance = random.Random(run)
+    lines = ["", *(prose(length, length) for length in (1, 2, 12, 24, 25, 26, 49, 50))]
+    texts = ["\n".join(chance.choices(lines, k=chance.randrange(9))) for _ in range(100)]
+    assert outcome(remove_repeated_lines(numbered(spark, texts), run)) == brute_force(dict(enumerate(texts)), run)
+
+
+def test_a_copy_of_a_one_line_text_is_emptied(spark):
+    line = prose(0, 2000)
+    assert outcome(remove_repeated_lines(numbered(spark, [line, line]))) == {0: (line, []), 1: ("", [0])}
+
+
+def test_a_paragraph_shared_by_different_texts_stays_only_in_the_first(spark):
+    texts = [f"a\n{prose(0, 60)}\nb", f"c\nd\n{prose(0, 60)}\ne"]
+    assert outcome(remove_repeated_lines(numbered(spark, texts))) == {0: (texts[0], []), 1: ("c\nd\ne", [2])}
+
+
+def test_the_words_of_two_lines_count_together(spark):
+    enough, too_few = f"{prose(0, 25)}\n\n{prose(1, 25)}", f"{prose(2, 25)}\n\n{prose(3, 24)}"
+    result = outcome(remove_repeated_lines(numbered(spark, [enough, too_few] * 2)))
+    assert result == {0: (enough, []), 1: (too_few, []), 2: ("", [0, 1, 2]), 3: (too_few, [])}
+
+
 def test_a_very_long_text_loses_its_repeated_half(spark):
     half = "\n".join(map(str, range(40_000)))
     assert remove_repeated_lines(numbered(spark, [f"{half}\n{half}"])).first().text == half
