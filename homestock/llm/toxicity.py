@@ -22,15 +22,11 @@ from homestock.llm.corpus import map_texts, whole_text, with_text_columns
 from homestock.llm.kernels import abuse
 from homestock.llm.kernels.lexicon import DISTANCES, LONGEST_TERM, STEM
 from homestock.llm.kernels.lookup import PerWorker
-from homestock.operators.skew import MOST_BROADCAST_KEYS
+from homestock.operators.skew import MOST_BROADCAST_KEYS, having_keys
 from homestock.storage.workspace import intermediates, materialize
 
 Count = TypeVar("Count", Column, float)
 
-# The model is collected and broadcast. It holds the surest terms and the commonest harmless words, up to these numbers.
-MOST_TERMS = 5_000
-MOST_HARMLESS_WORDS = 100_000
-
 _SHORTEST_STEM, _LONGEST_STEM = 4, 10
 # What holds before any label is seen: the weight at each distance, worth two examples, and the curve.
 _PRIOR_WEIGHTS, _PRIOR_EXAMPLES = (1.0, 0.8, 0.6), 2
@@ -55,13 +51,12 @@ def from_lexicon(terms: Iterable[str]) -> ToxicityModel:
     return ToxicityModel(terms, np.tile(_PRIOR_WEIGHTS, (len(terms), 1)))
 
 
-def learn_toxicity(
-    docs: DataFrame, labels: DataFrame, known_terms: Iterable[str] = (), most_terms: int = MOST_TERMS
-) -> ToxicityModel:
+def learn_toxicity(docs: DataFrame, labels: DataFrame, known_terms: Iterable[str] = ()) -> ToxicityModel:
     """Learn from all documents whose `labels.toxic` is 0 or 1.
 
-    The lexicon is `known_terms` and the `most_terms` words and stems that most surely mark toxic texts. Unless both
-    labels occur there is nothing to learn, and the result is that of `from_lexicon`.
+    The lexicon is `known_terms` and every word and stem that surely marks toxic texts. The model holds all of them and
+    all their harmless look-alikes, and is collected and broadcast. Unless both labels occur there is nothing to learn,
+    and the result is that of `from_lexicon`.
     """
     with intermediates():
         labels = materialize(binary_labels(labels, "toxic").join(docs.select("doc_id"), "doc_id", "semi"), "labels")
@@ -70,12 +65,12 @@ def learn_toxicity(
             return from_lexicon(known_terms)
         labels = F.broadcast(labels) if count <= MOST_BROADCAST_KEYS else labels
         examples = docs.select("doc_id", whole_text().alias("text")).join(labels, "doc_id").drop("doc_id")
-        model = from_lexicon([*known_terms, *_telling_terms(examples, base_rate, most_terms)])
+        model = from_lexicon([*known_terms, *_telling_terms(examples, base_rate)])
         scanned = _with_matches(examples, model).withColumn("row", F.monotonically_increasing_id())
         scanned = materialize(scanned.select("row", "label", "n_tokens", "matches"), "matches")
         matches = scanned.select("row", "label", F.inline("matches"))
         harmless = materialize(_harmless_words(matches), "harmless-words")
-        matches = matches.join(F.broadcast(harmless), "word", "left_anti")
+        matches = having_keys(matches, harmless, how="left_anti")
         weights = _term_weights(matches, model.terms, base_rate)
         model = ToxicityModel(model.terms, weights, tuple(harmless.toArrow()["word"].to_pylist()))
         evidence = scanned.drop("matches").join(_evidence(matches, model), "row", "left").fillna(0, "evidence")
@@ -83,7 +78,7 @@ def learn_toxicity(
     return replace(model, curve=tuple(curve))
 
 
-def _telling_terms(examples: DataFrame, base_rate: float, most_terms: int) -> list[str]:
+def _telling_terms(examples: DataFrame, base_rate: float) -> list[str]:
     """Words and stems whose texts are, with confidence, nearer to all toxic than to the usual share.
 
     Toxic uses count once per distinct context, so the copies of one toxic page don't turn all its words into terms.
@@ -97,7 +92,8 @@ def _telling_terms(examples: DataFrame, base_rate: float, most_terms: int) -> li
     # A stem must stand for several words.
     terms = terms.where(f"length(term) <= {LONGEST_TERM} AND (NOT endswith(term, '{STEM}') OR toxic > 2 * commonest)")
     share, needed = _least_share(F.col("toxic"), F.col("clean")), (1 + base_rate) / 2
-    surest = terms.where(share > needed).orderBy(share.desc(), F.length("term").desc(), "term").limit(most_terms)
+    # Stored first, because a sort reads its input twice.
+    surest = materialize(terms.where(share > needed), "terms").orderBy(share.desc(), F.length("term").desc(), "term")
     chosen, explained = {}, defaultdict(int)
     for term, *counts in surest.select("term", "toxic", "clean").collect():
         stems = [term[:length] + STEM for length in range(_SHORTEST_STEM, len(term) + 1)]
@@ -118,8 +114,7 @@ def _harmless_words(matches: DataFrame) -> DataFrame:
     """The matched words that occur in several clean texts, and in more clean than toxic ones."""
     uses = matches.where(F.length("word") <= 2 * LONGEST_TERM).select("word", "row", "label").distinct()
     counts = uses.groupBy("word").agg(F.expr("count_if(label = 0) AS clean"), F.sum("label").alias("toxic"))
-    ordinary = counts.where("clean > greatest(toxic, 1)")
-    return ordinary.orderBy(F.desc("clean"), "word").limit(MOST_HARMLESS_WORDS).select("word")
+    return counts.where("clean > greatest(toxic, 1)").select("word")
 
 
 def _term_weights(matches: DataFrame, terms: list[str], base_rate: float) -> np.ndarray:

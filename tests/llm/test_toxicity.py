@@ -1,6 +1,8 @@
 """Fuzzy lexicon search, contexts and learned scores. The insults and their misspellings are made up for the tests."""
 
 import zlib
+from itertools import islice, product
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +28,10 @@ def scores(spark, texts, model=LEXICON):
     return [score for _, score in tuples(score_toxicity(numbered(spark, texts), model), "doc_id", "score")]
 
 
+def four_letter_words(count):
+    return list(map("".join, islice(product(ascii_lowercase, repeat=4), count)))
+
+
 def distance(term, word):
     row = list(range(len(word) + 1))
     for letter in term.removesuffix("*"):
@@ -97,6 +103,23 @@ def test_learning_finds_the_term_and_discounts_look_alikes_and_copies(spark):
     assert min(term, misspelled) > 0.5 > look_alike
 
 
+def test_every_telling_word_becomes_a_term_however_many_there_are(spark):
+    words = four_letter_words(5_100)
+    toxic = [" ".join(np.random.default_rng(n).permutation(words)) for n in range(10)]
+    known = labels(spark, [(n, int(n < 10)) for n in range(50)])
+    model = learn_toxicity(numbered(spark, toxic + ["good morning"] * 40), known)
+    assert len(model.terms) == len(words)
+    assert score_toxicity(numbered(spark, words), model).where("evidence > 0").count() == len(words)
+
+
+def test_every_harmless_look_alike_is_exempt_however_many_there_are(spark):
+    clean = " ".join(f"dunder{ending}" for ending in four_letter_words(100_100))
+    known = labels(spark, [(0, 1), (1, 0), (2, 0)])
+    model = learn_toxicity(numbered(spark, ["dunderheads", clean, clean]), known, known_terms=["dunder*"])
+    matches = score_toxicity(numbered(spark, [f"{clean} dunderheads"]), model).first().matches
+    assert [match.word for match in matches] == ["dunderheads"]
+
+
 def test_odd_texts_labels_ids_and_columns(spark):
     rows = [(None, "nitwit"), (1, "nitwit"), (1, "nitwit"), *enumerate(ODD_TEXTS, 2)]
     docs = documents(spark, rows).withColumn("score", F.lit("x"))
