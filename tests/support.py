@@ -29,14 +29,18 @@ moment = datetime.fromisoformat
 
 @contextmanager
 def configured(spark, settings):
-    """Apply session settings that are otherwise at their defaults."""
+    """Apply session settings, and afterwards restore what they were."""
+    before = {name: spark.conf.get(name, None) for name in settings}
     for name, value in settings.items():
         spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in settings:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def arrow_table(columns, rows):
