@@ -16,8 +16,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from homestock.errors import DataError
+from homestock.plans.archive import load_archive, read_archive
 from homestock.plans.fact import read_fact
-from homestock.plans.warehouse import load_table, publish_lake, rebuild_models
+from homestock.plans.releases import expire_releases, read_release, roll_back_release
+from homestock.plans.warehouse import attach_outputs, load_table, publish_lake, rebuild_models
 from homestock.reports import distribution, wealth
 from homestock.session import build_session
 from homestock.settings import Settings
@@ -93,9 +95,13 @@ def jobs() -> dict[str, Command]:
     return found
 
 
+def _parser_of(kind: type) -> Callable[[str], object]:
+    return date.fromisoformat if kind is date else kind
+
+
 def _add_option(parser: argparse.ArgumentParser, name: str, hint: typing.Any, default: object) -> None:
     kind = next(iter(typing.get_args(hint)), hint)
-    reading = {"action": "store_true"} if kind is bool else {"type": date.fromisoformat if kind is date else kind}
+    reading = {"action": "store_true"} if kind is bool else {"type": _parser_of(kind)}
     if typing.get_origin(hint) is tuple or typing.get_origin(hint) is Sequence:
         reading["nargs"] = "+"
     parser.add_argument(f"--{name.replace('_', '-')}", default=argparse.SUPPRESS, help=f"default: {default}", **reading)
@@ -113,7 +119,7 @@ def build_parser(program: str, purpose: str, commands: Iterable[Command]) -> arg
         options.add_argument("--output", help="store the result here as Parquet instead of showing its first rows")
         for name, parameter in list(inspect.signature(command).parameters.items())[1:]:
             if parameter.default is inspect.Parameter.empty:
-                options.add_argument(name, choices=_CHOICES.get(name))
+                options.add_argument(name, type=_parser_of(hints[name]), choices=_CHOICES.get(name))
             elif name == "target" and "database" in hints:
                 # Catalog tables must not point into a folder that ends with this application.
                 options.add_argument("--target", required=True)
@@ -128,7 +134,9 @@ def build_parser(program: str, purpose: str, commands: Iterable[Command]) -> arg
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run a job, or one of the commands that work on stored results."""
-    commands = (publish, load_table, rebuild_models, report, follow, *jobs().values())
+    on_outputs = (publish, load_table, rebuild_models, attach_outputs, report, follow)
+    on_stores = (read_release, roll_back_release, expire_releases, load_archive, read_archive)
+    commands = (*on_outputs, *on_stores, *jobs().values())
     return run(build_parser("homestock", "Home wealth per ZIP code and month, on Spark.", commands), argv)
 
 

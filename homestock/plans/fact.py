@@ -14,6 +14,7 @@ from homestock.settings import CONDO, DEFAULTS, HOUSE, RENT, Settings
 from homestock.sources.feeds import Feeds, check_tables, read_feeds
 from homestock.sources.landing import Landing
 from homestock.sources.schemas import ddl
+from homestock.storage.published import current_files
 from homestock.storage.sinks import replace_folder
 from homestock.storage.workspace import intermediates, output_folder
 
@@ -90,8 +91,8 @@ def write_fact(feeds: Feeds, target: str, settings: Settings = DEFAULTS) -> Data
 
 
 def read_fact(spark: SparkSession, folder: str) -> DataFrame:
-    """A fact table stored by `write_fact`."""
-    return spark.read.schema(ddl(FACT_COLUMNS)).parquet(folder)
+    """A fact table stored by `write_fact` or by a refresh."""
+    return spark.read.schema(ddl(FACT_COLUMNS)).parquet(current_files(spark, folder))
 
 
 def check_grain(fact: DataFrame) -> None:
@@ -117,10 +118,11 @@ def build_fact_from_landing(
     target: str | None = None,
     settings: Settings = DEFAULTS,
     quoted_line_breaks: bool = False,
+    allow_empty: tuple[str, ...] = (),
 ) -> DataFrame:
     """The main job on a landing folder, in which each feed has its publisher's own text format."""
     with intermediates():
-        feeds = Landing(spark, source, quoted_line_breaks).stage()
+        feeds = Landing(spark, source, quoted_line_breaks, allow_empty).stage()
         return write_fact(feeds, output_folder(spark, target, "fact"), settings)
 
 

@@ -17,7 +17,7 @@ from homestock.sources.delimited_files import CATALOGUES, LOOKUPS, combined_entr
 from homestock.sources.feeds import Feeds, read_feeds
 from homestock.sources.observation_files import OK, READING_COLUMNS, accepted_lines, judge_lines
 from homestock.storage.sinks import replace_folder
-from homestock.storage.workspace import output_folder
+from homestock.storage.workspace import materialize, output_folder
 
 
 def delivered_files(feeds: Feeds, *names: str) -> DataFrame:
@@ -31,19 +31,21 @@ def delivered_readings(feeds: Feeds) -> DataFrame:
 
 
 def crosswalk_files(feeds: Feeds) -> DataFrame:
-    """The delivery's crosswalk files, with the crosswalk_type of their folder."""
-    return delivered_files(feeds, "crosswalk").withColumn("crosswalk_type", to_integer(_folder("type")))
+    """The delivery's crosswalk files, parsed, with the crosswalk_type of their folder."""
+    files = delivered_files(feeds, "crosswalk").withColumn("crosswalk_type", to_integer(_folder("type")))
+    return json_files.CROSSWALK.parse(files)
 
 
 def survey_files(feeds: Feeds) -> DataFrame:
-    """The delivery's household survey files, with the geo_level and survey_year of their folders."""
+    """The delivery's household survey files, parsed, with the geo_level and survey_year of their folders."""
     folders = {"geo_level": _folder("level"), "survey_year": to_integer(_folder("year"))}
-    return delivered_files(feeds, "acs").withColumns(folders)
+    return json_files.SURVEY.parse(delivered_files(feeds, "acs").withColumns(folders))
 
 
 def price_index_files(feeds: Feeds) -> DataFrame:
-    """The delivery's price-index files, with the series_id of their folder."""
-    return delivered_files(feeds, "price_index").withColumn("series_id", _folder("series"))
+    """The delivery's price-index files, parsed, with the series_id of their folder."""
+    files = delivered_files(feeds, "price_index").withColumn("series_id", _folder("series"))
+    return json_files.PRICE_INDEX.parse(files)
 
 
 def _folder(name: str) -> Column:
@@ -78,23 +80,23 @@ def ingest_observation_files(spark: SparkSession, source: str, target: str | Non
 
 def scan_crosswalk_files(spark: SparkSession, source: str, quarantine: str | None = None) -> DataFrame:
     """The crosswalk responses as typed ZIP-to-area rows."""
-    files = crosswalk_files(read_feeds(spark, source))
-    _quarantine(json_files.CROSSWALK.unreadable(files), F.lit("unreadable"), quarantine)
+    files = materialize(crosswalk_files(read_feeds(spark, source)), "crosswalks")
+    _quarantine(json_files.unreadable(files), F.lit("unreadable"), quarantine)
     rows = json_files.crosswalk_rows(files)
     return rows.select("file_id", "position", "crosswalk_type", "zip", "geoid", "state", "tot_ratio")
 
 
 def scan_acs_files(spark: SparkSession, source: str, quarantine: str | None = None) -> DataFrame:
     """The household survey responses as one number per place and variable."""
-    files = survey_files(read_feeds(spark, source))
-    _quarantine(json_files.SURVEY.unreadable(files), F.lit("unreadable"), quarantine)
+    files = materialize(survey_files(read_feeds(spark, source)), "surveys")
+    _quarantine(json_files.unreadable(files), F.lit("unreadable"), quarantine)
     estimates = json_files.survey_estimates(files)
     return estimates.select("file_id", "row_no", "variable", "geo_name", "geo_level", "survey_year", "estimate")
 
 
 def scan_price_index_files(spark: SparkSession, source: str, quarantine: str | None = None) -> DataFrame:
     """The entries of the price-index responses. A file is accepted only if every entry is readable."""
-    files = price_index_files(read_feeds(spark, source))
+    files = materialize(price_index_files(read_feeds(spark, source)), "price-indexes")
     rejected = json_files.price_index_entries(files).where("accepted IS NOT TRUE")
     _quarantine(rejected, F.expr("if(accepted IS NULL, 'unreadable', 'bad_entries')"), quarantine)
     rows = json_files.price_index_rows(files)

@@ -39,9 +39,13 @@ def chosen_months(observations: DataFrame, settings: Settings) -> DataFrame:
     return last_per_month(usable_readings(observations, settings.indicators, settings.start, settings.end))
 
 
+def _feed_months(feeds: Feeds, settings: Settings) -> DataFrame:
+    return chosen_months(feeds.readings(settings.indicators, settings.start, settings.end), settings)
+
+
 def located_values(feeds: Feeds, settings: Settings = DEFAULTS) -> DataFrame:
     """The monthly values of the regions that own a ZIP of the crosswalks, with their place."""
-    return chosen_months(feeds["observations"], settings).join(crosswalk_zips(feeds), "region_id")
+    return _feed_months(feeds, settings).join(crosswalk_zips(feeds), "region_id")
 
 
 def surveyed_zips(feeds: Feeds, settings: Settings) -> DataFrame:
@@ -75,7 +79,7 @@ def attach_units(monthly: DataFrame, zips: DataFrame, settings: Settings) -> Dat
 
 def sparse_panel(feeds: Feeds, settings: Settings = DEFAULTS) -> DataFrame:
     """The panel before any filling, as one lazy plan for jobs that read it once."""
-    return attach_units(chosen_months(feeds["observations"], settings), surveyed_zips(feeds, settings), settings)
+    return attach_units(_feed_months(feeds, settings), surveyed_zips(feeds, settings), settings)
 
 
 @dataclass(frozen=True)
@@ -134,14 +138,14 @@ def pack_panel(monthly: DataFrame, zips: DataFrame, settings: Settings) -> Panel
 
 def load_panel(feeds: Feeds, settings: Settings = DEFAULTS) -> Panel:
     """The panel of the raw feeds."""
-    return pack_panel(chosen_months(feeds["observations"], settings), surveyed_zips(feeds, settings), settings)
+    return pack_panel(_feed_months(feeds, settings), surveyed_zips(feeds, settings), settings)
 
 
 def monthly_observations(spark: SparkSession, source: str) -> DataFrame:
     """The monthly house and condo values of ZIP regions, with their geography."""
     feeds = read_feeds(spark, source)
     places = catalogue_zips(feeds, crosswalk_zips(feeds))
-    located = chosen_months(feeds["observations"], DEFAULTS).join(places, "region_id")
+    located = _feed_months(feeds, DEFAULTS).join(places, "region_id")
     return located.select(*CELL, "region_id", "zip_code", "value", *PLACE_COLUMNS)
 
 

@@ -62,5 +62,5 @@ def load_deflator(price_index: DataFrame, series_id: str = DEFAULTS.index_series
 def deflate_values(spark: SparkSession, source: str) -> DataFrame:
     """The monthly house and condo values of all regions in real dollars."""
     feeds = read_feeds(spark, source)
-    real = load_deflator(feeds["price_index"]).deflate(monthly_values(feeds["observations"], HOME_VALUES))
+    real = load_deflator(feeds["price_index"]).deflate(monthly_values(feeds.readings(HOME_VALUES)))
     return real.select(*SERIES, "date", "value", "chained_dollar_index", "value_inf_adj")

@@ -21,6 +21,8 @@ SERIES = ("indicator_id", "region_id")
 # Among a month's readings the latest day wins, then the latest delivery, then the greatest value.
 PRECEDENCE = ("date", "loaded_at", "value")
 
+_MOST_NAMED_INDICATORS = 1000
+
 
 def is_usable(start: date | None = None, end: date | None = None) -> Column:
     """Whether a row has a region, and a date within the inclusive range."""
@@ -65,7 +67,7 @@ def zip_prices(feeds: Feeds, indicators: Sequence[str]) -> DataFrame:
     """The positive monthly values of the catalogue's ZIP regions."""
     zips = regions_of_type(feeds["regions"], "zip").select("region_id")
     # An inner join, unlike a semi join, stays above the reduction and so never meets the feed's repeats.
-    return monthly_values(feeds["observations"], indicators).where("value > 0").join(zips, "region_id")
+    return monthly_values(feeds.readings(indicators)).where("value > 0").join(zips, "region_id")
 
 
 def pair_indicators(monthly: DataFrame, **columns: str) -> DataFrame:
@@ -83,8 +85,11 @@ def requested_readings(
     """Every delivered row for the given kinds of place and categories of series, with catalogue descriptions."""
     regions = feeds["regions"].where(F.col("region_type").isin(*region_types))
     indicators = feeds["indicators"].where(F.col("category").isin(*categories))
+    # The catalogue has a few dozen series. Naming them lets the scan skip the files of all others.
+    named = [name for (name,) in indicators.select("indicator_id").dropna().limit(_MOST_NAMED_INDICATORS + 1).collect()]
+    readings = feeds.readings(named if len(named) <= _MOST_NAMED_INDICATORS else None, start, end)
     return (
-        usable_readings(feeds["observations"], start=start, end=end)
+        usable_readings(readings, start=start, end=end)
         .join(indicators, "indicator_id")
         .join(regions, "region_id")
         .select("indicator_id", "indicator", "region_id", "region_type", "date", "value", "loaded_at")

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
+from datetime import date
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
@@ -11,14 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 from homestock.errors import FeedError
 from homestock.operators.changes import digest
 from homestock.session import side_by_side
+from homestock.sources.reading_folders import is_partitioned, narrowed, read_readings
 from homestock.sources.schemas import ESTIMATE_FEEDS, FEEDS, ddl, mismatches
+from homestock.storage.files import Location
 
 
 class Feeds:
     """The feeds by name, as in `feeds["regions"]`. Each is opened on first use, so a job needs only its own."""
 
-    def __init__(self, open_feed: Callable[[str], DataFrame]) -> None:
+    def __init__(self, open_feed: Callable[[str], DataFrame], stored_readings: Location | None = None) -> None:
         self._open_feed = open_feed
+        self._stored_readings = stored_readings
         self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -26,9 +30,19 @@ class Feeds:
             self._opened[name] = self._open_feed(name)
         return self._opened[name]
 
+    def readings(
+        self, indicators: Sequence[str] | None = None, start: date | None = None, end: date | None = None
+    ) -> DataFrame:
+        """The observations of some indicators and dates. Of a partitioned table, only their own files are read."""
+        stored = self._stored_readings
+        if stored and is_partitioned(stored.spark, stored.uri):
+            return read_readings(stored.spark, [stored.uri], indicators, start, end)
+        return narrowed(self["observations"], indicators, start, end)
+
     def replacing(self, **frames: DataFrame) -> Feeds:
         """The same feeds, with the named ones swapped for other rows."""
-        return Feeds(lambda name: frames[name] if name in frames else self[name])
+        stored_readings = None if "observations" in frames else self._stored_readings
+        return Feeds(lambda name: frames[name] if name in frames else self[name], stored_readings)
 
 
 def table_path(source: str, name: str) -> str:
@@ -39,14 +53,14 @@ def table_path(source: str, name: str) -> str:
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     """One feed from a folder of Parquet tables, with its declared schema."""
     try:
-        return spark.read.schema(ddl(FEEDS[name])).parquet(table_path(source, name))
+        return spark.read.schema(ddl(FEEDS[name])).parquet(table_path(source, name)).selectExpr(*FEEDS[name])
     except AnalysisException as error:
         raise FeedError(name, f"nothing readable at {table_path(source, name)}") from error
 
 
 def read_feeds(spark: SparkSession, source: str) -> Feeds:
     """The feeds in a folder of Parquet tables."""
-    return Feeds(lambda name: read_table(spark, source, name))
+    return Feeds(lambda name: read_table(spark, source, name), Location(spark, table_path(source, "observations")))
 
 
 def check_tables(spark: SparkSession, source: str, names: Iterable[str] = ESTIMATE_FEEDS) -> None:
@@ -66,6 +80,12 @@ def check_tables(spark: SparkSession, source: str, names: Iterable[str] = ESTIMA
     side_by_side(check, names)
 
 
+def fingerprint_tables(spark: SparkSession, source: str) -> str:
+    """Raise `FeedError` unless the feeds of the estimate are as declared; otherwise return their fingerprint."""
+    check_tables(spark, source)
+    return fingerprint_files(spark, [table_path(source, name) for name in ESTIMATE_FEEDS])
+
+
 def fingerprint_files(spark: SparkSession, paths: list[str]) -> str:
     """A digest of the names, sizes and times of all files under the paths, which changes whenever one is rewritten."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)

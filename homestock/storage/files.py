@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from typing import Any
+from typing import Any, ClassVar
 
 from pyspark.sql import SparkSession
 
@@ -21,6 +21,11 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.uri}/{name}")
 
+    @property
+    def name(self) -> str:
+        """The last part of the path."""
+        return self._path.getName()
+
     def exists(self) -> bool:
         """Whether anything is stored here."""
         return self._system.exists(self._path)
@@ -41,6 +46,14 @@ class Location:
         matches = self._system.globStatus((self / pattern)._path)
         return matches[-1].getPath().getName() if matches else None
 
+    def holds_files(self) -> bool:
+        """Whether a file that is not hidden lies in this folder or below it."""
+        for status in self._system.listStatus(self._path):
+            name = status.getPath().getName()
+            if not name.startswith((".", "_")) and (status.isFile() or (self / name).holds_files()):
+                return True
+        return False
+
     def read_json(self) -> Any:
         """The content of a small JSON file."""
         stream = self._system.open(self._path)
@@ -68,18 +81,31 @@ class Location:
             raise OSError(f"could not move {self.uri} to {target.uri}")
 
 
-class TemporaryFolder(Location):
-    """A new folder with a random name, removed by `discard` or else when the application ends.
+class NewFolder(Location):
+    """A folder with a random name that this process has made. It is the only kind that the library deletes."""
 
-    This is the only kind of location that the library deletes.
-    """
+    _made: ClassVar[dict[str, NewFolder]] = {}
 
     def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
         super().__init__(spark, f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}")
         self._system.mkdirs(self._path)
-        self._system.deleteOnExit(self._path)
+        self._made[self.absolute()] = self
+
+    @classmethod
+    def made_at(cls, location: Location) -> NewFolder | None:
+        """The folder at a location, if this process made it."""
+        return cls._made.get(location.absolute())
 
     def discard(self) -> None:
         """Remove the folder now."""
+        self._made.pop(self.absolute(), None)
         self._system.cancelDeleteOnExit(self._path)
         self._system.delete(self._path, True)
+
+
+class TemporaryFolder(NewFolder):
+    """A new folder that is removed by `discard`, or else when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
+        super().__init__(spark, parent, label)
+        self._system.deleteOnExit(self._path)

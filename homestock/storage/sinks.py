@@ -1,7 +1,8 @@
-"""Writers that replace a folder, a catalog table or a view.
+"""Plain Parquet folders that any tool can read, replaced as a whole.
 
 A new version is written beside the last one and takes its place only when it is complete, so a failed write leaves
-the last one readable. A replaced folder is kept in `_superseded` next to it, for a retention policy to expire.
+the last one readable. A replaced folder is kept in `_superseded` next to it, for a retention policy to expire. The
+exchange takes two renames; outputs that must be readable even between those belong in a `PublishedTable`.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ from homestock.errors import DataError
 from homestock.storage.files import Location, TemporaryFolder
 
 SUPERSEDED = "_superseded"
+# Most of the bytes are doubles, on which higher gzip levels only cost time.
+FAST_GZIP = {"zlib.compress.level": "BEST_SPEED"}
 
 
 @contextmanager
@@ -50,46 +53,19 @@ def replace_folder(rows: DataFrame, folder: str, partition: str | None = None, c
     """Replace a folder's content with the rows as Parquet, and return them as read back."""
     own_names = ("part-", f"{partition}=") if partition else ("part-",)
     with next_version(rows.sparkSession, folder, own_names) as draft:
-        # Most of the bytes are doubles, on which higher gzip levels only cost time.
-        writer = rows.write.option("zlib.compress.level", "BEST_SPEED")
-        writer.parquet(draft, partitionBy=partition, compression=compression)
+        rows.write.options(**FAST_GZIP).parquet(draft, partitionBy=partition, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def replace_table(rows: DataFrame, name: str, folder: str | None = None, partition: str | None = None) -> DataFrame:
-    """Replace a catalog table, old partitions included, and return it.
-
-    Its files go to `folder`, or without one to wherever the catalog keeps its tables.
-    """
-    spark, table = rows.sparkSession, quote_name(name)
-    if folder:
-        replace_folder(rows, folder, partition, compression="snappy")
-        location = Location(spark, folder).absolute().replace("\\", "\\\\").replace("'", "\\'")
-        layout = f"({rows.schema.toNullable().toDDL()}) USING parquet LOCATION '{location}'"
-        spark.sql(f"DROP TABLE IF EXISTS {table}")
-        partitioning = f"PARTITIONED BY ({quote_name(partition)})" if partition else ""
-        spark.sql(f"CREATE TABLE {table} {layout} {partitioning}")
-        if partition:
-            spark.catalog.recoverPartitions(table)
-    elif partition:
-        raise ValueError("a partitioned table needs a folder")
-    else:
-        draft = quote_name(f"{name}_draft_{uuid.uuid4().hex}")
-        rows.write.saveAsTable(draft, format="parquet")
-        spark.sql(f"DROP TABLE IF EXISTS {table}")
-        spark.sql(f"ALTER TABLE {draft} RENAME TO {table}")
-    return spark.table(table)
-
-
-def replace_view(spark: SparkSession, name: str, query: str) -> DataFrame:
-    """Create or replace a catalog view, which stores no rows, and return it."""
-    spark.sql(f"CREATE OR REPLACE VIEW {quote_name(name)} AS {query}")
-    return spark.table(name)
-
-
-def quote_name(name: str) -> str:
-    """A dotted table name made safe for SQL text."""
-    return ".".join("`" + part.replace("`", "``") + "`" for part in name.split("."))
+def last_complete(spark: SparkSession, folder: str) -> str:
+    """The folder, or its last version if a writer is, or was killed, between the two renames."""
+    current = Location(spark, folder)
+    if current.exists():
+        return folder
+    parent, _, name = current.absolute().rpartition("/")
+    interrupted = Location(spark, parent).last_name(f"_draft-*/{name}")
+    former = Location(spark, f"{parent}/{SUPERSEDED}").last_name(f"{name}-{8 * '[0-9]'}T*")
+    return f"{parent}/{SUPERSEDED}/{former}" if interrupted and former else folder
 
 
 def clustered(rows: DataFrame, partition: str, *order: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """The shared Spark session and the folders of test tables."""
 
 import os
+import uuid
 from pathlib import Path
 
 import pytest
@@ -31,6 +32,18 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture
+def new_database(spark):
+    """Makes empty databases. A second one stands for the catalog of a later session."""
+
+    def create():
+        name = f"test_{uuid.uuid4().hex}"
+        spark.sql(f"CREATE DATABASE {name}")
+        return name
+
+    return create
+
+
 @pytest.fixture(scope="session")
 def tables():
     """The folder that holds the sample tables at each scale."""

@@ -1,11 +1,62 @@
-"""Making a local session lose its shuffle files, as a cluster does with an executor."""
+"""Making a local session lose its shuffle files, as a cluster does with an executor, and stopping a writer midway."""
 
 import threading
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+import pytest
+from pyspark.sql import DataFrameWriter, SparkSession
+
+from homestock.storage.files import Location, NewFolder
 from tests.support import configured
 
+# Everything by which the library changes the catalog or the files.
+_STEPS = (
+    (SparkSession, "sql"),
+    (DataFrameWriter, "saveAsTable"),
+    (DataFrameWriter, "parquet"),
+    (Location, "move_to"),
+    (NewFolder, "discard"),
+)
+
+
+class Killed(BaseException):
+    """Ends a run as a kill would: no handler of errors sees it."""
+
+
+@contextmanager
+def after_every_step(look):
+    """Call `look` after each change to the catalog or the files. It sees what a kill at that moment would leave."""
+    looking = []
+
+    def watched(step):
+        def run(*arguments, **options):
+            result = step(*arguments, **options)
+            if not looking:
+                looking.append(step)
+                look()
+                looking.clear()
+            return result
+
+        return run
+
+    with pytest.MonkeyPatch.context() as patch:
+        for owner, name in _STEPS:
+            patch.setattr(owner, name, watched(getattr(owner, name)))
+        yield
+
+
+@contextmanager
+def killed_when(condition):
+    """Kill the block at the first step after which the condition holds. The block fails if it never does."""
+
+    def look():
+        if condition():
+            raise Killed
+
+    with pytest.raises(Killed), after_every_step(look):
+        yield
+
 
 @contextmanager
 def losing_shuffles(spark):

@@ -3,6 +3,7 @@
 from contextlib import contextmanager
 from datetime import date, datetime
 from pathlib import Path
+from urllib.parse import unquote, urlsplit
 
 import duckdb
 import numpy as np
@@ -60,6 +61,20 @@ def tuples(result, *columns):
     return sorted(map(tuple, chosen.collect()), key=lambda row: [(value is None, value) for value in row])
 
 
+def physical_plan(result):
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
+def stored_files(folder):
+    """The Parquet files under a folder, each with the time of its last change."""
+    return {file: file.stat().st_mtime_ns for file in Path(folder).rglob("part-*.parquet")}
+
+
+def scanned_files(result):
+    """The files that Spark has listed for a result."""
+    return {Path(unquote(urlsplit(uri).path)) for uri in result.inputFiles()}
+
+
 def write_tables(folder, rows, base=None):
     """Write every feed as a Parquet table with the given rows, after those of the tables in `base`."""
     Path(folder).mkdir(exist_ok=True)

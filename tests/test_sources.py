@@ -6,18 +6,33 @@ import json
 import os
 import random
 from collections import Counter
+from itertools import permutations
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from homestock.errors import FeedError
 from homestock.plans import ingest
 from homestock.plans.fact import build_fact_from_landing
 from homestock.plans.refresh import full_refresh, refresh_from_landing
+from homestock.sources import json_files
+from homestock.sources.headed_files import FEW_FILES
 from homestock.sources.landing import Landing
 from homestock.sources.schemas import TENURE_COLUMNS, VACANCY_COLUMNS
-from homestock.storage.sinks import SUPERSEDED
-from tests.support import day, landed, reading, survey_rows, tuples, write_tables
+from tests.support import (
+    configured,
+    day,
+    frame,
+    landed,
+    physical_plan,
+    reading,
+    run_sql,
+    stored_files,
+    survey_rows,
+    tuples,
+    write_tables,
+)
 
 ERROR_PAGE = "<html>Too many requests</html>"
 
@@ -90,6 +105,32 @@ def test_an_element_that_is_no_object_is_a_row_of_nulls(spark, tmp_path):
     assert tuples(entries, "value", "accepted") == [(1, False)] + 4 * [(None, False)]
 
 
+def test_a_body_is_parsed_once_as_a_variant(spark, source, monkeypatch):
+    files = spark.createDataFrame(run_sql(source, "SELECT feed, body FROM feed_files WHERE json_valid(body)"))
+    monkeypatch.setattr(json_files.JsonLayout, "_items_from_text", lambda *_: F.raise_error("parsed again"))
+    for feed, layout, reader in (
+        ("crosswalk", json_files.CROSSWALK, json_files.crosswalk_rows),
+        ("price_index", json_files.PRICE_INDEX, json_files.price_index_rows),
+        ("acs", json_files.SURVEY, json_files.survey_estimates),
+    ):
+        rows = reader(layout.parse(files.where(F.col("feed") == feed).select("body").hint("rebalance")))
+        assert physical_plan(rows).partition("Exchange")[0].count("parseJson") == 1
+        assert rows.toArrow().num_rows > 0
+
+
+def test_valid_json_that_is_no_valid_variant_is_still_read(spark):
+    repeated = '{"note": "é", "note": 2, "data": {"results": [{"zip": "00501"}, 7]}}'
+    files = frame(spark, "id int, body string", enumerate([repeated, f"{repeated},1", repeated[:-1]]))
+    rows = json_files.crosswalk_rows(json_files.CROSSWALK.parse(files))
+    assert tuples(rows, "id", "position", "zip") == [(0, 1, "00501"), (0, 2, None)]
+
+
+def test_a_survey_response_must_be_an_array_of_rows(spark):
+    bodies = ['[["NAME"], null, [1.5, null]]', '[["NAME"], 7]', '[["NAME"], null, {"a": 1}]', '{"a": []}', "[]"]
+    documents = json_files.SURVEY.parse(frame(spark, "id int, body string", enumerate(bodies)))
+    assert [items for _, items in tuples(documents)] == [[["NAME"], None, ["1.5", None]], None, None, None, []]
+
+
 def test_one_bad_entry_rejects_a_price_index_file(spark, tmp_path):
     entries = [{"date": "2020-01-01", "value": "1.5"}, {"date": "2020-02-01", "value": "."}]
     bodies = [json.dumps({"observations": entries[:1]}), json.dumps({"observations": entries}), ERROR_PAGE]
@@ -188,28 +229,58 @@ def test_the_whole_refresh_runs_from_landed_files_and_a_bad_feed_replaces_nothin
     target = f"{tmp_path}/target"
     totals = full_refresh(spark, write_landing(tmp_path / "good"), target, "from_landing")
     assert tuples(totals, "avm_tot") == 6 * [(11_800_000,)]
+    published = stored_files(target)
     for name, changes in (("missing", {"ruca": None}), ("unreadable", {"ruca": ERROR_PAGE})):
         with pytest.raises(FeedError, match="ruca"):
             refresh_from_landing(spark, write_landing(tmp_path / name, changes), target, "from_landing")
     assert tuples(spark.table("from_landing.housing_core"), "agg_AVM_tot") == [(11_800_000,)]
-    assert not (tmp_path / "target" / SUPERSEDED).exists()
+    assert stored_files(target) == published
 
 
-def test_an_empty_folder_is_an_empty_feed(spark, tmp_path):
-    for feed, folder in (("zip_crosswalk", "crosswalk"), ("regions", "regions")):
-        (tmp_path / folder).mkdir()
-        assert Landing(spark, str(tmp_path)).stage([feed])[feed].isEmpty()
+def test_a_folder_without_files_is_a_failed_download_unless_it_is_allowed(spark, tmp_path):
+    for feed, folder in (("zip_crosswalk", "crosswalk/type=2"), ("regions", "regions")):
+        (tmp_path / folder).mkdir(parents=True)
+        (tmp_path / folder / "_SUCCESS").touch()
+        with pytest.raises(FeedError, match=f"{feed}.*holds no file"):
+            Landing(spark, str(tmp_path), allow_empty=["ruca"]).stage([feed])
+        assert Landing(spark, str(tmp_path), allow_empty=[feed]).stage([feed])[feed].isEmpty()
 
 
-def test_a_bulk_export_may_order_its_columns_freely_but_all_files_alike(spark, tmp_path):
+def test_each_file_is_bound_by_its_own_header(spark, tmp_path):
     export = "value,note,date,region_id,indicator_id\n5,x,2020-01-31,07,ZSFH"
     landing = Landing(spark, write_landing(tmp_path, {"observations": export}))
     os.utime(tmp_path / "observations" / "1.txt", (86_400, 86_400))
-    assert tuples(landing.read("observations")) == [reading("07", "2020-01-31", 5, loaded="1970-01-02")]
-
-    (tmp_path / "observations" / "2.txt").write_text(export.replace("region_id,indicator_id", "indicator_id,region_id"))
-    with pytest.raises(FeedError, match="observations"):
-        landing.stage(["observations"])
+    (tmp_path / "observations" / "retry").mkdir()
+    swapped = '\ufeff"region_id",indicator_id,loaded_at,value,date,value\r\n08,ZCON,2025-01-15T00:00:00,6,2020-02-29,x'
+    (tmp_path / "observations" / "retry" / "100% [a+b] {c}.csv").write_bytes(swapped.encode())
+    (tmp_path / "metro_map" / "2.txt").write_text("\nSizeRank\tMSAStateName\tRegionName\tStateName\n2\t[]\tAr, NJ\tNJ")
+    assert tuples(landing.read("observations")) == [
+        reading("08", "2020-02-29", 6, "ZCON"),
+        reading("07", "2020-01-31", 5, loaded="1970-01-02"),
+    ]
+    assert tuples(landing.read("metro_map")) == [("Ar, NJ", "NJ", 2, "[]"), ("York, NY", "NY", 1, "['NY']")]
+
+
+@pytest.mark.parametrize("files", [3, FEW_FILES + 2])
+def test_files_in_different_orders_are_still_split_over_tasks_and_each_header_is_checked(spark, tmp_path, files):
+    (folder := tmp_path / "observations").mkdir()
+    orders = list(permutations(["indicator_id", "region_id", "date", "value"]))[::5]
+    for number in range(files):
+        # Ids that look like column names must not be taken for a header.
+        rows = [{"indicator_id": "indicator_id", "region_id": number, "date": "", "value": n} for n in range(200)]
+        with open(folder / f"part {number}.csv", "w", newline="") as file:
+            writer = csv.DictWriter(file, orders[number % len(orders)])
+            writer.writeheader()
+            writer.writerows(rows)
+    landing = Landing(spark, str(tmp_path))
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": 2500}):
+        readings = landing.read("observations")
+        assert readings.rdd.getNumPartitions() > files and "Exchange" not in physical_plan(readings)
+        assert tuples(readings, "region_id", "value") == sorted((str(f), n) for f in range(files) for n in range(200))
+    for body in ("indicator_id,region_id,date\n", "Title\nindicator_id,region_id,date,value\n", ""):
+        (folder / "part 1.csv").write_text(body)
+        with pytest.raises(FeedError, match="part 1.csv lacks .*value"):
+            landing.read("observations")
 
 
 @pytest.mark.parametrize(

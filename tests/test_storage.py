@@ -10,8 +10,10 @@ from pyspark.errors import PySparkException
 from homestock.errors import DataError
 from homestock.storage import sinks
 from homestock.storage.files import Location
+from homestock.storage.published import current_files
 from homestock.storage.versioned import Journal, VersionedTable
 from homestock.storage.workspace import intermediates, materialize, shared_folder
+from tests.outages import after_every_step
 from tests.support import frame, tuples
 
 
@@ -73,24 +75,31 @@ def test_only_an_earlier_output_is_replaced(spark, tmp_path):
     assert (tmp_path / "notes.txt").read_text() == "keep"
 
 
-@pytest.mark.parametrize("kind", ["folder", "external table", "managed table"])
-def test_a_failed_write_leaves_the_last_version_readable(spark, tmp_path, kind):
-    folder, name = str(tmp_path / "it's here"), kind.replace(" ", "_")
+def test_a_failed_write_leaves_the_last_version_of_a_folder(spark, tmp_path):
+    folder = str(tmp_path / "it's here")
 
     def replace(value, parts):
-        rows = spark.range(parts).selectExpr(f"{value} AS `A text`", "id AS part")
-        if kind == "folder":
-            return sinks.replace_folder(rows, folder, "part")
-        return sinks.replace_table(rows, name, *((folder, "part") if kind == "external table" else ()))
+        return sinks.replace_folder(spark.range(parts).selectExpr(f"{value} AS `A text`", "id AS part"), folder, "part")
 
     replace("'old'", parts=2)
     with pytest.raises(PySparkException):
         replace("if(id = 1, raise_error('stop'), 'new')", parts=2)
-    assert tuples(spark.read.parquet(folder) if kind == "folder" else spark.table(name)) == [("old", 0), ("old", 1)]
+    assert tuples(spark.read.parquet(folder)) == [("old", 0), ("old", 1)]
     assert tuples(replace("'new'", parts=1)) == [("new", 0)]
-    if kind != "managed table":
-        assert sorted(path.name for path in tmp_path.iterdir()) == [sinks.SUPERSEDED, "it's here"]
-        assert len(list((tmp_path / sinks.SUPERSEDED).glob("*/part=*"))) == 2
+    assert sorted(path.name for path in tmp_path.iterdir()) == [sinks.SUPERSEDED, "it's here"]
+    assert len(list((tmp_path / sinks.SUPERSEDED).glob("*/part=*"))) == 2
+
+
+def test_the_library_can_read_a_plain_folder_even_between_its_renames(spark, tmp_path):
+    folder, seen = str(tmp_path / "rows"), set()
+    sinks.replace_folder(spark.range(3), folder)
+
+    def look():
+        seen.add((Path(folder).exists(), spark.read.parquet(current_files(spark, folder)).count()))
+
+    with after_every_step(look):
+        sinks.replace_folder(spark.range(1), folder)
+    assert seen == {(True, 3), (False, 3), (True, 1)}
 
 
 def test_safe_names(spark):

@@ -26,6 +26,7 @@ from tests.support import (
     moment,
     reading,
     run_sql,
+    scanned_files,
     survey_rows,
     tuples,
     write_tables,
@@ -187,6 +188,10 @@ def test_an_applied_delivery_feeds_the_main_job_and_applying_it_again_changes_no
         ("zip_crosswalk", 3, 1, 1),
     ]
     assert tuples(build_fact_table(spark, target), "state", "avm_tot") == [("VT", 200)]
+    assert tuples(read_feeds(spark, target)["acs_tenure"], "geo_code") == 2 * [("00001",)]
+    april = read_feeds(spark, target).readings(["ZSFH"], day("2025-04-01"), day("2025-04-30"))
+    assert [file.parent.name for file in scanned_files(april)] == ["month_key=202504"]
+    assert tuples(april, "value") == [(10,)]
     once = {name: tuples(read_feeds(spark, target)[name]) for name in RULES}
     apply_delivery(spark, target, target, delivery=whole_delivery)
     assert {name: tuples(read_feeds(spark, target)[name]) for name in RULES} == once
