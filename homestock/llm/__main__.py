@@ -17,6 +17,9 @@ JOBS = (
     queries.benchmark_overlaps,
     queries.source_mix,
     queries.stored_tokens,
+    queries.top_collocations,
+    queries.nearest_vectors,
+    queries.hard_negatives,
 )
 
 

@@ -1,4 +1,4 @@
-"""Each operator with its production parameters, as a job over the whole `documents` table in a folder."""
+"""Each operator with its production parameters, as a job over a whole table of the corpus in a folder."""
 
 from __future__ import annotations
 
@@ -8,7 +8,10 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from homestock.llm.collocations import count_phrases, score_collocations, strongest_collocations
 from homestock.llm.decontamination import flag_contaminated
+from homestock.llm.exact_search import build_index
+from homestock.llm.hard_negatives import mine_hard_negatives
 from homestock.llm.language_id import identify_languages, learn_languages
 from homestock.llm.language_model import score_texts, train_language_model
 from homestock.llm.line_dedup import remove_repeated_lines
@@ -27,7 +30,7 @@ END_ID = 2
 
 
 def read_table(spark: SparkSession, source: str, name: str = "documents") -> DataFrame:
-    """One of the corpus tables: `documents`, `labels` or `benchmark`."""
+    """One of the corpus tables: `documents`, `labels`, `benchmark` or `embeddings`."""
     return spark.read.parquet(table_path(source, name))
 
 
@@ -113,3 +116,19 @@ def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
     scored = score_toxicity(docs, learn_toxicity(docs, read_table(spark, source, "labels").where(~held_out)))
     predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted, "evidence")
+
+
+def top_collocations(spark: SparkSession, source: str) -> DataFrame:
+    """Each language's 2,000 phrases of up to five words whose parts go together most, of those seen 100 times."""
+    return strongest_collocations(score_collocations(count_phrases(read_table(spark, source))))
+
+
+def nearest_vectors(spark: SparkSession, source: str, k: int = 5, every: int = 50) -> DataFrame:
+    """For the embeddings whose id is divisible by `every`, exactly the `k` others with the highest inner product."""
+    embeddings = read_table(spark, source, "embeddings")
+    return build_index(embeddings).search(embeddings.where(F.col("vec_id") % every == 0), k)
+
+
+def hard_negatives(spark: SparkSession, source: str, every: int = 100) -> DataFrame:
+    """For the embeddings whose id is divisible by `every`, five positives and ten hard negatives for each of them."""
+    return mine_hard_negatives(read_table(spark, source, "embeddings"), F.col("vec_id") % every == 0)

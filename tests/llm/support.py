@@ -1,5 +1,6 @@
 """Small corpora for the tests. All texts here are made up."""
 
+import math
 import random
 import re
 import string
@@ -12,6 +13,8 @@ COLUMNS = {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "sour
 
 ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "x", "\x00", "12 34 !?", "É é 漢字 🙂 z\x1c\x85", "a\n\nb  c\r\n"]
 
+ODD_VECTORS = [None, [], [0.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf], [-0.001] * 3, [0.5] * 300]
+
 # Names that the operators use for their own purposes.
 CLASHING_NAMES = "doc row node count size start label finding columns origin tokens lines seed anchor at shard".split()
 
@@ -42,6 +45,28 @@ def numbered(spark, texts):
     return documents(spark, list(enumerate(texts)))
 
 
+def embeddings(spark, rows):
+    """Rows of (vec_id, embedding, label), or the first of these, with extra columns named like the operators' own."""
+    schema = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float64()), "label": pa.int32()})
+    table = pa.Table.from_pylist([dict(zip(schema.names, row, strict=False)) for row in rows], schema)
+    return spark.createDataFrame(table).withColumns(dict.fromkeys("id key vector wave score rank".split(), F.lit("x")))
+
+
+def integer_rows(rows):
+    """The rows that take part, with each component as floor(256 x)."""
+    return [
+        (vec_id, tuple(math.floor(256 * x) for x in vector), *rest)
+        for vec_id, vector, *rest in rows
+        if None not in (vec_id, vector, *rest) and all(x is not None and math.isfinite(x) for x in vector)
+    ]
+
+
+def ranking(query, rows):
+    """The (id, score) of all rows, best first."""
+    scores = [(vec_id, sum(a * b for a, b in zip(query, vector, strict=False))) for vec_id, vector, *_ in rows]
+    return sorted(scores, key=lambda pair: (-pair[1], pair[0]))
+
+
 def by_id(result):
     rows = result.toArrow().to_pylist()
     assert len({row["doc_id"] for row in rows}) == len(rows)

@@ -4,7 +4,7 @@ import pytest
 
 from homestock.llm import queries
 from tests.llm.support import ODD_TEXTS, numbered, sample_rows
-from tests.support import defined, tuples
+from tests.support import assert_same_rows, defined, tuples
 
 
 @pytest.mark.parametrize("job", [queries.deduplicated_lines, queries.near_duplicate_groups])
@@ -14,3 +14,10 @@ def test_job_matches_its_definition(spark, tables, tmp_path, job):
     result, expected = job(spark, str(tmp_path)), defined(tmp_path, job.__name__).sort_by("doc_id")
     assert result.columns == expected.column_names
     assert tuples(result) == [tuple(row.values()) for row in expected.to_pylist()]
+
+
+@pytest.mark.parametrize("job", [queries.nearest_vectors, queries.hard_negatives, queries.top_collocations])
+def test_job_matches_its_definition_on_the_sample_corpus(spark, corpus, job):
+    expected = defined(corpus, job.__name__)
+    assert expected.num_rows > 0
+    assert_same_rows(job(spark, corpus), expected)
