@@ -1,18 +1,22 @@
 """Counting, training and scoring steps of the hashed maximum-entropy language model.
 
 Every token has a class and a slot in it. The most frequent tokens have a slot each; the others are hashed to one by
-their spelling, and share its context weights. The model predicts the class and then the slot, each by a softmax over
-unigram log shares plus one row of weights per context feature. Tokens within a slot divide it by their counts.
+their spelling. Below a shared slot hang subclasses, as many as it takes to give every token that is seen often enough
+an outcome of its own. Each choice on the way is a softmax over unigram log shares plus one row of weights per context
+feature. The remaining tokens of a slot share one outcome, and divide it by their counts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import heapq
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 
 from homestock.kernels.arrays import bounds_of, places_in
 from homestock.llm.kernels.lookup import PerWorker, StringIndex
@@ -31,19 +35,29 @@ from homestock.llm.kernels.text import (
 
 # No word is empty, so the empty string can stand for the end of a text.
 END = ""
-# There are this many classes, and as many slots in each.
+# Every choice has this many outcomes: the classes, the slots of a class, and the members of a subclass.
 WIDTH = 16
 OWN_SLOTS = 96
 # Rarer tokens than these enter a context by their spelling.
 OWN_CONTEXTS = 2048
 # Each feature hashes the tokens this far back: a bigram, a trigram and a skip bigram.
 FEATURES = ((1,), (1, 2), (2,))
-LEARNING_RATES = (0.5, 0.1, 0.5)
+# The table of weights has a region for each feature of the class and of the slot, and one for the bigram below slots.
+# A region's weights take this share of a full step, and are held back as if each had been seen this often at zero.
+STEPS = (0.6, 0.2, 0.6, 0.6, 0.2, 0.6, 1.0)
+PRIOR_COUNTS = (1.0, 2.0, 1.0, 1.0, 2.0, 1.0, 3.0)
+REGIONS = len(STEPS)
+# What the evidence of earlier rounds weighs against that of the present one.
+MEMORY = 0.3
 
 SLICE_BYTES = 4 * MEGABYTE
-_STEP_TOKENS = 2048
+_STEP_TOKENS = 4096
 _BLOCK_ROWS = 512
 _PAIR_COLUMNS = np.tile(np.arange(WIDTH // 2), _STEP_TOKENS)
+# An outcome is numbered node * WIDTH + branch. Node 0 chooses the class, the next WIDTH nodes the slot.
+_FIRST_SLOT, _FIRST_SUBCLASS_MEMBER = WIDTH, WIDTH + WIDTH**2
+# What a task reports of a row that it has touched: how often, and the shares of the outcomes as observed and expected.
+_TALLY = np.dtype([("row", "<u2"), ("visits", "<f4"), ("shares", "<f2", 2 * WIDTH)])
 
 
 def split_tokens(texts: pa.Array) -> Words:
@@ -82,15 +96,60 @@ def _across(values: np.ndarray) -> np.ndarray:
     return values.repeat(WIDTH).reshape(-1, WIDTH)
 
 
+class ClassTree(NamedTuple):
+    """The smoothed unigram `mass` of each node's branches, and the outcome that leads to each node.
+
+    `leaves` has the outcome of each frequent token, and `pools` that of the other tokens of each slot.
+    """
+
+    mass: np.ndarray
+    entries: np.ndarray
+    leaves: np.ndarray
+    pools: np.ndarray
+
+
+def grow_classes(tokens: pa.Array, counts: np.ndarray, slot_mass: np.ndarray, own_count: int) -> ClassTree:
+    """Give each of the tokens, which come by falling count, its own outcome if it was seen `own_count` times.
+
+    `slot_mass` is that of the whole vocabulary by `shared_slots`. Subclasses form a Huffman tree, so that common tokens
+    take few choices.
+    """
+    slots, ranks = shared_slots(tokens), np.arange(len(tokens))
+    is_own = (ranks < OWN_SLOTS) | (counts >= own_count)
+    pool_mass = slot_mass - np.bincount(slots[is_own], counts[is_own] + 1, WIDTH**2)
+    slots[:OWN_SLOTS] = ranks[:OWN_SLOTS]
+    # Items are the tokens, then the pools, then the subclasses.
+    members = [[(pool_mass[slot], len(tokens) + slot)] if slot >= OWN_SLOTS else [] for slot in range(WIDTH**2)]
+    for rank in np.flatnonzero(is_own).tolist():
+        members[slots[rank]].append((float(counts[rank] + 1), rank))
+    outcomes, mass = [0] * (len(tokens) + WIDTH**2), [0.0] * _FIRST_SUBCLASS_MEMBER
+    for slot, items in enumerate(members):
+        heapq.heapify(items)
+        while len(items) > 1:
+            lightest = [heapq.heappop(items) for _ in range((len(items) - 2) % (WIDTH - 1) + 2)]
+            for branch, (_, item) in enumerate(lightest):
+                outcomes[item] = len(mass) + branch
+            mass += [weight for weight, _ in lightest] + [0.0] * (WIDTH - len(lightest))
+            heapq.heappush(items, (sum(mass[-WIDTH:]), len(outcomes)))
+            outcomes.append(0)
+        for weight, item in items:
+            outcomes[item], mass[_FIRST_SLOT + slot] = _FIRST_SLOT + slot, weight
+            mass[slot // WIDTH] += weight
+    own, pools, subclasses = np.split(np.array(outcomes), [len(tokens), len(tokens) + WIDTH**2])
+    entries = np.concatenate([np.arange(-1, WIDTH), subclasses])
+    return ClassTree(np.reshape(mass, (-1, WIDTH)), entries, np.where(is_own, own, pools[slots]), pools)
+
+
 class Choice(NamedTuple):
-    """One softmax for some tokens: its unigram `logits`, the weight `rows` of each feature, and the true `outcomes`."""
+    """One softmax for the tokens `at` some places: its unigram `logits`, each feature's weight `rows`, and the truth."""
 
+    at: np.ndarray
     logits: np.ndarray
     rows: list[np.ndarray]
-    outcomes: np.ndarray
+    branches: np.ndarray
 
     def chances(self, weights: np.ndarray) -> np.ndarray:
-        """The probability of every outcome for each token."""
+        """The probability of every branch for each token."""
         odds = self.logits.copy()
         for rows in self.rows:
             odds += weights.take(rows, axis=0)
@@ -98,109 +157,122 @@ class Choice(NamedTuple):
         odds /= _across(odds @ np.ones(WIDTH, np.float32))
         return odds
 
-    def cells(self) -> np.ndarray:
-        """Where the true outcomes lie in the flattened chances."""
-        return np.arange(len(self.outcomes)) * WIDTH + self.outcomes
+    def gains(self, weights: np.ndarray) -> np.ndarray:
+        """The natural log of how much likelier the context makes each token's true branch."""
+        cells = np.arange(len(self.at)) * WIDTH + self.branches
+        return np.log(self.chances(weights).ravel()[cells], dtype=float) - self.logits.ravel()[cells]
 
 
 class Model:
-    """The frequent tokens by falling count, their counts, the smoothed unigram share of each slot, and the weights."""
+    """The frequent tokens by falling count, their counts, and the tree of classes. The weights come apart."""
 
-    def __init__(self, tokens: pa.Array, counts: np.ndarray, shares: np.ndarray, weights: np.ndarray) -> None:
-        self.index, self.counts, self.weights = StringIndex(tokens), np.append(counts, 0), weights
-        self.shares = shares
-        by_class = np.maximum(shares.reshape(WIDTH, WIDTH), 1e-30)
-        self._class_logits = np.tile(np.log(by_class.sum(axis=1), dtype=np.float32), (_STEP_TOKENS, 1))
-        self._slot_logits = np.log(by_class / by_class.sum(axis=1, keepdims=True), dtype=np.float32)
+    def __init__(self, tokens: pa.Array, counts: np.ndarray, classes: ClassTree) -> None:
+        self.index, self.counts, self._classes = StringIndex(tokens), np.append(counts, 0), classes
+        mass = np.maximum(classes.mass, 1e-20)
+        self._logits = np.log(mass / mass.sum(axis=1, keepdims=True)).astype(np.float32)
 
     def read(self, texts: pa.Array) -> tuple[Words, np.ndarray]:
         """The tokens of the texts, and the rank of each distinct one among the frequent tokens, or -1."""
         tokens = split_tokens(texts)
         return tokens, self.index.find(tokens.vocabulary)
 
-    def choices(self, tokens: Words, ranks: np.ndarray) -> Iterator[tuple[Choice, Choice]]:
-        """The choices of class and of slot, for a few thousand tokens at a time."""
+    def choices(self, tokens: Words, ranks: np.ndarray, region: int) -> Iterator[Choice]:
+        """All choices that lead to the tokens, a few thousand tokens at a time. A `region` has that many rows."""
         beginnings, endings = _spellings(tokens.vocabulary)
-        slot_of = np.where((ranks >= 0) & (ranks < OWN_SLOTS), ranks, shared_slots(tokens.vocabulary))
+        leaf_of = self._classes.pools[shared_slots(tokens.vocabulary)]
+        leaf_of[ranks >= 0] = self._classes.leaves[ranks[ranks >= 0]]
         symbol_of = mix(np.where((ranks >= 0) & (ranks < OWN_CONTEXTS), -1 - ranks, 1 + (beginnings << 16 | endings)))
-        places, region = places_in(tokens.counts), len(self.weights) // (2 * len(FEATURES))
+        places = places_in(tokens.counts)
 
-        def rows(hashes: list[np.ndarray], first_region: int) -> list[np.ndarray]:
-            return [(one & (region - 1)).astype(np.int64) + n * region for n, one in enumerate(hashes, first_region)]
+        def choice(at: np.ndarray, outcomes: np.ndarray, contexts: list[np.ndarray], first_region: int) -> Choice:
+            nodes, branches = np.divmod(outcomes, WIDTH)
+            rows = [((one + nodes) & (region - 1)) + n * region for n, one in enumerate(contexts, first_region)]
+            return Choice(at, self._logits.take(nodes, axis=0), rows, branches)
 
         for start in range(0, len(places), _STEP_TOKENS):
             at = np.arange(start, min(start + _STEP_TOKENS, len(places)))
-            classes, slots = np.divmod(slot_of[tokens.codes[at]], WIDTH)
             history = {
                 back: symbol_of[tokens.codes.take(at - back, mode="clip")] * (places[at] >= back)
                 for back in set().union(*FEATURES)
             }
-            contexts = [mix(sum(history[back] * (2 * back + 1) for back in feature)) for feature in FEATURES]
-            in_class = [context + classes.astype(np.uint64) for context in contexts]
-            yield (
-                Choice(self._class_logits[: len(at)], rows(contexts, 0), classes),
-                Choice(self._slot_logits.take(classes, axis=0), rows(in_class, len(FEATURES)), slots),
-            )
+            contexts = [mix(sum(history[back] * (2 * back + 1) for back in backs)).view(np.int64) for backs in FEATURES]
+            outcomes = leaf_of[tokens.codes[at]]
+            while len(deep := np.flatnonzero(outcomes >= _FIRST_SUBCLASS_MEMBER)):
+                yield choice(at[deep], outcomes[deep], [contexts[0][deep]], 2 * len(FEATURES))
+                outcomes[deep] = self._classes.entries[outcomes[deep] // WIDTH]
+            yield choice(at, outcomes, contexts, len(FEATURES))
+            yield choice(at, self._classes.entries[outcomes // WIDTH], contexts, 0)
 
 
-def descend(shared: PerWorker, batches: Batches) -> Batches:
-    """Run stochastic gradient descent over a task's texts, starting from the shared weights.
+def tally(shared: PerWorker, weights: Broadcast, batches: Batches) -> Batches:
+    """How often each weight's outcome is observed in a task's texts, and how often the model expects it.
 
-    Returns blocks of rows, each row with its change times its visits and then the visits, ready to be summed.
+    Their difference is the gradient of the log likelihood. Only the rows that were touched are returned, in blocks.
     """
-    weights = visits = None
+    observed, expected = np.zeros((2, *weights.value.shape))
     for batch in sliced(batches, SLICE_BYTES):
         model = shared.get()
-        if weights is None:
-            weights, visits = model.weights.copy(), np.zeros(len(model.weights))
-        for choices in model.choices(*model.read(batch["text"])):
-            for choice in choices:
-                _step(weights, visits, choice)
-    if weights is not None:
-        for first in range(0, len(weights), _BLOCK_ROWS):
-            rows = slice(first, first + _BLOCK_ROWS)
-            update = np.column_stack([(weights[rows] - model.weights[rows]) * visits[rows, None], visits[rows]])
-            yield pa.record_batch({"first": [first], "update": [update.astype(np.float32).tobytes()]})
-
-
-def _step(weights: np.ndarray, visits: np.ndarray, choice: Choice) -> None:
-    gradient = choice.chances(weights)
-    gradient.ravel()[choice.cells()] -= 1
-    for rows, rate in zip(choice.rows, LEARNING_RATES, strict=True):
-        before = visits[rows]
-        np.add.at(visits, rows, 1.0)
-        after = visits[rows]
-        # A row slows down as it is seen more often, and its many tokens within one step must not overshoot together.
-        pace = (-1 / (np.sqrt(after + 8) / rate + (after - before) / 2)).astype(np.float32)
-        # Added as pairs of floats, which halves the cost of the scatter.
-        cells = (rows * (WIDTH // 2)).repeat(WIDTH // 2)
-        cells += _PAIR_COLUMNS[: len(cells)]
-        change = gradient * _across(pace)
-        np.add.at(weights.view(np.complex64).ravel(), cells, change.view(np.complex64).ravel())
-
-
-def add_updates(batches: Batches) -> Batches:
-    """Sum the blocks that begin at the same row. However many arrive, a task holds at most one model's worth."""
-    totals = {}
+        for choice in model.choices(*model.read(batch["text"]), len(observed) // REGIONS):
+            # Added as pairs of floats, which halves the cost of the scatter.
+            chances = choice.chances(weights.value).astype(float).view(complex).ravel()
+            for rows in choice.rows:
+                np.add.at(observed.ravel(), rows * WIDTH + choice.branches, 1.0)
+                cells = (rows * (WIDTH // 2)).repeat(WIDTH // 2)
+                cells += _PAIR_COLUMNS[: len(cells)]
+                np.add.at(expected.view(complex).ravel(), cells, chances)
+    firsts = range(0, len(observed), _BLOCK_ROWS)
+    blocks = ((at, np.hstack([observed[at : at + _BLOCK_ROWS], expected[at : at + _BLOCK_ROWS]])) for at in firsts)
+    yield from _sparse(blocks)
+
+
+def _sparse(blocks: Iterable[tuple[int, np.ndarray]]) -> Batches:
+    for first, counts in blocks:
+        visits = counts[:, :WIDTH].sum(axis=1)
+        if len(rows := np.flatnonzero(visits)):
+            entries = np.empty(len(rows), _TALLY)
+            entries["row"], entries["visits"], entries["shares"] = rows, visits[rows], counts[rows] / visits[rows, None]
+            yield pa.record_batch({"first": [first], "tallies": [entries.tobytes()]})
+
+
+def _dense(tallies: bytes) -> tuple[np.ndarray, np.ndarray]:
+    entries = np.frombuffer(tallies, _TALLY)
+    return entries["row"].astype(np.int64), entries["shares"].astype(float) * entries["visits"][:, None]
+
+
+def add_tallies(batches: Batches) -> Batches:
+    """Sum the blocks that begin at the same row. However many arrive, a task holds at most one table's worth."""
+    totals = defaultdict(lambda: np.zeros((_BLOCK_ROWS, 2 * WIDTH)))
     for batch in batches:
-        for first, update in zip(batch["first"].to_pylist(), batch["update"], strict=True):
-            totals[first] = totals.get(first, np.float64(0)) + np.frombuffer(update.as_buffer(), np.float32)
-    for first, total in totals.items():
-        yield pa.record_batch({"first": [first], "update": [total.astype(np.float32).tobytes()]})
+        for first, tallies in zip(batch["first"].to_pylist(), batch["tallies"], strict=True):
+            rows, counts = _dense(tallies.as_buffer())
+            totals[first][rows] += counts
+    yield from _sparse(totals.items())
+
+
+def step(weights: np.ndarray, evidence: np.ndarray, first: int, tallies: bytes) -> None:
+    """Move a block of weights along its gradient, scaled as in iterative scaling, and add to their `evidence`.
+
+    The more often an outcome has been seen or expected before, the less the same gradient moves its weight.
+    """
+    rows, counts = _dense(tallies)
+    rows += first
+    (observed, expected), regions = np.hsplit(counts, 2), rows[:, None] // (len(weights) // REGIONS)
+    inertia = np.take(PRIOR_COUNTS, regions) + MEMORY * evidence[rows]
+    weights[rows] += np.take(STEPS, regions) * np.log1p((observed - expected) / (expected + inertia))
+    evidence[rows] += (observed + expected) / 2
 
 
-def score(shared: PerWorker, texts: pa.Array) -> Columns:
+def score(shared: PerWorker, weights: Broadcast, texts: pa.Array) -> Columns:
     """Per text, what the frequent tokens add to its sums, its `rare` tokens, and the log10 `gain` from contexts."""
     model = shared.get()
     tokens, ranks = model.read(texts)
-    gains = []
-    for of_class, of_slot in model.choices(tokens, ranks):
-        chances = [one.chances(model.weights).ravel()[one.cells()].astype(float) for one in (of_class, of_slot)]
-        gains.append(np.log10(chances[0] * chances[1] / model.shares[of_class.outcomes * WIDTH + of_slot.outcomes]))
+    gains = np.zeros(len(tokens.codes))
+    for choice in model.choices(tokens, ranks, len(weights.value) // REGIONS):
+        gains[choice.at] += choice.gains(weights.value)
     bounds, is_rare = bounds_of(tokens.counts), (ranks < 0)[tokens.codes]
     return {
         "n_tokens": tokens.counts,
         "log_counts": np.add.reduceat(np.log10(model.counts[ranks] + 1)[tokens.codes], bounds[:-1]),
-        "gain": np.add.reduceat(np.concatenate(gains), bounds[:-1]),
+        "gain": np.add.reduceat(gains, bounds[:-1]) / np.log(10),
         "rare": as_lists(tokens.vocabulary.take(tokens.codes[is_rare]), range_sums(is_rare, bounds)),
     }

@@ -1,57 +1,72 @@
 """A hashed maximum-entropy language model with a class-factored softmax (Goodman, 2001; Mikolov et al., 2011).
 
 Its unigram feature has a closed form, the add-one smoothed counts of the whole vocabulary, which stay in a Spark
-table. The weights of the bigram, trigram and skip features are hashed into a table of fixed size and trained by
-iterative parameter mixing (McDonald, Hall and Mann, 2010). With all weights zero it is the unigram model.
+table. The weights of the bigram, trigram and skip features are hashed into a table of fixed size; with all of them zero
+it is the unigram model. They are trained in synchronous rounds. A hash deals every text to one round, tasks sum the
+gradient of its texts at the present weights, and one step is taken. Each round is larger than all before it, so their
+number grows with the logarithm of the corpus. A sum does not depend on who adds it up, so neither does the model.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from homestock.llm.corpus import map_texts, whole_text, with_text_columns
+from homestock.llm.corpus import identity, map_texts, whole_text, with_text_columns
 from homestock.llm.kernels import maxent
 from homestock.llm.kernels.lookup import PerWorker
-from homestock.storage.workspace import materialize
+from homestock.storage.workspace import intermediate_folder, intermediates, materialize
 
 HASH_BITS = 15
 BROADCAST_TOKENS = 500_000
+OWN_COUNT = 20
+
 _LONGEST_BROADCAST_TOKEN = 48
+_FIRST_ROUND_TOKENS, _ROUND_GROWTH = 16_000, 3
+# A task should read more text than it reports of the weights.
+_LEAST_TASK_BYTES = 8 << 20
+_TOKENS_PER_FILE_SET = 25_000_000
+# The reports of this many tasks are added in one place, and such sums again, until one is left.
+_FAN_IN = 64
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A stored `vocabulary` (token, count) with its totals, its `frequent` head, the slots' shares and the weights."""
+    """A stored `vocabulary` (token, count) with its totals, its `frequent` head, their classes and the weights."""
 
     vocabulary: DataFrame
     train_tokens: int
     distinct_tokens: int
     frequent: pa.Table
-    shares: np.ndarray
+    classes: maxent.ClassTree
     weights: np.ndarray
 
     def on_workers(self, tokens: int | None = None) -> PerWorker:
-        """Broadcast the model with the first `tokens` of the frequent tokens, by default all."""
+        """Broadcast the classes with the first `tokens` of the frequent tokens, by default all."""
         head = self.frequent.take(np.arange(len(self.frequent))[:tokens])
-        parts = head["token"].combine_chunks(), head["count"].to_numpy(), self.shares, self.weights
+        parts = head["token"].combine_chunks(), head["count"].to_numpy(), self.classes
         return PerWorker(self.vocabulary.sparkSession.sparkContext, maxent.Model, *parts)
 
 
 def train_language_model(
-    docs: DataFrame, epochs: int = 1, hash_bits: int = HASH_BITS, broadcast_tokens: int = BROADCAST_TOKENS
+    docs: DataFrame,
+    epochs: int = 1,
+    hash_bits: int = HASH_BITS,
+    broadcast_tokens: int = BROADCAST_TOKENS,
+    own_count: int = OWN_COUNT,
+    tasks: int | None = None,
 ) -> LanguageModel:
-    """Count and learn from every whole text. Each feature gets 2 ** `hash_bits` rows of weights for each softmax.
+    """Count and learn from every whole text, once in each epoch. A feature has 2 ** `hash_bits` rows for each softmax.
 
-    In each epoch every task descends the gradient over its own texts, and the changes are averaged by how often
-    each row was visited. The counts are exact; the weights depend slightly on how the rows are partitioned. The counts
-    of at most `broadcast_tokens` frequent tokens are broadcast, and the others are joined.
+    The counts of at most `broadcast_tokens` frequent tokens are broadcast, and the others are joined. Of the former,
+    all that were seen `own_count` times are predicted one by one, so the classes follow the vocabulary. A round is
+    spread over `tasks` tasks, by default as many as its size and the cluster allow; this changes only the rounding.
     """
     texts = docs.select(whole_text().alias("text"))
     counted = map_texts(texts, maxent.count_tokens, "token string, slot long, count long")
@@ -61,17 +76,20 @@ def train_language_model(
     frequent = _most_frequent(vocabulary, broadcast_tokens)
 
     # Every token weighs one more than its count. The one weight of the unknown token is spread over the shared slots.
-    mass = np.zeros(maxent.WIDTH**2)
+    mass, counts = np.zeros(maxent.WIDTH**2), frequent["count"].to_numpy()
     mass[slots["slot"].to_numpy()] = tokens + kinds
-    own = frequent[: maxent.OWN_SLOTS]
-    mass[: len(own)] = own["count"].to_numpy() + 1
-    np.subtract.at(mass, maxent.shared_slots(own["token"].combine_chunks()), own["count"].to_numpy() + 1)
     mass[maxent.OWN_SLOTS :] += 1 / (len(mass) - maxent.OWN_SLOTS)
-
-    weights = np.zeros((2 * len(maxent.FEATURES) << hash_bits, maxent.WIDTH), np.float32)
-    model = LanguageModel(vocabulary, int(tokens.sum()), int(kinds.sum()), frequent, mass / mass.sum(), weights)
-    for _ in range(epochs):
-        model = replace(model, weights=_mixed_weights(texts, model))
+    classes = maxent.grow_classes(frequent["token"].combine_chunks(), counts, mass, own_count)
+
+    weights = np.zeros((maxent.REGIONS << hash_bits, maxent.WIDTH), np.float32)
+    model = LanguageModel(vocabulary, int(tokens.sum()), int(kinds.sum()), frequent, classes, weights)
+    # Training tells no other tokens apart.
+    shared = model.on_workers(max(maxent.OWN_CONTEXTS, np.count_nonzero(counts >= own_count)))
+    evidence = np.zeros_like(weights)
+    with intermediates():
+        for batch, spread in epochs * _rounds(docs, model.train_tokens, tasks):
+            for first, tallies in _tallies(batch, spread, shared, weights):
+                maxent.step(weights, evidence, first, tallies)
     return model
 
 
@@ -86,15 +104,37 @@ def _most_frequent(vocabulary: DataFrame, limit: int) -> pa.Table:
     return head.sort_by([("count", "descending"), ("token", "ascending")])
 
 
-def _mixed_weights(texts: DataFrame, model: LanguageModel) -> np.ndarray:
-    """The weights after one epoch. Updates are summed across the cluster, so one model's worth is collected."""
-    schema = "first long, update binary"
-    updates = map_texts(texts, partial(maxent.descend, model.on_workers(maxent.OWN_CONTEXTS)), schema)
-    weights = model.weights.copy()
-    for first, update in updates.repartition("first").mapInArrow(maxent.add_updates, schema).collect():
-        block = np.frombuffer(update, np.float32).reshape(-1, maxent.WIDTH + 1)
-        weights[first : first + len(block)] += block[:, :-1] / np.maximum(block[:, -1:], 1)
-    return weights
+def _rounds(docs: DataFrame, tokens: int, tasks: int | None) -> list[tuple[DataFrame, int]]:
+    """The texts of each round and its number of tasks, smallest first. They are stored by round, without a shuffle."""
+    spark, folder = docs.sparkSession, intermediate_folder(docs.sparkSession, "rounds")
+    cores = spark.sparkContext.defaultParallelism
+    smallest = math.ceil(math.log(max(tokens / _FIRST_ROUND_TOKENS, 1), _ROUND_GROWTH))
+    luck = (F.pmod(F.xxhash64(identity()), 1 << 53) + 1) / (1 << 53)
+    number = F.least(F.floor(-F.log(float(_ROUND_GROWTH), luck)), F.lit(smallest))
+    dealt = docs.select(whole_text().alias("text"), number.alias("round")).withColumn("size", F.octet_length("text") + 1)
+    writers = max(cores, tokens // _TOKENS_PER_FILE_SET)
+    dealt.coalesce(writers).write.mode("append").partitionBy("round").parquet(folder)
+    stored, rounds = spark.read.schema(dealt.schema).parquet(folder), []
+    for size, number in sorted((size, number) for number, size in stored.groupBy("round").sum("size").collect()):
+        texts = stored.where(F.col("round") == number).select("text")
+        spread = tasks or min(math.ceil(size / _LEAST_TASK_BYTES), cores)
+        rounds.append((texts.repartition(tasks) if tasks else texts.coalesce(spread), spread))
+    return rounds
+
+
+def _tallies(texts: DataFrame, tasks: int, shared: PerWorker, weights: np.ndarray) -> list[Row]:
+    """The sums that make up the gradient of some texts, by block of weights. At most one table's worth is collected."""
+    schema, present = "first long, tallies binary", texts.sparkSession.sparkContext.broadcast(weights)
+    tallies = map_texts(texts, partial(maxent.tally, shared, present), schema)
+    while tasks > 1:
+        tasks = math.ceil(tasks / _FAN_IN)
+        sender = F.pmod(F.xxhash64("tallies"), tasks)
+        # Sorted, so that a task that is run again rounds its sums as it did the first time.
+        gathered = tallies.repartition("first", sender).sortWithinPartitions("first", F.xxhash64("tallies"))
+        tallies = gathered.mapInArrow(maxent.add_tallies, schema)
+    blocks = tallies.collect()
+    present.destroy()
+    return blocks
 
 
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -105,10 +145,11 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     unknown token weighs as if it had the count 0.
 
     A null or empty text has only its end. Every row is scored on its own, whatever its id. A model that has learned
-    from nothing knows only the unknown token, so every text scores 0. No rows give no rows.
+    from nothing knows only the unknown token, so every text scores 0. No rows give no rows. A text is held whole by
+    its task, in about twenty times its size.
     """
     schema = "n_tokens long, log_counts double, gain double, rare array<string>"
-    kernel = partial(maxent.score, model.on_workers())
+    kernel = partial(maxent.score, model.on_workers(), docs.sparkSession.sparkContext.broadcast(model.weights))
     scored = with_text_columns(docs.select("doc_id", "text"), kernel, schema, maxent.SLICE_BYTES).drop("text")
     scored = scored.withColumns({"row": F.monotonically_increasing_id(), "n_rare": F.size("rare")})
     scored = materialize(scored, "partial-scores")

@@ -9,8 +9,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from homestock.llm import queries
+from homestock.llm import language_model, queries
 from homestock.llm.kernels import maxent
+from homestock.llm.kernels.text import mix
 from homestock.llm.language_model import score_texts, train_language_model
 from tests.llm.support import ODD_TEXTS, by_id, documents, lower_words, numbered, prose, sample_rows
 from tests.support import tuples
@@ -51,17 +52,74 @@ def test_counts_are_exact_however_few_are_broadcast(spark, broadcast_tokens):
     assert all(-math.inf < row["score"] < 0 for row in rows.values())
 
 
-def test_the_chances_of_all_next_tokens_add_up_to_one(spark):
-    vocabulary, chance = prose(1, 400).split(), random.Random(0)
-    texts = [" ".join(chance.choices(vocabulary, range(400), k=500)) for _ in range(20)]
-    trained = train_language_model(numbered(spark, texts), epochs=2, hash_bits=10)
-    model, tokens = trained.on_workers().get(), trained.frequent["token"].combine_chunks()
-    ((of_class, of_slot),) = model.choices(*model.read(pa.array([f"{vocabulary[-1]} {t}" for t in tokens.to_pylist()])))
-    second = np.cumsum([0, *(3 if token else 2 for token in tokens.to_pylist())])[:-1] + 1
-    slots = (of_class.outcomes * maxent.WIDTH + of_slot.outcomes)[second]
-    of_slots = math.prod(one.chances(model.weights).ravel()[one.cells()][second] for one in (of_class, of_slot))
-    unigram = (model.counts[:-1] + 1) / (trained.train_tokens + trained.distinct_tokens + 1)
-    assert 0.999 < np.sum(of_slots * unigram / model.shares[slots]) <= 1
+@pytest.fixture(scope="module")
+def small_corpus():
+    vocabulary, chance = [f"a{word}z" for word in prose(1, 900, "bcd").split()], random.Random(0)
+    return [" ".join(chance.choices(vocabulary, range(900), k=500)) for _ in range(20)]
+
+
+@pytest.fixture(scope="module")
+def trained(spark, small_corpus):
+    """After a single round, which is one step from zero."""
+    return train_language_model(numbered(spark, small_corpus), hash_bits=10, own_count=5)
+
+
+def plain_choices(model, text):
+    """For each choice that leads to each token of a text: the unigram mass of its branches, its rows, and its branch."""
+    ranks = {token: rank for rank, token in enumerate(model.frequent["token"].to_pylist())}
+    tokens, region = [*lower_words(text), maxent.END], len(model.weights) // maxent.REGIONS
+
+    def scrambled(number):
+        return int(mix(np.array([number % 2**64], np.uint64))[0])
+
+    for place, token in enumerate(tokens):
+        one, two = (scrambled(-1 - ranks[tokens[place - back]]) if back <= place else 0 for back in (1, 2))
+        contexts = [scrambled(3 * one), scrambled(3 * one + 5 * two), scrambled(5 * two)]
+        outcome = int(model.classes.leaves[ranks[token]])
+        while outcome >= 0:
+            node, branch = divmod(outcome, 16)
+            regions = [0, 1, 2] if node == 0 else [3, 4, 5] if node <= 16 else [6]
+            rows = [n * region + (context + node) % region for n, context in zip(regions, contexts, strict=False)]
+            yield model.classes.mass[node], rows, branch
+            outcome = int(model.classes.entries[node])
+
+
+def test_a_step_and_a_score_match_a_loop_over_the_tokens(spark, small_corpus, trained):
+    observed, expected = np.zeros((2, *trained.weights.shape))
+    for mass, rows, branch in (choice for text in small_corpus for choice in plain_choices(trained, text)):
+        observed[rows, branch] += 1
+        expected[rows] += mass / mass.sum()
+    steps, priors = (np.repeat(values, 1 << 10)[:, None] for values in (maxent.STEPS, maxent.PRIOR_COUNTS))
+    np.testing.assert_allclose(trained.weights, steps * np.log((observed + priors) / (expected + priors)), atol=2e-3)
+
+    gain = 0
+    for mass, rows, branch in plain_choices(trained, small_corpus[0]):
+        factors = np.exp(trained.weights[rows].sum(axis=0))
+        gain += math.log10(factors[branch] * mass.sum() / (factors @ mass))
+    row = score_texts(numbered(spark, small_corpus[:1]), trained).first()
+    assert row.score - row.base_score == pytest.approx(gain, rel=1e-4) and gain > 50
+
+
+def test_every_token_seen_often_has_its_own_outcome_and_all_chances_add_up_to_one(trained):
+    tokens, counts = trained.frequent["token"].to_pylist(), trained.frequent["count"].to_numpy()
+    assert len(set(trained.classes.leaves[counts >= 5])) == np.sum(counts >= 5) > 256
+    model = trained.on_workers().get()
+    read, ranks = model.read(pa.array([f"{tokens[0]} {token}" for token in tokens]))
+    gains = np.zeros(len(read.codes))
+    for choice in model.choices(read, ranks, 1 << 10):
+        gains[choice.at] += choice.gains(trained.weights)
+    unigram = (counts + 1) / (trained.train_tokens + trained.distinct_tokens + 1)
+    assert 0.999 < unigram @ np.exp(gains[np.cumsum(read.counts) - read.counts + 1]) <= 1
+
+
+def test_the_model_does_not_depend_on_the_number_of_tasks(spark, tables, monkeypatch):
+    monkeypatch.setattr(language_model, "_FAN_IN", 8)
+    docs, held_out = queries.read_table(spark, str(tables / "sf0.001")), queries.in_fold(7, 2)
+    gains = []
+    for tasks in (1, 32):
+        model = train_language_model(docs.where(~held_out).repartition(tasks), hash_bits=12, tasks=tasks)
+        gains.append(score_texts(docs.where(held_out), model).selectExpr("sum(score - base_score)").first()[0])
+    assert gains[1] == pytest.approx(gains[0], rel=1e-3) and gains[0] > 0
 
 
 def test_a_skip_feature_learns_what_bigrams_cannot(spark):
