@@ -15,14 +15,14 @@ UNDETERMINED = "und"
 
 
 def count_grams(languages: Sequence[str], bits: int, batches: Batches) -> Batches:
-    """The cells of the table that a task's texts add to, and by how much."""
+    """The cells, numbered language by language, that a task's texts add to, and by how much."""
     counts = np.zeros(len(languages) << bits, np.int64)
     for batch in sliced(batches):
         language = np.asarray(pc.index_in(batch["lang"], pa.array(languages)), np.int64)
         for rows, orders in character_grams(pc.utf8_lower(batch["text"]), ORDERS, bits):
-            columns = language[rows]
+            firsts = language[rows] << bits
             for buckets in orders:
-                np.add.at(counts, buckets * len(languages) + columns, 1)
+                np.add.at(counts, firsts + buckets, 1)
     cells = np.flatnonzero(counts)
     yield pa.record_batch({"cell": cells, "count": counts[cells]})
 

@@ -13,12 +13,14 @@ from homestock.errors import DataError
 from homestock.llm.corpus import map_texts, whole_text, with_text_columns
 from homestock.llm.kernels import bayes
 from homestock.llm.kernels.bayes import UNDETERMINED
+from homestock.storage.workspace import materialize
 
 HASH_BITS = 18
 SMOOTHING = 0.1
+# The table is collected and broadcast, and takes 1 MB for each language at the default size.
 MOST_LANGUAGES = 512
-# The table is collected and broadcast. With many languages it gets fewer buckets, and so stays within 32 MB.
-MOST_CELLS = 1 << 23
+# The counts of this many languages are fetched at a time.
+_LANGUAGES_AT_ONCE = 16
 
 
 @dataclass(frozen=True)
@@ -38,22 +40,27 @@ def learn_languages(docs: DataFrame, hash_bits: int = HASH_BITS, smoothing: floa
         raise DataError(f"lang has more than {MOST_LANGUAGES} values")
     if not (languages := list(documents)):
         return LanguageProfiles([], np.empty(0), np.empty((1, 0)))
-    bits = min(hash_bits, (MOST_CELLS // len(languages)).bit_length() - 1)
-    partial_counts = map_texts(labelled, partial(bayes.count_grams, languages, bits), "cell long, count long")
-    cells = partial_counts.groupBy("cell").agg(F.sum("count").alias("count")).toArrow()
-    counts = np.zeros((1 << bits, len(languages)))
-    counts.flat[cells["cell"].to_numpy()] = cells["count"].to_numpy()
+    partial_counts = map_texts(labelled, partial(bayes.count_grams, languages, hash_bits), "cell long, count long")
+    cells = partial_counts.groupBy("cell").agg(F.sum("count").alias("count"))
+    cells = materialize(cells, "gram-counts") if len(languages) > _LANGUAGES_AT_ONCE else cells
+    table = np.zeros((1 << hash_bits, len(languages)), np.float32)
+    for first in range(0, len(languages), _LANGUAGES_AT_ONCE):
+        some = cells.where(F.shiftright("cell", hash_bits).between(first, first + _LANGUAGES_AT_ONCE - 1)).toArrow()
+        table.T[np.divmod(some["cell"].to_numpy(), len(table))] = some["count"].to_numpy()
     # Smoothing in proportion to a language's size keeps unseen n-grams from speaking for the smallest language.
-    counts += smoothing * counts.sum(axis=0) / counts.sum(axis=0).mean()
+    totals = table.sum(axis=0, dtype=float)
+    table += smoothing * totals / totals.mean()
+    table /= table.sum(axis=0, dtype=float)
     priors = np.array(list(documents.values())) / sum(documents.values())
-    return LanguageProfiles(languages, np.log(priors), np.log(counts / counts.sum(axis=0), dtype=np.float32))
+    return LanguageProfiles(languages, np.log(priors), np.log(table, out=table))
 
 
 def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame:
     """Add `lang_pred` and its posterior probability `score` to every row, judging by the whole text alone.
 
     A text that is null or has no letter is 'und' with score 0, and so is every text if no language was learned.
-    A tie goes to the language that sorts first. Ids play no part, so null and repeated ones do no harm.
+    A tie goes to the language that sorts first. Ids play no part, so null and repeated ones do no harm. A text is held
+    whole by its task, in about ten times its size.
     """
     if not profiles.languages:
         return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})

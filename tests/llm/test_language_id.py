@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from homestock.errors import DataError
 from homestock.llm import queries
-from homestock.llm.language_id import MOST_LANGUAGES, SMOOTHING, identify_languages, learn_languages
+from homestock.llm.language_id import HASH_BITS, MOST_LANGUAGES, SMOOTHING, identify_languages, learn_languages
 from tests.llm.support import ODD_TEXTS, assert_extras_untouched, by_id, documents, numbered, prose, sample_rows
 from tests.support import tuples
 
@@ -38,9 +38,20 @@ def test_scores_match_naive_bayes_without_hashing(spark, profiles):
 
     counts = [grams(prose(n, 300, letters)) for n, letters in enumerate(ALPHABETS.values())]
     unseen = SMOOTHING / np.mean([known.total() for known in counts])
-    logits = [sum(math.log(seen[g] / seen.total() + unseen) for g in grams("cde").elements()) / 10 for seen in counts]
-    score = identify_languages(numbered(spark, ["CDe"]), profiles).first().score
-    assert score == pytest.approx(np.exp(logits).max() / np.exp(logits).sum(), rel=0.01)
+    texts = ["CDe", "c d", "dec ed", "bcf", "ca fd", "г cd", "dd ee cc"]
+    for row in identify_languages(numbered(spark, texts), profiles).collect():
+        own = list(grams(row.text.lower()).elements())
+        odds = np.exp([sum(math.log(seen[gram] / seen.total() + unseen) for gram in own) / 10 for seen in counts])
+        assert row.lang_pred == list(ALPHABETS)[odds.argmax()]
+        assert row.score == pytest.approx(odds.max() / odds.sum(), rel=0.01)
+
+
+def test_a_hundred_languages_keep_the_full_hash_size(spark):
+    alphabets = {f"l{n:03d}": [chr(0x4E00 + 3 * n + letter) for letter in range(5)] for n in range(100)}
+    learned = learn_languages(documents(spark, [(0, prose(0, 60, own), lang) for lang, own in alphabets.items()]))
+    assert learned.log_likelihoods.shape == (1 << HASH_BITS, 100)
+    unseen = documents(spark, [(0, prose(1, 20, own), lang) for lang, own in alphabets.items()])
+    assert identify_languages(unseen.coalesce(1), learned).where("lang_pred = lang").count() == 100
 
 
 def test_the_whole_of_a_long_text_counts(spark, profiles):
