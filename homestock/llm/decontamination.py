@@ -3,10 +3,16 @@
 A seed hashes the tokens under the ones of a mask and ignores those under its zeros (Ma, Tromp and Li, 2002), so it
 survives a substitution that would break a plain n-gram. Where a document and a benchmark item share a seed, the
 tokens around the hit are compared.
+
+Benchmarks often repeat one instruction in every item. Items are therefore compared by `passage`: a class of places that
+no comparison can tell apart, however many items have it. Under most seeds, those are the few distinct contexts. Under a
+crowded seed they are the stretches of tokens that would make an overlap, and a document looks up the hashes of its own.
+Either way, the work for a hit does not grow with the items.
 """
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -15,14 +21,19 @@ from pyspark.sql import functions as F
 
 from homestock.llm.corpus import identity, whole_text, with_findings
 from homestock.operators.fence import fenced
+from homestock.operators.skew import join_summary
 from homestock.storage.workspace import materialize
 
 # The filter of the benchmark's seeds has at most this many 64-bit words, about 80 MB as a broadcast. With twenty
 # million seeds it passes one foreign seed in fifteen, which costs time but changes no result.
 FILTER_WORDS = 1 << 21
+# A seed with more distinct contexts than this is crowded.
+MOST_CONTEXTS = 16
 
 _BETWEEN_TOKENS = r"[^\p{L}\p{M}\p{N}]+"
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class OverlapRule:
@@ -54,6 +65,25 @@ class OverlapRule:
         """How far before a seed a window that contains it can start."""
         return self.window - min(map(len, self.masks))
 
+    def shapes(self) -> list[list[list[int]]]:
+        """Every way in which just enough tokens can agree, listed under the first mask that it contains.
+
+        Positions are those among the tokens around that mask's seed.
+        """
+        needed = self.window - self.substitutions
+        spread = ([0, *others] for others in combinations(range(1, self.window), needed - 1))
+        whole_items = (list(range(length)) for length in range(self.shortest_item, needed))
+        by_mask = [[] for _ in self.masks]
+        for shape in (*spread, *whole_items):
+            number, start = next(
+                (number, start)
+                for number, mask in enumerate(self.masks)
+                for start in shape
+                if {start + offset for offset in _offsets(mask)} <= set(shape)
+            )
+            by_mask[number].append([self.lead + place - start for place in shape])
+        return by_mask
+
 
 def _offsets(mask: str) -> list[int]:
     return [offset for offset, digit in enumerate(mask) if digit == "1"]
@@ -63,16 +93,18 @@ DEFAULT_RULE = OverlapRule()
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = DEFAULT_RULE) -> DataFrame:
-    """Add `contaminated` and the sorted `overlaps` (item_id, first_token, last_token) to every row.
+    """Add `contaminated` and the sorted `overlaps` (item_id, first_token, last_token, n_items) to every row.
 
-    Tokens are runs of letters and digits, compared without case and numbered from 0. Null and empty texts overlap
-    nothing, on either side, and an empty benchmark flags nothing. Null and repeated ids and repeated rows are
-    judged by their own text. Items that share an item_id, or have none, are reported as one.
+    Items that share the overlapping passage are reported by the least of their ids, with their number as n_items;
+    `BenchmarkIndex.links` names them all. Tokens are runs of letters and digits, compared without case and numbered
+    from 0. Null and empty texts overlap nothing, on either side, and an empty benchmark flags nothing. Null and
+    repeated ids and repeated rows are judged by their own text. Items that share an item_id, or have none, count as
+    one. A text and its token hashes are held whole by a task, in about twenty times the text's size.
     """
 
     def find() -> DataFrame:
-        spans = F.collect_list(F.struct("item_id", "first_token", "last_token")).alias("spans")
-        return find_overlaps(docs, benchmark, rule).groupBy("doc").agg(spans)
+        spans = F.collect_list(F.struct("item_id", "first_token", "last_token", "n_items")).alias("spans")
+        return BenchmarkIndex(benchmark, rule).overlaps(docs).groupBy("doc").agg(spans)
 
     def columns(finding: Column) -> dict[str, Column]:
         return {"contaminated": finding.isNotNull(), "overlaps": F.coalesce(F.sort_array(finding["spans"]), F.array())}
@@ -80,22 +112,70 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule =
     return with_findings(docs, find, columns)
 
 
-def find_overlaps(
-    docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = DEFAULT_RULE, filter_words: int = FILTER_WORDS
-) -> DataFrame:
-    """One row per `doc` and overlapping `item_id`, with the first and last token of the document that agree with it.
+class BenchmarkIndex:
+    """The seeds of a benchmark (item_id, text), its `members` (passage, item_id), and how many items are `too_short`.
 
-    The corpus is read once and never shuffled, however large the benchmark. Its seeds are made and tested against a
-    Bloom filter within one generated loop, and only the few that pass go on to the join, with the tokens around them.
+    `filter_words` affects only speed, and `most_contexts` only speed and which items are reported together.
     """
-    items = _seeds(benchmark, F.col("item_id"), rule).where(F.col("length") >= rule.shortest_item)
-    needed = F.least("length", F.lit(rule.window - rule.substitutions)).alias("needed")
-    known = materialize(items.select("seed", "item_id", needed, _around(rule).alias("wanted")).distinct(), "seeds")
-    probes = _possibly_among(_seeds(docs, identity().alias("doc"), rule), known, filter_words)
-    # The fence keeps the comparison out of that loop, where it would copy all of a document's tokens for each seed.
-    hits = fenced(probes.select("seed", "doc", "at", _around(rule).alias("found"))).join(known, "seed")
-    first, last = F.min("first_token").alias("first_token"), F.max("last_token").alias("last_token")
-    return _verified(hits, rule).groupBy("doc", "item_id").agg(first, last)
+
+    def __init__(
+        self,
+        benchmark: DataFrame,
+        rule: OverlapRule = DEFAULT_RULE,
+        filter_words: int = FILTER_WORDS,
+        most_contexts: int = MOST_CONTEXTS,
+    ) -> None:
+        self._rule, self._filter_words = rule, filter_words
+        self.too_short = benchmark.where(F.size(_tokens()) < rule.shortest_item).count()
+        if self.too_short:
+            log.warning("%d benchmark items have under %d tokens and flag nothing", self.too_short, rule.shortest_item)
+        items = _seeds(benchmark, F.col("item_id"), rule).where(F.col("length") >= rule.shortest_item)
+        needed = F.least("length", F.lit(rule.window - rule.substitutions)).alias("needed")
+        places = materialize(items.select("seed", "mask", "item_id", needed, _around(rule).alias("wanted")), "seeds")
+        places = places.withColumn("context", F.xxhash64("seed", "needed", "wanted", F.size("wanted")))
+        sizes = places.groupBy("seed").agg((F.count_distinct("context") > most_contexts).alias("crowded"))
+        places = materialize(join_summary(places, sizes, "seed"), "contexts")
+        compared = F.when(~F.col("crowded"), F.struct("context", "needed", "wanted")).alias("compared")
+        self._seeds = places.select("seed", "mask", compared).distinct()
+        stretches = places.where("crowded").selectExpr("item_id", "needed", f"inline({_stretches('wanted', rule)})")
+        by_context = places.where("NOT crowded").selectExpr("context AS passage", "item_id")
+        self.members = by_context.union(stretches.where("size = needed").select("passage", "item_id")).distinct()
+
+    def overlaps(self, docs: DataFrame) -> DataFrame:
+        """Per `doc` and least `item_id` of a passage in it: its first and last token, and the most items of one."""
+        classes = self.members.groupBy("passage").agg(F.min("item_id").alias("item_id"), F.count("*").alias("n_items"))
+        found = join_summary(self._passages_in(docs), classes, "passage")
+        return found.groupBy("doc", "item_id").agg(*_extent(), F.max("n_items").alias("n_items"))
+
+    def links(self, docs: DataFrame) -> DataFrame:
+        """One row per `doc` and overlapping `item_id`, with the first and last token of the document that agree with it.
+
+        If many documents and many items share a passage, these are as many rows as their product.
+        """
+        found = self._passages_in(docs).groupBy("doc", "passage").agg(*_extent())
+        return found.join(self.members, "passage").groupBy("doc", "item_id").agg(*_extent())
+
+    def _passages_in(self, docs: DataFrame) -> DataFrame:
+        """The verified contexts and the hashed stretches around each hit: doc, passage, first_token and last_token.
+
+        The corpus is read once and never shuffled, however large the benchmark. Its seeds are made and tested against a
+        Bloom filter within one generated loop, and only the few that pass go on to the join, with the tokens around.
+        """
+        rule = self._rule
+        probes = _possibly_among(_seeds(docs, identity().alias("doc"), rule), self._seeds, self._filter_words)
+        # The fence keeps the comparison out of that loop, where it would copy all of a document's tokens for each seed.
+        probes = fenced(probes.select("seed", "doc", "at", _around(rule).alias("found")))
+        passages = f"if(compared IS NULL, {_stretches('found', rule)}, {_agreements(rule)})"
+        start = f"at - {rule.lead}"
+        return (
+            fenced(probes.join(self._seeds, "seed").selectExpr("doc", "at", f"{passages} AS passages"))
+            .selectExpr("doc", "at", "inline(passages)")
+            .selectExpr("doc", "passage", f"{start} + first AS first_token", f"{start} + last AS last_token")
+        )
+
+
+def _extent() -> tuple[Column, Column]:
+    return F.min("first_token").alias("first_token"), F.max("last_token").alias("last_token")
 
 
 def _possibly_among(probes: DataFrame, known: DataFrame, filter_words: int) -> DataFrame:
@@ -106,10 +186,13 @@ def _possibly_among(probes: DataFrame, known: DataFrame, filter_words: int) -> D
     return probes.join(F.broadcast(words), (word == F.col("word")) & (bits.bitwiseAND(F.col("bits")) == bits), "semi")
 
 
+def _tokens() -> Column:
+    return F.array_remove(F.split(F.lower(whole_text()), _BETWEEN_TOKENS), "")
+
+
 def _seeds(texts: DataFrame, key: Column, rule: OverlapRule) -> DataFrame:
-    """The `seed` of every mask `at` every token, beside the hashed `tokens`, which begin with `rule.lead` nulls."""
-    words = F.array_remove(F.split(F.lower(whole_text()), _BETWEEN_TOKENS), "")
-    padding = F.array_repeat(F.lit(None).cast("long"), rule.lead)
+    """The `seed` of each `mask` `at` every token, beside the hashed `tokens`, which begin with `rule.lead` nulls."""
+    words, padding = _tokens(), F.array_repeat(F.lit(None).cast("long"), rule.lead)
     hashed = fenced(texts.select(key, F.concat(padding, F.transform(words, lambda w: F.xxhash64(w))).alias("tokens")))
     span = min(map(len, rule.masks))
     places = (
@@ -121,7 +204,7 @@ def _seeds(texts: DataFrame, key: Column, rule: OverlapRule) -> DataFrame:
         F.xxhash64(F.lit(number), *(F.get("tokens", F.col("at") + rule.lead + offset) for offset in _offsets(mask)))
         for number, mask in enumerate(rule.masks)
     ]
-    return places.withColumn("seed", F.explode(F.array(*seeds)))
+    return places.select("*", F.posexplode(F.array(*seeds)).alias("mask", "seed"))
 
 
 def _around(rule: OverlapRule) -> Column:
@@ -129,14 +212,18 @@ def _around(rule: OverlapRule) -> Column:
     return F.slice("tokens", F.col("at") + 1, rule.lead + rule.window)
 
 
-def _verified(hits: DataFrame, rule: OverlapRule) -> DataFrame:
-    """The first and last token of each stretch around a hit in which enough tokens agree within one window."""
-    agreeing = "filter(sequence(0, size(found) - 1), i -> found[i] = get(wanted, i))"
-    stretches = "transform(agreeing, (first, i) -> struct(first, get(agreeing, i + needed - 1) AS last))"
-    start = f"at - {rule.lead}"
-    return (
-        fenced(hits.selectExpr("doc", "item_id", "at", "needed", f"{agreeing} AS agreeing"))
-        .selectExpr("doc", "item_id", "at", f"inline({stretches})")
-        .where(f"last - first < {rule.window}")
-        .selectExpr("doc", "item_id", f"{start} + first AS first_token", f"{start} + last AS last_token")
-    )
+def _agreements(rule: OverlapRule) -> str:
+    """SQL for the stretches in which enough tokens `found` agree with the `compared` context within one window."""
+    agreeing = "filter(sequence(0, size(found) - 1), i -> found[i] = get(compared.wanted, i))"
+    stretch = "struct(compared.context AS passage, first, get(places, i + compared.needed - 1) AS last, 0 AS size)"
+    stretches = f"transform(array({agreeing}), places -> transform(places, (first, i) -> {stretch}))[0]"
+    return f"filter({stretches}, stretch -> stretch.last - stretch.first < {rule.window})"
+
+
+def _stretches(around: str, rule: OverlapRule) -> str:
+    """SQL for the hash, as `passage`, of each shape of the row's `mask` that fits among the tokens around its seed."""
+    shapes = str(rule.shapes()).replace("[", "array(").replace("]", ")")
+    fitting = f"filter({shapes}[mask], shape -> forall(shape, i -> get({around}, i) IS NOT NULL))"
+    passage = f"xxhash64(shape, transform(shape, i -> {around}[i])) AS passage"
+    ends = "shape[0] AS first, element_at(shape, -1) AS last"
+    return f"transform({fitting}, shape -> struct({passage}, {ends}, size(shape) AS size))"

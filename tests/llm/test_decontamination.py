@@ -5,9 +5,10 @@ import re
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from homestock.llm import queries
-from homestock.llm.decontamination import OverlapRule, find_overlaps, flag_contaminated
+from homestock.llm.decontamination import BenchmarkIndex, OverlapRule, flag_contaminated
 from tests.llm.support import ODD_TEXTS, assert_extras_untouched, by_id, documents, numbered, prose, sample_rows
 from tests.support import frame, tuples
 
@@ -29,13 +30,29 @@ def brute_force(texts, items):
                 yield doc_id, item_id, min(agreeing), max(agreeing)
 
 
-@pytest.mark.parametrize("filter_words", [1, 10_000], ids=["full filter", "sparse filter"])
-def test_matches_brute_force_on_a_vocabulary_of_two_words(spark, filter_words):
+@pytest.mark.parametrize(
+    ("filter_words", "most_contexts"), [(1, 100), (10_000, 1), (10_000, 0)], ids=["none", "some", "all seeds crowded"]
+)
+def test_matches_brute_force_on_a_vocabulary_of_two_words(spark, filter_words, most_contexts):
     chance = random.Random(1)
     texts = [" ".join(chance.choices("ab", k=chance.randrange(40))) for _ in range(60)]
     items = [" ".join(chance.choices("ab", k=length)) for length in (7, 8, 10, 11, 12, 13, 14, 30)]
-    overlaps = find_overlaps(numbered(spark, texts), benchmark(spark, items), filter_words=filter_words)
-    assert tuples(overlaps, "doc.doc_id", "item_id", "first_token", "last_token") == list(brute_force(texts, items))
+    index = BenchmarkIndex(benchmark(spark, items), filter_words=filter_words, most_contexts=most_contexts)
+    links = index.links(numbered(spark, texts))
+    assert tuples(links, "doc.doc_id", "item_id", "first_token", "last_token") == list(brute_force(texts, items))
+    assert index.too_short == 1
+
+
+def test_ten_times_the_items_with_one_preamble_make_no_more_work(spark, only_built_in_functions):
+    preamble, work = prose(0, 14), []
+    docs = numbered(spark, [preamble + 5 * f" doc{n}" for n in range(1000)])
+    for items in (100, 1000):
+        index = BenchmarkIndex(benchmark(spark, [preamble + 5 * f" item{n}" for n in range(items)]))
+        work.append(index._passages_in(docs).count())
+    assert work[0] == work[1] < 600 * 1000
+    assert index._seeds.groupBy("seed").count().agg(F.max("count")).first()[0] == 1
+    assert tuples(index.overlaps(docs).drop("doc")) == 1000 * [(0, 0, 13, 1000)]
+    assert tuples(index.links(docs.where("doc_id = 7")).drop("doc")) == [(n, 0, 13) for n in range(1000)]
 
 
 def test_any_two_substitutions_are_caught_and_three_are_not(spark):
@@ -58,16 +75,16 @@ def test_flags_exactly_the_sample_documents_that_hold_an_item(spark, corpus, onl
 
 def test_a_passage_at_the_end_of_a_very_long_text(spark):
     docs = numbered(spark, [f"{prose(1, 200_000)} {prose(2, 20)}"])
-    assert flag_contaminated(docs, benchmark(spark, [prose(2, 20)])).first().overlaps == [(0, 200_000, 200_019)]
+    assert flag_contaminated(docs, benchmark(spark, [prose(2, 20)])).first().overlaps == [(0, 200_000, 200_019, 1)]
 
 
 def test_odd_rows_on_both_sides(spark):
     leak = prose(3, 15)
     items = frame(spark, "item_id bigint, text string", [(None, leak), (1, leak), (1, leak), *enumerate(ODD_TEXTS, 2)])
     rows = [(None, leak), (None, "clean"), (1, leak), (1, leak), (1, "clean"), *enumerate(ODD_TEXTS, 2)]
-    result = flag_contaminated(documents(spark, rows), items)
+    result = flag_contaminated(documents(spark, rows).withColumn("overlaps", F.lit("x")), items)
     assert result.count() == len(rows)
-    assert all(row.overlaps == ([(None, 0, 14), (1, 0, 14)] if row.text == leak else []) for row in result.collect())
+    assert all(row.overlaps == ([(1, 0, 14, 2)] if row.text == leak else []) for row in result.collect())
     assert_extras_untouched(result)
 
 
