@@ -8,6 +8,7 @@ regions then adds any link between two groups that the depth has hidden.
 
 from __future__ import annotations
 
+import logging
 import math
 from functools import partial
 
@@ -15,9 +16,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from homestock.llm.corpus import distilled, with_text_columns
+from homestock.llm.crowds import confirmed, link_crowds
 from homestock.llm.kernels import minhash
-from homestock.operators.fence import fenced
-from homestock.operators.graph import least_reachable
+from homestock.operators.graph import connected_zones, least_reachable
 from homestock.operators.skew import having_keys, join_summary
 from homestock.storage.workspace import materialize
 
@@ -29,8 +30,8 @@ MISS_CHANCE = 1e-5
 _REGION_SIZE = 4
 # A crowded root is sorted in independent runs of about this length.
 _RUN_LENGTH = 256
-# The 64-bit words into which a set is folded, to bound its difference from another.
-_PARITY_WORDS = 8
+
+log = logging.getLogger(__name__)
 
 
 def find_near_duplicates(
@@ -46,7 +47,8 @@ def find_near_duplicates(
     enough trees that a pair right at the threshold shares no root with at most `miss_chance`.
 
     Null, empty and blank texts are linked with nothing. Rows with one id are one document, linked through any of its
-    texts. A row without an id takes no part: it is kept, with a null component. No rows give no rows.
+    texts. A row without an id takes no part: it is kept, with a null component. No rows give no rows. A text and its
+    shingles are held whole by a task, in about twenty times the text's size.
     """
     if not (shingle_words >= 1 and 0 < percent <= 100 and 0 < miss_chance < 1):
         raise ValueError("shingle_words, percent or miss_chance is out of range")
@@ -71,11 +73,13 @@ def _components(texts: DataFrame, shingle_words: int, percent: int, trees: int)
     involved = having_keys(texts, materialize(forest.select("node").distinct(), "involved"))
     sets = with_text_columns(involved, partial(minhash.shingle_lists, shingle_words), "shingles array<long>")
     sets = materialize(sets.drop("text").distinct(), "shingle-sets")
-    groups = least_reachable(copies.union(_confirmed(forest_candidates(forest, percent), sets, percent)))
+    groups = least_reachable(copies.union(confirmed(forest_candidates(forest, percent), sets, percent)))
     unsettled = materialize(_unsettled(forest, groups), "unsettled")
     if not unsettled.isEmpty():
-        hidden = _rare_shingle_candidates(sets.join(unsettled, "node"), percent)
-        groups = least_reachable(groups.union(_confirmed(hidden, sets, percent)))
+        crowds = materialize(connected_zones(unsettled.withColumnRenamed("root", "group")), "crowds")
+        by_forest, (groups, pairs) = groups, link_crowds(sets, crowds.toDF("node", "crowd"), groups, percent)
+        if log.isEnabledFor(logging.INFO):
+            log.info("the forest found %d of %d copies; the rest took %d pairs", by_forest.count(), groups.count(), pairs)
     return sketches.join(groups, "node", "left").selectExpr(
         "node AS doc_id", "n_shingles", "coalesce(parent, node) AS component_id", "parent IS NULL AS kept"
     )
@@ -127,61 +131,9 @@ def _distinct_pairs(pairs: DataFrame) -> DataFrame:
     return pairs.selectExpr("greatest(node, other.node) AS node", "least(node, other.node) AS parent").distinct()
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose full sets are similar enough."""
-    sets = sets.hint("merge")
-    both = fenced(pairs).join(sets, "node").join(sets.toDF("parent", "others"), "parent")
-    # With the union as both sizes less the intersection, the intersection is computed only once.
-    enough = f"{100 + percent}L * size(array_intersect(shingles, others))"
-    return both.where(f"{enough} >= {percent}L * (size(shingles) + size(others))").select("node", "parent")
-
-
 def _unsettled(forest: DataFrame, groups: DataFrame) -> DataFrame:
-    """The nodes, each with its `group`, under crowded roots that still hold more than one group."""
+    """The (node, root) of the crowded roots that still hold more than one group."""
     crowded = forest.where(F.col("count") > _REGION_SIZE).join(groups, "node", "left")
     crowded = crowded.selectExpr("root", "node", "coalesce(parent, node) AS group")
     divided = crowded.groupBy("root").agg((F.min("group") != F.max("group")).alias("divided")).where("divided")
-    return join_summary(crowded, divided, "root").select("node", "group").distinct()
-
-
-def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
-    """The rarest shingles of each set, of which any similar set must have one, with bounds on the intersection.
-
-    `shared` counts the set's shingles that another has too, and `rest` those from this one on, from rare to common.
-    `parity` folds the shared ones into bits, so two sets differ in at least as many shingles as their parities do.
-    """
-    entries = sets.selectExpr(
-        "node", "group", "bigint(size(shingles)) AS size", "xxhash64(shingles) AS variant", "shingles"
-    ).selectExpr("* EXCEPT (shingles)", "explode(shingles) AS shingle")
-    shared = join_summary(entries, entries.groupBy("shingle").count().where("count > 1"), "shingle")
-    own = Window.partitionBy("node", "variant")
-    word, bit = F.pmod(F.shiftright("shingle", 6), _PARITY_WORDS), F.expr("shiftleft(1L, int(shingle & 63))")
-    bounds = {
-        "shared": F.count("*").over(own),
-        "rest": F.row_number().over(own.orderBy(F.desc("count"), "shingle")).cast("long"),
-        "parity": F.array(*(F.bit_xor(F.when(word == n, bit).otherwise(0)).over(own) for n in range(_PARITY_WORDS))),
-    }
-    return shared.withColumns(bounds).where(f"100 * rest >= {percent} * size").drop("count", "variant")
-
-
-def _rare_shingle_candidates(sets: DataFrame, percent: int) -> DataFrame:
-    """Every pair from different groups that can be linked, by prefix filtering (Xiao et al., 2008).
-
-    Boilerplate is common and so yields no candidates, and pairs within a shingle's main group are not formed.
-    """
-    prefixes = materialize(_prefixes(sets, percent), "prefixes")
-    votes = prefixes.groupBy("shingle", "group").count().groupBy("shingle")
-    mains = votes.agg(F.expr("max_by(group, struct(count, group)) AS main"), F.count("*").alias("groups"))
-    disputed = join_summary(prefixes, mains.where("groups > 1"), "shingle").selectExpr("*", "group = main AS in_main")
-    disputed = materialize(disputed, "disputed")
-    smaller = disputed.where(f"{100 + percent} * rest >= {2 * percent} * size")
-    larger = disputed.selectExpr(
-        "shingle",
-        "struct(node, group, size, shared, rest, parity) AS other",
-        "explode(if(in_main, array(false), array(false, true))) AS in_main",
-    )
-    differing = " + ".join(f"bit_count(parity[{n}] ^ other.parity[{n}])" for n in range(_PARITY_WORDS))
-    most_common = f"least(rest, other.rest, (shared + other.shared - ({differing})) div 2)"
-    possible = f"{100 + percent} * {most_common} >= {percent} * (size + other.size)"
-    pairs = smaller.join(larger, ["shingle", "in_main"])
-    return _distinct_pairs(pairs.where(f"group != other.group AND size <= other.size AND {possible}"))
+    return join_summary(crowded, divided, "root").select("node", "root")
