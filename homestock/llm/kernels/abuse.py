@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from homestock.kernels.arrays import bounds_of
-from homestock.llm.kernels.lexicon import DISTANCES, Trie
+from homestock.llm.kernels.lexicon import DISTANCES, MASK, Trie
 from homestock.llm.kernels.lookup import Memo, PerWorker
 from homestock.llm.kernels.text import (
     MEGABYTE,
@@ -18,6 +18,7 @@ from homestock.llm.kernels.text import (
     Words,
     as_lists,
     bytes_of,
+    run_starts,
     sliced,
     split_words,
     strings_of,
@@ -45,6 +46,12 @@ ADDRESSING_WORDS = """
 """.split()
 
 _QUOTATION_MARKS = '["“”„«»]'
+# Single marks are a quotation only as a pair around words. Within a word they are apostrophes.
+_SINGLY_QUOTED = r"(^|[^\pL\pN])['‘‚‹](\pL(?:[^'‘’‹›\n]|['’]\pL)*)['’‘›]([^\pL\pN]|$)"
+_INVISIBLE = r"\p{Cf}"
+_OTHER_SEPARATORS = r"[^\x00-\x7F\pL\pM\pN]"
+# Between letters, these signs may stand for one.
+_IS_MASKING = np.isin(np.arange(256), list(b"*!#"))
 _PUNCTUATION = b"!#%&'()*+,-./:;<=>?[\\]^_`{|}~"
 _LOOK_ALIKES = b"@$013457", b"asoieast"
 _PLAIN_BYTES = np.frombuffer(
@@ -53,9 +60,27 @@ _PLAIN_BYTES = np.frombuffer(
 
 
 def split_tokens(texts: pa.Array) -> Words:
-    """Words in lower case, with look-alike digits and signs as letters, and quotation marks as tokens of their own."""
-    data, bounds = bytes_of(pc.replace_substring_regex(pc.utf8_lower(texts), _QUOTATION_MARKS, ' " '))
-    return split_words(strings_of(_PLAIN_BYTES.take(data), bounds))
+    """Words in lower case, with look-alike digits and signs as letters, and quotation marks as tokens of their own.
+
+    Any space, punctuation or symbol of Unicode ends a word, but a masking sign or an invisible character within one
+    becomes `MASK`.
+    """
+    texts = pc.replace_substring_regex(pc.utf8_lower(texts), _SINGLY_QUOTED, r'\1"\2"\3')
+    for pattern, replacement in ((_QUOTATION_MARKS, ' " '), (_INVISIBLE, MASK), (_OTHER_SEPARATORS, " ")):
+        texts = pc.replace_substring_regex(texts, pattern, replacement)
+    data, bounds = bytes_of(texts)
+    plain = _PLAIN_BYTES.take(data)
+    plain[_within_words(np.flatnonzero(_IS_MASKING.take(data)), plain, bounds)] = ord(MASK)
+    return split_words(strings_of(plain, bounds))
+
+
+def _within_words(signs: np.ndarray, plain: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The signs whose run has a letter of the same text on both sides."""
+    firsts = run_starts(signs - np.arange(len(signs)))
+    lengths = np.diff(firsts, append=len(signs))
+    sides = np.stack([signs[firsts] - 1, signs[firsts] + lengths])
+    (text_before, text_after), letters = np.searchsorted(bounds, sides, "right"), plain.take(sides, mode="clip")
+    return signs[np.repeat((text_before == text_after) & (letters > ord(" ")).all(axis=0), lengths)]
 
 
 def count_words(batches: Batches) -> Batches:
@@ -83,9 +108,19 @@ class Matcher:
     """A lexicon with a weight for each term and distance, which remembers the words that it has searched for."""
 
     def __init__(self, terms: Sequence[str], weights: np.ndarray, harmless: Sequence[str]) -> None:
-        trie, exempt = Trie(terms), pa.array(harmless, pa.string())
+        self._trie, self._exempt = Trie(terms), pa.array(harmless, pa.string())
         self.terms, self.weights = pa.array(terms, pa.string()), weights
-        self.nearest = Memo(lambda words: pc.if_else(pc.is_in(words, exempt), -1, trie.nearest(words)).cast(pa.int32()))
+        self.nearest = Memo(self._search)
+
+    def _search(self, words: pa.Array) -> pa.Array:
+        """A word with masks that is near no term may be several words, so each of its parts is tried exactly."""
+        nearest = self._trie.nearest(words)
+        glued = np.flatnonzero((nearest < 0) & np.asarray(pc.match_substring(words, MASK)))
+        parts = pc.split_pattern(words.take(glued), MASK)
+        of_parts = self._trie.nearest(parts.flatten())
+        exact = np.where(of_parts % DISTANCES == 0, of_parts, -1)
+        np.maximum.at(nearest, glued[np.asarray(parts.value_parent_indices())], exact)
+        return pc.if_else(pc.is_in(words, self._exempt), -1, nearest).cast(pa.int32())
 
 
 def find_terms(shared: PerWorker, texts: pa.Array) -> Columns:

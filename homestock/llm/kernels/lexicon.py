@@ -2,7 +2,8 @@
 
 A word's automaton is simulated with one bit mask per number of edits (Wu and Manber, 1992): bit i is set if the first
 i letters of the word are within that many edits of the letters read. It reads its way down the trie and leaves a
-branch as soon as no state is left, so most of the lexicon is never visited.
+branch as soon as no state is left, so most of the lexicon is never visited. An edit inserts, deletes or replaces a
+letter, or swaps two neighbours.
 """
 
 from __future__ import annotations
@@ -13,10 +14,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from homestock.kernels.arrays import places_in
+from homestock.kernels.arrays import bounds_of, places_in
+from homestock.llm.kernels.text import range_sums
 
 # A term that ends with this mark is a stem: it matches the beginning of a word.
 STEM = "*"
+# In a word, this mark stands for any one letter.
+MASK = "*"
 LONGEST_TERM = 26
 # A term tolerates one edit for each of these lengths that it reaches.
 EDIT_LENGTHS = (5, 9)
@@ -71,20 +75,25 @@ class Trie:
         masks = np.zeros(len(words) * len(self._alphabet), np.uint32)
         bits = ((self._alphabet[letters] == points) << (places_in(lengths) + 1)).astype(np.uint32)
         np.add.at(masks, np.repeat(np.arange(len(words)) * len(self._alphabet), lengths) + letters, bits)
-        return masks, (1 << lengths).astype(np.uint32)
+        masked = range_sums((points == ord(MASK)) << (places_in(lengths) + 1), bounds_of(lengths)).astype(np.uint32)
+        return masks | masked.repeat(len(self._alphabet)), (1 << lengths).astype(np.uint32)
 
     def _search(self, words: pa.Array) -> np.ndarray:
         masks, finals = self._letter_masks(words)
         best = np.full(len(words), DISTANCES * (self._terms + 1))
         word, node, depth = np.arange(len(words)), np.zeros(len(words), np.int64), 0
         states = [np.uint32((2 << edits) - 1) & (2 * finals - 1) for edits in range(DISTANCES)]
+        swaps = [np.zeros_like(finals)] * (DISTANCES - 1)
         while len(word):
             branches, depth = self._children[node], depth + 1
             origin = np.repeat(np.arange(len(word)), branches)
             word, node = word[origin], self._first_child[node][origin] + places_in(branches)
             matching, existing = masks[word * len(self._alphabet) + self._letters[node]], 2 * finals[word] - 1
-            states = _advance([state[origin] for state in states], matching, existing)
+            before = [state[origin] for state in states]
+            states = _advance(before, [swap[origin] for swap in swaps], matching, existing)
             alive = np.flatnonzero(_fewest_edits(states) <= self._budget[node])
+            # A swap is half done where this letter of the term is the next but one of the word.
+            swaps = [(fewer[alive] << 2) & matching[alive] for fewer in before[:-1]]
             word, node, states = word[alive], node[alive], [state[alive] for state in states]
             for is_stem, terms in enumerate(self._ending[:, node]):
                 at = np.flatnonzero(terms >= 0)
@@ -95,11 +104,14 @@ class Trie:
         return best
 
 
-def _advance(states: list[np.ndarray], matching: np.ndarray, existing: np.ndarray) -> list[np.ndarray]:
+def _advance(
+    states: list[np.ndarray], swaps: list[np.ndarray], matching: np.ndarray, existing: np.ndarray
+) -> list[np.ndarray]:
     """The states after one more letter of a term: by a match, or from one edit fewer by any single edit."""
     advanced = [(states[0] << 1) & matching]
-    for fewer, state in zip(states, states[1:], strict=False):
-        advanced.append(((state << 1) & matching | fewer | (fewer | advanced[-1]) << 1) & existing)
+    for fewer, state, swap in zip(states, states[1:], swaps, strict=False):
+        edited = fewer | (fewer | advanced[-1]) << 1 | swap & matching << 1
+        advanced.append(((state << 1) & matching | edited) & existing)
     return advanced
 
 

@@ -17,16 +17,22 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from homestock.errors import DataError
 from homestock.llm.calibration import binary_labels, calibrate, probability
-from homestock.llm.corpus import map_texts, whole_text, with_text_columns
+from homestock.llm.corpus import bind, identity, map_texts, whole_text, with_findings, with_text_columns
 from homestock.llm.kernels import abuse
 from homestock.llm.kernels.lexicon import DISTANCES, LONGEST_TERM, STEM
 from homestock.llm.kernels.lookup import PerWorker
-from homestock.operators.skew import MOST_BROADCAST_KEYS, having_keys
-from homestock.storage.workspace import intermediates, materialize
+from homestock.operators.skew import MOST_BROADCAST_KEYS
+from homestock.storage.workspace import intermediate_folder, intermediates, materialize
 
 Count = TypeVar("Count", Column, float)
 
+# The trie is broadcast, so a lexicon beyond this size is refused.
+MOST_TERMS = 200_000
+# Harmless look-alikes are broadcast up to this size, and joined beyond it.
+HARMLESS_BYTES = 4 << 20
+
 _SHORTEST_STEM, _LONGEST_STEM = 4, 10
 # What holds before any label is seen: the weight at each distance, worth two examples, and the curve.
 _PRIOR_WEIGHTS, _PRIOR_EXAMPLES = (1.0, 0.8, 0.6), 2
@@ -35,11 +41,14 @@ _PRIOR_CURVE = (-4.0, 3.0, 2.0)
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Terms, their weight at each edit distance, harmless look-alikes, and the curve from evidence to probability."""
+    """Terms, their weight at each edit distance, harmless look-alikes, and the curve from evidence to probability.
+
+    The look-alikes are a stored table of each `word` if they are too many to broadcast.
+    """
 
     terms: list[str]
     weights: np.ndarray
-    harmless: tuple[str, ...] = ()
+    harmless: tuple[str, ...] | DataFrame = ()
     curve: tuple[float, ...] = _PRIOR_CURVE
 
 
@@ -51,13 +60,16 @@ def from_lexicon(terms: Iterable[str]) -> ToxicityModel:
     return ToxicityModel(terms, np.tile(_PRIOR_WEIGHTS, (len(terms), 1)))
 
 
-def learn_toxicity(docs: DataFrame, labels: DataFrame, known_terms: Iterable[str] = ()) -> ToxicityModel:
+def learn_toxicity(
+    docs: DataFrame, labels: DataFrame, known_terms: Iterable[str] = (), harmless_bytes: int = HARMLESS_BYTES
+) -> ToxicityModel:
     """Learn from all documents whose `labels.toxic` is 0 or 1.
 
     The lexicon is `known_terms` and every word and stem that surely marks toxic texts. The model holds all of them and
-    all their harmless look-alikes, and is collected and broadcast. Unless both labels occur there is nothing to learn,
-    and the result is that of `from_lexicon`.
+    all their harmless look-alikes; `harmless_bytes` affects only how. Unless both labels occur there is nothing to
+    learn, and the result is that of `from_lexicon`.
     """
+    harmless_folder = intermediate_folder(docs.sparkSession, "harmless-words")
     with intermediates():
         labels = materialize(binary_labels(labels, "toxic").join(docs.select("doc_id"), "doc_id", "semi"), "labels")
         count, base_rate = labels.agg(F.count("*"), F.avg("label")).first()
@@ -69,10 +81,12 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, known_terms: Iterable[str
         scanned = _with_matches(examples, model).withColumn("row", F.monotonically_increasing_id())
         scanned = materialize(scanned.select("row", "label", "n_tokens", "matches"), "matches")
         matches = scanned.select("row", "label", F.inline("matches"))
-        harmless = materialize(_harmless_words(matches), "harmless-words")
-        matches = having_keys(matches, harmless, how="left_anti")
+        _harmless_words(matches).write.mode("append").parquet(harmless_folder)
+        harmless = docs.sparkSession.read.schema("word string").parquet(harmless_folder)
+        are_few = (harmless.agg(F.sum(F.octet_length("word") + 8)).first()[0] or 0) <= harmless_bytes
+        matches = matches.join(F.broadcast(harmless) if are_few else harmless, "word", "left_anti")
         weights = _term_weights(matches, model.terms, base_rate)
-        model = ToxicityModel(model.terms, weights, tuple(harmless.toArrow()["word"].to_pylist()))
+        model = ToxicityModel(model.terms, weights, tuple(harmless.toArrow()[0].to_pylist()) if are_few else harmless)
         evidence = scanned.drop("matches").join(_evidence(matches, model), "row", "left").fillna(0, "evidence")
         curve = calibrate(evidence, _scores(), _PRIOR_CURVE)
     return replace(model, curve=tuple(curve))
@@ -95,13 +109,15 @@ def _telling_terms(examples: DataFrame, base_rate: float) -> list[str]:
     # Stored first, because a sort reads its input twice.
     surest = materialize(terms.where(share > needed), "terms").orderBy(share.desc(), F.length("term").desc(), "term")
     chosen, explained = {}, defaultdict(int)
-    for term, *counts in surest.select("term", "toxic", "clean").collect():
+    for term, *counts in surest.select("term", "toxic", "clean").toLocalIterator():
         stems = [term[:length] + STEM for length in range(_SHORTEST_STEM, len(term) + 1)]
         # A broad stem has to earn its place by the words that no surer term covers.
         remaining = np.array(counts) - explained[term]
         if remaining[0] and chosen.keys().isdisjoint(stems) and _least_share(*remaining) > needed:
             chosen[term] = remaining
             explained.update({stem: explained[stem] + remaining for stem in stems})
+        if len(chosen) > MOST_TERMS:
+            raise DataError(f"the labels mark more than {MOST_TERMS} terms as toxic, which is no lexicon")
     return list(chosen)
 
 
@@ -112,7 +128,7 @@ def _least_share(toxic: Count, clean: Count) -> Count:
 
 def _harmless_words(matches: DataFrame) -> DataFrame:
     """The matched words that occur in several clean texts, and in more clean than toxic ones."""
-    uses = matches.where(F.length("word") <= 2 * LONGEST_TERM).select("word", "row", "label").distinct()
+    uses = matches.select("word", "row", "label").distinct()
     counts = uses.groupBy("word").agg(F.expr("count_if(label = 0) AS clean"), F.sum("label").alias("toxic"))
     return counts.where("clean > greatest(toxic, 1)").select("word")
 
@@ -136,10 +152,29 @@ def _evidence(matches: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def _with_matches(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    matcher = PerWorker(docs.sparkSession.sparkContext, abuse.Matcher, model.terms, model.weights, model.harmless)
+    is_table = isinstance(model.harmless, DataFrame)
+    lexicon = model.terms, model.weights, () if is_table else model.harmless
+    matcher = PerWorker(docs.sparkSession.sparkContext, abuse.Matcher, *lexicon)
     match = "struct<position: long, word: string, term: string, distance: int, weight: double, context: double>"
     schema = f"n_tokens long, evidence double, matches array<{match}>"
-    return with_text_columns(docs, partial(abuse.find_terms, matcher), schema, abuse.SLICE_BYTES)
+    matched = with_text_columns(docs, partial(abuse.find_terms, matcher), schema, abuse.SLICE_BYTES)
+    return _without_words(matched, model.harmless) if is_table else matched
+
+
+def _without_words(matched: DataFrame, harmless: DataFrame) -> DataFrame:
+    """Take back the matches of the words in a table, and their evidence."""
+
+    def find() -> DataFrame:
+        words = matched.select(identity().alias("doc"), F.explode(F.array_distinct("matches.word")).alias("word"))
+        return words.join(harmless, "word", "left_semi").groupBy("doc").agg(F.collect_set("word").alias("words"))
+
+    def columns(finding: Column) -> dict[str, Column]:
+        counting = F.array_except("matches.word", F.coalesce(finding["words"], F.array()))
+        kept = bind(counting, lambda words: F.filter("matches", lambda match: F.array_contains(words, match["word"])))
+        evidence = F.aggregate(kept, F.lit(0.0), lambda total, match: total + match["weight"] * match["context"])
+        return {"matches": kept, "evidence": evidence}
+
+    return with_findings(matched, find, columns)
 
 
 def _scores() -> list[Column]:
@@ -152,6 +187,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     A match has its position and word, the nearest term, the edit distance, and its weight and context score.
     Every row is scored by its own whole text, whatever its id. Null and empty texts have no evidence, and get the
-    score of any text without a match. No rows give no rows.
+    score of any text without a match. No rows give no rows. A text is held whole by its task, in about twenty times
+    its size.
     """
     return _with_matches(docs, model).withColumn("score", probability(_scores(), model.curve))

@@ -1,5 +1,6 @@
 """Fuzzy lexicon search, contexts and learned scores. The insults and their misspellings are made up for the tests."""
 
+import random
 import zlib
 from itertools import islice, product
 from string import ascii_lowercase
@@ -12,6 +13,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from homestock.llm import queries
+from homestock.llm.kernels.abuse import ADDRESSED, QUOTED, REPORTED
 from homestock.llm.kernels.lexicon import DISTANCES, Trie, allowed_edits
 from homestock.llm.toxicity import from_lexicon, learn_toxicity, score_toxicity
 from tests.llm.support import ODD_TEXTS, assert_extras_untouched, by_id, documents, numbered, prose, sample_rows
@@ -33,18 +35,22 @@ def four_letter_words(count):
 
 
 def distance(term, word):
-    row = list(range(len(word) + 1))
-    for letter in term.removesuffix("*"):
-        above, row = row, [row[0] + 1]
+    """The fewest insertions, deletions, replacements and swaps. A * in the word is any letter."""
+    letters, rows = term.removesuffix("*"), [list(range(len(word) + 1))]
+    for step, letter in enumerate(letters):
+        rows.append([step + 1])
         for place, other in enumerate(word):
-            row.append(min(above[place] + (letter != other), above[place + 1] + 1, row[-1] + 1))
-    return min(row) if term.endswith("*") else row[-1]
+            ways = [rows[-2][place] + (other not in (letter, "*")), rows[-2][place + 1] + 1, rows[-1][-1] + 1]
+            if step and place and word[place - 1] in (letter, "*") and other in (letters[step - 1], "*"):
+                ways.append(rows[-3][place - 1] + 1)
+            rows[-1].append(min(ways))
+    return min(rows[-1]) if term.endswith("*") else rows[-1][-1]
 
 
 @settings(deadline=None, database=None, max_examples=200)
 @given(
     st.lists(st.from_regex(r"[aé]{1,12}\*?|a{26}", fullmatch=True), max_size=12, unique=True),
-    st.lists(st.from_regex(r"[aé]{0,12}x?|a{23,40}", fullmatch=True), max_size=30),
+    st.lists(st.from_regex(r"[aé]{0,12}x?|[aé*]{3,9}|a{23,40}", fullmatch=True), max_size=30),
 )
 def test_the_automata_find_the_nearest_term(terms, words):
     def nearest(word):
@@ -61,6 +67,32 @@ def test_misspellings_are_matched_within_their_allowance(spark):
     assert [(match.position, match.term, match.distance) for match in matches] == expected
 
 
+def test_terms_are_found_beside_any_punctuation_and_through_masks_and_swaps(spark):
+    exact = ["nitwit—go away", "¡oaf!", "an oaf…", "a\xa0nitwit", "oaf🙂", "n*twit", "n!twit", "n**w#t", "*oaf*", "no!oaf"]
+    exact += ["it’s the oaf’s", "'tis an oaf, isn't it"]
+    texts = dict.fromkeys(exact, 1) | dict.fromkeys(["nitiwt", "intwit", "nit\u200bwit"], 0.8)
+    texts |= dict.fromkeys(["‘nitwit’", "so 'it's an oaf', then"], QUOTED) | dict.fromkeys(["o*", "*f", "* * *", "éoaf"], 0)
+    result = score_toxicity(numbered(spark, list(texts)).coalesce(1), LEXICON)
+    assert dict(tuples(result, "text", "evidence")) == pytest.approx(texts)
+
+
+def test_evidence_and_score_match_a_loop_over_the_words(spark):
+    chance = random.Random(0)
+    parts = ["nitwit", "nitwti", "blokhed", "dunderpate", "oaf", "you", "said", '"', *"abcdefghijklmnop"]
+    texts = [" ".join(chance.choices(parts, k=chance.randrange(70))) for _ in range(100)]
+    for row in score_toxicity(numbered(spark, texts), LEXICON).collect():
+        words, evidence = row.text.split(), 0
+        for at, word in enumerate(words):
+            if edits := [distance(term, word) for term in LEXICON.terms if distance(term, word) <= allowed_edits(term)]:
+                before, after = words[:at], words[at + 1 :]
+                quoted = before.count('"') % 2 and '"' in before[-20:] and '"' in after[:20]
+                context = (QUOTED if quoted else 1) * (REPORTED if "said" in before[-5:] else 1)
+                addressed = context == 1 and "you" in before[-5:] + after[:5]
+                evidence += (1, 0.8, 0.6)[min(edits)] * (ADDRESSED if addressed else context)
+        logit = -4 + 3 * np.log1p(evidence) + 2 * np.log1p(100 * evidence / (len(words) + 10))
+        assert (row.evidence, row.score) == pytest.approx((evidence, 1 / (1 + np.exp(-logit))))
+
+
 def test_quotation_scores_below_abuse(spark):
     addressed, misspelled, plain, unclosed, reported, quoted = scores(
         spark,
@@ -93,11 +125,13 @@ def test_held_out_accuracy_on_the_sample_corpus(spark, tables):
     assert predicted[~toxic].mean() < 0.01
 
 
-def test_learning_finds_the_term_and_discounts_look_alikes_and_copies(spark):
+@pytest.mark.parametrize("harmless_bytes", [10**6, 0], ids=["look-alikes broadcast", "look-alikes joined"])
+def test_learning_finds_the_term_and_discounts_look_alikes_and_copies(spark, harmless_bytes):
     toxic = [f"{prose(n, 20)} wally {prose(-n, 20)} nitwit" for n in range(1, 41)] + [f"{prose(0, 40)} nitwit"] * 30
     clean = [f"{prose(n, 20)} rally {prose(-n, 20)}" for n in range(100, 300)]
     known = labels(spark, [(n, int(n < len(toxic))) for n in range(len(toxic + clean))])
-    model = learn_toxicity(numbered(spark, toxic + clean), known)
+    model = learn_toxicity(numbered(spark, toxic + clean), known, harmless_bytes=harmless_bytes)
+    assert isinstance(model.harmless, tuple) == bool(harmless_bytes)
     assert sorted(model.terms) == ["nitwit", "wally"]
     term, misspelled, look_alike = scores(spark, ["what a wally", "what a waly", "what a rally"], model)
     assert min(term, misspelled) > 0.5 > look_alike
