@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import json
+import re
 import zlib
-from itertools import chain
+from itertools import chain, pairwise
 from typing import Any
 
 import numpy as np
@@ -16,24 +17,30 @@ from tokenizers import Tokenizer
 from homestock.kernels.arrays import bounds_of
 from homestock.llm.kernels import codes
 from homestock.llm.kernels.lookup import Memo, PerWorker
-from homestock.llm.kernels.text import MEGABYTE, Batches, as_lists, bytes_of, cuts, sliced, strings_of
+from homestock.llm.kernels.text import MEGABYTE, Batches, as_lists, bytes_of, cuts, run_starts, sliced, strings_of
 
 SEGMENT_TEXT_BYTES = MEGABYTE // 4
+# Rows with this `part` form one that is numbered like their task.
+BY_TASK = -1
 
 # The first bytes of all characters that may be white space: ASCII controls, the blank, and some of Unicode.
 _MAY_START_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 
 
 class Encoder:
-    """Gives the ids of the tokenizers library, without special tokens: their strings are ordinary text.
+    """Gives the ids of the tokenizers library, and adds no special token of its own.
 
-    A plain byte-level BPE never merges across the last blank or line break before a word. For such a tokenizer
-    texts are cut there, and the library sees each distinct piece once. Any other gets the texts whole.
+    As in the library, the string of a special token in a text is that token, unless `specials_as_text` is set.
+
+    A plain byte-level BPE never merges across the last blank or line break before a word. For such a tokenizer, texts
+    without special tokens are cut there, and the library sees each distinct piece once. It gets all others whole.
     """
 
-    def __init__(self, definition: str) -> None:
+    def __init__(self, definition: str, specials_as_text: bool = False) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.encode_special_tokens = True
+        self._tokenizer.encode_special_tokens = specials_as_text
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        self._specials = "" if specials_as_text else "|".join(re.escape(token.content) for token in added)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._known_pieces = None
@@ -50,6 +57,9 @@ class Encoder:
         data, bounds = bytes_of(texts)
         is_cut = np.append((data == 0x20) | (data == 0x0A), False)
         is_cut[bounds - 1] = is_cut[bounds] = False
+        if self._specials:
+            for row in np.flatnonzero(pc.match_substring_regex(texts, self._specials)):
+                is_cut[bounds[row] : bounds[row + 1]] = False
         starts = np.flatnonzero(is_cut)
         starts = starts[~_MAY_START_SPACE[data[starts + 1]]]
         # Each text begins with a head, which lacks the blank that lets other pieces be strung together.
@@ -88,19 +98,28 @@ def _is_plain_byte_level(definition: dict[str, Any]) -> bool:
 
 
 def write_segments(encoder: PerWorker, end_id: int, batches: Batches) -> Batches:
-    """Turn a task's sorted documents into segments, each with the `offset` of its first id within this `part`."""
-    part, offset = TaskContext.get().partitionId(), 0
-    for batch in sliced(batches, 2 * MEGABYTE):
+    """Turn a task's ordered documents into segments, each with the `offset` of its first id within its `part`."""
+    part = offset = None
+    for batch in _by_part(sliced(batches, 2 * MEGABYTE)):
+        if part != batch["part"][0].as_py():
+            part, offset = batch["part"][0].as_py(), 0
+        number = TaskContext.get().partitionId() if part == BY_TASK else part
         encoded = encoder.get().encode(batch["text"])
         for rows in cuts(batch["text"], SEGMENT_TEXT_BYTES):
             lengths = np.asarray(pc.list_value_length(encoded[rows]), np.int64)
             ids = np.insert(np.asarray(encoded[rows].flatten()), np.cumsum(lengths), end_id)
             documents = {"doc_ids": as_lists(batch["doc_id"][rows], [len(lengths)]), "lengths": [lengths + 1]}
-            place = {"part": [part], "offset": [offset], "n_tokens": [len(ids)]}
+            place = {"part": [number], "offset": [offset], "n_tokens": [len(ids)]}
             yield pa.record_batch(place | documents | _coded(ids))
             offset += len(ids)
 
 
+def _by_part(batches: Batches) -> Batches:
+    for batch in batches:
+        firsts = run_starts(np.asarray(batch["part"])).tolist()
+        yield from (batch[start:stop] for start, stop in pairwise([*firsts, len(batch)]))
+
+
 def _coded(ids: np.ndarray) -> dict[str, list]:
     """The ids of a segment from frequent to rare, and each token's place among them in as few chunks as it needs."""
     counts = np.bincount(ids)

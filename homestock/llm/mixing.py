@@ -25,6 +25,7 @@ _BANDS = 4096
 # The tree follows this many quotas. Further sources share one, and the permutation tells them apart.
 _MOST_QUOTAS = 256
 _LEVELS_PER_STAGE = 6
+_MOST_SORTING_TASKS = 200_000
 
 
 @dataclass(frozen=True)
@@ -61,6 +62,7 @@ class Mix:
 
     rows: DataFrame
     pieces: DataFrame
+    shards: int
 
     def usage(self) -> DataFrame:
         """Per input row: doc_id, size, source_size, target, the words `taken`, source and the `shards` they go to."""
@@ -88,7 +90,7 @@ class Mix:
         return cut.groupBy("shard", "position").agg(in_order)
 
     def documents(self, docs: DataFrame) -> DataFrame:
-        """The mix as whole rows of `docs`, one for each reading, ordered within each shard by their first block.
+        """The mix as whole rows of `docs`, one for each reading, ordered by their first block's shard and position.
 
         The one document of a source that its target cuts short is read if at least half of it is taken. Rows that
         agree in id, text and source are all read as the one whose other columns sort first as JSON.
@@ -99,7 +101,10 @@ class Mix:
         whole = docs.select(identity().alias("doc"), _origin(), F.struct("*").alias("columns"))
         one_row = F.min_by("columns", F.to_json(F.col("columns").dropFields("text"))).alias("columns")
         chosen = readings.join(whole.groupBy("doc", "origin").agg(one_row), ["doc", "origin"])
-        return chosen.repartition("shard").sortWithinPartitions("shard", "position", "at").select("columns.*")
+        # Shards are equally large, so their ranges are known without sampling the texts.
+        tasks = min(self.shards, _MOST_SORTING_TASKS)
+        ranged = chosen.repartitionById(tasks, F.expr(f"int(shard * {tasks} div {self.shards})"))
+        return ranged.sortWithinPartitions("shard", "position", "at").select("columns.*")
 
 
 def mix_sources(docs: DataFrame, recipe: Recipe) -> Mix:
@@ -116,7 +121,8 @@ def mix_sources(docs: DataFrame, recipe: Recipe) -> Mix:
     # The blocks grow out of the tree's single root row, so the planner would take them for small and broadcast them.
     dealt = deal_blocks(sources, recipe).hint("merge")
     pieces = _cut_into_blocks(rows, recipe.block_words).join(dealt, "block").drop("block")
-    return Mix(rows.select("row", "doc", "origin", "size", "source_size", "target"), materialize(pieces, "pieces"))
+    rows = rows.select("row", "doc", "origin", "size", "source_size", "target")
+    return Mix(rows, materialize(pieces, "pieces"), _blocks_and_shards(sources, recipe)[1])
 
 
 def _origin() -> Column:
@@ -185,10 +191,14 @@ def _cut_into_blocks(rows: DataFrame, block_words: int) -> DataFrame:
     )
 
 
+def _blocks_and_shards(sources: DataFrame, recipe: Recipe) -> tuple[int, int]:
+    blocks = sources.agg(F.sum("quota")).first()[0] or 0
+    return blocks, max(recipe.fewest_shards, math.ceil(blocks / recipe.blocks_per_shard))
+
+
 def deal_blocks(sources: DataFrame, recipe: Recipe) -> DataFrame:
     """The `shard` and `position` of every `block`. Shards differ by at most one block in size."""
-    blocks = sources.agg(F.sum("quota")).first()[0] or 0
-    shards = max(recipe.fewest_shards, math.ceil(blocks / recipe.blocks_per_shard))
+    blocks, shards = _blocks_and_shards(sources, recipe)
     tasks = min(shards, int(sources.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     pools = sources.groupBy("pool").agg(F.min("first_block").alias("base"), F.sum("quota").alias("quota"))
     # A node of the tree owns the shards from `low` up to `high`, and of each quota `count` draws from `first` on.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,8 +19,8 @@ from homestock.llm.line_dedup import remove_repeated_lines
 from homestock.llm.mixing import Recipe, mix_sources
 from homestock.llm.near_dedup import find_near_duplicates
 from homestock.llm.quality import judge_quality, learn_quality
-from homestock.llm.substring_dedup import remove_repeated_substrings
-from homestock.llm.token_store import TokenStore, write_tokens
+from homestock.llm.substring_dedup import most_words_in_a_span, remove_repeated_substrings
+from homestock.llm.token_store import BY_ID, TokenStore, write_tokens
 from homestock.llm.toxicity import learn_toxicity, score_toxicity
 from homestock.sources.feeds import table_path
 from homestock.storage.workspace import output_folder
@@ -27,6 +28,8 @@ from homestock.storage.workspace import output_folder
 RECIPE = Recipe(weights=(5, 2, 1), volume=1.5, most_epochs=2)
 TOKENIZER = "byte_bpe_50k.json"
 END_ID = 2
+# A passage has more than this many words. In prose they take over 200 bytes, but often fewer than are removed.
+PASSAGE_WORDS, REPORTED_BYTES = 50, 200
 
 
 def read_table(spark: SparkSession, source: str, name: str = "documents") -> DataFrame:
@@ -39,10 +42,12 @@ def in_fold(folds: int, fold: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
-def store_tokens(docs: DataFrame, target: str | None = None, tokenizer_dir: str | None = None) -> TokenStore:
+def store_tokens(
+    docs: DataFrame, target: str | None = None, tokenizer_dir: str | None = None, order: Sequence[str] = BY_ID
+) -> TokenStore:
     """Write a token store with the production tokenizer, by default from the folder named by TOKENIZER_DIR."""
     tokenizer_file = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER)
-    return write_tokens(docs, output_folder(docs.sparkSession, target, "tokens"), tokenizer_file, END_ID)
+    return write_tokens(docs, output_folder(docs.sparkSession, target, "tokens"), tokenizer_file, END_ID, order)
 
 
 def deduplicated_lines(spark: SparkSession, source: str) -> DataFrame:
@@ -71,7 +76,7 @@ def predicted_languages(spark: SparkSession, source: str) -> DataFrame:
 def benchmark_overlaps(spark: SparkSession, source: str) -> DataFrame:
     """Whether each document holds a benchmark passage, and which and where."""
     flagged = flag_contaminated(read_table(spark, source), read_table(spark, source, "benchmark"))
-    return flagged.selectExpr("doc_id", "contaminated", "bigint(size(overlaps)) AS n_items", "overlaps")
+    return flagged.selectExpr("doc_id", "contaminated", "bigint(size(overlaps)) AS n_overlaps", "overlaps")
 
 
 def stored_tokens(
@@ -100,13 +105,22 @@ def near_duplicate_groups(spark: SparkSession, source: str) -> DataFrame:
 
 
 def repeated_substrings(spark: SparkSession, source: str) -> DataFrame:
-    """What removing all repeated strings of 400 bytes takes from each text, and a digest of what is left."""
-    return remove_repeated_substrings(read_table(spark, source)).selectExpr(
+    """What removing all repeated strings of 400 bytes takes from each text, and a digest of what is left.
+
+    Shorter repeats, from 200 bytes on, stay but are reported: the bytes that they cover, the longest such stretch in
+    bytes and in words, and whether that is a passage of over 50 words.
+    """
+    found = remove_repeated_substrings(read_table(spark, source), shortest_reported=REPORTED_BYTES)
+    return found.withColumn("repeat_words", most_words_in_a_span("repeated_spans")).selectExpr(
         "doc_id",
         "bigint(coalesce(octet_length(text), 0)) AS n_bytes",
         "aggregate(removed_spans, 0L, (total, span) -> total + span.stop - span.start) AS n_removed",
         "bigint(size(removed_spans)) AS n_spans",
         "sha2(kept_bytes, 256) AS kept_sha256",
+        "aggregate(repeated_spans, 0L, (total, span) -> total + span.stop - span.start) AS n_repeated",
+        "coalesce(array_max(transform(repeated_spans, span -> span.stop - span.start)), 0) AS longest_repeat",
+        "repeat_words AS longest_repeat_words",
+        f"repeat_words > {PASSAGE_WORDS} AS has_repeated_passage",
     )
 
 

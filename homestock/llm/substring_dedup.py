@@ -14,7 +14,7 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from homestock.llm.corpus import IDENTITY, bind, identity, map_texts, with_findings
+from homestock.llm.corpus import IDENTITY, WORD, bind, distilled, identity, map_texts, with_findings
 from homestock.llm.kernels import phrases as kernel
 from homestock.operators.skew import join_summary, prefilter
 from homestock.storage.workspace import materialize
@@ -28,7 +28,10 @@ _RANGES = f"doc {IDENTITY}, start long, stop long"
 
 
 def remove_repeated_substrings(
-    docs: DataFrame, shortest_match: int = SHORTEST_MATCH, index_bytes: int = INDEX_BYTES
+    docs: DataFrame,
+    shortest_match: int = SHORTEST_MATCH,
+    index_bytes: int = INDEX_BYTES,
+    shortest_reported: int | None = None,
 ) -> DataFrame:
     """Remove each byte that lies in a string of `shortest_match` bytes which also starts anywhere else.
 
@@ -36,17 +39,42 @@ def remove_repeated_substrings(
     may begin or end within a character. All occurrences go, also overlapping ones within a document; matches never
     cross documents. `index_bytes` affects only speed and memory.
 
+    Also adds `repeated_spans`, the ranges that matches of `shortest_reported` bytes cover, by default the removed ones.
+    They show the repeats that are too short to go. Longer matches lie within them, and are sought only there.
+
     A null text is empty. Every row is a document, whether its id is null or repeated, so a repeated row is a copy.
-    No rows give no rows.
+    No rows give no rows. A text is held whole by its task, in a few times its size.
     """
-    if shortest_match < 1:
-        raise ValueError("a match has at least one byte")
-    return with_findings(docs, lambda: _merged(repeated_ranges(docs, shortest_match, index_bytes)), _without_spans)
+    reported = shortest_match if shortest_reported is None else shortest_reported
+    if not 1 <= reported <= shortest_match:
+        raise ValueError("a reported match has at least one byte, and at most as many as a removed one")
+    texts = docs.select(identity().alias("doc"), F.lit(0).cast("long").alias("origin"), _text_bytes().alias("text"))
+
+    def find() -> DataFrame:
+        if reported == shortest_match:
+            return _merged(repeated_ranges(texts, shortest_match, index_bytes)).selectExpr("*", "spans AS repeats")
+        repeats = distilled(docs.sparkSession, lambda: _merged(repeated_ranges(texts, reported, index_bytes)))
+        passages = materialize(_passages(texts, repeats, shortest_match), "repeated-passages")
+        removed = _merged(repeated_ranges(passages, shortest_match, index_bytes))
+        return repeats.withColumnRenamed("spans", "repeats").join(removed, "doc", "left")
+
+    return with_findings(docs, find, _without_spans)
+
+
+def _passages(texts: DataFrame, repeats: DataFrame, shortest: int) -> DataFrame:
+    """The text of each span that is long enough, as often as its row occurs."""
+    spans = F.filter("spans", lambda span: span["stop"] - span["start"] >= shortest).alias("spans")
+    wanted, key = repeats.select("doc", spans).where("size(spans) > 0"), F.xxhash64("doc").alias("key")
+    holding = prefilter(texts.select("*", key), wanted.select(key)).join(wanted.hint("merge"), "doc")
+    passage = "struct(span.start AS origin, substring(text, span.start + 1, span.stop - span.start) AS text)"
+    return holding.selectExpr("doc", f"inline(transform(spans, span -> {passage}))")
+
 
+def repeated_ranges(pending: DataFrame, window: int, index_bytes: int = INDEX_BYTES) -> DataFrame:
+    """Ranges (doc, start, stop), possibly overlapping, that together cover the windows which occur more than once.
 
-def repeated_ranges(docs: DataFrame, window: int, index_bytes: int = INDEX_BYTES) -> DataFrame:
-    """Ranges (doc, start, stop), possibly overlapping, that together cover the windows which occur more than once."""
-    pending = docs.select(identity().alias("doc"), F.lit(0).cast("long").alias("origin"), _text_bytes().alias("text"))
+    `pending` has the binary `text` to be searched, which lies at `origin` in its `doc`.
+    """
     found = []
     # The last anchor is the window itself, which only equal phrases share.
     for anchor_bytes in sorted({max(window // 6, 1), window - window // 12, window}):
@@ -119,4 +147,15 @@ def _without_spans(finding: Column) -> dict[str, Column]:
         # Only strings can be joined; the casts leave the bytes as they are.
         return F.array_join(pieces.cast("array<string>"), "").cast("binary")
 
-    return {"removed_spans": spans, "kept_bytes": bind(_text_bytes(), remaining)}
+    repeats = F.coalesce(finding["repeats"], F.array())
+    return {"removed_spans": spans, "kept_bytes": bind(_text_bytes(), remaining), "repeated_spans": repeats}
+
+
+def most_words_in_a_span(spans: str) -> Column:
+    """The greatest number of words, whole or cut, in one of a row's spans of its `text`; 0 without a span."""
+
+    def words(data: Column) -> Column:
+        pieces = F.transform(spans, lambda span: F.substring(data, span["start"] + 1, span["stop"] - span["start"]))
+        return F.array_max(F.transform(pieces, lambda piece: F.regexp_count(piece.cast("string"), F.lit(WORD))))
+
+    return F.when(F.size(spans) > 0, bind(_text_bytes(), words)).otherwise(0).cast("long")

@@ -8,10 +8,12 @@ segments of each writing task begin in the whole stream. It is written last, so
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from homestock.llm.corpus import map_texts, sum_before, whole_text
@@ -20,6 +22,8 @@ from homestock.llm.kernels.lookup import PerWorker
 from homestock.operators.skew import prefilter
 from homestock.storage.workspace import materialize
 
+BY_ID, AS_GIVEN = ("doc_id",), ()
+
 _SEGMENTS = (
     "part long, offset long, n_tokens long, doc_ids array<long>, lengths array<long>, alphabet binary, "
     "levels array<struct<chunks: binary, continues: binary, ranks: binary>>"
@@ -31,6 +35,8 @@ _ENVELOPE = {
     "parquet.page.size.row.check.min": "8",
 }
 _PAGE_TOKENS = 1 << 16
+# A part that is a split of a file is numbered by the file, and in this many low bits by its first byte.
+_SPLIT_BITS = 40
 
 
 class TokenStore:
@@ -67,21 +73,58 @@ class TokenStore:
         return asked.mapInArrow(tokens.read_tokens, "position long, token_id int")
 
 
-def write_tokens(docs: DataFrame, folder: str, tokenizer_file: str | Path, end_id: int) -> TokenStore:
-    """Encode every whole text, append `end_id` to each, and store the ids by ascending doc_id in a new folder.
+def write_tokens(
+    docs: DataFrame,
+    folder: str,
+    tokenizer_file: str | Path,
+    end_id: int,
+    order: Sequence[str] = BY_ID,
+    specials_as_text: bool = False,
+) -> TokenStore:
+    """Encode every whole text, append `end_id` to each, and store the ids by ascending `order` in a new folder.
+
+    With `AS_GIVEN` no text is shuffled: rows read from files keep the order of the files and of their rows, and others
+    that of their partitions. `tokenizer_file` is a definition for the tokenizers library; executors get it as a
+    broadcast. The string of a special token in a text is that token, unless `specials_as_text` is set.
 
-    `tokenizer_file` is a definition for the tokenizers library; executors get it as a broadcast. A null or empty
-    text gives only the end id. Every row is written: null ids come first, and rows with one id are ordered by a hash
-    of their text. No rows give an empty store. An existing store is never replaced.
+    A null or empty text gives only the end id. Every row is written: null keys come first, and rows with equal keys are
+    ordered by a hash of their text. No rows give an empty store. An existing store is never replaced. A text is held
+    whole by its task, in about twenty times its size.
     """
     spark = docs.sparkSession
-    encoder = PerWorker(spark.sparkContext, tokens.Encoder, Path(tokenizer_file).read_text("utf-8"))
-    texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    order = ["doc_id", F.xxhash64("text")]
-    ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
+    encoder = PerWorker(spark.sparkContext, tokens.Encoder, Path(tokenizer_file).read_text("utf-8"), specials_as_text)
+    ordered = _sorted(docs, order) if order else _as_given(docs)
     segments = map_texts(ordered, partial(tokens.write_segments, encoder, end_id), _SEGMENTS)
     segments.write.options(**_ENVELOPE).parquet(f"{folder}/segments")
     written = spark.read.schema(_SEGMENTS).parquet(f"{folder}/segments")
     sizes = written.groupBy("part").agg(F.sum("n_tokens").alias("n_tokens"))
     sizes.select("part", sum_before("n_tokens", [], ["part"]).alias("part_start")).write.parquet(f"{folder}/parts")
     return TokenStore(spark, folder)
+
+
+def _texts(docs: DataFrame, *more: Column) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"), *more)
+
+
+def _by_partition(texts: DataFrame) -> DataFrame:
+    return texts.select("doc_id", "text", F.lit(tokens.BY_TASK).alias("part"))
+
+
+def _sorted(docs: DataFrame, order: Sequence[str]) -> DataFrame:
+    texts = _texts(docs, *(F.col(name).alias(f"key_{place}") for place, name in enumerate(order)))
+    keys = [*texts.columns[2:], F.xxhash64("text"), "doc_id"]
+    return _by_partition(texts.repartitionByRange(*keys).sortWithinPartitions(*keys))
+
+
+def _as_given(docs: DataFrame) -> DataFrame:
+    """Spark deals files to tasks by their size, so the order of stored rows has to come from the files' names."""
+    try:
+        source = docs.metadataColumn("_metadata")
+    except AnalysisException:
+        return _by_partition(_texts(docs))
+    texts = _texts(docs, source["file_path"].alias("file"), source["file_block_start"].alias("first_byte"))
+    # One row for each file. Beyond five digits, the number in a part file's name makes the name longer.
+    by_name = Window.orderBy(F.length("file"), "file")
+    files = texts.select("file").distinct().withColumn("number", F.row_number().over(by_name).cast("long"))
+    part = F.shiftleft("number", _SPLIT_BITS) + F.col("first_byte")
+    return texts.join(F.broadcast(files), "file").select("doc_id", "text", part.alias("part"))

@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from homestock.llm import queries
 from homestock.llm.kernels import run_index
@@ -87,7 +88,23 @@ def test_matches_brute_force_on_the_sample_corpus(spark, corpus):
         (row["doc_id"], n := len(row["text"].encode()), n - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
         for row, (spans, kept) in zip(rows, brute_force([row["text"] for row in rows], 400), strict=True)
     ]
-    assert tuples(queries.repeated_substrings(spark, corpus)) == expected
+    found = tuples(queries.repeated_substrings(spark, corpus))
+    assert [row[:5] for row in found] == expected
+    for row, reported, (spans, _) in zip(rows, found, brute_force([row["text"] for row in rows], 200), strict=True):
+        pieces = [row["text"].encode()[start:stop] for start, stop in spans] or [b""]
+        words = max(len(piece.split()) for piece in pieces)
+        assert reported[5:] == (sum(map(len, pieces)), max(map(len, pieces)), words, words > 50)
+
+
+def test_shorter_repeats_are_reported_without_changing_what_is_removed(spark):
+    short, long, repeated = prose(1, 9)[:39], prose(2, 9)[:40], prose(3, 20)
+    texts = [f"<{short}>{long}1", f"[{short}]{long}2", "ab" * 20, "cd" * 21, repeated, repeated, *ODD_TEXTS]
+    texts += [f"{short[:25]}{long[:25]}", f"={short[:19]}="]
+    docs = documents(spark, [(n - (n == 5), text) for n, text in enumerate(texts)])
+    clashing = docs.withColumns(dict.fromkeys(["kept_bytes", "repeated_spans", "spans"], F.lit("x")))
+    result = remove_repeated_substrings(clashing, 40, shortest_reported=20)
+    assert outcome(result) == list(brute_force(texts, 40))
+    assert [spans for _, spans in tuples(result, "doc_id", "repeated_spans")] == [s for s, _ in brute_force(texts, 20)]
 
 
 def test_null_ids_repeated_rows_and_extra_columns(spark):

@@ -11,14 +11,15 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from homestock.llm import queries
 from homestock.llm.kernels import codes
 from homestock.llm.kernels.tokens import Encoder
-from homestock.llm.token_store import TokenStore, write_tokens
+from homestock.llm.token_store import AS_GIVEN, TokenStore, write_tokens
 from tests.llm.support import ODD_TEXTS, documents, numbered, prose, sample_rows
-from tests.support import frame, tuples
+from tests.support import configured, frame, tuples
 
 
 def tokenizer_file(name=queries.TOKENIZER):
@@ -27,7 +28,6 @@ def tokenizer_file(name=queries.TOKENIZER):
 
 def library_ids(texts, name=queries.TOKENIZER):
     tokenizer = Tokenizer.from_file(str(tokenizer_file(name)))
-    tokenizer.encode_special_tokens = True
     return [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
 
 
@@ -82,6 +82,30 @@ def test_null_ids_come_first_and_repeated_rows_are_all_written(spark, tmp_path):
     assert tuples(store.documents(), "start", "doc_id", "n_tokens") == [(0, None, 1), (1, -1, 1), (2, 5, 2), (4, 5, 2)]
 
 
+def test_the_string_of_a_special_token_is_that_token_unless_asked_otherwise():
+    texts, definition = pa.array(["a <|endoftext|> b"]), tokenizer_file().read_text("utf-8")
+    assert Encoder(definition).encode(texts).to_pylist() == [[64, 220, 50256, 275]]
+    assert len(Encoder(definition, specials_as_text=True).encode(texts)[0]) == 9
+
+
+def test_a_store_can_be_ordered_by_any_key(spark, tmp_path):
+    docs = numbered(spark, list("abcdef")).withColumns({"shard": F.col("doc_id") % 2, "position": -F.col("doc_id")})
+    store = write_tokens(docs, str(tmp_path), tokenizer_file(), 2, order=["shard", "position"])
+    assert tuples(store.documents(), "start", "doc_id") == list(zip(range(0, 12, 2), [4, 2, 0, 5, 3, 1], strict=True))
+
+
+@pytest.mark.parametrize("split_bytes", [20_000, 10**9], ids=["files are split", "files share a task"])
+def test_stored_rows_keep_their_order_however_spark_deals_the_files(spark, tmp_path, split_bytes):
+    texts = [prose(n, 1 + (600 - n) // 10) for n in range(600)]
+    ordered = numbered(spark, texts).repartitionByRange(5, F.desc("doc_id")).sortWithinPartitions(F.desc("doc_id"))
+    ordered.write.option("parquet.block.size", 5000).parquet(f"{tmp_path}/docs")
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": split_bytes, "spark.sql.files.minPartitionNum": 1}):
+        store = write_tokens(spark.read.parquet(f"{tmp_path}/docs"), f"{tmp_path}/ids", tokenizer_file(), 2, AS_GIVEN)
+    rows = tuples(store.documents(), "start", "ids")
+    assert [ids[:-1] for _, ids in rows] == library_ids(texts[::-1])
+    assert [start for start, _ in rows] == np.cumsum([0, *(len(ids) for _, ids in rows[:-1])]).tolist()
+
+
 def test_no_rows_give_an_empty_store_which_is_not_replaced(spark, tmp_path):
     assert write_tokens(documents(spark, []), str(tmp_path), tokenizer_file(), 2).documents().collect() == []
     with pytest.raises(AnalysisException, match="already exists"):
