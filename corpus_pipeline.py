@@ -1,11 +1,13 @@
 """From raw documents to a store of token ids, in five stages.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of the corpus tables. All
-but the last return the columns that they were given. An empty table passes through every stage.
+but the last return the columns that they were given. An empty table passes through every stage. No text is
+shortened: a task holds a very long one whole, in some twenty times its size.
 """
 
 from __future__ import annotations
 
+import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,11 +18,14 @@ from homestock.llm.language_id import identify_languages, learn_languages
 from homestock.llm.mixing import mix_sources
 from homestock.llm.near_dedup import drop_near_duplicates
 from homestock.llm.queries import RECIPE, read_table, store_tokens
+from homestock.llm.token_store import AS_GIVEN
 from homestock.storage.files import TemporaryFolder
 from homestock.storage.workspace import intermediates, shared_folder
 
 LEAST_LANGUAGE_SCORE = 0.65
 
+log = logging.getLogger(__name__)
+
 
 def _beside_columns(docs: DataFrame) -> DataFrame:
     """What an operator reads, beside all `columns` in a struct, where none can be replaced by a result."""
@@ -30,9 +35,14 @@ def _beside_columns(docs: DataFrame) -> DataFrame:
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the rows whose text is clearly in one of the languages named in `lang`, whatever their own label.
 
-    Texts that are null or have no letter go. If no row has a `lang`, no language is known and nothing stays.
+    Texts that are null or have no letter go. Repeated rows and ids are each judged by their text. If no row has a
+    `lang`, there is nothing to judge by: all other texts stay, and a warning is logged.
     """
-    identified = identify_languages(_beside_columns(docs), learn_languages(docs))
+    profiles = learn_languages(docs)
+    if not profiles.languages:
+        log.warning("no document names its language, so none is rejected for being in another")
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    identified = identify_languages(_beside_columns(docs), profiles)
     return identified.where(F.col("score") >= LEAST_LANGUAGE_SCORE).select("columns.*")
 
 
@@ -42,19 +52,29 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_overlaps(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows whose text holds a passage of `benchmark`. Null and empty texts stay."""
+    """Drop the rows whose text holds a passage of `benchmark`.
+
+    Null and empty texts stay. Repeated rows, and rows with null or repeated ids, are each judged by their own text.
+    """
     flagged = flag_contaminated(_beside_columns(docs), read_table(spark, sf_dir, "benchmark"))
     return flagged.where("NOT contaminated").select("columns.*")
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat whole rows until each source has its share of the words. Rows without words go."""
+    """Leave out or repeat whole rows until each source has its share of the words, and shuffle them.
+
+    The rows come in the order in which they are to be trained on. Rows without words go, and a null source is a source
+    of its own. Rows that agree in id, text and source all count, but come out as one of them, whatever else they hold.
+    """
     return mix_sources(docs, RECIPE).documents(docs)
 
 
 def write_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str, target: str | None = None) -> DataFrame:
-    """Store the token ids of every row, repeats included, and return each one's place and checksum as read back."""
-    return store_tokens(docs, target).documents(with_ids=False)
+    """Store the token ids of every row in the order given, and return each one's place and checksum as read back.
+
+    Repeated rows and null ids are written like any other, and a null or empty text is only the end id.
+    """
+    return store_tokens(docs, target, order=AS_GIVEN).documents(with_ids=False)
 
 
 STAGES = [
