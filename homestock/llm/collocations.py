@@ -1,9 +1,9 @@
 """Mining collocations from a depth-truncated suffix tree of words, built in independent parts.
 
-The tree is partitioned vertically, as in ERA (Mansour, Allam, Skiadopoulos and Kalnis, 2011). A prefix whose suffixes
-exceed a memory budget is lengthened by a word, until each fits. Prefixes are then packed into groups of that size, and
-each group's subtrees are built by one task with no regard for the others. However common a word or a passage is, no
-task gets more than two budgets.
+The tree is partitioned vertically, as in ERA (Mansour, Allam, Skiadopoulos and Kalnis, 2011). Prefixes are measured in
+cells of a few at a time. Where their suffixes exceed a memory budget they are lengthened by a word and dealt to new
+cells, until each fits. Cells are then packed into groups of that size, and each group's subtrees are built by one task
+with no regard for the others. However common a word or a passage is, no task gets more than two budgets.
 """
 
 from __future__ import annotations
@@ -26,16 +26,19 @@ from homestock.storage.workspace import materialize
 LONGEST_PHRASE = 5
 MIN_COUNT = 100
 PER_LANGUAGE = 2000
-GROUP_BYTES = 48 << 20
+# The budget, in bytes of suffixes. Building their subtrees takes about fifteen times as much memory.
+GROUP_BYTES = 8 << 20
 # The bitmap of the frequent words has at most this many 64-bit words, 8 MB. A full one costs time, not results.
 FILTER_WORDS = 1 << 20
 
-# What a suffix takes in memory while its subtree is built, besides a few copies of its text.
-_SUFFIX_BYTES, _TEXT_COPIES = 160, 4
-# Prefixes are packed in independent bands of about this many groups.
+# A guess at the bytes of suffixes for each word, from which the first cells are sized.
+_SUFFIX_BYTES = 16
+_CELLS_PER_GROUP = 4
+# Cells are packed in independent bands of about this many groups.
 _GROUPS_PER_BAND = 64
 _RANKING_PARTS = 64
 _PHRASES = "lang string, phrase string, count long"
+_PACKS = "lang string, cell long, text string"
 
 
 @dataclass(frozen=True)
@@ -55,34 +58,37 @@ def count_phrases(
 ) -> PhraseCounts:
     """Count exactly, per `lang`, every phrase of up to `longest` words that occurs at least `min_count` times.
 
-    Texts have A-Z in lower case and are cut into pieces at . , ; : ! ? and line ends, and into words at blanks and tabs.
-    A phrase lies within a piece, and overlapping occurrences all count. The last two arguments affect only speed and
-    memory.
+    Texts have A-Z in lower case and are cut into pieces at . , ; : ! ? and line ends, and into words at blanks and
+    tabs. A phrase lies within a piece, and overlapping occurrences all count. The last two arguments affect only speed
+    and memory.
 
     A null `lang` is 'und' and a null text is empty. Every row counts, whatever its id and even if it is repeated, and
-    other columns are ignored. A text is held whole by its task, in about forty times its size. No rows give no rows.
+    other columns are ignored. A text is held whole by its task, in about eighty times its size. No rows give no rows.
     """
     if longest < 2 or min_count < 1:
         raise ValueError("a phrase has at least two words and one occurrence")
     language = F.make_valid_utf8(F.coalesce("lang", F.lit("und"))).alias("lang")
     texts = docs.select(language, whole_text().alias("text"))
-    words = materialize(_summed(map_texts(texts, suffix_trees.count_words, _PHRASES), "phrase"), "words")
+    words = materialize(_summed(map_texts(texts, suffix_trees.count_words, _PHRASES)), "words")
     frequent = words.where(F.col("count") >= min_count)
+    totals = materialize(words.groupBy("lang").agg(F.sum("count").alias("n")), "word-totals")
+    cells = math.ceil(_CELLS_PER_GROUP * _SUFFIX_BYTES * (totals.agg(F.max("n")).first()[0] or 1) / group_bytes)
 
-    def longer_phrases() -> DataFrame:
+    def all_phrases() -> DataFrame:
         # No phrase is more frequent than its rarest word, so a suffix can end before the first rare one.
-        cut = partial(suffix_trees.cut_suffixes, _bitmap_of(frequent, filter_words), longest)
-        suffixes = materialize(map_texts(texts, cut, "lang string, suffix string, count long"), "suffixes")
-        groups = partition_vertically(suffixes, longest, group_bytes).groupBy("depth", "band", "group")
-        parts = groups.applyInArrow(lambda group: suffix_trees.count_phrases(min_count, group), _PHRASES)
-        return _summed(parts, "phrase").where(F.col("count") >= min_count).union(frequent)
+        cut = partial(suffix_trees.cut_suffixes, _bitmap_of(frequent, filter_words), longest, cells)
+        grouped, crowded_leaves = partition_vertically(map_texts(texts, cut, _PACKS), longest, group_bytes)
+        groups = grouped.groupBy("depth", "band", "group")
+        parts = groups.applyInArrow(lambda packs: suffix_trees.count_phrases(min_count, packs), _PHRASES)
+        if crowded_leaves is not None:
+            parts = parts.union(map_texts(crowded_leaves, suffix_trees.count_in_place, _PHRASES))
+        return _summed(parts).where(F.col("count") >= min_count).union(frequent)
 
-    totals = materialize(words.groupBy("lang").agg(F.sum("count").alias("n")), "word-totals")
-    return PhraseCounts(distilled(docs.sparkSession, longer_phrases), totals)
+    return PhraseCounts(distilled(docs.sparkSession, all_phrases), totals)
 
 
-def _summed(counts: DataFrame, key: str) -> DataFrame:
-    return counts.groupBy("lang", key).agg(F.sum("count").alias("count"))
+def _summed(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("lang", "phrase").agg(F.sum("count").alias("count"))
 
 
 def _bitmap_of(words: DataFrame, filter_words: int) -> Broadcast:
@@ -95,27 +101,30 @@ def _bitmap_of(words: DataFrame, filter_words: int) -> Broadcast:
 
 
 def partition_vertically(
-    suffixes: DataFrame, longest: int, group_bytes: int, most_broadcast_keys: int = MOST_BROADCAST_KEYS
-) -> DataFrame:
-    """Give each stored suffix the `depth` of its shortest prefix that fits the budget, and that one's `band` and `group`."""
+    packs: DataFrame, longest: int, group_bytes: int, most_broadcast_keys: int = MOST_BROADCAST_KEYS
+) -> tuple[DataFrame, DataFrame | None]:
+    """The packs with the `depth` at which their cell fits the budget, and its `band` and `group`; and any others.
+
+    A cell that is too large even at full depth holds a few leaves with very many occurrences. Those need not meet:
+    they can be counted where they lie, and the counts added.
+    """
     settled = []
-    load = F.sum(_SUFFIX_BYTES + _TEXT_COPIES * F.octet_length("suffix").cast("long")).alias("load")
     for depth in range(1, longest + 1):
-        keyed = suffixes.withColumn("prefix", F.xxhash64("lang", F.substring_index("suffix", " ", depth)))
-        loads = materialize(keyed.groupBy("prefix").agg(load), "prefix-loads")
-        # At full depth a prefix is a single leaf, which cannot be divided and need not be.
-        fits = (F.col("load") <= group_bytes) | F.lit(depth == longest)
-        prefixes, too_large, total = loads.agg(F.count("*"), F.count_if(~fits), F.sum("load")).first()
-        band = F.pmod("prefix", math.ceil((total or 1) / (group_bytes * _GROUPS_PER_BAND)))
-        group = F.floor(sum_before("load", ["band"], ["prefix"]) / group_bytes).alias("group")
-        packed = loads.where(fits).withColumn("band", band).select("prefix", F.lit(depth).alias("depth"), "band", group)
-        small_side = F.broadcast if prefixes <= most_broadcast_keys else fenced
-        settled.append(keyed.join(small_side(packed), "prefix").drop("prefix"))
+        packs = materialize(packs.withColumns({"load": F.octet_length("text"), "depth": F.lit(depth)}), "suffixes")
+        loads = materialize(packs.groupBy("cell").agg(F.sum("load").alias("load")), "cell-loads")
+        fits = F.col("load") <= group_bytes
+        cells, too_large, total = loads.agg(F.count("*"), F.count_if(~fits), F.sum("load")).first()
+        band = F.pmod("cell", math.ceil((total or 1) / (group_bytes * _GROUPS_PER_BAND)))
+        group = F.floor(sum_before("load", ["band"], ["cell"]) / group_bytes).alias("group")
+        groups = loads.where(fits).withColumn("band", band).select("cell", "band", group)
+        small_side = F.broadcast if cells <= most_broadcast_keys else fenced
+        settled.append(packs.join(small_side(groups), "cell").drop("cell", "load"))
         if not too_large:
-            break
-        crowded = keyed.join(small_side(loads.where(~fits).select("prefix")), "prefix", "left_semi")
-        suffixes = materialize(_summed(crowded, "suffix"), "suffixes")
-    return reduce(DataFrame.union, settled)
+            return reduce(DataFrame.union, settled), None
+        parts = F.ceil(_CELLS_PER_GROUP * F.col("load") / group_bytes).alias("parts")
+        crowded = packs.join(small_side(loads.where(~fits).select("cell", parts)), "cell")
+        packs = map_texts(crowded, partial(suffix_trees.lengthen_prefixes, depth + 1), _PACKS)
+    return reduce(DataFrame.union, settled), crowded
 
 
 def score_collocations(counts: PhraseCounts, nested_percent: int = 100) -> DataFrame:
@@ -130,7 +139,8 @@ def score_collocations(counts: PhraseCounts, nested_percent: int = 100) -> DataF
     inner = "explode(array(substring_index(phrase, ' ', words - 1), substring_index(phrase, ' ', 1 - words))) AS phrase"
     around = sized.where("words > 2").selectExpr("lang", inner, "a")
     around = around.groupBy("lang", "phrase").agg(F.max("a").alias("longer"))
-    standing = sized.join(around, ["lang", "phrase"], "left").where(f"longer IS NULL OR 100 * longer < {nested_percent} * a")
+    standing = sized.join(around, ["lang", "phrase"], "left")
+    standing = standing.where(f"longer IS NULL OR 100 * longer < {nested_percent} * a")
     cuts = standing.selectExpr("lang", "phrase", "a", "words", "explode(sequence(1, words - 1)) AS k").selectExpr(
         "*", "substring_index(phrase, ' ', k) AS first", "substring_index(phrase, ' ', k - words) AS rest"
     )

@@ -1,7 +1,12 @@
-"""Cutting texts into truncated suffixes of words, and counting phrases in a subtree of their suffix tree."""
+"""Cutting texts into truncated suffixes of words, and counting phrases in a subtree of their suffix tree.
+
+Suffixes travel in packs: one `text` with all those of a slice that share a `lang` and a `cell` of prefixes. Each word
+in it is followed by a blank, and each suffix by `END`.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -9,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 
-from homestock.kernels.arrays import bounds_of, places_in
+from homestock.kernels.arrays import bounds_of
 from homestock.llm.kernels.text import (
     MEGABYTE,
     Batches,
@@ -18,6 +23,7 @@ from homestock.llm.kernels.text import (
     bytes_of,
     hash_strings,
     mix,
+    run_starts,
     sliced,
     split_words,
     strings_of,
@@ -25,8 +31,9 @@ from homestock.llm.kernels.text import (
 
 # The characters at which a piece of text ends. No phrase runs across one.
 BREAKS = b".,;:!?\x0a\x0b\x0c\x0d"
+END = "."
 
-_SLICE_BYTES = 4 * MEGABYTE
+_SLICE_BYTES = 2 * MEGABYTE
 _IS_BREAK = np.isin(np.arange(256), list(BREAKS))
 _PLAIN_BYTES = np.frombuffer(bytes.maketrans(BREAKS + b"\t", b" " * (len(BREAKS) + 1)).lower(), np.uint8)
 
@@ -53,7 +60,7 @@ def _begins_piece(texts: pa.Array, plain: np.ndarray) -> np.ndarray:
 
 def count_words(batches: Batches) -> Batches:
     """The `count` of each word, as a `phrase`, in each `lang` of each slice."""
-    for batch in sliced(batches, 2 * _SLICE_BYTES):
+    for batch in sliced(batches, 4 * _SLICE_BYTES):
         words, languages = _plain_words(batch["text"])[0], pc.dictionary_encode(batch["lang"])
         cells = np.repeat(np.asarray(languages.indices, np.int64), words.counts) << 32 | words.codes
         cells, counts = np.unique(cells, return_counts=True)
@@ -72,30 +79,82 @@ def _marks(language_hashes: np.ndarray, word_hashes: np.ndarray) -> np.ndarray:
     return (mix(3 * language_hashes + word_hashes) >> 1).view(np.int64)
 
 
-def cut_suffixes(frequent: Broadcast, depth: int, batches: Batches) -> Batches:
-    """The distinct suffixes (lang, suffix, count) of two or more words in each slice.
-
-    A suffix ends after `depth` words, with its piece, or before a word that is not in the bitmap `frequent`.
+class Suffixes(NamedTuple):
+    """Runs of `words`, by where they start and how long they are."""
+
+    words: Words
+    starts: np.ndarray
+    lengths: np.ndarray
+
+    @classmethod
+    def unpack(cls, packs: pa.Array) -> Suffixes:
+        """The suffixes in some packs."""
+        words = split_words(packs)
+        ends = np.flatnonzero(words.codes == pc.index(words.vocabulary, END).as_py())
+        lengths = np.diff(ends, prepend=-1) - 1
+        return cls(words, ends - lengths, lengths)
+
+    def rows(self) -> np.ndarray:
+        """The text or pack that each suffix comes from."""
+        counts = np.diff(np.searchsorted(self.starts, bounds_of(self.words.counts)))
+        return np.repeat(np.arange(len(counts)), counts)
+
+    def pack(self, classes: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+        """A pack for each class of suffixes, and one suffix of each pack."""
+        order = np.argsort(classes.astype(np.min_scalar_type(classes.max(initial=0))), kind="stable")
+        bounds = bounds_of(self.lengths[order] + 1)
+        places = np.repeat(self.starts[order] - bounds[:-1], np.diff(bounds)) + np.arange(bounds[-1])
+        codes = self.words.codes.take(places, mode="clip")
+        codes[bounds[1:] - 1] = len(self.words.vocabulary)
+        spaced = pc.binary_join_element_wise(pa.concat_arrays([self.words.vocabulary, pa.array([END])]), "", " ")
+        (data, offsets), firsts = bytes_of(spaced.take(codes)), run_starts(classes[order])
+        return strings_of(data, offsets[np.append(bounds[firsts], bounds[-1])]), order[firsts]
+
+    def prefix_hashes(self, depth: int) -> np.ndarray:
+        """A hash of each suffix's first `depth` words, or of all if it has fewer."""
+        of_words, hashes = hash_strings(self.words.vocabulary), np.zeros(len(self.starts), np.uint64)
+        for step in range(depth):
+            following = of_words[self.words.codes.take(self.starts + step, mode="clip")]
+            hashes = mix(3 * hashes + following * (step < self.lengths))
+        return (hashes >> 1).view(np.int64)
+
+    def prefixes(self, chosen: np.ndarray, depth: int) -> pa.Array:
+        """The first `depth` words of some suffixes as text, with one blank between them."""
+        codes = self.words.codes[(self.starts[chosen, None] + np.arange(depth)).ravel()]
+        return pc.binary_join(as_lists(self.words.vocabulary.take(codes), np.full(len(chosen), depth)), " ")
+
+
+def _dealt(suffixes: Suffixes, depth: int, languages: pa.Array, cells: np.ndarray, parts: np.ndarray) -> pa.RecordBatch:
+    """Divide the cell of each row into its number of parts, by the first `depth` words of the row's suffixes."""
+    rows, owners = suffixes.rows(), np.column_stack([cells, pc.dictionary_encode(languages).indices])
+    _, firsts, owners = np.unique(owners, axis=0, return_index=True, return_inverse=True)
+    part = suffixes.prefix_hashes(depth) % parts[rows]
+    packs, examples = suffixes.pack(bounds_of(parts[firsts])[owners.ravel()][rows] + part)
+    cell = mix(mix(cells[rows[examples]]) + part[examples].astype(np.uint64)).view(np.int64)
+    return pa.record_batch({"lang": languages.take(rows[examples]), "cell": cell, "text": packs})
+
+
+def cut_suffixes(frequent: Broadcast, longest: int, cells: int, batches: Batches) -> Batches:
+    """Pack the suffixes of two or more words, with the first words of each language dealt to `cells` cells.
+
+    A suffix ends after `longest` words, with its piece, or before a word that is not in the bitmap `frequent`.
     """
     for batch in sliced(batches, _SLICE_BYTES):
-        (words, plain), languages = _plain_words(batch["text"]), pc.dictionary_encode(batch["lang"])
-        language = np.repeat(np.asarray(languages.indices), words.counts)
-        marks = _marks(hash_strings(languages.dictionary)[language], words.hashes())
+        (words, plain), languages = _plain_words(batch["text"]), hash_strings(batch["lang"])
+        marks = _marks(np.repeat(languages, words.counts), words.hashes())
         may_be_frequent = (frequent.value[(marks >> 6) % len(frequent.value)] >> (marks & 63)) & 1 == 1
         stops = _begins_piece(batch["text"], plain) | np.append(~may_be_frequent, True)
         starts = np.flatnonzero(may_be_frequent & ~stops[1:])
-        stops = np.flatnonzero(stops)
-        lengths = np.minimum(stops[np.searchsorted(stops, starts, "right")] - starts, depth)
-        suffixes = pc.dictionary_encode(_joined(words, starts, lengths))
-        cells, counts = np.unique(language[starts].astype(np.int64) << 32 | suffixes.indices, return_counts=True)
-        named = {"lang": languages.dictionary.take(cells >> 32), "suffix": suffixes.dictionary.take(cells & 0xFFFFFFFF)}
-        yield pa.record_batch(named | {"count": counts})
+        lengths = np.minimum(np.flatnonzero(stops)[np.cumsum(stops)[starts]] - starts, longest)
+        suffixes = Suffixes(words, starts, lengths)
+        yield _dealt(suffixes, 1, batch["lang"], languages.view(np.int64), np.full(len(batch), cells))
 
 
-def _joined(words: Words, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
-    """Runs of words as text, with one blank between them."""
-    codes = words.codes[np.repeat(starts, lengths) + places_in(lengths)]
-    return pc.binary_join(as_lists(words.vocabulary.take(codes), lengths), " ")
+def lengthen_prefixes(depth: int, batches: Batches) -> Batches:
+    """Divide each pack's cell into its `parts`, by the prefixes of `depth` words."""
+    for batch in sliced(batches, 4 * _SLICE_BYTES):
+        suffixes = Suffixes.unpack(batch["text"])
+        yield _dealt(suffixes, depth, batch["lang"], np.asarray(batch["cell"]), np.asarray(batch["parts"]))
 
 
 class Level(NamedTuple):
@@ -106,39 +165,46 @@ class Level(NamedTuple):
     leaf_totals: np.ndarray
 
 
-def build_subtree(roots: np.ndarray, words: Words, counts: np.ndarray) -> list[Level]:
-    """The trie of some suffixes, each under the root of its language, built breadth first."""
-    levels, starts = [], bounds_of(words.counts)[:-1]
-    active, nodes = np.arange(len(counts)), roots.astype(np.int64)
+def build_subtrees(suffixes: Suffixes, roots: np.ndarray, needed: Callable[[int], int]) -> list[Level]:
+    """The trie of some suffixes under their roots, breadth first. A node with fewer than `needed(depth)` is a leaf."""
+    levels, active, nodes = [], np.arange(len(roots)), roots
     while len(active):
-        edges = nodes << 32 | words.codes[starts[active] + len(levels)]
-        edges, nodes = np.unique(edges, return_inverse=True)
-        witnesses, leaf_totals = np.empty(len(edges), np.int64), np.zeros(len(edges), np.int64)
-        witnesses[nodes] = active
-        ends = words.counts[active] == len(levels) + 1
-        np.add.at(leaf_totals, nodes[ends], counts[active[ends]])
-        levels.append(Level(edges >> 32, witnesses, leaf_totals))
+        depth = len(levels) + 1
+        edges = nodes.astype(np.int64) << 32 | suffixes.words.codes[suffixes.starts[active] + depth - 1]
+        encoded = pc.dictionary_encode(pa.array(mix(edges)))
+        parents, nodes, examples = nodes, np.asarray(encoded.indices), np.empty(len(encoded.dictionary), np.int64)
+        examples[nodes] = np.arange(len(nodes))
+        ends = (suffixes.lengths[active] == depth) | (np.bincount(nodes) < needed(depth))[nodes]
+        levels.append(Level(parents[examples], active[examples], np.bincount(nodes[ends], minlength=len(examples))))
         active, nodes = active[~ends], nodes[~ends]
     return levels
 
 
-def count_phrases(min_count: int, suffixes: pa.Table) -> pa.Table:
+def count_phrases(min_count: int, packs: pa.Table) -> pa.Table:
     """The phrases (lang, phrase, count) of one group's subtrees, counted by adding leaf totals from the bottom up.
 
-    The group has every suffix under its prefixes, so counts at that `depth` and below are complete, and rare phrases
+    The group has every suffix under its prefixes, so counts at their `depth` and below are complete, and rare phrases
     are dropped. Nodes above it are shared with other groups, and report their part.
     """
-    languages = pc.dictionary_encode(suffixes["lang"].combine_chunks())
-    words, prefix_depth = split_words(suffixes["suffix"].combine_chunks()), suffixes["depth"][0].as_py()
-    levels = build_subtree(np.asarray(languages.indices), words, suffixes["count"].to_numpy())
-    found, starts, totals = [], bounds_of(words.counts), levels[-1].leaf_totals
-    for depth in range(len(levels), 1, -1):
-        level = levels[depth - 1]
-        kept = np.flatnonzero(totals >= (min_count if depth >= prefix_depth else 1))
-        rows = level.witnesses[kept]
-        phrases = _joined(words, starts[rows], np.full(len(rows), depth))
-        found.append(pa.table({"lang": suffixes["lang"].take(rows), "phrase": phrases, "count": totals[kept]}))
-        above = levels[depth - 2].leaf_totals.copy()
-        np.add.at(above, level.parents, totals)
-        totals = above
-    return pa.concat_tables(found)
+
+    def needed(depth: int) -> int:
+        return min_count if depth >= packs["depth"][0].as_py() else 1
+
+    suffixes, languages = Suffixes.unpack(packs["text"].combine_chunks()), packs["lang"].combine_chunks()
+    rows = suffixes.rows()
+    levels = build_subtrees(suffixes, np.asarray(pc.dictionary_encode(languages).indices)[rows], needed)
+    found = []
+    for depth, level in reversed(list(enumerate(levels, 1))):
+        totals = level.leaf_totals
+        kept = np.flatnonzero((totals >= needed(depth)) & (depth > 1))
+        phrases = suffixes.prefixes(level.witnesses[kept], depth)
+        found.append({"lang": languages.take(rows[level.witnesses[kept]]), "phrase": phrases, "count": totals[kept]})
+        if depth > 1:
+            np.add.at(levels[depth - 2].leaf_totals, level.parents, totals)
+    return pa.concat_tables(map(pa.table, found))
+
+
+def count_in_place(batches: Batches) -> Batches:
+    """The part that each slice of a task's packs has in the count of every phrase."""
+    for batch in sliced(batches, 4 * _SLICE_BYTES):
+        yield from count_phrases(1, pa.Table.from_batches([batch])).to_batches()

@@ -3,7 +3,9 @@
 import random
 import re
 from collections import Counter
+from functools import partial
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from homestock.llm.collocations import (
     score_collocations,
     strongest_collocations,
 )
+from homestock.llm.kernels import suffix_trees
 from tests.llm.support import ODD_TEXTS, documents, lower_words, prose
 from tests.support import frame, tuples
 
@@ -57,12 +60,17 @@ def test_matches_brute_force_however_small_the_budget(spark, group_bytes, filter
 
 @pytest.mark.parametrize("most_broadcast_keys", [0, 10**6])
 def test_no_group_exceeds_two_budgets_although_a_third_of_the_suffixes_begin_alike(spark, most_broadcast_keys):
-    beginning = "CASE WHEN id % 3 = 0 THEN 'of the' ELSE concat('w', id % 500, ' x') END"
-    suffixes = spark.range(6000).selectExpr("'en' AS lang", f"concat({beginning}, ' ', id) AS suffix", "1L AS count")
-    grouped = partition_vertically(suffixes, 5, 20_000, most_broadcast_keys).groupBy("depth", "band", "group")
-    sizes = tuples(grouped.agg(F.sum("count").alias("suffixes")), "suffixes", "depth")
-    assert sum(size for size, _ in sizes) == 6000 and {depth for _, depth in sizes} == {1, 3}
-    assert 50 < sizes[len(sizes) // 2][0] <= sizes[-1][0] <= 200
+    texts = [f"of the {n}. w{n % 500} x {n}. la la la" for n in range(2000)]
+    cut = partial(suffix_trees.cut_suffixes, spark.sparkContext.broadcast(np.array([-1])), 3, 100)
+    docs = documents(spark, [(0, text, "en") for text in texts])
+    packs = docs.mapInArrow(cut, "lang string, cell long, text string")
+    grouped, crowded_leaves = partition_vertically(packs, 3, 3000, most_broadcast_keys)
+    sizes = grouped.groupBy("depth", "band", "group").agg(F.sum(F.length("text")).alias("size"))
+    sizes = tuples(sizes, "size", "depth")
+    assert 1500 < sizes[len(sizes) // 2][0] <= sizes[-1][0] <= 6000 and {depth for _, depth in sizes} == {1, 2, 3}
+    in_place = "".join(text for (text,) in tuples(crowded_leaves, "text"))
+    assert in_place.count("la la .") == 4000 > 0.9 * in_place.count(".")
+    assert sum(size for size, _ in sizes) + len(in_place) == sum(len(text) for (text,) in tuples(packs, "text"))
 
 
 def test_scores_are_exact_beyond_64_bits_and_a_tie_takes_the_first_cut(spark):
