@@ -1,7 +1,7 @@
 """Mining collocations from a depth-truncated suffix tree of words, built in independent parts.
 
 The tree is partitioned vertically, as in ERA (Mansour, Allam, Skiadopoulos and Kalnis, 2011). Prefixes are measured in
-cells of a few at a time. Where their suffixes exceed a memory budget they are lengthened by a word and dealt to new
+hashed cells. Where their suffixes exceed a memory budget they are lengthened by a word and dealt to new
 cells, until each fits. Cells are then packed into groups of that size, and each group's subtrees are built by one task
 with no regard for the others. However common a word or a passage is, no task gets more than two budgets.
 """
@@ -12,8 +12,6 @@ import math
 from dataclasses import dataclass
 from functools import partial, reduce
 
-import numpy as np
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,17 +26,15 @@ MIN_COUNT = 100
 PER_LANGUAGE = 2000
 # The budget, in bytes of suffixes. Building their subtrees takes about fifteen times as much memory.
 GROUP_BYTES = 8 << 20
-# The bitmap of the frequent words has at most this many 64-bit words, 8 MB. A full one costs time, not results.
-FILTER_WORDS = 1 << 20
 
-# A guess at the bytes of suffixes for each word, from which the first cells are sized.
-_SUFFIX_BYTES = 16
+# The cells of a language at the first depth, and the cells into which each budget of a crowded one is divided.
+_FIRST_CELLS = 512
 _CELLS_PER_GROUP = 4
 # Cells are packed in independent bands of about this many groups.
 _GROUPS_PER_BAND = 64
 _RANKING_PARTS = 64
 _PHRASES = "lang string, phrase string, count long"
-_PACKS = "lang string, cell long, text string"
+_PACKS = "lang string, cell long, load long, packed binary"
 
 
 @dataclass(frozen=True)
@@ -50,17 +46,13 @@ class PhraseCounts:
 
 
 def count_phrases(
-    docs: DataFrame,
-    longest: int = LONGEST_PHRASE,
-    min_count: int = MIN_COUNT,
-    group_bytes: int = GROUP_BYTES,
-    filter_words: int = FILTER_WORDS,
+    docs: DataFrame, longest: int = LONGEST_PHRASE, min_count: int = MIN_COUNT, group_bytes: int = GROUP_BYTES
 ) -> PhraseCounts:
     """Count exactly, per `lang`, every phrase of up to `longest` words that occurs at least `min_count` times.
 
     Texts have A-Z in lower case and are cut into pieces at . , ; : ! ? and line ends, and into words at blanks and
-    tabs. A phrase lies within a piece, and overlapping occurrences all count. The last two arguments affect only speed
-    and memory.
+    tabs. A phrase lies within a piece, and overlapping occurrences all count. `group_bytes` affects only speed and
+    memory.
 
     A null `lang` is 'und' and a null text is empty. Every row counts, whatever its id and even if it is repeated, and
     other columns are ignored. A text is held whole by its task, in about eighty times its size. No rows give no rows.
@@ -72,11 +64,9 @@ def count_phrases(
     words = materialize(_summed(map_texts(texts, suffix_trees.count_words, _PHRASES)), "words")
     frequent = words.where(F.col("count") >= min_count)
     totals = materialize(words.groupBy("lang").agg(F.sum("count").alias("n")), "word-totals")
-    cells = math.ceil(_CELLS_PER_GROUP * _SUFFIX_BYTES * (totals.agg(F.max("n")).first()[0] or 1) / group_bytes)
 
     def all_phrases() -> DataFrame:
-        # No phrase is more frequent than its rarest word, so a suffix can end before the first rare one.
-        cut = partial(suffix_trees.cut_suffixes, _bitmap_of(frequent, filter_words), longest, cells)
+        cut = partial(suffix_trees.cut_suffixes, longest, _FIRST_CELLS)
         grouped, crowded_leaves = partition_vertically(map_texts(texts, cut, _PACKS), longest, group_bytes)
         groups = grouped.groupBy("depth", "band", "group")
         parts = groups.applyInArrow(lambda packs: suffix_trees.count_phrases(min_count, packs), _PHRASES)
@@ -91,15 +81,6 @@ def _summed(counts: DataFrame) -> DataFrame:
     return counts.groupBy("lang", "phrase").agg(F.sum("count").alias("count"))
 
 
-def _bitmap_of(words: DataFrame, filter_words: int) -> Broadcast:
-    marks = map_texts(words, suffix_trees.mark_words, "mark long")
-    cells = marks.groupBy(F.expr(f"shiftright(mark, 6) % {filter_words} AS at"))
-    cells = cells.agg(F.expr("bit_or(shiftleft(1L, int(mark & 63))) AS bits")).toArrow()
-    bitmap = np.zeros(filter_words, np.int64)
-    bitmap[cells["at"].to_numpy()] = cells["bits"].to_numpy()
-    return words.sparkSession.sparkContext.broadcast(bitmap)
-
-
 def partition_vertically(
     packs: DataFrame, longest: int, group_bytes: int, most_broadcast_keys: int = MOST_BROADCAST_KEYS
 ) -> tuple[DataFrame, DataFrame | None]:
@@ -109,8 +90,8 @@ def partition_vertically(
     they can be counted where they lie, and the counts added.
     """
     settled = []
-    for depth in range(1, longest + 1):
-        packs = materialize(packs.withColumns({"load": F.octet_length("text"), "depth": F.lit(depth)}), "suffixes")
+    for depth in range(suffix_trees.FIRST_DEPTH, longest + 1):
+        packs = materialize(packs.withColumn("depth", F.lit(depth)), "suffixes")
         loads = materialize(packs.groupBy("cell").agg(F.sum("load").alias("load")), "cell-loads")
         fits = F.col("load") <= group_bytes
         cells, too_large, total = loads.agg(F.count("*"), F.count_if(~fits), F.sum("load")).first()
@@ -118,12 +99,13 @@ def partition_vertically(
         group = F.floor(sum_before("load", ["band"], ["cell"]) / group_bytes).alias("group")
         groups = loads.where(fits).withColumn("band", band).select("cell", "band", group)
         small_side = F.broadcast if cells <= most_broadcast_keys else fenced
-        settled.append(packs.join(small_side(groups), "cell").drop("cell", "load"))
+        settled.append(packs.join(small_side(groups), "cell").drop("cell"))
         if not too_large:
             return reduce(DataFrame.union, settled), None
         parts = F.ceil(_CELLS_PER_GROUP * F.col("load") / group_bytes).alias("parts")
         crowded = packs.join(small_side(loads.where(~fits).select("cell", parts)), "cell")
-        packs = map_texts(crowded, partial(suffix_trees.lengthen_prefixes, depth + 1), _PACKS)
+        lengthen = partial(suffix_trees.lengthen_prefixes, depth + 1)
+        packs = map_texts(crowded.sortWithinPartitions("cell"), lengthen, _PACKS)
     return reduce(DataFrame.union, settled), crowded
 
 

@@ -1,23 +1,24 @@
 """Cutting texts into truncated suffixes of words, and counting phrases in a subtree of their suffix tree.
 
-Suffixes travel in packs: one `text` with all those of a slice that share a `lang` and a `cell` of prefixes. Each word
-in it is followed by a blank, and each suffix by `END`.
+Suffixes travel in packs, each with all those of a slice that share a `lang` and a `cell` of prefixes. A pack is a text
+of `load` bytes in which a blank follows each word and `END` each suffix, `packed` with Zstandard.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 
 from homestock.kernels.arrays import bounds_of
 from homestock.llm.kernels.text import (
     MEGABYTE,
     Batches,
+    Columns,
     Words,
     as_lists,
     bytes_of,
@@ -32,6 +33,8 @@ from homestock.llm.kernels.text import (
 # The characters at which a piece of text ends. No phrase runs across one.
 BREAKS = b".,;:!?\x0a\x0b\x0c\x0d"
 END = "."
+# Single words are counted apart, so the shortest prefix that needs a cell has two.
+FIRST_DEPTH = 2
 
 _SLICE_BYTES = 2 * MEGABYTE
 _IS_BREAK = np.isin(np.arange(256), list(BREAKS))
@@ -68,17 +71,6 @@ def count_words(batches: Batches) -> Batches:
         yield pa.record_batch(named | {"count": counts})
 
 
-def mark_words(batches: Batches) -> Batches:
-    """The hash under which `cut_suffixes` looks for each word (lang, phrase) in its filter."""
-    for batch in batches:
-        marks = _marks(hash_strings(batch["lang"]), hash_strings(batch["phrase"]))
-        yield pa.record_batch({"mark": marks})
-
-
-def _marks(language_hashes: np.ndarray, word_hashes: np.ndarray) -> np.ndarray:
-    return (mix(3 * language_hashes + word_hashes) >> 1).view(np.int64)
-
-
 class Suffixes(NamedTuple):
     """Runs of `words`, by where they start and how long they are."""
 
@@ -87,9 +79,11 @@ class Suffixes(NamedTuple):
     lengths: np.ndarray
 
     @classmethod
-    def unpack(cls, packs: pa.Array) -> Suffixes:
+    def unpack(cls, packs: pa.Table | pa.RecordBatch) -> Suffixes:
         """The suffixes in some packs."""
-        words = split_words(packs)
+        codec, loads = pa.Codec("zstd"), packs["load"].to_pylist()
+        texts = [codec.decompress(one.as_buffer(), load) for one, load in zip(packs["packed"], loads, strict=True)]
+        words = split_words(strings_of(np.frombuffer(b"".join(texts), np.uint8), bounds_of(loads)))
         ends = np.flatnonzero(words.codes == pc.index(words.vocabulary, END).as_py())
         lengths = np.diff(ends, prepend=-1) - 1
         return cls(words, ends - lengths, lengths)
@@ -99,8 +93,8 @@ class Suffixes(NamedTuple):
         counts = np.diff(np.searchsorted(self.starts, bounds_of(self.words.counts)))
         return np.repeat(np.arange(len(counts)), counts)
 
-    def pack(self, classes: np.ndarray) -> tuple[pa.Array, np.ndarray]:
-        """A pack for each class of suffixes, and one suffix of each pack."""
+    def pack(self, classes: np.ndarray) -> tuple[Columns, np.ndarray]:
+        """The `load` and `packed` text of each class of suffixes, and one suffix of each."""
         order = np.argsort(classes.astype(np.min_scalar_type(classes.max(initial=0))), kind="stable")
         bounds = bounds_of(self.lengths[order] + 1)
         places = np.repeat(self.starts[order] - bounds[:-1], np.diff(bounds)) + np.arange(bounds[-1])
@@ -108,7 +102,9 @@ class Suffixes(NamedTuple):
         codes[bounds[1:] - 1] = len(self.words.vocabulary)
         spaced = pc.binary_join_element_wise(pa.concat_arrays([self.words.vocabulary, pa.array([END])]), "", " ")
         (data, offsets), firsts = bytes_of(spaced.take(codes)), run_starts(classes[order])
-        return strings_of(data, offsets[np.append(bounds[firsts], bounds[-1])]), order[firsts]
+        codec, offsets = pa.Codec("zstd"), offsets[np.append(bounds[firsts], bounds[-1])]
+        packed = [codec.compress(data[start:stop], asbytes=True) for start, stop in pairwise(offsets.tolist())]
+        return {"load": np.diff(offsets), "packed": pa.array(packed, pa.binary())}, order[firsts]
 
     def prefix_hashes(self, depth: int) -> np.ndarray:
         """A hash of each suffix's first `depth` words, or of all if it has fewer."""
@@ -131,30 +127,33 @@ def _dealt(suffixes: Suffixes, depth: int, languages: pa.Array, cells: np.ndarra
     part = suffixes.prefix_hashes(depth) % parts[rows]
     packs, examples = suffixes.pack(bounds_of(parts[firsts])[owners.ravel()][rows] + part)
     cell = mix(mix(cells[rows[examples]]) + part[examples].astype(np.uint64)).view(np.int64)
-    return pa.record_batch({"lang": languages.take(rows[examples]), "cell": cell, "text": packs})
+    return pa.record_batch({"lang": languages.take(rows[examples]), "cell": cell} | packs)
 
 
-def cut_suffixes(frequent: Broadcast, longest: int, cells: int, batches: Batches) -> Batches:
-    """Pack the suffixes of two or more words, with the first words of each language dealt to `cells` cells.
+def cut_suffixes(longest: int, cells: int, batches: Batches) -> Batches:
+    """Pack the suffixes of two or more words, with the shortest prefixes of each language dealt to `cells` cells.
 
-    A suffix ends after `longest` words, with its piece, or before a word that is not in the bitmap `frequent`.
+    A suffix ends after `longest` words or with its piece.
     """
     for batch in sliced(batches, _SLICE_BYTES):
-        (words, plain), languages = _plain_words(batch["text"]), hash_strings(batch["lang"])
-        marks = _marks(np.repeat(languages, words.counts), words.hashes())
-        may_be_frequent = (frequent.value[(marks >> 6) % len(frequent.value)] >> (marks & 63)) & 1 == 1
-        stops = _begins_piece(batch["text"], plain) | np.append(~may_be_frequent, True)
-        starts = np.flatnonzero(may_be_frequent & ~stops[1:])
+        words, plain = _plain_words(batch["text"])
+        stops = _begins_piece(batch["text"], plain)
+        starts = np.flatnonzero(~stops[1:])
         lengths = np.minimum(np.flatnonzero(stops)[np.cumsum(stops)[starts]] - starts, longest)
-        suffixes = Suffixes(words, starts, lengths)
-        yield _dealt(suffixes, 1, batch["lang"], languages.view(np.int64), np.full(len(batch), cells))
+        languages = hash_strings(batch["lang"]).view(np.int64)
+        yield _dealt(Suffixes(words, starts, lengths), FIRST_DEPTH, batch["lang"], languages, np.full(len(batch), cells))
 
 
 def lengthen_prefixes(depth: int, batches: Batches) -> Batches:
     """Divide each pack's cell into its `parts`, by the prefixes of `depth` words."""
-    for batch in sliced(batches, 4 * _SLICE_BYTES):
-        suffixes = Suffixes.unpack(batch["text"])
-        yield _dealt(suffixes, depth, batch["lang"], np.asarray(batch["cell"]), np.asarray(batch["parts"]))
+    for packs in _by_load(batches):
+        yield _dealt(Suffixes.unpack(packs), depth, packs["lang"], np.asarray(packs["cell"]), np.asarray(packs["parts"]))
+
+
+def _by_load(batches: Batches) -> Batches:
+    for packs in batches:
+        firsts = run_starts(bounds_of(np.asarray(packs["load"]))[:-1] // (2 * _SLICE_BYTES)).tolist()
+        yield from (packs[start:stop] for start, stop in pairwise([*firsts, len(packs)]))
 
 
 class Level(NamedTuple):
@@ -190,7 +189,7 @@ def count_phrases(min_count: int, packs: pa.Table) -> pa.Table:
     def needed(depth: int) -> int:
         return min_count if depth >= packs["depth"][0].as_py() else 1
 
-    suffixes, languages = Suffixes.unpack(packs["text"].combine_chunks()), packs["lang"].combine_chunks()
+    suffixes, languages = Suffixes.unpack(packs), packs["lang"].combine_chunks()
     rows = suffixes.rows()
     levels = build_subtrees(suffixes, np.asarray(pc.dictionary_encode(languages).indices)[rows], needed)
     found = []
@@ -201,10 +200,11 @@ def count_phrases(min_count: int, packs: pa.Table) -> pa.Table:
         found.append({"lang": languages.take(rows[level.witnesses[kept]]), "phrase": phrases, "count": totals[kept]})
         if depth > 1:
             np.add.at(levels[depth - 2].leaf_totals, level.parents, totals)
+    pa.default_memory_pool().release_unused()
     return pa.concat_tables(map(pa.table, found))
 
 
 def count_in_place(batches: Batches) -> Batches:
     """The part that each slice of a task's packs has in the count of every phrase."""
-    for batch in sliced(batches, 4 * _SLICE_BYTES):
-        yield from count_phrases(1, pa.Table.from_batches([batch])).to_batches()
+    for packs in _by_load(batches):
+        yield from count_phrases(1, pa.Table.from_batches([packs])).to_batches()

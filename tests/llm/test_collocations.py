@@ -45,14 +45,14 @@ def brute_ranking(counts, min_count, per_language):
         yield from ((lang, rank, *row) for rank, row in enumerate(scored[:per_language], 1))
 
 
-@pytest.mark.parametrize(("group_bytes", "filter_words"), [(10**8, 1000), (3000, 1)], ids=["roomy", "cramped"])
-def test_matches_brute_force_however_small_the_budget(spark, group_bytes, filter_words):
+@pytest.mark.parametrize("group_bytes", [10**8, 300], ids=["roomy", "cramped"])
+def test_matches_brute_force_however_small_the_budget(spark, group_bytes):
     chance = random.Random(0)
     parts = ["a ", "a ", "b\t", "The ", "É ", "é  ", "ｚ ", "🙂 ", "x\xa0y ", "New York City ", *".,;:!?\n\x0b\r", "\x00"]
     rows = [(n, "".join(chance.choices(parts, k=80)), chance.choice(["en", "und", "", None])) for n in range(150)]
     rows += [(None, text, "en") for text in ODD_TEXTS] + [(1, "ends here", "en"), (1, "here ends", "en")] * 4
     rows += [(2, "la " * 30_000 + prose(0, 30_000) + " new york" * 3, "en")]
-    counted = count_phrases(documents(spark, rows).repartition(3), 5, 3, group_bytes, filter_words)
+    counted = count_phrases(documents(spark, rows).repartition(3), 5, 3, group_bytes)
     expected = brute_counts(rows, 5)
     assert tuples(counted.phrases) == sorted((*key, count) for key, count in expected.items() if count >= 3)
     assert tuples(strongest_collocations(score_collocations(counted), 60)) == list(brute_ranking(expected, 3, 60))
@@ -61,16 +61,15 @@ def test_matches_brute_force_however_small_the_budget(spark, group_bytes, filter
 @pytest.mark.parametrize("most_broadcast_keys", [0, 10**6])
 def test_no_group_exceeds_two_budgets_although_a_third_of_the_suffixes_begin_alike(spark, most_broadcast_keys):
     texts = [f"of the {n}. w{n % 500} x {n}. la la la" for n in range(2000)]
-    cut = partial(suffix_trees.cut_suffixes, spark.sparkContext.broadcast(np.array([-1])), 3, 100)
     docs = documents(spark, [(0, text, "en") for text in texts])
-    packs = docs.mapInArrow(cut, "lang string, cell long, text string")
+    packs = docs.mapInArrow(partial(suffix_trees.cut_suffixes, 3, 99), "lang string, cell long, load long, packed binary")
     grouped, crowded_leaves = partition_vertically(packs, 3, 3000, most_broadcast_keys)
-    sizes = grouped.groupBy("depth", "band", "group").agg(F.sum(F.length("text")).alias("size"))
-    sizes = tuples(sizes, "size", "depth")
-    assert 1500 < sizes[len(sizes) // 2][0] <= sizes[-1][0] <= 6000 and {depth for _, depth in sizes} == {1, 2, 3}
-    in_place = "".join(text for (text,) in tuples(crowded_leaves, "text"))
-    assert in_place.count("la la .") == 4000 > 0.9 * in_place.count(".")
-    assert sum(size for size, _ in sizes) + len(in_place) == sum(len(text) for (text,) in tuples(packs, "text"))
+    sizes = tuples(grouped.groupBy("depth", "band", "group").agg(F.sum("load").alias("load")), "load", "depth")
+    assert 1500 < sizes[len(sizes) // 2][0] <= sizes[-1][0] <= 6000 and {depth for _, depth in sizes} == {2, 3}
+    in_place = suffix_trees.Suffixes.unpack(leaves := crowded_leaves.toArrow())
+    beginnings = Counter(in_place.prefixes(np.arange(len(in_place.starts)), 2).to_pylist())
+    assert beginnings["la la"] == 4000 > 0.9 * beginnings.total()
+    assert sum(load for load, _ in sizes) + sum(leaves["load"].to_pylist()) == packs.agg(F.sum("load")).first()[0]
 
 
 def test_scores_are_exact_beyond_64_bits_and_a_tie_takes_the_first_cut(spark):
