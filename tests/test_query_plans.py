@@ -5,6 +5,7 @@ import re
 import pytest
 
 from homestock.operators.impute import fill_histories
+from homestock.operators.ranges import ordered_left_join
 from homestock.operators.skew import join_summary, prefilter
 from homestock.plans import fact, panel, series
 from homestock.reports import wealth
@@ -62,6 +63,17 @@ def test_rankings_are_cut_before_the_shuffle(rows, plan_of):
     assert re.search("WindowGroupLimit.*Partial", plan_of(wealth.wealthiest_zips(rows)))
 
 
+@pytest.mark.parametrize("ranges", [1, 7])
+def test_an_ordered_join_shuffles_each_side_once_into_even_ranges(spark, plan_of, ranges):
+    keys = "timestampadd(DAY, id % 3, TIMESTAMP_NTZ '2020-01-01') AS day", "string(id % 701) AS code"
+    rows, details = spark.range(2 * 2103).selectExpr(*keys), spark.range(2100).selectExpr(*keys, "id")
+    joined = ordered_left_join(rows, details, ["day", "code"], keys_per_range=2100 // ranges)
+    plan, parts = plan_of(joined), joined.rdd.glom().collect()
+    assert plan.count("Exchange") == 2 and "from_json" not in plan
+    assert sum(parts, []) == rows.join(details, ["day", "code"], "left").orderBy("day", "code").collect()
+    assert len(parts) == ranges and max(map(len, parts)) < 1.3 * min(map(len, parts))
+
+
 def test_keys_are_broadcast_only_up_to_a_checked_number(spark, plan_of):
     assert "BroadcastHashJoin" in plan_of(prefilter(spark.range(9), spark.range(3), limit=3))
     assert "Join" not in plan_of(prefilter(spark.range(9), spark.range(4), limit=3))
