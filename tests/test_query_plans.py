@@ -63,7 +63,7 @@ def test_rankings_are_cut_before_the_shuffle(rows, plan_of):
     assert re.search("WindowGroupLimit.*Partial", plan_of(wealth.wealthiest_zips(rows)))
 
 
-@pytest.mark.parametrize("ranges", [1, 7])
+@pytest.mark.parametrize("ranges", [2, 7])
 def test_an_ordered_join_shuffles_each_side_once_into_even_ranges(spark, plan_of, ranges):
     keys = "timestampadd(DAY, id % 3, TIMESTAMP_NTZ '2020-01-01') AS day", "string(id % 701) AS code"
     rows, details = spark.range(2 * 2103).selectExpr(*keys), spark.range(2100).selectExpr(*keys, "id")
