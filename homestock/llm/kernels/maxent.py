@@ -18,7 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 
-from homestock.kernels.arrays import bounds_of, places_in
+from homestock.kernels.arrays import bounds_of
 from homestock.llm.kernels.lookup import PerWorker, StringIndex
 from homestock.llm.kernels.text import (
     MEGABYTE,
@@ -36,7 +36,8 @@ from homestock.llm.kernels.text import (
 # No word is empty, so the empty string can stand for the end of a text.
 END = ""
 # Every choice has this many outcomes: the classes, the slots of a class, and the members of a subclass.
-WIDTH = 16
+_WIDTH_BITS = 4
+WIDTH = 1 << _WIDTH_BITS
 OWN_SLOTS = 96
 # Rarer tokens than these enter a context by their spelling.
 OWN_CONTEXTS = 2048
@@ -51,7 +52,7 @@ REGIONS = len(STEPS)
 MEMORY = 0.3
 
 SLICE_BYTES = 4 * MEGABYTE
-_STEP_TOKENS = 4096
+_STEP_TOKENS = 16384
 _BLOCK_ROWS = 512
 _PAIR_COLUMNS = np.tile(np.arange(WIDTH // 2), _STEP_TOKENS)
 # An outcome is numbered node * WIDTH + branch. Node 0 chooses the class, the next WIDTH nodes the slot.
@@ -141,26 +142,32 @@ def grow_classes(tokens: pa.Array, counts: np.ndarray, slot_mass: np.ndarray, ow
 
 
 class Choice(NamedTuple):
-    """One softmax for the tokens `at` some places: its unigram `logits`, each feature's weight `rows`, and the truth."""
+    """One softmax for the tokens `at` some places: its unigram `shares`, each feature's weight `rows`, and the truth.
 
-    at: np.ndarray
-    logits: np.ndarray
+    Tasks get the weights as `factors`, their exponentials, which are then computed once and not for every token.
+    """
+
+    at: np.ndarray | slice
+    shares: np.ndarray
     rows: list[np.ndarray]
     branches: np.ndarray
 
-    def chances(self, weights: np.ndarray) -> np.ndarray:
+    def _odds(self, factors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        odds = self.shares * factors.take(self.rows[0], axis=0)
+        for rows in self.rows[1:]:
+            odds *= factors.take(rows, axis=0)
+        return odds, odds @ np.ones(WIDTH, np.float32)
+
+    def chances(self, factors: np.ndarray) -> np.ndarray:
         """The probability of every branch for each token."""
-        odds = self.logits.copy()
-        for rows in self.rows:
-            odds += weights.take(rows, axis=0)
-        np.exp(odds, out=odds)
-        odds /= _across(odds @ np.ones(WIDTH, np.float32))
+        odds, totals = self._odds(factors)
+        odds *= _across(1 / totals)
         return odds
 
-    def gains(self, weights: np.ndarray) -> np.ndarray:
-        """The natural log of how much likelier the context makes each token's true branch."""
-        cells = np.arange(len(self.at)) * WIDTH + self.branches
-        return np.log(self.chances(weights).ravel()[cells], dtype=float) - self.logits.ravel()[cells]
+    def lifts(self, factors: np.ndarray) -> np.ndarray:
+        """How many times likelier the context makes each token's true branch."""
+        (odds, totals), cells = self._odds(factors), np.arange(len(self.branches)) * WIDTH + self.branches
+        return odds.take(cells) / (totals * self.shares.take(cells))
 
 
 class Model:
@@ -168,8 +175,7 @@ class Model:
 
     def __init__(self, tokens: pa.Array, counts: np.ndarray, classes: ClassTree) -> None:
         self.index, self.counts, self._classes = StringIndex(tokens), np.append(counts, 0), classes
-        mass = np.maximum(classes.mass, 1e-20)
-        self._logits = np.log(mass / mass.sum(axis=1, keepdims=True)).astype(np.float32)
+        self._shares = (classes.mass / np.maximum(classes.mass.sum(axis=1, keepdims=True), 1e-20)).astype(np.float32)
 
     def read(self, texts: pa.Array) -> tuple[Words, np.ndarray]:
         """The tokens of the texts, and the rank of each distinct one among the frequent tokens, or -1."""
@@ -182,47 +188,50 @@ class Model:
         leaf_of = self._classes.pools[shared_slots(tokens.vocabulary)]
         leaf_of[ranks >= 0] = self._classes.leaves[ranks[ranks >= 0]]
         symbol_of = mix(np.where((ranks >= 0) & (ranks < OWN_CONTEXTS), -1 - ranks, 1 + (beginnings << 16 | endings)))
-        places = places_in(tokens.counts)
-
-        def choice(at: np.ndarray, outcomes: np.ndarray, contexts: list[np.ndarray], first_region: int) -> Choice:
-            nodes, branches = np.divmod(outcomes, WIDTH)
-            rows = [((one + nodes) & (region - 1)) + n * region for n, one in enumerate(contexts, first_region)]
-            return Choice(at, self._logits.take(nodes, axis=0), rows, branches)
-
-        for start in range(0, len(places), _STEP_TOKENS):
-            at = np.arange(start, min(start + _STEP_TOKENS, len(places)))
-            history = {
-                back: symbol_of[tokens.codes.take(at - back, mode="clip")] * (places[at] >= back)
-                for back in set().union(*FEATURES)
-            }
-            contexts = [mix(sum(history[back] * (2 * back + 1) for back in backs)).view(np.int64) for backs in FEATURES]
-            outcomes = leaf_of[tokens.codes[at]]
+        symbols, firsts, history = symbol_of.take(tokens.codes), bounds_of(tokens.counts)[:-1], {}
+        for back in range(1, max(map(max, FEATURES)) + 1):
+            history[back] = symbols = np.roll(symbols, 1)
+            symbols[firsts] = 0
+
+        def choice(at: np.ndarray | slice, outcomes: np.ndarray, contexts: list[np.ndarray], first: int) -> Choice:
+            nodes, branches = outcomes >> _WIDTH_BITS, outcomes & (WIDTH - 1)
+            rows = [((one + nodes) & (region - 1)) + n * region for n, one in enumerate(contexts, first)]
+            return Choice(at, self._shares.take(nodes, axis=0), rows, branches)
+
+        for start in range(0, len(symbols), _STEP_TOKENS):
+            at = slice(start, start + _STEP_TOKENS)
+            contexts = [mix(sum(history[n][at] * (2 * n + 1) for n in backs)).view(np.int64) for backs in FEATURES]
+            outcomes = leaf_of.take(tokens.codes[at])
             while len(deep := np.flatnonzero(outcomes >= _FIRST_SUBCLASS_MEMBER)):
-                yield choice(at[deep], outcomes[deep], [contexts[0][deep]], 2 * len(FEATURES))
-                outcomes[deep] = self._classes.entries[outcomes[deep] // WIDTH]
+                members = outcomes.take(deep)
+                yield choice(start + deep, members, [contexts[0].take(deep)], 2 * len(FEATURES))
+                outcomes[deep] = self._classes.entries.take(members >> _WIDTH_BITS)
             yield choice(at, outcomes, contexts, len(FEATURES))
-            yield choice(at, self._classes.entries[outcomes // WIDTH], contexts, 0)
+            yield choice(at, self._classes.entries.take(outcomes >> _WIDTH_BITS), contexts, 0)
 
 
-def tally(shared: PerWorker, weights: Broadcast, batches: Batches) -> Batches:
+def tally(shared: PerWorker, factors: Broadcast, batches: Batches) -> Batches:
     """How often each weight's outcome is observed in a task's texts, and how often the model expects it.
 
     Their difference is the gradient of the log likelihood. Only the rows that were touched are returned, in blocks.
     """
-    observed, expected = np.zeros((2, *weights.value.shape))
+    totals = np.zeros((2, *factors.value.shape))
+    # Single precision is enough for one slice, and halves the memory that the scatter runs through.
+    observed, expected = of_slice = np.zeros(totals.shape, np.float32)
     for batch in sliced(batches, SLICE_BYTES):
         model = shared.get()
         for choice in model.choices(*model.read(batch["text"]), len(observed) // REGIONS):
             # Added as pairs of floats, which halves the cost of the scatter.
-            chances = choice.chances(weights.value).astype(float).view(complex).ravel()
+            chances = choice.chances(factors.value).view(np.complex64).ravel()
             for rows in choice.rows:
-                np.add.at(observed.ravel(), rows * WIDTH + choice.branches, 1.0)
+                np.add.at(observed.ravel(), rows * WIDTH + choice.branches, np.float32(1))
                 cells = (rows * (WIDTH // 2)).repeat(WIDTH // 2)
                 cells += _PAIR_COLUMNS[: len(cells)]
-                np.add.at(expected.view(complex).ravel(), cells, chances)
+                np.add.at(expected.view(np.complex64).ravel(), cells, chances)
+        totals += of_slice
+        of_slice[...] = 0
     firsts = range(0, len(observed), _BLOCK_ROWS)
-    blocks = ((at, np.hstack([observed[at : at + _BLOCK_ROWS], expected[at : at + _BLOCK_ROWS]])) for at in firsts)
-    yield from _sparse(blocks)
+    yield from _sparse((first, np.hstack(totals[:, first : first + _BLOCK_ROWS])) for first in firsts)
 
 
 def _sparse(blocks: Iterable[tuple[int, np.ndarray]]) -> Batches:
@@ -262,17 +271,17 @@ def step(weights: np.ndarray, evidence: np.ndarray, first: int, tallies: bytes)
     evidence[rows] += (observed + expected) / 2
 
 
-def score(shared: PerWorker, weights: Broadcast, texts: pa.Array) -> Columns:
+def score(shared: PerWorker, factors: Broadcast, texts: pa.Array) -> Columns:
     """Per text, what the frequent tokens add to its sums, its `rare` tokens, and the log10 `gain` from contexts."""
     model = shared.get()
     tokens, ranks = model.read(texts)
-    gains = np.zeros(len(tokens.codes))
-    for choice in model.choices(tokens, ranks, len(weights.value) // REGIONS):
-        gains[choice.at] += choice.gains(weights.value)
+    lifts = np.ones(len(tokens.codes))
+    for choice in model.choices(tokens, ranks, len(factors.value) // REGIONS):
+        lifts[choice.at] *= choice.lifts(factors.value)
     bounds, is_rare = bounds_of(tokens.counts), (ranks < 0)[tokens.codes]
     return {
         "n_tokens": tokens.counts,
         "log_counts": np.add.reduceat(np.log10(model.counts[ranks] + 1)[tokens.codes], bounds[:-1]),
-        "gain": np.add.reduceat(gains, bounds[:-1]) / np.log(10),
+        "gain": np.add.reduceat(np.log10(lifts), bounds[:-1]),
         "rare": as_lists(tokens.vocabulary.take(tokens.codes[is_rare]), range_sums(is_rare, bounds)),
     }

@@ -31,7 +31,8 @@ _LONGEST_BROADCAST_TOKEN = 48
 _FIRST_ROUND_TOKENS, _ROUND_GROWTH = 16_000, 3
 # A task should read more text than it reports of the weights.
 _LEAST_TASK_BYTES = 8 << 20
-_TOKENS_PER_FILE_SET = 25_000_000
+# A round's files are divided among tasks by row groups, so those are kept small.
+_TOKENS_PER_WRITER, _ROW_GROUP_BYTES = 25_000_000, 2 << 20
 # The reports of this many tasks are added in one place, and such sums again, until one is left.
 _FAN_IN = 64
 
@@ -112,8 +113,9 @@ def _rounds(docs: DataFrame, tokens: int, tasks: int | None) -> list[tuple[DataF
     luck = (F.pmod(F.xxhash64(identity()), 1 << 53) + 1) / (1 << 53)
     number = F.least(F.floor(-F.log(float(_ROUND_GROWTH), luck)), F.lit(smallest))
     dealt = docs.select(whole_text().alias("text"), number.alias("round")).withColumn("size", F.octet_length("text") + 1)
-    writers = max(cores, tokens // _TOKENS_PER_FILE_SET)
-    dealt.coalesce(writers).write.mode("append").partitionBy("round").parquet(folder)
+    writers = max(cores, tokens // _TOKENS_PER_WRITER)
+    writer = dealt.coalesce(writers).write.option("parquet.block.size", _ROW_GROUP_BYTES)
+    writer.mode("append").partitionBy("round").parquet(folder)
     stored, rounds = spark.read.schema(dealt.schema).parquet(folder), []
     for size, number in sorted((size, number) for number, size in stored.groupBy("round").sum("size").collect()):
         texts = stored.where(F.col("round") == number).select("text")
@@ -124,7 +126,7 @@ def _rounds(docs: DataFrame, tokens: int, tasks: int | None) -> list[tuple[DataF
 
 def _tallies(texts: DataFrame, tasks: int, shared: PerWorker, weights: np.ndarray) -> list[Row]:
     """The sums that make up the gradient of some texts, by block of weights. At most one table's worth is collected."""
-    schema, present = "first long, tallies binary", texts.sparkSession.sparkContext.broadcast(weights)
+    schema, present = "first long, tallies binary", texts.sparkSession.sparkContext.broadcast(np.exp(weights))
     tallies = map_texts(texts, partial(maxent.tally, shared, present), schema)
     while tasks > 1:
         tasks = math.ceil(tasks / _FAN_IN)
@@ -149,7 +151,7 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     its task, in about twenty times its size.
     """
     schema = "n_tokens long, log_counts double, gain double, rare array<string>"
-    kernel = partial(maxent.score, model.on_workers(), docs.sparkSession.sparkContext.broadcast(model.weights))
+    kernel = partial(maxent.score, model.on_workers(), docs.sparkSession.sparkContext.broadcast(np.exp(model.weights)))
     scored = with_text_columns(docs.select("doc_id", "text"), kernel, schema, maxent.SLICE_BYTES).drop("text")
     scored = scored.withColumns({"row": F.monotonically_increasing_id(), "n_rare": F.size("rare")})
     scored = materialize(scored, "partial-scores")

@@ -105,11 +105,11 @@ def test_every_token_seen_often_has_its_own_outcome_and_all_chances_add_up_to_on
     assert len(set(trained.classes.leaves[counts >= 5])) == np.sum(counts >= 5) > 256
     model = trained.on_workers().get()
     read, ranks = model.read(pa.array([f"{tokens[0]} {token}" for token in tokens]))
-    gains = np.zeros(len(read.codes))
+    lifts = np.ones(len(read.codes))
     for choice in model.choices(read, ranks, 1 << 10):
-        gains[choice.at] += choice.gains(trained.weights)
+        lifts[choice.at] *= choice.lifts(np.exp(trained.weights))
     unigram = (counts + 1) / (trained.train_tokens + trained.distinct_tokens + 1)
-    assert 0.999 < unigram @ np.exp(gains[np.cumsum(read.counts) - read.counts + 1]) <= 1
+    assert 0.999 < unigram @ lifts[np.cumsum(read.counts) - read.counts + 1] <= 1
 
 
 def test_the_model_does_not_depend_on_the_number_of_tasks(spark, tables, monkeypatch):
