@@ -5,7 +5,8 @@ Two sets differ exactly where their differences do, so the template drops out. A
 difference goes beyond its share of what a link allows; two sets are linked if their differences have enough in common
 to make up for both excesses. That rules out at once every set whose difference is mostly its own, and lets the others
 meet only under their rarest entries (prefix filtering; Xiao et al., 2008). Sets of one group need not meet at all, so
-where many pairs remain, the groups are first merged by a few likely ones.
+where many pairs remain, the groups are first merged by a few likely ones. Where few pairs remain even without a core,
+none is made.
 """
 
 from __future__ import annotations
@@ -17,12 +18,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from homestock.operators.fence import fenced
-from homestock.operators.graph import least_reachable
+from homestock.operators.graph import connected_zones, least_reachable
 from homestock.operators.skew import join_summary
 from homestock.storage.workspace import materialize
 
 # The sets under one entry meet in tiles of about this many on each side, so that no task gets a whole crowd.
 TILE_SETS = 2048
+# Bounding this many pairs is quicker than the shuffles that would spare them.
+CHEAP_PAIRS = 30_000_000
 
 # Groups are merged first while more pairs than this remain for each prefix entry.
 _PAIRS_PER_ENTRY = 8
@@ -50,25 +53,63 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def link_crowds(
-    sets: DataFrame, crowds: DataFrame, groups: DataFrame, percent: int, tile_sets: int = TILE_SETS
+    sets: DataFrame,
+    roots: DataFrame,
+    groups: DataFrame,
+    percent: int,
+    tile_sets: int = TILE_SETS,
+    cheap_pairs: int = CHEAP_PAIRS,
 ) -> Linked:
-    """Add to `groups` every link between two `sets` (node, shingles) of one of the `crowds` (node, crowd)."""
-    differences, shared = _differences(sets.join(crowds, "node"), percent)
-    prefixes = materialize(_prefixes(differences, shared, percent), "prefixes")
-    entries, examined, before = prefixes.count(), 0, math.inf
-    while True:
-        members = prefixes.join(groups, "node", "left").withColumn("group", F.coalesce("parent", "node"))
-        sides = materialize(_disputed(members, percent), "disputed")
-        meetings = materialize(_meetings(sides), "meetings")
-        pairs = int(meetings.agg(F.sum(F.col("lower").cast("double") * F.col("higher"))).first()[0] or 0)
+    """Add to `groups` every link between two `sets` (node, shingles) that `roots` (node, root) join into one crowd.
+
+    The last two arguments affect only speed and memory.
+    """
+    members = sets.join(roots.select("node"), "node", "left_semi")
+    whole = members.withColumn("crowd", F.lit(0))
+    prefixes = materialize(_prefixes(_measured(whole, "shingles", percent), fenced(_uses(whole)), percent), "prefixes")
+    plan, examined = _plan(prefixes, groups, percent), 0
+    if plan.pairs > cheap_pairs:
+        crowds = materialize(connected_zones(roots.withColumnRenamed("root", "group")), "crowds")
+        differences, shared = _differences(sets.join(crowds.toDF("node", "crowd"), "node"), percent)
+        prefixes = materialize(_prefixes(differences, shared, percent), "prefixes")
+        groups = least_reachable(groups.union(_near_the_core(differences)))
+        plan, entries, before = _plan(prefixes, groups, percent), prefixes.count(), math.inf
         # Merging is given up as soon as it no longer halves the pairs.
-        if pairs <= _PAIRS_PER_ENTRY * entries or 2 * pairs > before:
-            break
-        likely = _possible(_neighbours(members, seed=examined), percent)
-        groups = least_reachable(groups.union(confirmed(likely, sets, percent)))
-        examined, before = examined + _ORDERS * entries, pairs
-    remaining = confirmed(_possible(_tiled_pairs(sides, meetings, tile_sets), percent), sets, percent)
-    return Linked(least_reachable(groups.union(remaining).union(_near_the_core(differences))), examined + pairs)
+        while max(_PAIRS_PER_ENTRY * entries, cheap_pairs) < plan.pairs <= before / 2:
+            likely = _possible(_neighbours(plan.members, seed=examined), percent)
+            groups = least_reachable(groups.union(confirmed(likely, sets, percent)))
+            plan, examined, before = _plan(prefixes, groups, percent), examined + _ORDERS * entries, plan.pairs
+    if plan.pairs:
+        groups = least_reachable(groups.union(confirmed(_possible(_pairs(plan, tile_sets), percent), sets, percent)))
+    return Linked(groups, examined + plan.pairs)
+
+
+class _Plan(NamedTuple):
+    """Prefix entries with their groups, the `sides` that must meet, their `pairs`, and the `widest` side's sets."""
+
+    members: DataFrame
+    sides: DataFrame
+    pairs: int
+    widest: int
+
+
+def _plan(prefixes: DataFrame, groups: DataFrame, percent: int) -> _Plan:
+    members = prefixes.join(groups, "node", "left").withColumn("group", F.coalesce("parent", "node"))
+    sides = materialize(_disputed(members, percent), "disputed")
+    pairs, widest = _meetings(sides).selectExpr("sum(double(lower) * higher)", "max(greatest(lower, higher))").first()
+    return _Plan(members, sides, int(pairs or 0), widest or 0)
+
+
+def _uses(members: DataFrame) -> DataFrame:
+    """The (crowd, shingle, count) of the shingles that several sets of a crowd have."""
+    shingles = members.select("crowd", F.explode("shingles").alias("shingle"))
+    return shingles.groupBy("crowd", "shingle").count().where("count > 1")
+
+
+def _measured(members: DataFrame, difference: str, percent: int) -> DataFrame:
+    described = "crowd", "node", "xxhash64(shingles) AS variant", "bigint(size(shingles)) AS size"
+    excess = f"{100 + percent}L * size(difference) - {100 - percent} * size AS excess"
+    return members.selectExpr(*described, f"{difference} AS difference").selectExpr("*", excess)
 
 
 def _differences(members: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
@@ -76,17 +117,13 @@ def _differences(members: DataFrame, percent: int) -> tuple[DataFrame, DataFrame
 
     A core is less than twice as large as the average set, and the differences together are smaller than the sets.
     """
-    uses = members.select("crowd", F.explode("shingles").alias("shingle")).groupBy("crowd", "shingle").count()
-    uses = join_summary(uses.where("count > 1"), members.groupBy("crowd").agg(F.count("*").alias("sets")), "crowd")
+    uses = join_summary(_uses(members), members.groupBy("crowd").agg(F.count("*").alias("sets")), "crowd")
     uses = materialize(uses.selectExpr("*", "2 * count > sets AS in_core"), "shared-shingles")
     cores = uses.where("in_core").groupBy("crowd").agg(F.collect_list("shingle").alias("core"))
     cored = members.join(fenced(cores).hint("merge"), "crowd", "left")
     difference = "if(core IS NULL, shingles, concat(array_except(shingles, core), array_except(core, shingles)))"
-    differences = cored.selectExpr(
-        "crowd", "node", "xxhash64(shingles) AS variant", "bigint(size(shingles)) AS size", f"{difference} AS difference"
-    ).selectExpr("*", f"{100 + percent}L * size(difference) - {100 - percent} * size AS excess")
     shared = uses.selectExpr("crowd", "shingle", "if(in_core, sets - count, count) AS count").where("count > 1")
-    return materialize(differences, "differences"), shared
+    return materialize(_measured(cored, difference, percent), "differences"), shared
 
 
 def _near_the_core(differences: DataFrame) -> DataFrame:
@@ -142,9 +179,12 @@ def _meetings(sides: DataFrame) -> DataFrame:
     return sides.groupBy("entry", "in_main").agg(*counts).where("lower > 0 AND higher > 0")
 
 
-def _tiled_pairs(sides: DataFrame, meetings: DataFrame, tile_sets: int) -> DataFrame:
+def _pairs(plan: _Plan, tile_sets: int) -> DataFrame:
     def side(own: str, facing: str) -> DataFrame:
-        rows = sides.where(F.col("is_lower") == (own == "lower")).join(meetings, ["entry", "in_main"])
+        rows = plan.sides.where(F.col("is_lower") == (own == "lower"))
+        if plan.widest <= tile_sets:
+            return rows.selectExpr("entry", "in_main", "one", "0L AS lower_tile", "0L AS higher_tile")
+        rows = join_summary(rows, _meetings(plan.sides), ["entry", "in_main"])
         own_tile = f"pmod(xxhash64(one.node), ceil({own} / {tile_sets})) AS {own}_tile"
         facing_tiles = f"explode(sequence(0L, ceil({facing} / {tile_sets}) - 1)) AS {facing}_tile"
         return rows.selectExpr("entry", "in_main", "one", own_tile, facing_tiles)

@@ -148,7 +148,7 @@ class BenchmarkIndex:
         return found.groupBy("doc", "item_id").agg(*_extent(), F.max("n_items").alias("n_items"))
 
     def links(self, docs: DataFrame) -> DataFrame:
-        """One row per `doc` and overlapping `item_id`, with the first and last token of the document that agree with it.
+        """One row per `doc` and overlapping `item_id`, with the document's first and last token that agree with it.
 
         If many documents and many items share a passage, these are as many rows as their product.
         """

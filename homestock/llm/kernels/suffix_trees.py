@@ -140,14 +140,15 @@ def cut_suffixes(longest: int, cells: int, batches: Batches) -> Batches:
         stops = _begins_piece(batch["text"], plain)
         starts = np.flatnonzero(~stops[1:])
         lengths = np.minimum(np.flatnonzero(stops)[np.cumsum(stops)[starts]] - starts, longest)
-        languages = hash_strings(batch["lang"]).view(np.int64)
-        yield _dealt(Suffixes(words, starts, lengths), FIRST_DEPTH, batch["lang"], languages, np.full(len(batch), cells))
+        suffixes, languages = Suffixes(words, starts, lengths), hash_strings(batch["lang"]).view(np.int64)
+        yield _dealt(suffixes, FIRST_DEPTH, batch["lang"], languages, np.full(len(batch), cells))
 
 
 def lengthen_prefixes(depth: int, batches: Batches) -> Batches:
     """Divide each pack's cell into its `parts`, by the prefixes of `depth` words."""
     for packs in _by_load(batches):
-        yield _dealt(Suffixes.unpack(packs), depth, packs["lang"], np.asarray(packs["cell"]), np.asarray(packs["parts"]))
+        cells, parts = np.asarray(packs["cell"]), np.asarray(packs["parts"])
+        yield _dealt(Suffixes.unpack(packs), depth, packs["lang"], cells, parts)
 
 
 def _by_load(batches: Batches) -> Batches:

@@ -112,7 +112,8 @@ def _rounds(docs: DataFrame, tokens: int, tasks: int | None) -> list[tuple[DataF
     smallest = math.ceil(math.log(max(tokens / _FIRST_ROUND_TOKENS, 1), _ROUND_GROWTH))
     luck = (F.pmod(F.xxhash64(identity()), 1 << 53) + 1) / (1 << 53)
     number = F.least(F.floor(-F.log(float(_ROUND_GROWTH), luck)), F.lit(smallest))
-    dealt = docs.select(whole_text().alias("text"), number.alias("round")).withColumn("size", F.octet_length("text") + 1)
+    dealt = docs.select(whole_text().alias("text"), number.alias("round"))
+    dealt = dealt.withColumn("size", F.octet_length("text") + 1)
     writers = max(cores, tokens // _TOKENS_PER_WRITER)
     writer = dealt.coalesce(writers).write.option("parquet.block.size", _ROW_GROUP_BYTES)
     writer.mode("append").partitionBy("round").parquet(folder)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from homestock.llm.corpus import distilled, with_text_columns
 from homestock.llm.crowds import confirmed, link_crowds
 from homestock.llm.kernels import minhash
-from homestock.operators.graph import connected_zones, least_reachable
+from homestock.operators.graph import least_reachable
 from homestock.operators.skew import having_keys, join_summary
 from homestock.storage.workspace import materialize
 
@@ -76,10 +76,9 @@ def _components(texts: DataFrame, shingle_words: int, percent: int, trees: int)
     groups = least_reachable(copies.union(confirmed(forest_candidates(forest, percent), sets, percent)))
     unsettled = materialize(_unsettled(forest, groups), "unsettled")
     if not unsettled.isEmpty():
-        crowds = materialize(connected_zones(unsettled.withColumnRenamed("root", "group")), "crowds")
-        by_forest, (groups, pairs) = groups, link_crowds(sets, crowds.toDF("node", "crowd"), groups, percent)
+        by_forest, (groups, pairs) = groups, link_crowds(sets, unsettled, groups, percent)
         if log.isEnabledFor(logging.INFO):
-            log.info("the forest found %d of %d copies; the rest took %d pairs", by_forest.count(), groups.count(), pairs)
+            log.info("the forest found %d of %d copies, %d pairs the rest", by_forest.count(), groups.count(), pairs)
     return sketches.join(groups, "node", "left").selectExpr(
         "node AS doc_id", "n_shingles", "coalesce(parent, node) AS component_id", "parent IS NULL AS kept"
     )

@@ -62,7 +62,8 @@ def test_matches_brute_force_however_small_the_budget(spark, group_bytes):
 def test_no_group_exceeds_two_budgets_although_a_third_of_the_suffixes_begin_alike(spark, most_broadcast_keys):
     texts = [f"of the {n}. w{n % 500} x {n}. la la la" for n in range(2000)]
     docs = documents(spark, [(0, text, "en") for text in texts])
-    packs = docs.mapInArrow(partial(suffix_trees.cut_suffixes, 3, 99), "lang string, cell long, load long, packed binary")
+    cut = partial(suffix_trees.cut_suffixes, 3, 99)
+    packs = docs.mapInArrow(cut, "lang string, cell long, load long, packed binary")
     grouped, crowded_leaves = partition_vertically(packs, 3, 3000, most_broadcast_keys)
     sizes = tuples(grouped.groupBy("depth", "band", "group").agg(F.sum("load").alias("load")), "load", "depth")
     assert 1500 < sizes[len(sizes) // 2][0] <= sizes[-1][0] <= 6000 and {depth for _, depth in sizes} == {2, 3}

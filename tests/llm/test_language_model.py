@@ -65,7 +65,7 @@ def trained(spark, small_corpus):
 
 
 def plain_choices(model, text):
-    """For each choice that leads to each token of a text: the unigram mass of its branches, its rows, and its branch."""
+    """For each choice on the way to each token: the unigram mass of its branches, its rows, and its branch."""
     ranks = {token: rank for rank, token in enumerate(model.frequent["token"].to_pylist())}
     tokens, region = [*lower_words(text), maxent.END], len(model.weights) // maxent.REGIONS
 

@@ -68,10 +68,11 @@ def test_misspellings_are_matched_within_their_allowance(spark):
 
 
 def test_terms_are_found_beside_any_punctuation_and_through_masks_and_swaps(spark):
-    exact = ["nitwit—go away", "¡oaf!", "an oaf…", "a\xa0nitwit", "oaf🙂", "n*twit", "n!twit", "n**w#t", "*oaf*", "no!oaf"]
-    exact += ["it’s the oaf’s", "'tis an oaf, isn't it"]
+    exact = ["nitwit—go away", "¡oaf!", "an oaf…", "a\xa0nitwit", "oaf🙂", "n*twit", "n!twit", "n**w#t"]
+    exact += ["*oaf*", "no!oaf", "it’s the oaf’s", "'tis an oaf, isn't it"]
     texts = dict.fromkeys(exact, 1) | dict.fromkeys(["nitiwt", "intwit", "nit\u200bwit"], 0.8)
-    texts |= dict.fromkeys(["‘nitwit’", "so 'it's an oaf', then"], QUOTED) | dict.fromkeys(["o*", "*f", "* * *", "éoaf"], 0)
+    texts |= dict.fromkeys(["‘nitwit’", "so 'it's an oaf', then"], QUOTED)
+    texts |= dict.fromkeys(["o*", "*f", "* * *", "éoaf"], 0)
     result = score_toxicity(numbered(spark, list(texts)).coalesce(1), LEXICON)
     assert dict(tuples(result, "text", "evidence")) == pytest.approx(texts)
 
