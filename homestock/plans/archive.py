@@ -80,7 +80,7 @@ class ReadingArchive:
 
     @intermediates()
     def append_delivery(self, files: DataFrame) -> bool:
-        """Add the valid lines of the files (file_id, landed_at, body) not seen before; return whether there were any."""
+        """Add the valid lines of the files (file_id, landed_at, body) not seen before; return whether any were."""
         version, fresh = self._journal.version(), files.select("file_id")
         ledgers = [f"{self._home.uri}/{load['folder']}/files" for load in self._loads(version) if "export" not in load]
         if ledgers:
