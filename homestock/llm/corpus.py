@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from homestock.llm.kernels.text import MEGABYTE, Batches, Columns, apply_sliced
 from homestock.operators.skew import MOST_BROADCAST_KEYS
-from homestock.storage.workspace import intermediate_folder, intermediates
+from homestock.storage.workspace import intermediate_folder, intermediates, materialize
 
 IDENTITY = "struct<doc_id: long, text_hash: long>"
 WORD = r"[^\x20\x09-\x0D]+"
@@ -38,12 +38,27 @@ def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def sum_before(value: str, keys: Sequence[str], order: Sequence[str | Column]) -> Column:
+def sum_before(value: str | Column, keys: Sequence[str], order: Sequence[str | Column]) -> Column:
     """The sum of a column over the earlier rows of the same keys."""
     earlier = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     return F.coalesce(F.sum(value).over(earlier), F.lit(0))
 
 
+def with_sums_before(rows: DataFrame, values: Mapping[str, Column], order: Sequence[Column], parts: int) -> DataFrame:
+    """Add, under each name, the sum of a value over all earlier rows of the table. The order must have no ties.
+
+    With several `parts`, each range of the order is summed by its own task, and only their totals meet in one.
+    """
+    if parts <= 1:
+        return rows.withColumns({name: sum_before(value, [], order) for name, value in values.items()})
+    # Stored, because the ranges come from a sample and both readers must see the same ones.
+    ranged = materialize(rows.repartitionByRange(parts, *order).withColumn("part", F.spark_partition_id()), "ranges")
+    totals = ranged.groupBy("part").agg(*(F.sum(value).alias(name) for name, value in values.items()))
+    offsets = totals.select("part", *(sum_before(name, [], ["part"]).alias(name) for name in values))
+    sums = {name: F.col(name) + sum_before(value, ["part"], order) for name, value in values.items()}
+    return ranged.join(offsets, "part").withColumns(sums).drop("part")
+
+
 def distilled(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
     """Store what `compute` returns, and remove the tables that it materialized on the way."""
     folder = intermediate_folder(spark, "result")

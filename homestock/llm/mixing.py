@@ -15,17 +15,21 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from homestock.llm.corpus import WORD, identity, sum_before, whole_text
+from homestock.llm.corpus import WORD, identity, sum_before, whole_text, with_sums_before
 from homestock.llm.sampling import hypergeometric_split, permuted
 from homestock.operators.fence import fenced
 from homestock.storage.workspace import materialize
 
+# A task sorts about this many sources. More of them, such as the hosts of a crawl, are dealt to several.
+SOURCES_PER_TASK = 1_000_000
+
 # A source's stream is laid out in this many independent parts, so that a large source spreads over many tasks.
 _BANDS = 4096
 # The tree follows this many quotas. Further sources share one, and the permutation tells them apart.
 _MOST_QUOTAS = 256
 _LEVELS_PER_STAGE = 6
 _MOST_SORTING_TASKS = 200_000
+_WEIGHT_BITS = 62
 
 
 @dataclass(frozen=True)
@@ -107,16 +111,17 @@ class Mix:
         return ranged.sortWithinPartitions("shard", "position", "at").select("columns.*")
 
 
-def mix_sources(docs: DataFrame, recipe: Recipe) -> Mix:
+def mix_sources(docs: DataFrame, recipe: Recipe, sources_per_task: int = SOURCES_PER_TASK) -> Mix:
     """Plan a mix of the documents by their `source`. Each source gives its target, rounded to a whole word.
 
     Within a source, no word is read more than once more often than another. The plan depends on the rows and the
     seed only, not on their order or partitioning. A null source is a source of its own. Null and empty texts have
     size 0 and are never taken. Every row counts, whether or not its id is null or repeated. No rows give no rows.
+    A very long text is only counted here, and spans many blocks. `sources_per_task` affects only speed and memory.
     """
     size = F.regexp_count(whole_text(), F.lit(WORD)).cast("long").alias("size")
     sized = materialize(docs.select(identity().alias("doc"), _origin(), size), "sizes")
-    sources = materialize(source_quotas(sized, recipe), "quotas")
+    sources = materialize(source_quotas(sized, recipe, sources_per_task), "quotas")
     rows = materialize(_laid_out(sized, sources, recipe.seed), "streams")
     # The blocks grow out of the tree's single root row, so the planner would take them for small and broadcast them.
     dealt = deal_blocks(sources, recipe).hint("merge")
@@ -130,37 +135,51 @@ def _origin() -> Column:
     return F.struct("source").cast("struct<source: string>").alias("origin")
 
 
-def source_quotas(sized: DataFrame, recipe: Recipe) -> DataFrame:
-    """Per source: its size, `target`, whole `words`, `quota` of blocks, and the number of its `first_block`.
-
-    Targets are a common level times the weight, up to each source's cap. Supposing that the sources which fill up
-    first are full gives a level that is never too high, and the right one for the right number of them.
-    """
-    by_name = [F.col("origin.source").asc_nulls_last()]
-    by_room = [F.expr("try_divide(cap, weight)").asc_nulls_last(), *by_name]
-    everything = Window.partitionBy()
-    sources = sized.groupBy("origin").agg(F.sum("size").alias("source_size"))
-    sources = sources.withColumn("weight", _weight(recipe.weights, F.row_number().over(Window.orderBy(*by_name)) - 1))
-    sources = sources.withColumn("cap", F.col("source_size") * float(recipe.most_epochs))
-    unfilled = F.sum("source_size").over(everything) * float(recipe.volume) - sum_before("cap", [], by_room)
-    sharing = F.sum("weight").over(everything) - sum_before("weight", [], by_room)
-    level = F.coalesce(F.max("level").over(everything), F.lit(0.0))
-    return (
-        sources.withColumn("level", F.when(F.col("weight") > 0, F.try_divide(unfilled, sharing)))
+def source_quotas(sized: DataFrame, recipe: Recipe, sources_per_task: int = SOURCES_PER_TASK) -> DataFrame:
+    """Per source: its size, `target`, whole `words`, `quota` of blocks, the number of its `first_block`, and `pool`."""
+    sources = materialize(sized.groupBy("origin").agg(F.sum("size").alias("source_size")), "sources")
+    count = sources.count()
+    by_name, parts = [F.col("origin.source").asc_nulls_last()], math.ceil(count / sources_per_task)
+    sources = with_sums_before(sources, {"rank": F.lit(1)}, by_name, parts)
+    sources = sources.withColumn("weight", _weight(recipe.weights, F.col("rank")).cast("decimal(19)"))
+    level = _level(sources, recipe, parts)
+    quotas = (
+        sources.withColumn("cap", F.col("source_size") * float(recipe.most_epochs))
         .withColumn("target", F.least("cap", level * F.col("weight")))
         .withColumn("words", F.expr("least(bigint(round(target)), floor(cap))"))
         .withColumn("quota", F.expr(f"(words + {recipe.block_words - 1}) div {recipe.block_words}"))
-        .withColumn("first_block", sum_before("quota", [], by_name))
-        .withColumn("pool", F.ntile(_MOST_QUOTAS).over(Window.orderBy(*by_name)))
-        .drop("weight", "cap", "level")
+        .withColumn("pool", F.expr(f"rank * {_MOST_QUOTAS} div {max(count, 1)}"))
+        .drop("rank", "weight", "cap")
     )
+    return with_sums_before(quotas, {"first_block": F.col("quota")}, by_name, parts)
+
+
+def _level(sources: DataFrame, recipe: Recipe, parts: int) -> float:
+    """The words that a unit of weight gets in every source which stays below its cap.
+
+    Supposing that the sources which fill up first are full gives a level that is never too high, and the right one
+    for the right number of them.
+    """
+    words, weight = sources.agg(F.sum("source_size"), F.sum("weight")).first()
+    if not weight:
+        return 0.0
+    by_room = [F.try_divide("source_size", F.col("weight").cast("double")), F.col("origin.source")]
+    full = {"full_size": F.col("source_size"), "full_weight": F.col("weight")}
+    supposed = with_sums_before(sources.where("weight > 0"), full, by_room, parts)
+    unfilled = words * float(recipe.volume) - F.col("full_size") * float(recipe.most_epochs)
+    return supposed.agg(F.max(unfilled / (F.lit(weight) - F.col("full_weight")))).first()[0]
 
 
 def _weight(weights: Mapping[str | None, float] | Sequence[float], rank: Column) -> Column:
+    """A source's weight, scaled by a power of two to a whole number, so that sums are the same in any order."""
+    given = list(weights.values() if isinstance(weights, Mapping) else weights)
+    shift = _WEIGHT_BITS - math.frexp(max(given))[1]
+    whole = [F.lit(round(math.ldexp(weight, shift))) for weight in given]
     if not isinstance(weights, Mapping):
-        return F.lit([float(weight) for weight in weights])[rank % len(weights)]
-    named = (F.when(F.col("origin.source").eqNullSafe(name), float(weight)) for name, weight in weights.items())
-    return F.coalesce(*named, F.lit(0.0))
+        return F.array(*whole)[(rank % len(whole)).cast("int")]
+    source = F.col("origin.source")
+    named = (F.when(source.eqNullSafe(name), weight) for name, weight in zip(weights, whole, strict=True))
+    return F.coalesce(*named, F.lit(0))
 
 
 def _laid_out(sized: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
