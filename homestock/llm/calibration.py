@@ -21,8 +21,7 @@ def calibrate(rows: DataFrame, scores: Sequence[Column], prior: Sequence[float])
     Spark counts the rows on a fixed grid of scores, so what is collected does not grow with them. The fit leans
     slightly towards `prior`, which is also the answer unless both labels occur.
     """
-    clipped = (F.least(F.greatest(score, F.lit(-_LARGEST_SCORE)), F.lit(_LARGEST_SCORE)) for score in scores)
-    cell = F.array(F.lit(1.0), *(F.rint(score * _STEPS_PER_UNIT) / _STEPS_PER_UNIT for score in clipped))
+    cell = F.array(F.lit(1.0), *(F.rint(_clipped(score) * _STEPS_PER_UNIT) / _STEPS_PER_UNIT for score in scores))
     grid = sorted(rows.groupBy(cell, "label").count().collect())
     if len({label for _, label, _ in grid}) < 2:
         return list(prior)
@@ -38,11 +37,15 @@ def calibrate(rows: DataFrame, scores: Sequence[Column], prior: Sequence[float])
 
 
 def probability(scores: Sequence[Column], curve: Sequence[float]) -> Column:
-    """Apply a curve that `calibrate` has fitted."""
-    logit = sum((score * slope for score, slope in zip(scores, curve[1:], strict=True)), F.lit(curve[0]))
+    """Apply a curve that `calibrate` has fitted. Scores beyond its grid count as the grid's ends, as they did there."""
+    logit = sum((_clipped(score) * slope for score, slope in zip(scores, curve[1:], strict=True)), F.lit(curve[0]))
     return 1 / (1 + F.exp(-logit))
 
 
+def _clipped(score: Column) -> Column:
+    return F.least(F.greatest(score, F.lit(-_LARGEST_SCORE)), F.lit(_LARGEST_SCORE))
+
+
 def binary_labels(labels: DataFrame, column: str) -> DataFrame:
     """One 0/1 `label` per doc_id. Null ids, other values and ids with contradictory labels are left out."""
     usable = labels.where(F.col("doc_id").isNotNull() & F.col(column).isin(0, 1))

@@ -94,6 +94,7 @@ def judge_quality(
     repetitive, and is kept if it passes them and is likely enough to be good.
 
     Every row is judged by its own whole text, whatever its id. Null and empty texts count zero throughout and fail.
+    A very long text is held whole by its task, with a key for each of its n-grams. No rows give no rows.
     """
     repetitive = 100 * F.col("n_repeat_words") > most_repeated_percent * F.col("n_words")
     failed = (F.col("n_words") < fewest_words) | repetitive

@@ -1,13 +1,18 @@
-"""Quality rules against plain counting, and the classifier on held-out labels."""
+"""Quality rules and scores against plain Python, and the classifier on held-out labels."""
 
+import math
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from homestock.llm import queries
-from homestock.llm.quality import judge_quality, learn_quality
+from homestock.llm.calibration import calibrate, probability
+from homestock.llm.kernels.quality import HASH_BITS, fit_shard
+from homestock.llm.quality import QualityModel, judge_quality, learn_quality
 from tests.llm.support import (
     ODD_TEXTS,
     assert_extras_untouched,
@@ -42,6 +47,65 @@ def assert_rule_columns(row, text):
     assert not (row["kept"] and row["base_failed"])
 
 
+def scrambled(value):
+    """The finalizer of SplitMix64."""
+    value %= 2**64
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        value = (value ^ value >> shift) * factor % 2**64
+    return value ^ value >> 31
+
+
+def plain_features(text):
+    """Each bucket's value: the root of its share among the text's words, word pairs and one to three characters."""
+    spellings = [enumerate(word.encode(), 1) for word in words_of(text)]
+    words = [scrambled(sum(scrambled(place << 8 | byte) for place, byte in spelling)) for spelling in spellings]
+    pairs = [scrambled(3 * first + second) for first, second in pairwise(words)]
+    counts, padded = Counter(value >> 64 - HASH_BITS for value in words + pairs), f"  {text or ''}  "
+    for start in range(len(padded) - 2):
+        value = 1
+        for character in padded[start : start + 3]:
+            value = ((value ^ value >> 15) + ord(character)) * 0x9E3779B1 % 2**32
+            counts[value >> 32 - HASH_BITS] += 1
+    total = counts.total()
+    return {bucket: math.sqrt(count / total) for bucket, count in counts.items()}
+
+
+def plain_margin(weights, text):
+    return weights[-1] + sum(weights[bucket] * value for bucket, value in plain_features(text).items())
+
+
+def test_margin_probability_and_verdict_match_plain_python(spark):
+    texts = [*ODD_TEXTS, *(prose(n, 40 + n) for n in range(60)), prose(0, 20_000)]
+    model = QualityModel(np.append(np.random.default_rng(0).normal(size=1 << HASH_BITS), 0.1))
+    margins = [plain_margin(model.weights, text) for text in texts]
+    model = QualityModel(model.weights, (0.01 - 2 * float(np.median(margins)), 2.0))
+    rows = by_id(judge_quality(numbered(spark, texts), model))
+    for doc_id, margin in enumerate(margins):
+        chance = 1 / (1 + math.exp(-model.curve[0] - 2 * margin))
+        assert (rows[doc_id]["margin"], rows[doc_id]["probability"]) == pytest.approx((margin, chance))
+        assert rows[doc_id]["kept"] == (len(words_of(texts[doc_id])) >= 50 and chance >= 0.5)
+    assert {row["kept"] for row in rows.values() if not row["base_failed"]} == {False, True}
+
+
+def test_a_shard_is_fitted_until_the_plain_gradient_vanishes():
+    texts, marks = ["", *(prose(n, 12, "abc#$" if n % 2 else "abcde") for n in range(1, 30))], [1, 0] * 15
+    fit, weights = fit_shard(0.05, pa.table({"text": texts, "label": marks})), np.zeros((1 << HASH_BITS) + 1)
+    weights[fit["bucket"].to_numpy()] = fit["weight"].to_numpy()
+    gradient = 0.05 * weights
+    for text, mark in zip(texts, marks, strict=True):
+        error = 1 / (1 + math.exp(-plain_margin(weights, text))) - mark
+        for bucket, value in (plain_features(text) | {-1: 1}).items():
+            gradient[bucket] += error * value
+    assert np.abs(gradient).max() < 0.005 < np.abs(weights).max()
+
+
+def test_scores_beyond_the_grid_get_the_share_that_was_seen_there(spark):
+    examples = [(500.0, int(n < 800)) for n in range(1000)] + [(-500.0, int(n < 300)) for n in range(1000)]
+    rows, scores = frame(spark, "margin double, label int", examples), [F.col("margin")]
+    chances = rows.select(probability(scores, calibrate(rows, scores, (0.0, 1.0)))).distinct()
+    assert [chance for (chance,) in tuples(chances)] == pytest.approx([0.3, 0.8], abs=0.01)
+
+
 def test_rule_columns_of_the_sample_corpus(spark, corpus):
     rows = by_id(queries.quality_verdicts(spark, corpus))
     for row in sample_rows(corpus):
@@ -67,6 +131,17 @@ def test_held_out_verdicts_are_right_and_calibrated(spark, tables):
     assert good[chance > 0.9].mean() > 0.9 > 0.1 > good[chance < 0.1].mean()
 
 
+def test_averaged_shards_judge_about_as_well_as_one_fit(spark, tables):
+    docs, known = (queries.read_table(spark, str(tables / "sf0.1"), name) for name in ("documents", "labels"))
+
+    def accuracy(shard_bytes):
+        model = learn_quality(docs, known.where("doc_id % 2 = 0"), most_examples=1500, shard_bytes=shard_bytes)
+        judged = judge_quality(docs.join(known.where("doc_id % 2 = 1"), "doc_id"), model)
+        return judged.selectExpr("avg(int(int(kept) = quality))").first()[0]
+
+    assert accuracy(1 << 18) == pytest.approx(accuracy(1 << 30), abs=0.01)
+
+
 def test_odd_labels_ids_and_columns(spark):
     rows = [(None, prose(0, 60)), (1, prose(1, 60)), (1, prose(1, 60)), (2, None), (3, "c"), (4, "d")]
     docs = documents(spark, rows).withColumn("kept", F.lit("x"))
