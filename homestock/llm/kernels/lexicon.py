@@ -21,6 +21,7 @@ from homestock.llm.kernels.text import range_sums
 STEM = "*"
 # In a word, this mark stands for any one letter.
 MASK = "*"
+# The automata follow terms up to this length. A longer one is looked up as it is spelled.
 LONGEST_TERM = 26
 # A term tolerates one edit for each of these lengths that it reaches.
 EDIT_LENGTHS = (5, 9)
@@ -33,15 +34,17 @@ _PAIRS_AT_ONCE = 1 << 18
 
 def allowed_edits(term: str) -> int:
     """How far a word may be from the term."""
-    return sum(len(term.removesuffix(STEM)) >= length for length in EDIT_LENGTHS)
+    return sum(length <= len(term.removesuffix(STEM)) <= LONGEST_TERM for length in EDIT_LENGTHS)
 
 
 class Trie:
     """Nodes are numbered level by level, so the children of a node are a range."""
 
     def __init__(self, terms: Sequence[str]) -> None:
-        spelled = [term.removesuffix(STEM) for term in terms]
-        prefixes = {letters[:length] for letters in spelled for length in range(1, len(letters) + 1)}
+        spelled = {number: term.removesuffix(STEM) for number, term in enumerate(terms)}
+        self._long_numbers = np.flatnonzero([len(letters) > LONGEST_TERM for letters in spelled.values()])
+        self._long_terms = pa.array([spelled.pop(number) for number in self._long_numbers], pa.string())
+        prefixes = {letters[:length] for letters in spelled.values() for length in range(1, len(letters) + 1)}
         prefixes = ["", *sorted(prefixes, key=lambda prefix: (len(prefix), prefix))]
         node_of = {prefix: node for node, prefix in enumerate(prefixes)}
         parents = np.array([node_of[prefix[:-1]] for prefix in prefixes[1:]], np.int64)
@@ -53,16 +56,18 @@ class Trie:
         # For each node: the whole word and the stem that end there, and the most edits that a term below it allows.
         self._ending = np.full((2, len(prefixes)), -1)
         self._budget = np.zeros(len(prefixes), np.int8)
-        for number, (term, letters) in reversed(list(enumerate(zip(terms, spelled, strict=True)))):
-            self._ending[int(term != letters), node_of[letters]] = number
+        for number, letters in reversed(spelled.items()):
+            self._ending[int(terms[number] != letters), node_of[letters]] = number
             path = [node_of[letters[: length + 1]] for length in range(len(letters))]
-            self._budget[path] = np.maximum(self._budget[path], allowed_edits(term))
+            self._budget[path] = np.maximum(self._budget[path], allowed_edits(terms[number]))
 
     def nearest(self, words: pa.Array) -> np.ndarray:
         """For each word, `term * DISTANCES + distance` of its closest term, the earliest among equals; or -1."""
         at_once = min(max(_PAIRS_AT_ONCE // max(self._widest, len(self._alphabet)), 64), 4096)
         found = [self._search(words[start : start + at_once]) for start in range(0, len(words), at_once)]
-        distances, terms = np.divmod(np.concatenate([np.empty(0, np.int64), *found]), self._terms + 1)
+        ranks, long = np.concatenate([np.empty(0, np.int64), *found]), pc.index_in(words, self._long_terms)
+        np.minimum.at(ranks, np.flatnonzero(long.is_valid()), self._long_numbers[np.asarray(long.drop_null())])
+        distances, terms = np.divmod(ranks, self._terms + 1)
         return np.where(distances < DISTANCES, terms * DISTANCES + distances, -1)
 
     def _letter_masks(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -53,10 +53,13 @@ class ToxicityModel:
 
 
 def from_lexicon(terms: Iterable[str]) -> ToxicityModel:
-    """A model that needs no labels. Terms are single words; one that ends in * matches the beginning of a word."""
+    """A model that needs no labels. Terms are single words; one that ends in * matches the beginning of a word.
+
+    A word of more than 26 letters matches only as it is spelled.
+    """
     terms = list(dict.fromkeys(term.lower() for term in terms))
-    if unfit := [term for term in terms if not 0 < len(term.removesuffix(STEM)) <= LONGEST_TERM]:
-        raise ValueError(f"terms must have 1 to {LONGEST_TERM} letters: {unfit}")
+    if unfit := [term for term in terms if term in ("", STEM) or term[LONGEST_TERM + 1 :].endswith(STEM)]:
+        raise ValueError(f"a term needs a letter, and a stem has at most {LONGEST_TERM}: {unfit}")
     return ToxicityModel(terms, np.tile(_PRIOR_WEIGHTS, (len(terms), 1)))
 
 
@@ -104,13 +107,13 @@ def _telling_terms(examples: DataFrame, base_rate: float) -> list[str]:
     totals = [F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"), F.max("toxic").alias("commonest")]
     terms = words.withColumn("term", F.explode(F.expr(forms))).groupBy("term").agg(*totals)
     # A stem must stand for several words.
-    terms = terms.where(f"length(term) <= {LONGEST_TERM} AND (NOT endswith(term, '{STEM}') OR toxic > 2 * commonest)")
+    terms = terms.where(f"NOT endswith(term, '{STEM}') OR toxic > 2 * commonest")
     share, needed = _least_share(F.col("toxic"), F.col("clean")), (1 + base_rate) / 2
     # Stored first, because a sort reads its input twice.
     surest = materialize(terms.where(share > needed), "terms").orderBy(share.desc(), F.length("term").desc(), "term")
     chosen, explained = {}, defaultdict(int)
     for term, *counts in surest.select("term", "toxic", "clean").toLocalIterator():
-        stems = [term[:length] + STEM for length in range(_SHORTEST_STEM, len(term) + 1)]
+        stems = [term[:length] + STEM for length in range(_SHORTEST_STEM, min(len(term), _LONGEST_STEM) + 1)]
         # A broad stem has to earn its place by the words that no surer term covers.
         remaining = np.array(counts) - explained[term]
         if remaining[0] and chosen.keys().isdisjoint(stems) and _least_share(*remaining) > needed:

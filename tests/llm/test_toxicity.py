@@ -49,7 +49,7 @@ def distance(term, word):
 
 @settings(deadline=None, database=None, max_examples=200)
 @given(
-    st.lists(st.from_regex(r"[aé]{1,12}\*?|a{26}", fullmatch=True), max_size=12, unique=True),
+    st.lists(st.from_regex(r"[aé]{1,12}\*?|a{26}|a{27,32}", fullmatch=True), max_size=12, unique=True),
     st.lists(st.from_regex(r"[aé]{0,12}x?|[aé*]{3,9}|a{23,40}", fullmatch=True), max_size=30),
 )
 def test_the_automata_find_the_nearest_term(terms, words):
@@ -147,6 +147,22 @@ def test_every_telling_word_becomes_a_term_however_many_there_are(spark):
     assert score_toxicity(numbered(spark, words), model).where("evidence > 0").count() == len(words)
 
 
+def test_a_telling_word_becomes_a_term_however_long_it_is(spark):
+    words = ["dunderheadedblockheadednitwit", "oaf" * 5_000]
+    toxic = [f"{prose(n, 20)} {words[n % 2]} {prose(-n, 20)}" for n in range(1, 41)]
+    known = labels(spark, [(n, int(n < len(toxic))) for n in range(200)])
+    model = learn_toxicity(numbered(spark, toxic + [prose(n, 40) for n in range(100, 260)]), known)
+    assert sorted(model.terms) == words
+    *terms, longer = scores(spark, [f"what a {word}" for word in [*words, words[0] + "x"]], model)
+    assert min(terms) > 0.5 > longer
+
+
+@pytest.mark.parametrize("term", ["", "*", "a" * 27 + "*"])
+def test_a_term_that_could_never_match_is_refused(term):
+    with pytest.raises(ValueError, match="needs a letter"):
+        from_lexicon(["a" * 26 + "*", term])
+
+
 def test_every_harmless_look_alike_is_exempt_however_many_there_are(spark):
     clean = " ".join(f"dunder{ending}" for ending in four_letter_words(100_100))
     known = labels(spark, [(0, 1), (1, 0), (2, 0)])
