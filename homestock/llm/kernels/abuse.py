@@ -16,6 +16,7 @@ from homestock.llm.kernels.text import (
     Batches,
     Columns,
     Words,
+    apply_sliced,
     as_lists,
     bytes_of,
     run_starts,
@@ -25,6 +26,10 @@ from homestock.llm.kernels.text import (
 )
 
 SLICE_BYTES = 4 * MEGABYTE
+MATCH_SCHEMA = """
+    n_tokens long, evidence double,
+    matches array<struct<position: long, word: string, term: string, distance: int, weight: double, context: double>>
+"""
 # How many tokens to each side a cue and a quotation mark reach.
 CUE_WINDOW = 5
 QUOTE_WINDOW = 20
@@ -127,21 +132,47 @@ def find_terms(shared: PerWorker, texts: pa.Array) -> Columns:
     """Per text: its tokens, its `matches`, and as `evidence` the sum of their weights times their contexts."""
     matcher, words = shared.get(), split_tokens(texts)
     nearest = np.asarray(matcher.nearest(words.vocabulary))[words.codes]
-    at, bounds = np.flatnonzero(nearest >= 0), bounds_of(words.counts)
-    rows = np.searchsorted(bounds, at, "right") - 1
+    at = np.flatnonzero(nearest >= 0)
     terms, distances = np.divmod(nearest[at], DISTANCES)
+    found = {"term": matcher.terms.take(terms), "distance": distances, "weight": matcher.weights[terms, distances]}
+    return _matches(words, at, found)
+
+
+def distinct_words(texts: pa.Array) -> Columns:
+    """Per text: each of its `words` once."""
+    words = split_tokens(texts)
+    rows, codes = np.divmod(np.unique(words.rows() << 32 | words.codes), 1 << 32)
+    return {"words": as_lists(words.vocabulary.take(codes), np.bincount(rows, minlength=len(texts)))}
+
+
+def find_listed_terms(texts: pa.Array, listed: pa.Array) -> pa.Array:
+    """As `find_terms`, for texts that bring a list of their matching words, each with term, distance and weight."""
+    entries = listed.flatten()
+
+    def find(some: pa.Array) -> Columns:
+        words = split_tokens(some)
+        entry = np.asarray(pc.index_in(words.vocabulary, entries.field("word")).fill_null(-1))[words.codes]
+        at = np.flatnonzero(entry >= 0)
+        found = entries.take(entry[at])
+        return _matches(words, at, {name: found.field(name) for name in ("term", "distance", "weight")})
+
+    return apply_sliced(find, SLICE_BYTES, texts)
+
+
+def _matches(words: Words, at: np.ndarray, found: Columns) -> Columns:
+    """The result for each text, given what was found at some positions among all their words."""
+    bounds, texts = bounds_of(words.counts), len(words.counts)
+    rows = np.searchsorted(bounds, at, "right") - 1
     matches = {
         "position": at - bounds[rows],
         "word": words.vocabulary.take(words.codes[at]),
-        "term": matcher.terms.take(terms),
-        "distance": distances,
-        "weight": matcher.weights[terms, distances],
+        **found,
         "context": _context_scores(words, at, rows, bounds),
     }
     return {
         "n_tokens": words.counts,
-        "evidence": np.bincount(rows, matches["weight"] * matches["context"], len(texts)).astype(float),
-        "matches": as_lists(pa.record_batch(matches).to_struct_array(), np.bincount(rows, minlength=len(texts))),
+        "evidence": np.bincount(rows, np.asarray(found["weight"]) * matches["context"], texts).astype(float),
+        "matches": as_lists(pa.record_batch(matches).to_struct_array(), np.bincount(rows, minlength=texts)),
     }
 
 

@@ -8,14 +8,18 @@ letter, or swaps two neighbours.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 from homestock.kernels.arrays import bounds_of, places_in
-from homestock.llm.kernels.text import range_sums
+from homestock.llm.kernels.text import Batches, range_sums
+
+Count = TypeVar("Count")
 
 # A term that ends with this mark is a stem: it matches the beginning of a word.
 STEM = "*"
@@ -26,6 +30,8 @@ LONGEST_TERM = 26
 # A term tolerates one edit for each of these lengths that it reaches.
 EDIT_LENGTHS = (5, 9)
 DISTANCES = len(EDIT_LENGTHS) + 1
+# The lengths of the stems that are learned.
+SHORTEST_STEM, LONGEST_STEM = 4, 10
 
 # No term can reach further into a word, and the states of this many letters fit 32 bits.
 _LETTERS_READ = LONGEST_TERM + DISTANCES
@@ -109,6 +115,43 @@ class Trie:
         return best
 
 
+def search_tile(forms: pa.Table, lexicon: pa.Table) -> pa.Table:
+    """For each `form` that is near a term, the distance and the nearest row of the lexicon."""
+    lexicon = lexicon.append_column("length", pc.utf8_length(lexicon["term"]))
+    lexicon = lexicon.sort_by([("rank", "ascending"), ("length", "descending"), ("term", "ascending")])
+    words = forms["form"].combine_chunks()
+    nearest = Trie(lexicon["term"].to_pylist()).nearest(words)
+    terms, distances = np.divmod(nearest[nearest >= 0], DISTANCES)
+    found = {name: lexicon[name].take(terms) for name in ("term", "rank", "weights")}
+    return pa.table({"form": words.filter(nearest >= 0), "distance": distances.astype(np.int32), **found})
+
+
+def least_share(toxic: Count, clean: Count) -> Count:
+    """The lower end of Wilson's interval for the toxic share, at two standard errors. Takes numbers or columns."""
+    return (toxic + 2 - 2 * (toxic / (toxic + clean) * clean + 1) ** 0.5) / (toxic + clean + 4)
+
+
+def prune_terms(needed: float, batches: Batches) -> Batches:
+    """Drop the terms that a surer stem covers, and the stems whose share falls to `needed` without their surer terms.
+
+    Only terms with the same first `SHORTEST_STEM` letters affect each other. They must come together, surest first.
+    """
+    family = None
+    for batch in batches:
+        kept = np.zeros(len(batch), bool)
+        counts = np.column_stack([batch["toxic"], batch["clean"]])
+        for row, term in enumerate(batch["term"].to_pylist()):
+            if term[:SHORTEST_STEM] != family:
+                family, chosen, explained = term[:SHORTEST_STEM], set(), defaultdict(int)
+            stems = [term[:length] + STEM for length in range(SHORTEST_STEM, min(len(term), LONGEST_STEM) + 1)]
+            remaining = counts[row] - explained.get(term, 0)
+            if remaining[0] and chosen.isdisjoint(stems) and least_share(*remaining) > needed:
+                kept[row] = True
+                chosen.add(term)
+                explained.update({stem: explained[stem] + remaining for stem in stems})
+        yield batch.select(["term", "rank"]).filter(kept)
+
+
 def _advance(
     states: list[np.ndarray], swaps: list[np.ndarray], matching: np.ndarray, existing: np.ndarray
 ) -> list[np.ndarray]:

@@ -7,33 +7,28 @@ context then lowers it inside quotation marks or reported speech, and raises it
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterable
 from dataclasses import dataclass, replace
 from functools import partial
-from typing import TypeVar
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from homestock.errors import DataError
 from homestock.llm.calibration import binary_labels, calibrate, probability
 from homestock.llm.corpus import bind, identity, map_texts, whole_text, with_findings, with_text_columns
 from homestock.llm.kernels import abuse
-from homestock.llm.kernels.lexicon import DISTANCES, LONGEST_TERM, STEM
+from homestock.llm.kernels.lexicon import LONGEST_STEM, LONGEST_TERM, SHORTEST_STEM, STEM, least_share, prune_terms
 from homestock.llm.kernels.lookup import PerWorker
+from homestock.llm.stored_lexicon import StoredLexicon, pieces, precedence
 from homestock.operators.skew import MOST_BROADCAST_KEYS
 from homestock.storage.workspace import intermediate_folder, intermediates, materialize
 
-Count = TypeVar("Count", Column, float)
-
-# The trie is broadcast, so a lexicon beyond this size is refused.
-MOST_TERMS = 200_000
+# The terms are broadcast as one trie up to this size, about 100,000 of them, and searched in such parts beyond it.
+LEXICON_BYTES = 4 << 20
 # Harmless look-alikes are broadcast up to this size, and joined beyond it.
 HARMLESS_BYTES = 4 << 20
 
-_SHORTEST_STEM, _LONGEST_STEM = 4, 10
 # What holds before any label is seen: the weight at each distance, worth two examples, and the curve.
 _PRIOR_WEIGHTS, _PRIOR_EXAMPLES = (1.0, 0.8, 0.6), 2
 _PRIOR_CURVE = (-4.0, 3.0, 2.0)
@@ -43,11 +38,11 @@ _PRIOR_CURVE = (-4.0, 3.0, 2.0)
 class ToxicityModel:
     """Terms, their weight at each edit distance, harmless look-alikes, and the curve from evidence to probability.
 
-    The look-alikes are a stored table of each `word` if they are too many to broadcast.
+    What is too large to broadcast stays in storage: the terms with their weights, and a table of each harmless `word`.
     """
 
-    terms: list[str]
-    weights: np.ndarray
+    terms: list[str] | StoredLexicon
+    weights: np.ndarray | None = None
     harmless: tuple[str, ...] | DataFrame = ()
     curve: tuple[float, ...] = _PRIOR_CURVE
 
@@ -64,69 +59,81 @@ def from_lexicon(terms: Iterable[str]) -> ToxicityModel:
 
 
 def learn_toxicity(
-    docs: DataFrame, labels: DataFrame, known_terms: Iterable[str] = (), harmless_bytes: int = HARMLESS_BYTES
+    docs: DataFrame,
+    labels: DataFrame,
+    known_terms: Iterable[str] = (),
+    harmless_bytes: int = HARMLESS_BYTES,
+    lexicon_bytes: int = LEXICON_BYTES,
 ) -> ToxicityModel:
     """Learn from all documents whose `labels.toxic` is 0 or 1.
 
     The lexicon is `known_terms` and every word and stem that surely marks toxic texts. The model holds all of them and
-    all their harmless look-alikes; `harmless_bytes` affects only how. Unless both labels occur there is nothing to
-    learn, and the result is that of `from_lexicon`.
+    all their harmless look-alikes; the two sizes affect only how. Unless both labels occur there is nothing to learn,
+    and the result is that of `from_lexicon`.
     """
-    harmless_folder = intermediate_folder(docs.sparkSession, "harmless-words")
+    spark, known = docs.sparkSession, from_lexicon(known_terms)
+    harmless_folder, lexicon_folder = (intermediate_folder(spark, label) for label in ("harmless-words", "lexicon"))
     with intermediates():
         labels = materialize(binary_labels(labels, "toxic").join(docs.select("doc_id"), "doc_id", "semi"), "labels")
         count, base_rate = labels.agg(F.count("*"), F.avg("label")).first()
         if base_rate in (None, 0, 1):
-            return from_lexicon(known_terms)
+            return known
         labels = F.broadcast(labels) if count <= MOST_BROADCAST_KEYS else labels
-        examples = docs.select("doc_id", whole_text().alias("text")).join(labels, "doc_id").drop("doc_id")
-        model = from_lexicon([*known_terms, *_telling_terms(examples, base_rate)])
-        scanned = _with_matches(examples, model).withColumn("row", F.monotonically_increasing_id())
+        examples = docs.select("doc_id", whole_text().alias("text")).join(labels, "doc_id")
+        lexicon = materialize(_with_known_terms(_telling_terms(examples, base_rate), known.terms), "terms")
+        parts = pieces(lexicon, "term", lexicon_bytes)
+        scanned = _with_matches(examples, _model_of(lexicon, parts)).withColumn("row", F.monotonically_increasing_id())
         scanned = materialize(scanned.select("row", "label", "n_tokens", "matches"), "matches")
         matches = scanned.select("row", "label", F.inline("matches"))
         _harmless_words(matches).write.mode("append").parquet(harmless_folder)
-        harmless = docs.sparkSession.read.schema("word string").parquet(harmless_folder)
+        harmless = spark.read.schema("word string").parquet(harmless_folder)
         are_few = (harmless.agg(F.sum(F.octet_length("word") + 8)).first()[0] or 0) <= harmless_bytes
         matches = matches.join(F.broadcast(harmless) if are_few else harmless, "word", "left_anti")
-        weights = _term_weights(matches, model.terms, base_rate)
-        model = ToxicityModel(model.terms, weights, tuple(harmless.toArrow()[0].to_pylist()) if are_few else harmless)
-        evidence = scanned.drop("matches").join(_evidence(matches, model), "row", "left").fillna(0, "evidence")
+        _with_weights(lexicon, matches, base_rate).write.mode("append").parquet(lexicon_folder)
+        lexicon = spark.read.schema(lexicon.schema).parquet(lexicon_folder)
+        weighed = matches.join(F.broadcast(lexicon) if parts == 1 else lexicon, "term")
+        evidence = weighed.groupBy("row").agg(F.expr("sum(weights[distance] * context) AS evidence"))
+        evidence = scanned.drop("matches").join(evidence, "row", "left").fillna(0, "evidence")
         curve = calibrate(evidence, _scores(), _PRIOR_CURVE)
-    return replace(model, curve=tuple(curve))
+    exempt = tuple(harmless.toArrow()[0].to_pylist()) if are_few else harmless
+    return replace(_model_of(lexicon, parts), harmless=exempt, curve=tuple(curve))
+
+
+def _model_of(lexicon: DataFrame, parts: int) -> ToxicityModel:
+    """A model with the stored terms and weights. They are collected only if they make one part."""
+    if parts > 1:
+        return ToxicityModel(StoredLexicon(lexicon, parts))
+    rows = lexicon.orderBy(*precedence()).collect()
+    weights = np.reshape([row.weights for row in rows], (len(rows), len(_PRIOR_WEIGHTS)))
+    return ToxicityModel([row.term for row in rows], weights)
+
+
+def _with_known_terms(learned: DataFrame, known: list[str]) -> DataFrame:
+    """All terms with the prior weights. The known ones rank first, in the order given."""
+    if known:
+        ranked = [(term, place - len(known) - 1.0) for place, term in enumerate(known)]
+        learned = learned.union(learned.sparkSession.createDataFrame(ranked, learned.schema))
+    return learned.groupBy("term").agg(F.min("rank").alias("rank")).withColumn("weights", F.lit(list(_PRIOR_WEIGHTS)))
 
 
-def _telling_terms(examples: DataFrame, base_rate: float) -> list[str]:
+def _telling_terms(examples: DataFrame, base_rate: float) -> DataFrame:
     """Words and stems whose texts are, with confidence, nearer to all toxic than to the usual share.
 
     Toxic uses count once per distinct context, so the copies of one toxic page don't turn all its words into terms.
+    Each `term` has a `rank` between -1, the surest, and 0.
     """
-    uses = map_texts(examples, abuse.count_words, "word string, context long, clean long")
+    uses = map_texts(examples.drop("doc_id"), abuse.count_words, "word string, context long, clean long")
     words = uses.groupBy("word").agg(F.count_distinct("context").alias("toxic"), F.sum("clean").alias("clean"))
-    lengths = f"filter(sequence({_SHORTEST_STEM}, {_LONGEST_STEM}), n -> n <= length(word))"
+    lengths = f"filter(sequence({SHORTEST_STEM}, {LONGEST_STEM}), n -> n <= length(word))"
     forms = f"array_append(transform({lengths}, n -> left(word, n) || '{STEM}'), word)"
     totals = [F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"), F.max("toxic").alias("commonest")]
     terms = words.withColumn("term", F.explode(F.expr(forms))).groupBy("term").agg(*totals)
     # A stem must stand for several words.
     terms = terms.where(f"NOT endswith(term, '{STEM}') OR toxic > 2 * commonest")
-    share, needed = _least_share(F.col("toxic"), F.col("clean")), (1 + base_rate) / 2
-    # Stored first, because a sort reads its input twice.
-    surest = materialize(terms.where(share > needed), "terms").orderBy(share.desc(), F.length("term").desc(), "term")
-    chosen, explained = {}, defaultdict(int)
-    for term, *counts in surest.select("term", "toxic", "clean").toLocalIterator():
-        stems = [term[:length] + STEM for length in range(_SHORTEST_STEM, min(len(term), _LONGEST_STEM) + 1)]
-        # A broad stem has to earn its place by the words that no surer term covers.
-        remaining = np.array(counts) - explained[term]
-        if remaining[0] and chosen.keys().isdisjoint(stems) and _least_share(*remaining) > needed:
-            chosen[term] = remaining
-            explained.update({stem: explained[stem] + remaining for stem in stems})
-        if len(chosen) > MOST_TERMS:
-            raise DataError(f"the labels mark more than {MOST_TERMS} terms as toxic, which is no lexicon")
-    return list(chosen)
-
-
-def _least_share(toxic: Count, clean: Count) -> Count:
-    """The lower end of Wilson's interval for the toxic share, at two standard errors."""
-    return (toxic + 2 - 2 * (toxic / (toxic + clean) * clean + 1) ** 0.5) / (toxic + clean + 4)
+    share, needed = least_share(F.col("toxic"), F.col("clean")), (1 + base_rate) / 2
+    ranked = terms.where(share > needed).withColumns({"rank": -share, "family": F.left("term", F.lit(SHORTEST_STEM))})
+    families = ranked.repartition("family").sortWithinPartitions("family", *precedence())
+    return families.mapInArrow(partial(prune_terms, needed), "term string, rank double")
 
 
 def _harmless_words(matches: DataFrame) -> DataFrame:
@@ -136,31 +143,28 @@ def _harmless_words(matches: DataFrame) -> DataFrame:
     return counts.where("clean > greatest(toxic, 1)").select("word")
 
 
-def _term_weights(matches: DataFrame, terms: list[str], base_rate: float) -> np.ndarray:
+def _with_weights(lexicon: DataFrame, matches: DataFrame, base_rate: float) -> DataFrame:
     """For each term and distance, how far its texts lie from the usual share of toxic ones towards all, squared."""
-    seen = matches.select("term", "distance", "row", "label").distinct()
-    texts, toxic = np.zeros((2, len(terms), DISTANCES))
-    number = {term: place for place, term in enumerate(terms)}
-    for term, distance, *counts in seen.groupBy("term", "distance").agg(F.count("*"), F.sum("label")).collect():
-        texts[number[term], distance], toxic[number[term], distance] = counts
-    surplus = (toxic - base_rate * texts) / (1 - base_rate)
-    return ((surplus + _PRIOR_EXAMPLES * np.sqrt(_PRIOR_WEIGHTS)) / (texts + _PRIOR_EXAMPLES)).clip(0) ** 2
 
+    def weight(distance: int, prior: float) -> Column:
+        there = F.col("distance") == distance
+        texts, toxic = F.count_if(there), F.count_if(there & (F.col("label") == 1))
+        surplus = (toxic - base_rate * texts) / (1 - base_rate)
+        return F.greatest((surplus + _PRIOR_EXAMPLES * prior**0.5) / (texts + _PRIOR_EXAMPLES), F.lit(0.0)) ** 2
 
-def _evidence(matches: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Each row's `evidence` under the model's weights, without reading the texts again."""
-    lexicon = list(zip(model.terms, model.weights.tolist(), strict=True))
-    weights = F.broadcast(matches.sparkSession.createDataFrame(lexicon, "term string, weights array<double>"))
-    return matches.join(weights, "term").groupBy("row").agg(F.expr("sum(weights[distance] * context) AS evidence"))
+    seen = matches.select("term", "distance", "row", "label").distinct().groupBy("term")
+    learned = seen.agg(F.array(*(weight(*pair) for pair in enumerate(_PRIOR_WEIGHTS))).alias("learned"))
+    return lexicon.join(learned, "term", "left").selectExpr("term", "rank", "coalesce(learned, weights) AS weights")
 
 
 def _with_matches(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    is_table = isinstance(model.harmless, DataFrame)
+    spark, is_table = docs.sparkSession, isinstance(model.harmless, DataFrame)
+    if isinstance(model.terms, StoredLexicon):
+        harmless = model.harmless if is_table else spark.createDataFrame(list(zip(model.harmless)), "word string")
+        return model.terms.with_matches(docs, harmless)
     lexicon = model.terms, model.weights, () if is_table else model.harmless
-    matcher = PerWorker(docs.sparkSession.sparkContext, abuse.Matcher, *lexicon)
-    match = "struct<position: long, word: string, term: string, distance: int, weight: double, context: double>"
-    schema = f"n_tokens long, evidence double, matches array<{match}>"
-    matched = with_text_columns(docs, partial(abuse.find_terms, matcher), schema, abuse.SLICE_BYTES)
+    matcher = PerWorker(spark.sparkContext, abuse.Matcher, *lexicon)
+    matched = with_text_columns(docs, partial(abuse.find_terms, matcher), abuse.MATCH_SCHEMA, abuse.SLICE_BYTES)
     return _without_words(matched, model.harmless) if is_table else matched
 
 

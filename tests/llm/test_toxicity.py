@@ -2,6 +2,7 @@
 
 import random
 import zlib
+from dataclasses import replace
 from itertools import islice, product
 from string import ascii_lowercase
 
@@ -15,7 +16,8 @@ from pyspark.sql import functions as F
 from homestock.llm import queries
 from homestock.llm.kernels.abuse import ADDRESSED, QUOTED, REPORTED
 from homestock.llm.kernels.lexicon import DISTANCES, Trie, allowed_edits
-from homestock.llm.toxicity import from_lexicon, learn_toxicity, score_toxicity
+from homestock.llm.stored_lexicon import StoredLexicon
+from homestock.llm.toxicity import ToxicityModel, from_lexicon, learn_toxicity, score_toxicity
 from tests.llm.support import ODD_TEXTS, assert_extras_untouched, by_id, documents, numbered, prose, sample_rows
 from tests.support import frame, tuples
 
@@ -147,6 +149,34 @@ def test_every_telling_word_becomes_a_term_however_many_there_are(spark):
     assert score_toxicity(numbered(spark, words), model).where("evidence > 0").count() == len(words)
 
 
+def test_a_stored_lexicon_matches_like_one_trie(spark):
+    terms = [*LEXICON.terms, "nitwix", "dunderhead", "nit*", "wally"]
+    whole = replace(from_lexicon(terms), harmless=("rally",))
+    rows = [(term, float(rank), weights) for rank, (term, weights) in enumerate(zip(terms, whole.weights.tolist()))]
+    stored = StoredLexicon(frame(spark, "term string, rank double, weights array<double>", rows), 7, block_bytes=400)
+    in_parts, chance = ToxicityModel(stored, harmless=whole.harmless), random.Random(0)
+    parts = 'nitwit nitwiz n*twit blokhed dunderhead oaf no!oaf oaf!wally rally waly you said " a b c'.split()
+    texts = [" ".join(chance.choices(parts, k=chance.randrange(40))) for _ in range(60)]
+    docs = documents(spark, [(None, "oaf"), (None, "no"), (1, "oaf"), (1, "oaf"), *enumerate(ODD_TEXTS + texts, 2)])
+    docs = docs.withColumns(dict.fromkeys(["words", "word", "matches"], F.lit("x")))
+    found, expected = (score_toxicity(docs, model) for model in (in_parts, whole))
+    assert found.dtypes == expected.dtypes
+    assert tuples(found) == tuples(expected)
+    assert score_toxicity(documents(spark, []), in_parts).collect() == []
+
+
+def test_a_lexicon_too_large_to_broadcast_is_learned_alike(spark):
+    insults = ["wally", "nitwit", *(f"dunder{ending}" for ending in four_letter_words(3))]
+    toxic = [f"{prose(n, 10)} {insults[n % 5]} {prose(-n, 10)}" for n in range(1, 101)]
+    clean = [f"{prose(n, 10)} rally {prose(-n, 10)}" for n in range(200, 500)]
+    docs, known = numbered(spark, toxic + clean), labels(spark, [(n, int(n < len(toxic))) for n in range(400)])
+    whole, in_parts = learn_toxicity(docs, known, ["oaf"]), learn_toxicity(docs, known, ["oaf"], lexicon_bytes=60)
+    assert whole.terms == ["oaf", "dunderaaa*", "nitwit", "wally"]
+    assert in_parts.terms.parts == 3
+    assert dict(tuples(in_parts.terms.rows, "term", "weights")) == dict(zip(whole.terms, whole.weights.tolist()))
+    assert (in_parts.harmless, in_parts.curve) == (whole.harmless, pytest.approx(whole.curve))
+
+
 def test_a_telling_word_becomes_a_term_however_long_it_is(spark):
     words = ["dunderheadedblockheadednitwit", "oaf" * 5_000]
     toxic = [f"{prose(n, 20)} {words[n % 2]} {prose(-n, 20)}" for n in range(1, 41)]
