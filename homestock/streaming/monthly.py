@@ -39,7 +39,11 @@ class MonthEndValues(StreamJob):
         return usable_readings(self.arrivals(inbox))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.monthly.upsert(batch)
+        self.monthly.upsert(batch, self.filing())
+
+    def filing(self) -> DataFrame | None:
+        """The ZIPs under whose states the monthly values are filed, for a job that reads them by state."""
+        return None
 
     def read(self) -> DataFrame:
         return self.monthly.read()
@@ -143,6 +147,9 @@ class ImputedPanel(ZipView):
 
     partition = "scope"
 
+    def filing(self) -> DataFrame:
+        return self.zips
+
     def refresh(self, months: set[str], note: dict[str, Any]) -> None:
         roster, last, version = Roster(self.spark, f"{self.folder}/roster"), self.result.note(), note["monthly_version"]
         panel = StoredPanel(self.monthly, roster, self.zips, self.settings)

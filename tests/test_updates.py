@@ -5,6 +5,7 @@ from dataclasses import replace
 
 import pytest
 
+from homestock.operators.changes import digest
 from homestock.plans.delivery import RULES, apply_delivery, with_delivery
 from homestock.plans.fact import build_fact_table
 from homestock.plans.incremental import IncrementalFact, incremental_fact_update
@@ -121,6 +122,32 @@ def test_an_update_stopped_midway_can_be_rerun(spark, tmp_path, monkeypatch, lin
     assert_same_rows(incremental_fact_update(spark, source, target), defined(source, "fact_with_delivery"))
 
 
+def test_the_history_of_a_state_is_read_without_the_other_states(spark, tmp_path):
+    regions = spark.range(200_000).selectExpr("string(id) AS region_id", "concat('S', id % 20) AS state")
+    readings = regions.selectExpr(
+        "'ZSFH' AS indicator_id", "region_id", "DATE '2020-01-31' AS date", "1D AS value", "localtimestamp() loaded_at"
+    )
+    monthly = MonthlyValues(spark, f"{tmp_path}/monthly")
+    monthly.upsert(readings, regions)
+    history = monthly.read_states(["2020-01-01"], ["S7"], digest(regions))
+    assert sorted(int(row.region_id) for row in history.collect()) == list(range(7, 200_000, 20))
+    scan = history._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 10_000 <= scan.metrics().apply("numOutputRows").value() <= 40_000
+
+
+def test_readings_follow_a_zip_into_another_state(spark, tmp_path):
+    before, after = (frame(spark, "region_id string, state string", [("a", state)]) for state in ("NY", "VT"))
+    monthly, months = MonthlyValues(spark, f"{tmp_path}/monthly"), ["2020-01-01", "2020-02-01"]
+    january = [reading("a", "2020-01-31", 1.0), reading("unplaced", "2020-01-31", 9.0)]
+    monthly.upsert(frame(spark, "observations", january), before)
+    assert (1,) in tuples(monthly.read_states(months, ["VT"], digest(after)), "value")
+    for value in (2.0, 3.0):
+        monthly.upsert(frame(spark, "observations", [reading("a", f"2020-02-{value:02.0f}", value)]), after)
+    assert tuples(monthly.read_states(months, ["VT"], digest(after)), "value") == [(1,), (3,)]
+    assert tuples(monthly.read(), "value") == [(1,), (3,), (9,)]
+    assert monthly.changed_since(2) == {"2020-02-01"}
+
+
 @pytest.fixture
 def whole_delivery(tmp_path):
     survey = survey_rows("00001", 2022, own_sf=80)
