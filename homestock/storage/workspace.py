@@ -32,12 +32,16 @@ def output_folder(spark: SparkSession, target: str | None, label: str) -> str:
     return target or (TemporaryFolder(spark, shared_folder(spark), "output") / label).uri
 
 
-def intermediate_folder(spark: SparkSession, label: str) -> str:
-    """A new folder that lasts until the enclosing `intermediates` block ends, or else as long as the application."""
+def _scoped_folder(spark: SparkSession, label: str) -> TemporaryFolder:
     folder = TemporaryFolder(spark, shared_folder(spark), label)
     if (made := _scope.get()) is not None:
         made.append(folder)
-    return folder.uri
+    return folder
+
+
+def intermediate_folder(spark: SparkSession, label: str) -> str:
+    """A new folder that lasts until the enclosing `intermediates` block ends, or else as long as the application."""
+    return _scoped_folder(spark, label).uri
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -45,9 +49,14 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
     This cuts the lineage, lets each reader prune columns, and gives the planner a measured size.
     """
-    folder = intermediate_folder(rows.sparkSession, label)
-    rows.write.mode("append").parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return materialize_with_folder(rows, label)[0]
+
+
+def materialize_with_folder(rows: DataFrame, label: str) -> tuple[DataFrame, TemporaryFolder]:
+    """As `materialize`, with the table's folder, which the caller may discard once nothing reads it any more."""
+    folder = _scoped_folder(rows.sparkSession, label)
+    rows.write.mode("append").parquet(folder.uri)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.uri), folder
 
 
 @contextmanager
