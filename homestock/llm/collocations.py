@@ -19,7 +19,7 @@ from homestock.llm.corpus import distilled, map_texts, sum_before, whole_text
 from homestock.llm.kernels import suffix_trees
 from homestock.operators.fence import fenced
 from homestock.operators.skew import MOST_BROADCAST_KEYS, join_summary
-from homestock.storage.workspace import materialize
+from homestock.storage.workspace import materialize, materialize_with_folder
 
 LONGEST_PHRASE = 5
 MIN_COUNT = 100
@@ -88,13 +88,18 @@ def partition_vertically(
 
     A cell that is too large even at full depth holds a few leaves with very many occurrences. Those need not meet:
     they can be counted where they lie, and the counts added.
+
+    In a large corpus most suffixes go on to a further depth. Only the settled ones of such a depth are kept, so that
+    storage does not hold a copy of them all for every depth.
     """
-    settled = []
+    settled, spent = [], None
     for depth in range(suffix_trees.FIRST_DEPTH, longest + 1):
-        packs = materialize(packs.withColumn("depth", F.lit(depth)), "suffixes")
+        packs, folder = materialize_with_folder(packs.withColumn("depth", F.lit(depth)), "suffixes")
+        if spent:
+            spent.discard()
         loads = materialize(packs.groupBy("cell").agg(F.sum("load").alias("load")), "cell-loads")
         fits = F.col("load") <= group_bytes
-        cells, too_large, total = loads.agg(F.count("*"), F.count_if(~fits), F.sum("load")).first()
+        cells, too_large, total = loads.agg(F.count("*"), F.sum(F.when(~fits, F.col("load"))), F.sum("load")).first()
         band = F.pmod("cell", math.ceil((total or 1) / (group_bytes * _GROUPS_PER_BAND)))
         group = F.floor(sum_before("load", ["band"], ["cell"]) / group_bytes).alias("group")
         groups = loads.where(fits).withColumn("band", band).select("cell", "band", group)
@@ -102,6 +107,9 @@ def partition_vertically(
         settled.append(packs.join(small_side(groups), "cell").drop("cell"))
         if not too_large:
             return reduce(DataFrame.union, settled), None
+        spent = folder if depth < longest and 2 * too_large > total else None
+        if spent:
+            settled[-1] = materialize(settled[-1], "settled-suffixes")
         parts = F.ceil(_CELLS_PER_GROUP * F.col("load") / group_bytes).alias("parts")
         crowded = packs.join(small_side(loads.where(~fits).select("cell", parts)), "cell")
         lengthen = partial(suffix_trees.lengthen_prefixes, depth + 1)

@@ -4,8 +4,10 @@ import random
 import re
 from collections import Counter
 from functools import partial
+from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from homestock.llm.collocations import (
     strongest_collocations,
 )
 from homestock.llm.kernels import suffix_trees
+from homestock.storage.workspace import shared_folder
 from tests.llm.support import ODD_TEXTS, documents, lower_words, prose
 from tests.support import frame, tuples
 
@@ -73,6 +76,19 @@ def test_no_group_exceeds_two_budgets_although_a_third_of_the_suffixes_begin_ali
     assert sum(load for load, _ in sizes) + sum(leaves["load"].to_pylist()) == packs.agg(F.sum("load")).first()[0]
 
 
+def test_suffixes_that_pass_through_several_depths_are_not_kept_for_each(spark):
+    def stored_load():
+        files = Path(shared_folder(spark)).glob("*suffixes-*/part-*.parquet")
+        return sum(sum(pq.read_table(file)["load"].to_pylist()) for file in files)
+
+    docs, before = documents(spark, [(0, f"one of the {n}", "en") for n in range(2000)]), stored_load()
+    packs = docs.mapInArrow(partial(suffix_trees.cut_suffixes, 4, 1), "lang string, cell long, load long, packed binary")
+    grouped, crowded_leaves = partition_vertically(packs, 4, 3000)
+    total = packs.agg(F.sum("load")).first()[0]
+    assert (grouped.agg(F.sum("load")).first()[0], crowded_leaves) == (total, None)
+    assert total <= stored_load() - before < 1.5 * total
+
+
 def test_scores_are_exact_beyond_64_bits_and_a_tie_takes_the_first_cut(spark):
     n, a = 10**15 + 7, 10**12 + 1
     counts = {"x y z": a, "x": 6 * a, "y z": 2 * a, "x y": 3 * a, "z": 4 * a + 1, "y": 9 * a}
