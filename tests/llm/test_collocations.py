@@ -82,7 +82,8 @@ def test_suffixes_that_pass_through_several_depths_are_not_kept_for_each(spark):
         return sum(sum(pq.read_table(file)["load"].to_pylist()) for file in files)
 
     docs, before = documents(spark, [(0, f"one of the {n}", "en") for n in range(2000)]), stored_load()
-    packs = docs.mapInArrow(partial(suffix_trees.cut_suffixes, 4, 1), "lang string, cell long, load long, packed binary")
+    cut = partial(suffix_trees.cut_suffixes, 4, 1)
+    packs = docs.mapInArrow(cut, "lang string, cell long, load long, packed binary")
     grouped, crowded_leaves = partition_vertically(packs, 4, 3000)
     total = packs.agg(F.sum("load")).first()[0]
     assert (grouped.agg(F.sum("load")).first()[0], crowded_leaves) == (total, None)
