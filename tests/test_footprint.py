@@ -1,5 +1,6 @@
 """The disk and memory that the jobs take. All rows here are made up for the tests."""
 
+import re
 import time
 from pathlib import Path
 
@@ -7,9 +8,20 @@ import pyarrow.parquet as pq
 import pytest
 
 from homestock.operators.sizing import wave_spans
-from homestock.plans.warehouse import Warehouse
+from homestock.plans.warehouse import Warehouse, load_warehouse_table, staged, wealth_rates
 from homestock.storage.catalog import Layout
-from tests.support import combine, configured, reading, stored_files, tuples, write_tables, zip_rows
+from tests.support import (
+    assert_same_rows,
+    combine,
+    configured,
+    physical_plan,
+    reading,
+    scanned_files,
+    stored_files,
+    tuples,
+    write_tables,
+    zip_rows,
+)
 
 CODES = [f"{n:05d}" for n in range(1, 13)]
 DATES = [f"2020-0{month}-28" for month in range(1, 7)]
@@ -64,3 +76,12 @@ def test_a_table_written_in_waves_is_compact_and_leaves_no_shuffle_files(spark,
     assert not shuffles_left(spark, before)
     assert tuples(stored) == tuples(rows) and len(stored.inputFiles()) == 4 * 2
     assert {chunk.compression for chunk in column_chunks(warehouse.folder)} == {"ZSTD"}
+
+
+def test_the_staging_view_shows_all_waves_with_their_buckets(spark, feeds, warehouse):
+    table = load_warehouse_table(spark, feeds, warehouse.folder, warehouse.database)
+    files = scanned_files(warehouse.partition())
+    writes = {re.fullmatch(r"part-\d+-(.*)_\d+\..*", file.name)[1] for file in files}
+    assert len(writes) == 3 and len(files) == 2 * len(DATES)
+    assert_same_rows(warehouse.expose(), staged(table))
+    assert "Exchange" not in physical_plan(wealth_rates(warehouse.expose()))
