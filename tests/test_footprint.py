@@ -8,12 +8,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from homestock.operators.sizing import wave_spans
-from homestock.plans.warehouse import Warehouse, load_warehouse_table, staged, wealth_rates
+from homestock.plans.warehouse import Warehouse, core_rows, load_warehouse_table, staged, wealth_rates
 from homestock.storage.catalog import Layout
 from tests.support import (
     assert_same_rows,
     combine,
     configured,
+    day,
+    defined,
     physical_plan,
     reading,
     scanned_files,
@@ -85,3 +87,13 @@ def test_the_staging_view_shows_all_waves_with_their_buckets(spark, feeds, wareh
     assert len(writes) == 3 and len(files) == 2 * len(DATES)
     assert_same_rows(warehouse.expose(), staged(table))
     assert "Exchange" not in physical_plan(wealth_rates(warehouse.expose()))
+
+
+def test_the_core_table_keeps_its_order_and_growth_rates_across_waves(spark, feeds, warehouse):
+    load_warehouse_table(spark, feeds, warehouse.folder, warehouse.database)
+    warehouse.partition()
+    assert len(core_rows(warehouse.expose(), warehouse.rows_per_wave)) == 3
+    assert_same_rows(warehouse.build_core(), defined(feeds, "core_table"))
+    files = sorted(stored_files(warehouse.files(warehouse.CORE)))
+    stored = [(row["date"].date(), row["zip_code"]) for file in files for row in pq.read_table(file).to_pylist()]
+    assert stored == [(day(on), code) for on in DATES for code in CODES]
