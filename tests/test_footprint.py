@@ -8,7 +8,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from homestock.operators.sizing import wave_spans
+from homestock.plans.fact import check_grain
 from homestock.plans.warehouse import Warehouse, core_rows, load_warehouse_table, staged, wealth_rates
+from homestock.session import SHUFFLE_CLEANUP, transient_shuffles
 from homestock.storage.catalog import Layout
 from tests.support import (
     assert_same_rows,
@@ -97,3 +99,13 @@ def test_the_core_table_keeps_its_order_and_growth_rates_across_waves(spark, fee
     files = sorted(stored_files(warehouse.files(warehouse.CORE)))
     stored = [(row["date"].date(), row["zip_code"]) for file in files for row in pq.read_table(file).to_pylist()]
     assert stored == [(day(on), code) for on in DATES for code in CODES]
+
+
+def test_checking_the_grain_leaves_no_shuffle_files_and_no_setting(spark):
+    rows = spark.range(100).selectExpr("current_date() AS date", "'ZSFH' AS indicator_id", "string(id) AS zip_code")
+    before = shuffle_files(spark)
+    check_grain(rows)
+    assert not shuffles_left(spark, before)
+    assert spark.conf.get(SHUFFLE_CLEANUP, None) is None
+    with configured(spark, {SHUFFLE_CLEANUP: "false"}), transient_shuffles(spark):
+        assert spark.conf.get(SHUFFLE_CLEANUP) == "false"
