@@ -9,9 +9,18 @@ import pytest
 
 from homestock.operators.sizing import wave_spans
 from homestock.plans.fact import check_grain
-from homestock.plans.warehouse import Warehouse, core_rows, load_warehouse_table, staged, wealth_rates
+from homestock.plans.warehouse import (
+    Warehouse,
+    core_rows,
+    core_table,
+    load_warehouse_table,
+    rebuild_models,
+    staged,
+    wealth_rates,
+)
 from homestock.session import SHUFFLE_CLEANUP, transient_shuffles
 from homestock.storage.catalog import Layout
+from homestock.storage.files import Location, NewFolder
 from tests.support import (
     assert_same_rows,
     combine,
@@ -109,3 +118,13 @@ def test_checking_the_grain_leaves_no_shuffle_files_and_no_setting(spark):
     assert spark.conf.get(SHUFFLE_CLEANUP, None) is None
     with configured(spark, {SHUFFLE_CLEANUP: "false"}), transient_shuffles(spark):
         assert spark.conf.get(SHUFFLE_CLEANUP) == "false"
+
+
+def test_a_rebuild_discards_only_replaced_models_that_this_process_wrote(spark, feeds, warehouse, monkeypatch):
+    place, table = (warehouse.folder, warehouse.database), warehouse.name(warehouse.TABLE)
+    expected = core_table(spark, feeds, *place).toArrow()
+    own, foreign = (warehouse.files(relation) for relation in (warehouse.CORE, warehouse.PARTITIONED))
+    monkeypatch.delitem(NewFolder._made, Location(spark, foreign).absolute())
+    assert_same_rows(rebuild_models(spark, table, *place, discard_replaced=True), expected)
+    assert not Path(own).exists() and stored_files(foreign)
+    assert spark.table(table).count() == expected.num_rows
