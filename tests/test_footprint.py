@@ -9,6 +9,7 @@ import pytest
 
 from homestock.operators.sizing import wave_spans
 from homestock.plans.fact import check_grain
+from homestock.plans.refresh import Refresh
 from homestock.plans.warehouse import (
     Warehouse,
     core_rows,
@@ -21,6 +22,7 @@ from homestock.plans.warehouse import (
 from homestock.session import SHUFFLE_CLEANUP, transient_shuffles
 from homestock.storage.catalog import Layout
 from homestock.storage.files import Location, NewFolder
+from tests.outages import killed_when
 from tests.support import (
     assert_same_rows,
     combine,
@@ -128,3 +130,12 @@ def test_a_rebuild_discards_only_replaced_models_that_this_process_wrote(spark,
     assert_same_rows(rebuild_models(spark, table, *place, discard_replaced=True), expected)
     assert not Path(own).exists() and stored_files(foreign)
     assert spark.table(table).count() == expected.num_rows
+
+
+def test_a_refresh_killed_between_two_waves_publishes_nothing_and_resumes(spark, feeds, warehouse):
+    with killed_when(lambda: stored_files(warehouse.path(warehouse.PARTITIONED))):
+        Refresh(feeds, warehouse).run()
+    assert len({file.parent for file in stored_files(warehouse.path(warehouse.PARTITIONED))}) == 2
+    assert not warehouse.output(warehouse.PARTITIONED).exists()
+    assert Refresh(feeds, warehouse).run(resume=True) == ["partitioned", "staging", "core"]
+    assert_same_rows(spark.table(warehouse.name(warehouse.CORE)), defined(feeds, "core_table"))
