@@ -8,8 +8,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from homestock.operators.sizing import wave_spans
-from homestock.plans.fact import check_grain
+from homestock.plans.fact import build_fact_table, check_grain
 from homestock.plans.refresh import Refresh
+from homestock.plans.releases import Releases
 from homestock.plans.warehouse import (
     Warehouse,
     core_rows,
@@ -22,6 +23,7 @@ from homestock.plans.warehouse import (
 from homestock.session import SHUFFLE_CLEANUP, transient_shuffles
 from homestock.storage.catalog import Layout
 from homestock.storage.files import Location, NewFolder
+from homestock.storage.workspace import intermediate_folder
 from tests.outages import killed_when
 from tests.support import (
     assert_same_rows,
@@ -139,3 +141,20 @@ def test_a_refresh_killed_between_two_waves_publishes_nothing_and_resumes(spark,
     assert not warehouse.output(warehouse.PARTITIONED).exists()
     assert Refresh(feeds, warehouse).run(resume=True) == ["partitioned", "staging", "core"]
     assert_same_rows(spark.table(warehouse.name(warehouse.CORE)), defined(feeds, "core_table"))
+
+
+def test_a_release_drops_its_inputs_once_the_lake_is_stored(spark, feeds, warehouse):
+    inputs = []
+
+    def fact():
+        inputs.append(intermediate_folder(spark, "input"))
+        return build_fact_table(spark, feeds, f"{inputs[0]}/fact")
+
+    class Watched(Releases):
+        def write(self, number, output, *content):
+            assert Location(spark, inputs[0]).exists() == (output == "lake")
+            super().write(number, output, *content)
+
+    releases = Watched(spark, warehouse.folder, warehouse.database)
+    releases.publish(1, day("2025-05-01"), fact)
+    assert releases.read("core").count() == len(CODES) * len(DATES)
