@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from homestock.operators.sizing import wave_spans
+from homestock.plans import series
 from homestock.plans.fact import build_fact_table, check_grain
 from homestock.plans.refresh import Refresh
 from homestock.plans.releases import Releases
@@ -23,6 +24,7 @@ from homestock.plans.warehouse import (
 from homestock.session import SHUFFLE_CLEANUP, transient_shuffles
 from homestock.storage.catalog import Layout
 from homestock.storage.files import Location, NewFolder
+from homestock.storage.versioned import VersionedTable
 from homestock.storage.workspace import intermediate_folder
 from tests.outages import killed_when
 from tests.support import (
@@ -31,6 +33,7 @@ from tests.support import (
     configured,
     day,
     defined,
+    frame,
     physical_plan,
     reading,
     scanned_files,
@@ -158,3 +161,22 @@ def test_a_release_drops_its_inputs_once_the_lake_is_stored(spark, feeds, wareho
     releases = Watched(spark, warehouse.folder, warehouse.database)
     releases.publish(1, day("2025-05-01"), fact)
     assert releases.read("core").count() == len(CODES) * len(DATES)
+
+
+def test_monthly_winners_fill_even_tasks_although_one_region_floods_the_feed(spark, monkeypatch):
+    monkeypatch.setattr(series, "READINGS_PER_TASK", 200)
+    rows = [reading(str(region), on, float(region)) for region in range(100) for on in DATES]
+    rows += [reading("flood", DATES[n % 2], float(n), loaded=f"2021-01-{n % 28 + 1:02d}") for n in range(3400)]
+    readings = frame(spark, "observations", rows)
+    winners = series.last_per_month_by_region(readings)
+    assert tuples(winners) == tuples(series.last_per_month(readings))
+    assert winners.rdd.getNumPartitions() >= 20
+    above, _, below = physical_plan(winners).partition("== Initial Plan ==")[0].partition("REPARTITION_BY_NUM")
+    assert above.count("Exchange") == 1 and "partial_max" in below
+
+
+def test_a_versioned_table_is_compact_and_leaves_no_shuffle_files(spark, tmp_path):
+    before = shuffle_files(spark)
+    VersionedTable(spark, str(tmp_path), "part").replace(spark.range(100).selectExpr("id", "id % 4 AS part"))
+    assert not shuffles_left(spark, before)
+    assert {chunk.compression for chunk in column_chunks(tmp_path)} == {"ZSTD"}
