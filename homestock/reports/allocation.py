@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from homestock.functions.numbers import finite
 from homestock.operators.graph import connected_zones
-from homestock.operators.skew import join_summary
+from homestock.operators.packing import unzipped, zipped
+from homestock.operators.sizing import task_count
+from homestock.operators.skew import join_summary, split_by_group_size
 from homestock.plans.fact import WEALTH, fact_rows
 from homestock.plans.geography import COUNTY, TRACT, tract_links
 from homestock.plans.units import survey_units
@@ -15,6 +17,9 @@ from homestock.reports.wealth import zip_totals
 from homestock.sources.feeds import read_feeds, read_table
 from homestock.storage.workspace import materialize
 
+# Each link between a ZIP and a tract carries the ZIP's whole history.
+LINKS_PER_TASK = 8_000
+
 
 def residential_overlaps(crosswalk: DataFrame, crosswalk_type: int) -> DataFrame:
     """The distinct overlaps that hold some of a ZIP's home addresses: zip_code, geoid, res_ratio."""
@@ -33,12 +38,29 @@ def tract_shares(crosswalk: DataFrame) -> DataFrame:
     return linked.unionByName(unlinked.withColumn("share", F.lit(1.0)), allowMissingColumns=True)
 
 
-def spread_over_tracts(fact: DataFrame, crosswalk: DataFrame) -> DataFrame:
-    """Wealth per date and tract, given the crosswalk that the fact table was built with."""
+def spread_over_tracts(fact: DataFrame, crosswalk: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
+    """Wealth per date and tract, given the crosswalk that the fact table was built with.
+
+    A ZIP's history travels to each of its tracts as one row, and is expanded only there. The null tract, and any with
+    too many ZIPs for one task, is summed where its ZIPs are instead.
+    """
     # Stored, the shares have a measured size, and a ZIP with very many tracts can be split in the join.
     shares = materialize(tract_shares(crosswalk), "tract-shares")
+    history = F.expr("collect_list(struct(date, avm_sf, avm_mf)) AS history")
+    histories = unzipped(zip_totals(fact).groupBy("zip_code").agg(history), "history")
+    usual, large = split_by_group_size(shares.where("tract IS NOT NULL"), ["tract"], links_per_task // 4)
+    unlinked = shares.where("tract IS NULL")
+    crowded = unlinked if large is None else unlinked.unionByName(large)
+    tasks = task_count(fact.sparkSession, shares.count(), links_per_task)
+    gathered = join_summary(usual, histories, "zip_code").repartition(tasks, "tract")
+    return _tract_sums(gathered).unionByName(_tract_sums(join_summary(crowded, histories, "zip_code")))
+
+
+def _tract_sums(links: DataFrame) -> DataFrame:
     return (
-        join_summary(shares, zip_totals(fact), "zip_code")
+        zipped(links, "history")
+        .selectExpr("tract", "share", "inline_outer(history)")
+        .withColumn("avm_tot", F.expr("avm_sf + avm_mf"))
         .groupBy("date", "tract")
         .agg(F.count("*").alias("zip_count"), *(F.expr(f"sum({name} * share) AS {name}") for name in WEALTH))
     )

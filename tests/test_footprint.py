@@ -21,6 +21,7 @@ from homestock.plans.warehouse import (
     staged,
     wealth_rates,
 )
+from homestock.reports.allocation import spread_over_tracts
 from homestock.session import SHUFFLE_CLEANUP, transient_shuffles
 from homestock.storage.catalog import Layout
 from homestock.storage.files import Location, NewFolder
@@ -180,3 +181,15 @@ def test_a_versioned_table_is_compact_and_leaves_no_shuffle_files(spark, tmp_pat
     VersionedTable(spark, str(tmp_path), "part").replace(spark.range(100).selectExpr("id", "id % 4 AS part"))
     assert not shuffles_left(spark, before)
     assert {chunk.compression for chunk in column_chunks(tmp_path)} == {"ZSTD"}
+
+
+@pytest.mark.parametrize("links_per_task", [8, 8000], ids=["a crowded tract", "small tracts"])
+def test_histories_reach_their_tracts_as_single_rows(spark, links_per_task):
+    columns = "zip_code string, date date, avm_sf double, avm_mf double, avm_tot double"
+    fact = frame(spark, columns, [(code, day(on), 4.0, 8.0, 12.0) for code in "1234" for on in DATES])
+    links = [("1", "A", 0.25), ("1", "B", 0.75), ("2", "B", 1.0), ("3", "B", 0.5), ("4", "B", 0.0)]
+    crosswalk = frame(spark, "zip_crosswalk", [(code, 1, tract, "NY", ratio, ratio) for code, tract, ratio in links])
+    spread = spread_over_tracts(fact, crosswalk, links_per_task)
+    assert "Exchange" not in physical_plan(spread).partition("Generate inline(")[0]
+    tracts = [("A", 1, 1, 2, 3), ("B", 3, 11, 22, 33), (None, 1, 4, 8, 12)]
+    assert tuples(spread) == [(day(on), *tract) for on in DATES for tract in tracts]
