@@ -88,11 +88,16 @@ def monthly_values(observations: DataFrame, indicators: Sequence[str] | None = N
     return last_per_month(usable_readings(observations, indicators)).select(*SERIES, "month", "date", "value")
 
 
+def regional_values(observations: DataFrame, indicators: Sequence[str]) -> DataFrame:
+    """`monthly_values` for a job that goes on by region: partitioned by it, into tasks of bounded size."""
+    return last_per_month_by_region(usable_readings(observations, indicators)).select(*SERIES, "month", "date", "value")
+
+
 def zip_prices(feeds: Feeds, indicators: Sequence[str]) -> DataFrame:
     """The positive monthly values of the catalogue's ZIP regions."""
     zips = regions_of_type(feeds["regions"], "zip").select("region_id")
     # An inner join, unlike a semi join, stays above the reduction and so never meets the feed's repeats.
-    return monthly_values(feeds.readings(indicators)).where("value > 0").join(zips, "region_id")
+    return regional_values(feeds.readings(indicators), indicators).where("value > 0").join(zips, "region_id")
 
 
 def pair_indicators(monthly: DataFrame, **columns: str) -> DataFrame:

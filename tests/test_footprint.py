@@ -7,6 +7,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from homestock.models import outlook
 from homestock.operators.sizing import wave_spans
 from homestock.plans import series
 from homestock.plans.fact import build_fact_table, check_grain
@@ -23,6 +24,7 @@ from homestock.plans.warehouse import (
 )
 from homestock.reports.allocation import spread_over_tracts
 from homestock.session import SHUFFLE_CLEANUP, transient_shuffles
+from homestock.sources.feeds import read_feeds
 from homestock.storage.catalog import Layout
 from homestock.storage.files import Location, NewFolder
 from homestock.storage.versioned import VersionedTable
@@ -193,3 +195,10 @@ def test_histories_reach_their_tracts_as_single_rows(spark, links_per_task):
     assert "Exchange" not in physical_plan(spread).partition("Generate inline(")[0]
     tracts = [("A", 1, 1, 2, 3), ("B", 3, 11, 22, 33), (None, 1, 4, 8, 12)]
     assert tuples(spread) == [(day(on), *tract) for on in DATES for tract in tracts]
+
+
+def test_momentum_takes_more_tasks_as_the_readings_grow(spark, feeds, monkeypatch):
+    monkeypatch.setattr(series, "READINGS_PER_TASK", 2)
+    history = outlook.with_momentum(series.zip_prices(read_feeds(spark, feeds), ["ZSFH"]))
+    assert history.rdd.getNumPartitions() >= 36
+    assert history.count() == len(CODES) * len(DATES)
