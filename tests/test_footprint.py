@@ -8,9 +8,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from homestock.models import outlook
+from homestock.operators.packing import unzipped, zipped
 from homestock.operators.sizing import wave_spans
 from homestock.plans import series
 from homestock.plans.fact import build_fact_table, check_grain
+from homestock.plans.monthly_store import MonthlyValues, Roster, StoredPanel
+from homestock.plans.panel import surveyed_zips
 from homestock.plans.refresh import Refresh
 from homestock.plans.releases import Releases
 from homestock.plans.warehouse import (
@@ -24,11 +27,12 @@ from homestock.plans.warehouse import (
 )
 from homestock.reports.allocation import spread_over_tracts
 from homestock.session import SHUFFLE_CLEANUP, transient_shuffles
+from homestock.settings import DEFAULTS
 from homestock.sources.feeds import read_feeds
 from homestock.storage.catalog import Layout
 from homestock.storage.files import Location, NewFolder
 from homestock.storage.versioned import VersionedTable
-from homestock.storage.workspace import intermediate_folder
+from homestock.storage.workspace import intermediate_folder, materialize
 from tests.outages import killed_when
 from tests.support import (
     assert_same_rows,
@@ -202,3 +206,20 @@ def test_momentum_takes_more_tasks_as_the_readings_grow(spark, feeds, monkeypatc
     history = outlook.with_momentum(series.zip_prices(read_feeds(spark, feeds), ["ZSFH"]))
     assert history.rdd.getNumPartitions() >= 36
     assert history.count() == len(CODES) * len(DATES)
+
+
+def test_the_stored_panel_is_filled_without_a_shuffle_by_zip(spark, feeds, tmp_path):
+    tables, monthly = read_feeds(spark, feeds), MonthlyValues(spark, f"{tmp_path}/monthly")
+    zips = materialize(surveyed_zips(tables, DEFAULTS), "zips")
+    monthly.upsert(tables["observations"], zips)
+    cells = StoredPanel(monthly, Roster(spark, f"{tmp_path}/roster"), zips, DEFAULTS).valued_cells()
+    assert "hashpartitioning(zip_code" not in physical_plan(cells)
+    expected = defined(feeds, "panel_values")
+    assert_same_rows(cells.select(*expected.column_names), expected)
+
+
+def test_unzipped_series_keep_their_nulls(spark):
+    series_rows = [(1, [(1, None), (2, 3.0)]), (2, []), (3, None)]
+    rows = spark.createDataFrame(series_rows, "id int, cells array<struct<at: int, value: double>>")
+    assert tuples(unzipped(rows, "cells"))[0] == (1, ([1, 2], [None, 3.0]))
+    assert tuples(zipped(unzipped(rows, "cells"), "cells")) == series_rows
