@@ -223,3 +223,9 @@ def test_unzipped_series_keep_their_nulls(spark):
     rows = spark.createDataFrame(series_rows, "id int, cells array<struct<at: int, value: double>>")
     assert tuples(unzipped(rows, "cells"))[0] == (1, ([1, 2], [None, 3.0]))
     assert tuples(zipped(unzipped(rows, "cells"), "cells")) == series_rows
+
+
+def test_published_files_have_dictionaries_for_text_but_not_for_doubles(spark, feeds, warehouse):
+    load_warehouse_table(spark, feeds, warehouse.folder, warehouse.database)
+    coded = {chunk.physical_type for chunk in column_chunks(warehouse.folder) if "DICT" in str(chunk.encodings)}
+    assert "BYTE_ARRAY" in coded and "DOUBLE" not in coded
