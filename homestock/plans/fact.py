@@ -93,7 +93,7 @@ def fact_rows(feeds: Feeds, settings: Settings = DEFAULTS, by_zip: bool = True)
 def write_fact(feeds: Feeds, target: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Compute the fact table, replace `target` with it, and return it as read back."""
     with intermediates():
-        return replace_folder(fact_rows(feeds, settings).drop("source"), target)
+        return replace_folder(fact_rows(feeds, settings, by_zip=False).drop("source"), target)
 
 
 def read_fact(spark: SparkSession, folder: str) -> DataFrame:

@@ -229,3 +229,9 @@ def test_published_files_have_dictionaries_for_text_but_not_for_doubles(spark, f
     load_warehouse_table(spark, feeds, warehouse.folder, warehouse.database)
     coded = {chunk.physical_type for chunk in column_chunks(warehouse.folder) if "DICT" in str(chunk.encodings)}
     assert "BYTE_ARRAY" in coded and "DOUBLE" not in coded
+
+
+def test_the_fact_table_is_written_without_a_shuffle_by_zip(spark, feeds, monkeypatch):
+    monkeypatch.setattr("homestock.plans.fact.replace_folder", lambda rows, _: physical_plan(rows))
+    plan = build_fact_table(spark, feeds)
+    assert "posexplode(cells" in plan and "hashpartitioning(zip_code" not in plan
