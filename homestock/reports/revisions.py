@@ -22,7 +22,7 @@ def compare_estimates(**inputs: tuple[Feeds, Settings]) -> DataFrame:
     """Rows and wealth per date and state from two named estimates, and the second wealth's `ratio` to the first."""
 
     def estimate(name: str) -> DataFrame:
-        return fact_rows(*inputs[name]).selectExpr("date", "state", "avm_tot", f"'{name}' AS basis")
+        return fact_rows(*inputs[name], by_zip=False).selectExpr("date", "state", "avm_tot", f"'{name}' AS basis")
 
     first, second = side_by_side(estimate, inputs)
     return (

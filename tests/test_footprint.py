@@ -26,6 +26,7 @@ from homestock.plans.warehouse import (
     wealth_rates,
 )
 from homestock.reports.allocation import spread_over_tracts
+from homestock.reports.revisions import compare_estimates
 from homestock.session import SHUFFLE_CLEANUP, transient_shuffles
 from homestock.settings import DEFAULTS
 from homestock.sources.feeds import read_feeds
@@ -235,3 +236,10 @@ def test_the_fact_table_is_written_without_a_shuffle_by_zip(spark, feeds, monkey
     monkeypatch.setattr("homestock.plans.fact.replace_folder", lambda rows, _: physical_plan(rows))
     plan = build_fact_table(spark, feeds)
     assert "posexplode(cells" in plan and "hashpartitioning(zip_code" not in plan
+
+
+def test_estimates_are_compared_without_a_shuffle_by_zip(spark, feeds):
+    estimate = read_feeds(spark, feeds), DEFAULTS
+    compared = compare_estimates(before=estimate, after=estimate)
+    assert "hashpartitioning(zip_code" not in physical_plan(compared)
+    assert tuples(compared, "rows_before", "rows_after", "ratio") == [(12, 12, 1)] * len(DATES)
