@@ -243,3 +243,9 @@ def test_estimates_are_compared_without_a_shuffle_by_zip(spark, feeds):
     compared = compare_estimates(before=estimate, after=estimate)
     assert "hashpartitioning(zip_code" not in physical_plan(compared)
     assert tuples(compared, "rows_before", "rows_after", "ratio") == [(12, 12, 1)] * len(DATES)
+
+
+def test_a_forecast_does_not_depend_on_the_size_of_its_tasks(spark, source, monkeypatch):
+    usual = outlook.forecast_values(spark, source).toArrow()
+    monkeypatch.setattr(series, "READINGS_PER_TASK", 1000)
+    assert_same_rows(outlook.forecast_values(spark, source), usual)
