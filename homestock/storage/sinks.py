@@ -17,6 +17,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from homestock.errors import DataError
+from homestock.session import transient_shuffles
 from homestock.storage.files import Location, TemporaryFolder
 
 SUPERSEDED = "_superseded"
@@ -57,7 +58,7 @@ def next_version(spark: SparkSession, folder: str, own_names: tuple[str, ...]) -
 def replace_folder(rows: DataFrame, folder: str, partition: str | None = None, compression: str = "gzip") -> DataFrame:
     """Replace a folder's content with the rows as Parquet, and return them as read back."""
     own_names = ("part-", f"{partition}=") if partition else ("part-",)
-    with next_version(rows.sparkSession, folder, own_names) as draft:
+    with next_version(rows.sparkSession, folder, own_names) as draft, transient_shuffles(rows.sparkSession):
         rows.write.options(**parquet_options(rows)).parquet(draft, partitionBy=partition, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 

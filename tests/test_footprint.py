@@ -32,6 +32,7 @@ from homestock.settings import DEFAULTS
 from homestock.sources.feeds import read_feeds
 from homestock.storage.catalog import Layout
 from homestock.storage.files import Location, NewFolder
+from homestock.storage.sinks import replace_folder
 from homestock.storage.versioned import VersionedTable
 from homestock.storage.workspace import intermediate_folder, materialize
 from tests.outages import killed_when
@@ -249,3 +250,10 @@ def test_a_forecast_does_not_depend_on_the_size_of_its_tasks(spark, source, monk
     usual = outlook.forecast_values(spark, source).toArrow()
     monkeypatch.setattr(series, "READINGS_PER_TASK", 1000)
     assert_same_rows(outlook.forecast_values(spark, source), usual)
+
+
+def test_a_replaced_folder_leaves_no_shuffle_files(spark, tmp_path):
+    before = shuffle_files(spark)
+    stored = replace_folder(spark.range(100).repartition(3), f"{tmp_path}/rows")
+    assert not shuffles_left(spark, before)
+    assert stored.count() == 100
