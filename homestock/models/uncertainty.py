@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from homestock.functions.text import to_number
 from homestock.operators.winners import least_per_key
 from homestock.plans.fact import with_wealth
-from homestock.plans.panel import CELL, OBSERVED, load_panel, own_units
+from homestock.plans.panel import CELL, OBSERVED, load_panel, own_units, surveyed_zips
 from homestock.plans.prices import load_deflator
 from homestock.plans.units import PLACE_YEAR, TENURE_LINES, VACANCY_LINES, survey_units
 from homestock.settings import CONDO, DEFAULTS, HOUSE, Settings
@@ -128,7 +128,8 @@ def wealth_bands(
 def wealth_uncertainty_bands(spark: SparkSession, source: str, confidence: float = 0.9) -> DataFrame:
     """State and national wealth with bands that reflect survey sampling error and filled values."""
     feeds = read_feeds(spark, source)
-    fact = with_wealth(load_panel(feeds).valued_cells(), load_deflator(feeds["price_index"]))
+    # Joined before the panel is filled, the variances leave a county's cells together, to be summed where they are.
+    zips = surveyed_zips(feeds, DEFAULTS).join(sampling_variances(feeds), "zip_code", "left")
+    fact = with_wealth(load_panel(feeds, zips=zips).valued_cells(by_zip=False), load_deflator(feeds["price_index"]))
     own = F.expr(f"decode(indicator_id, '{HOUSE}', variances[vintage].sf, '{CONDO}', variances[vintage].mf)")
-    surveyed = fact.join(sampling_variances(feeds), "zip_code", "left")
-    return wealth_bands(surveyed.withColumn("homes_variance", own), confidence)
+    return wealth_bands(fact.withColumn("homes_variance", own), confidence)

@@ -139,11 +139,11 @@ def pack_panel(monthly: DataFrame, zips: DataFrame, settings: Settings) -> Panel
         return Panel(materialize(histories, "zip-histories").where("latest_date IS NOT NULL"), settings)
 
 
-def load_panel(feeds: Feeds, settings: Settings = DEFAULTS) -> Panel:
-    """The panel of the raw feeds."""
+def load_panel(feeds: Feeds, settings: Settings = DEFAULTS, zips: DataFrame | None = None) -> Panel:
+    """The panel of the raw feeds. `zips` may be the rows of `surveyed_zips` with more columns for their cells."""
     chosen = settings.indicators, settings.start, settings.end
     monthly = last_per_month_by_region(usable_readings(feeds.readings(*chosen), *chosen))
-    return pack_panel(monthly, surveyed_zips(feeds, settings), settings)
+    return pack_panel(monthly, surveyed_zips(feeds, settings) if zips is None else zips, settings)
 
 
 def monthly_observations(spark: SparkSession, source: str) -> DataFrame:

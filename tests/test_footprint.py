@@ -7,7 +7,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from homestock.models import outlook
+from homestock.models import outlook, uncertainty
 from homestock.operators.packing import unzipped, zipped
 from homestock.operators.sizing import wave_spans
 from homestock.plans import series
@@ -257,3 +257,9 @@ def test_a_replaced_folder_leaves_no_shuffle_files(spark, tmp_path):
     stored = replace_folder(spark.range(100).repartition(3), f"{tmp_path}/rows")
     assert not shuffles_left(spark, before)
     assert stored.count() == 100
+
+
+def test_the_cells_get_their_variances_without_a_shuffle_by_zip(spark, feeds, monkeypatch):
+    monkeypatch.setattr(uncertainty, "wealth_bands", lambda cells, _: cells)
+    cells = uncertainty.wealth_uncertainty_bands(spark, feeds)
+    assert "homes_variance" in cells.columns and "hashpartitioning(zip_code" not in physical_plan(cells)
