@@ -13,6 +13,8 @@ from homestock.operators.sizing import task_count
 
 # A series expands to a cell for every date, so its size in a shuffle says little about the work that follows.
 SERIES_PER_TASK = 6_000
+# A task sums series as they pass, so it can take a group with this many.
+LARGEST_GATHERED_GROUP = 60_000
 
 _CELLS = "array<struct<date: date, tier: int, value: double>>"
 
@@ -50,7 +52,13 @@ def fill_histories(histories: DataFrame, entity: str | None, series: str, levels
     the series stay where the join has put them.
     """
     groups = [series, *levels]
-    means = group_means(histories.selectExpr(*groups, "inline(readings)"), ["date", series], levels)
+    count, largest = histories.groupBy(*groups).count().agg(F.sum("count"), F.max("count")).first()
+    tasks = task_count(histories.sparkSession, count or 0, SERIES_PER_TASK)
+    donors = histories.select(*groups, "readings")
+    if (largest or 0) <= LARGEST_GATHERED_GROUP:
+        # Scattered over tasks, small groups would send nearly one partial sum for every reading.
+        donors = zipped(unzipped(donors, "readings").repartition(tasks, *groups), "readings")
+    means = group_means(donors.selectExpr(*groups, "inline(readings)"), ["date", series], levels)
     fallbacks = histories.select(*groups).distinct().selectExpr("*", f"CAST(array() AS {_CELLS}) AS fallback")
     for depth, level in enumerate(levels):
         keys = groups[: depth + 2]
@@ -61,7 +69,6 @@ def fill_histories(histories: DataFrame, entity: str | None, series: str, levels
     paired = zipped(zipped(paired, "readings"), "fallback")
     filled = _overlay(paired.selectExpr("* EXCEPT (readings)", f"{observed} AS offers"))
     if entity:
-        tasks = task_count(histories.sparkSession, histories.count(), SERIES_PER_TASK)
         filled = zipped(unzipped(filled, "fallback").repartition(tasks, entity), "fallback")
     return filled.withColumnRenamed("fallback", "cells")
 

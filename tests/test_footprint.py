@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from homestock.models import outlook, uncertainty
+from homestock.operators import impute
 from homestock.operators.packing import unzipped, zipped
 from homestock.operators.sizing import wave_spans
 from homestock.plans import series
@@ -263,3 +264,18 @@ def test_the_cells_get_their_variances_without_a_shuffle_by_zip(spark, feeds, mo
     monkeypatch.setattr(uncertainty, "wealth_bands", lambda cells, _: cells)
     cells = uncertainty.wealth_uncertainty_bands(spark, feeds)
     assert "homes_variance" in cells.columns and "hashpartitioning(zip_code" not in physical_plan(cells)
+
+
+@pytest.mark.parametrize("largest", [4, 3], ids=["small counties", "a county too large for a task"])
+def test_the_donors_of_small_counties_are_gathered_before_they_are_summed(spark, monkeypatch, largest):
+    monkeypatch.setattr(impute, "LARGEST_GATHERED_GROUP", largest)
+    zips = spark.range(8).selectExpr(
+        "id",
+        "'ZSFH' AS series",
+        "'NY' AS state",
+        "if(id < 4, 'Kings', NULL) AS county",
+        "array(struct(DATE '2020-01-31' AS date, if(id % 4 = 0, NULL, double(id)) AS value)) AS readings",
+    )
+    filled = impute.fill_histories(materialize(zips, "zips"), "id", "series", ["state", "county"])
+    assert bool(re.search(r"hashpartitioning\(date[^)]*county", physical_plan(filled))) == (largest == 3)
+    assert tuples(filled, "id", "cells.value") == [(n, [value]) for n, value in enumerate([2, 1, 2, 3, 4, 5, 6, 7])]
