@@ -10,7 +10,14 @@ from homestock.operators.growth import by_date, by_month, months_earlier
 from homestock.operators.skew import prefilter
 from homestock.plans.panel import own_units, sparse_panel
 from homestock.plans.prices import deflate_values
-from homestock.plans.series import SERIES, last_per_day, monthly_values, pair_indicators, usable_readings
+from homestock.plans.series import (
+    SERIES,
+    last_per_day,
+    monthly_values,
+    pair_indicators,
+    regional_values,
+    usable_readings,
+)
 from homestock.settings import HOUSE, RENT, SALE_PRICE
 from homestock.sources.feeds import read_feeds, read_table
 from homestock.storage.workspace import materialize
@@ -65,11 +72,10 @@ def drawdowns(spark: SparkSession, source: str) -> DataFrame:
 
 def price_to_rent(spark: SparkSession, source: str) -> DataFrame:
     """Each region's house value in years of rent, and that ratio against its mean over the three years before."""
-    monthly = monthly_values(read_table(spark, source, "observations"), (HOUSE, RENT))
+    monthly = regional_values(read_table(spark, source, "observations"), (HOUSE, RENT))
     recent = by_month("region_id").rangeBetween(-NORM_MONTHS, -1)
     return (
-        # Partitioning by region first lets the pairing and the window share one shuffle.
-        pair_indicators(monthly.repartition("region_id"), house_value=HOUSE, rent=RENT)
+        pair_indicators(monthly, house_value=HOUSE, rent=RENT)
         .withColumn("ratio", F.expr("house_value / (12 * rent)"))
         .withColumn("norm", F.when(F.count("*").over(recent) >= FEWEST_NORM_MONTHS, F.avg("ratio").over(recent)))
         .withColumn("stretch", F.try_divide("ratio", "norm"))

@@ -27,6 +27,7 @@ from homestock.plans.warehouse import (
     wealth_rates,
 )
 from homestock.reports.allocation import spread_over_tracts
+from homestock.reports.markets import price_to_rent
 from homestock.reports.revisions import compare_estimates
 from homestock.session import SHUFFLE_CLEANUP, transient_shuffles
 from homestock.settings import DEFAULTS
@@ -279,3 +280,9 @@ def test_the_donors_of_small_counties_are_gathered_before_they_are_summed(spark,
     filled = impute.fill_histories(materialize(zips, "zips"), "id", "series", ["state", "county"])
     assert bool(re.search(r"hashpartitioning\(date[^)]*county", physical_plan(filled))) == (largest == 3)
     assert tuples(filled, "id", "cells.value") == [(n, [value]) for n, value in enumerate([2, 1, 2, 3, 4, 5, 6, 7])]
+
+
+def test_prices_and_rents_are_reduced_paired_and_averaged_after_one_shuffle(spark, feeds, monkeypatch):
+    assert physical_plan(price_to_rent(spark, feeds)).count("Exchange") == 1
+    monkeypatch.setattr(series, "READINGS_PER_TASK", 2)
+    assert price_to_rent(spark, feeds).rdd.getNumPartitions() >= 36
