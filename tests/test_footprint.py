@@ -22,6 +22,7 @@ from homestock.plans.warehouse import (
     core_rows,
     core_table,
     load_warehouse_table,
+    publish_fact_to_lake,
     rebuild_models,
     staged,
     wealth_rates,
@@ -286,3 +287,9 @@ def test_prices_and_rents_are_reduced_paired_and_averaged_after_one_shuffle(spar
     assert physical_plan(price_to_rent(spark, feeds)).count("Exchange") == 1
     monkeypatch.setattr(series, "READINGS_PER_TASK", 2)
     assert price_to_rent(spark, feeds).rdd.getNumPartitions() >= 36
+
+
+def test_a_plain_lake_is_gzip_without_dictionaries_of_doubles(spark, feeds, tmp_path):
+    assert_same_rows(publish_fact_to_lake(spark, feeds, f"{tmp_path}/lake"), defined(feeds, "published_totals"))
+    doubles = [chunk for chunk in column_chunks(tmp_path / "lake") if chunk.physical_type == "DOUBLE"]
+    assert {(chunk.compression, "DICT" in str(chunk.encodings)) for chunk in doubles} == {("GZIP", False)}
