@@ -30,6 +30,7 @@ from homestock.plans.warehouse import (
 from homestock.reports.allocation import spread_over_tracts
 from homestock.reports.markets import price_to_rent
 from homestock.reports.revisions import compare_estimates
+from homestock.reports.wealth import zip_wealth_growth
 from homestock.session import SHUFFLE_CLEANUP, transient_shuffles
 from homestock.settings import DEFAULTS
 from homestock.sources.feeds import read_feeds
@@ -293,3 +294,10 @@ def test_a_plain_lake_is_gzip_without_dictionaries_of_doubles(spark, feeds, tmp_
     assert_same_rows(publish_fact_to_lake(spark, feeds, f"{tmp_path}/lake"), defined(feeds, "published_totals"))
     doubles = [chunk for chunk in column_chunks(tmp_path / "lake") if chunk.physical_type == "DOUBLE"]
     assert {(chunk.compression, "DICT" in str(chunk.encodings)) for chunk in doubles} == {("GZIP", False)}
+
+
+def test_zip_growth_takes_more_tasks_as_the_zips_grow(spark, feeds, monkeypatch):
+    monkeypatch.setattr(impute, "SERIES_PER_TASK", 1)
+    growth = zip_wealth_growth(spark, feeds)
+    assert growth.rdd.getNumPartitions() >= 2 * len(CODES)
+    assert_same_rows(growth, defined(feeds, "zip_wealth_growth"))
