@@ -301,3 +301,12 @@ def test_zip_growth_takes_more_tasks_as_the_zips_grow(spark, feeds, monkeypatch)
     growth = zip_wealth_growth(spark, feeds)
     assert growth.rdd.getNumPartitions() >= 2 * len(CODES)
     assert_same_rows(growth, defined(feeds, "zip_wealth_growth"))
+
+
+def test_the_partitioned_copy_stores_identifiers_as_differences(spark, feeds, warehouse):
+    load_warehouse_table(spark, feeds, warehouse.folder, warehouse.database)
+    warehouse.partition()
+    chunks = column_chunks(warehouse.files(warehouse.PARTITIONED))
+    identifiers = [chunk for chunk in chunks if chunk.path_in_schema in ("zip_code", "region_id")]
+    assert {chunk.encodings for chunk in identifiers} == {("DELTA_BYTE_ARRAY",)}
+    assert_same_rows(warehouse.expose(), defined(feeds, "staging_view"))
