@@ -31,15 +31,15 @@ from homestock.reports.allocation import spread_over_tracts
 from homestock.reports.markets import price_to_rent
 from homestock.reports.revisions import compare_estimates
 from homestock.reports.wealth import zip_wealth_growth
-from homestock.session import SHUFFLE_CLEANUP, transient_shuffles
+from homestock.session import CONCURRENT_WRITERS, SHUFFLE_CLEANUP, transient_shuffles
 from homestock.settings import DEFAULTS
 from homestock.sources.feeds import read_feeds
 from homestock.storage.catalog import Layout
 from homestock.storage.files import Location, NewFolder
 from homestock.storage.sinks import replace_folder
 from homestock.storage.versioned import VersionedTable
-from homestock.storage.workspace import intermediate_folder, materialize
-from tests.outages import killed_when
+from homestock.storage.workspace import intermediate_folder, materialize, materialize_parts
+from tests.outages import after_every_step, killed_when
 from tests.support import (
     assert_same_rows,
     combine,
@@ -310,3 +310,28 @@ def test_the_partitioned_copy_stores_identifiers_as_differences(spark, feeds, wa
     identifiers = [chunk for chunk in chunks if chunk.path_in_schema in ("zip_code", "region_id")]
     assert {chunk.encodings for chunk in identifiers} == {("DELTA_BYTE_ARRAY",)}
     assert_same_rows(warehouse.expose(), defined(feeds, "staging_view"))
+
+
+def test_stored_parts_hold_their_own_rows_and_are_discarded_one_by_one(spark):
+    rows = spark.range(6)
+    parts = materialize_parts(rows, [rows.id < 2, rows.id > 9, rows.id.between(2, 9)], "parts")
+    assert [tuples(part) for part, _ in parts] == [[(0,), (1,)], [], [(2,), (3,), (4,), (5,)]]
+    parts[0][1].discard()
+    assert [folder.exists() for _, folder in parts] == [False, True, True]
+    assert spark.conf.get(CONCURRENT_WRITERS, None) is None
+
+
+def test_the_rates_of_a_wave_are_gone_before_the_next_wave_is_stored(spark, feeds, warehouse, tmp_path, monkeypatch):
+    load_warehouse_table(spark, feeds, warehouse.folder, warehouse.database)
+    warehouse.partition()
+    warehouse.expose()
+    folders, seen = (tmp_path / "scratch", warehouse.path(warehouse.CORE)), []
+
+    def look():
+        seen.append(tuple(sum(pq.read_metadata(file).num_rows for file in stored_files(at)) for at in folders))
+
+    monkeypatch.setattr("homestock.storage.workspace.shared_folder", lambda _: str(folders[0]))
+    with after_every_step(look):
+        core = warehouse.build_core()
+    assert list(dict.fromkeys(seen)) == [(72, 0), (72, 24), (48, 24), (48, 48), (24, 48), (24, 72), (0, 72)]
+    assert_same_rows(core, defined(feeds, "core_table"))
