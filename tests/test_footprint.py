@@ -2,6 +2,7 @@
 
 import re
 import time
+from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -335,3 +336,16 @@ def test_the_rates_of_a_wave_are_gone_before_the_next_wave_is_stored(spark, feed
         core = warehouse.build_core()
     assert list(dict.fromkeys(seen)) == [(72, 0), (72, 24), (48, 24), (48, 48), (24, 48), (24, 72), (0, 72)]
     assert_same_rows(core, defined(feeds, "core_table"))
+
+
+def test_a_resumed_refresh_keeps_the_waves_of_a_long_core_table_small(spark, tmp_path, warehouse):
+    readings = [reading("r00001", f"2020-{month:02d}-28", float(month)) for month in range(1, 11)]
+    rows = {"observations": readings, "price_index": [("PCEPI", "2020-01-01", "100")]}
+    feeds = write_tables(tmp_path / "feeds", combine(rows, zip_rows("00001")))
+    with killed_when(lambda: spark.catalog.tableExists(warehouse.name(warehouse.STAGING))):
+        Refresh(feeds, warehouse).run()
+    assert Refresh(feeds, replace(warehouse, rows_per_wave=1)).run(resume=True) == ["staging", "core"]
+    codes = [chunk for chunk in column_chunks(warehouse.files(warehouse.CORE)) if chunk.path_in_schema == "zip_code"]
+    assert {chunk.encodings for chunk in codes} == {("DELTA_BYTE_ARRAY",)}
+    assert len({file.name.split("-", 2)[2] for file in stored_files(warehouse.files(warehouse.CORE))}) == len(readings)
+    assert_same_rows(spark.table(warehouse.name(warehouse.CORE)), defined(feeds, "core_table"))
