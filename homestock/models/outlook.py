@@ -9,12 +9,12 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from homestock.functions.dates import month_number
 from homestock.models.fitting import constant_model, fit_and_store, robust_weight
-from homestock.operators.growth import by_month, months_earlier
+from homestock.operators.growth import months_earlier
 from homestock.operators.iteration import MOST_STEPS, warn_unsettled
 from homestock.plans.series import SERIES, zip_prices
 from homestock.settings import HOME_VALUES, HOUSE
@@ -32,14 +32,18 @@ LARGEST_CHANGE = 0.2
 # An example whose yearly log change is greater than this may be a slip as well, and weighs less.
 USUAL_YEARLY_CHANGE = 0.7
 
+_SERIES_ORDER = ("region_id", "indicator_id")
+
 
 def with_momentum(prices: DataFrame, largest_change: float = LARGEST_CHANGE) -> DataFrame:
     """Add to positive monthly prices the `PACES`, a slip-free `level`, and `value_ahead` from a year later.
 
     Every row stays, but a jump of `largest_change` or more adds to no pace. Only `value_ahead` looks at later months.
     """
-    series = by_month("region_id", "indicator_id")
-    month, before, two_before = month_number("month"), F.lag("value").over(series), F.lag("value", 2).over(series)
+    # Windows share one sort only if they are ordered by a column; an expression would be sorted anew for each.
+    prices = prices.withColumn("month_number", month_number("month"))
+    series = Window.partitionBy(*_SERIES_ORDER).orderBy("month_number")
+    month, before, two_before = F.col("month_number"), F.lag("value").over(series), F.lag("value", 2).over(series)
     jump = F.log(F.col("value") / before)
     plausible = F.abs(jump) < largest_change
     slipped = ~plausible & (F.abs(F.log(before / two_before)) < largest_change)
@@ -68,6 +72,14 @@ def training_examples(history: DataFrame, origin: date) -> DataFrame:
     return examples.withColumn("weight", robust_weight("outcome", USUAL_YEARLY_CHANGE))
 
 
+def _with_actuals(history: DataFrame, origin: date) -> DataFrame:
+    """Give the rows of the month `origin` their series' `actuals`: the (month, value) pairs of the following year."""
+    month = F.col("month")
+    coming = (month > origin) & (month <= F.add_months(F.lit(origin), MONTHS_AHEAD))
+    actuals = F.collect_list(F.when(coming, F.struct("month", "value"))).over(Window.partitionBy(*_SERIES_ORDER))
+    return history.withColumn("actuals", F.when(month == origin, actuals))
+
+
 def _on_paces(regression: Estimator) -> Pipeline:
     return Pipeline(stages=[VectorAssembler(inputCols=list(PACES), outputCol="features"), regression])
 
@@ -78,7 +90,7 @@ def forecast(prices: DataFrame, origin: date, largest_change: float = LARGEST_CH
     One regression over all series predicts the year's growth. The path starts at the current pace and bends
     evenly to arrive there. Without any year to learn from, it returns to where it began.
     """
-    history = materialize(with_momentum(prices, largest_change), "momentum")
+    history = materialize(_with_actuals(with_momentum(prices, largest_change), origin), "momentum")
     examples = training_examples(history, origin)
     regression = LinearRegression(labelCol="outcome", weightCol="weight", solver="normal", regParam=1e-4)
     pipeline = constant_model("prediction", 0) if examples.isEmpty() else _on_paces(regression)
@@ -89,9 +101,8 @@ def forecast(prices: DataFrame, origin: date, largest_change: float = LARGEST_CH
         .selectExpr("*", f"explode(sequence(1, {MONTHS_AHEAD})) AS ahead")
         .withColumns({"month": F.add_months("month", "ahead"), "predicted": F.expr(f"level * exp({path})")})
     )
-    actuals = history.where(F.col("month") > origin).selectExpr(*SERIES, "month", "value AS actual")
-    judged = predictions.join(actuals, [*SERIES, "month"], "left")
-    return judged.selectExpr(*SERIES, "month", "value AS last_value", "actual", "predicted")
+    actual = "get(filter(actuals, known -> known.month = month), 0).value AS actual"
+    return predictions.selectExpr(*SERIES, "month", "value AS last_value", actual, "predicted")
 
 
 def score_decline(

@@ -349,3 +349,20 @@ def test_a_resumed_refresh_keeps_the_waves_of_a_long_core_table_small(spark, tmp
     assert {chunk.encodings for chunk in codes} == {("DELTA_BYTE_ARRAY",)}
     assert len({file.name.split("-", 2)[2] for file in stored_files(warehouse.files(warehouse.CORE))}) == len(readings)
     assert_same_rows(spark.table(warehouse.name(warehouse.CORE)), defined(feeds, "core_table"))
+
+
+def test_a_forecast_sorts_its_prices_once_and_finds_its_actuals_without_a_join(spark, monkeypatch):
+    plans = []
+
+    def watched(rows, label):
+        plans.append(physical_plan(rows))
+        return materialize(rows, label)
+
+    monkeypatch.setattr(outlook, "materialize", watched)
+    values = {"2023-11-01": 99.0, "2023-12-01": 100.0, "2024-02-01": 102.0, "2024-12-01": 112.0, "2025-01-01": 113.0}
+    rows = [("ZSFH", "r1", day(on), value) for on, value in values.items()] + [("ZCON", "r1", day("2024-03-01"), 7.0)]
+    prices = frame(spark, "indicator_id string, region_id string, month date, value double", rows)
+    judged = outlook.forecast(prices, day("2023-12-01"))
+    assert [plan.count("Sort [") for plan in plans] == [1]
+    assert not re.search("Exchange|Join|Sort", physical_plan(judged))
+    assert [actual for _, actual in tuples(judged, "month", "actual")] == [None, 102, *9 * [None], 112]
